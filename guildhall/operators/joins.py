@@ -4,6 +4,7 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -20,4 +21,5 @@ def join_summary(
     own shuffle. An aggregate is already partitioned by its key and would skip that shuffle, so
     the summary, which is the small side, is dealt out afresh.
     """
-    return rows.join(summary.hint("rebalance"), key, how)
+    columns = [key] if isinstance(key, str) else key
+    return rows.join(summary.repartition(F.xxhash64(*columns)), key, how)

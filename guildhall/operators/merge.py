@@ -1,137 +1,136 @@
-"""Keyed upserts into stored tables, in two steps.
+"""Keyed merges into stored tables.
 
-``compare`` joins the incoming rows to the stored ones, once, and keeps the outcome, whose size
-follows the batch rather than the table. ``apply`` then rewrites the months in which something
-happens. It finds the rows to replace by their unique ids, so it meets no hot key, and a small
-batch doesn't make it join-shuffle the table a second time.
+The incoming rows are set down first, so that their size and the months they touch are known. Only
+those months are then rewritten, in one pass. Spark broadcasts a small batch to the stored rows. A
+large one is shuffled, and as the stored rows are the outer side of the join, adaptive execution
+can split a key that the table holds very often.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guildhall.functions.dates import wall_clock
-from guildhall.operators.ordering import with_positions
-from guildhall.storage.scratch import materialize_measured
+from guildhall.operators.ordering import SERIAL, with_positions, with_serials
 from guildhall.storage.table import Table
 
 INSERTED = "inserted"
 CHANGED = "changed"
 UNCHANGED = "unchanged"
-REFUSED = "refused"
-MATCHED = (CHANGED, UNCHANGED)
-ACCEPTED = (INSERTED, CHANGED, UNCHANGED)
-_OUTCOMES = (*ACCEPTED, REFUSED)
+OUTCOMES = (INSERTED, CHANGED, UNCHANGED)
 
 
 @dataclass(frozen=True)
-class Changes:
-    """What a batch means for a table.
+class Arrivals:
+    """Rows on their way into a table, the months that they fall into, and measures of them."""
 
-    ``rows`` are the incoming rows with their id and ``outcome``. A key that the table holds
-    several times appears once for each stored row.
-    """
+    rows: DataFrame
+    months: list[str]
+    measures: dict[str, Any]
+
+
+@dataclass(frozen=True)
+class Merged:
+    """What a merge did. ``rows`` are the rows that it inserted or matched, with their ``outcome``."""
 
     rows: DataFrame
-    counts: dict[str, int]
-    months: dict[str, list[str]]
+    inserted: int
+    changed: int
+    unchanged: int
+
+    @property
+    def matched(self) -> int:
+        return self.changed + self.unchanged
 
-    def of(self, *outcomes: str) -> DataFrame:
-        return self.rows.where(F.col("outcome").isin(list(outcomes)))
 
-    def count(self, *outcomes: str) -> int:
-        return sum(self.counts[outcome] for outcome in outcomes)
+def receive(table: Table, rows: DataFrame, **measures: Column) -> Arrivals:
+    """Compute the rows for a merge once, evaluating the aggregates ``measures`` on the way."""
+    stored, seen = with_serials(rows, table.spark, months=F.collect_set(table.month()), **measures)
+    return Arrivals(stored, seen.pop("months"), seen)
 
 
-def compare(
+def upsert(
     table: Table,
     incoming: DataFrame,
     key: list[str],
+    load_time: datetime,
     *,
-    months: Collection[str] | None = None,
-    refuse: Column | None = None,
-    remember: Sequence[str] = (),
-    ids_above: int | None = None,
-) -> Changes:
-    """Work out what ``incoming``, which has one row per ``key``, would do to ``table``.
-
-    New rows are numbered in key order after the table's last id and ``ids_above``. Only
-    ``months`` of the table are read, if given. Rows that meet ``refuse`` get no new id. The stored
-    values of the ``remember`` columns are kept as ``old_<column>``.
+    restamp: bool = True,
+    consecutive_after: int | None = None,
+) -> Merged:
+    """Give every stored row the values that ``incoming`` has for its key, and add unknown keys.
+
+    ``incoming`` has one row per key; the table may have several. Matched rows get ``load_time``,
+    but without ``restamp`` only if a value changes. New ids lie above all earlier ones. Given
+    ``consecutive_after`` they follow that id in key order, without gaps, which takes a sort.
+    The merged rows show each former value as ``old_<column>``.
     """
-    id_column = table.spec.id_column
-    values = F.struct(*(c for c in table.spec.columns if c in incoming.columns and c not in key))
-    stored = table.read(months).select(*key, id_column, values.alias("stored"))
-    outcome = (
-        F.when(F.lit(False) if refuse is None else refuse, REFUSED)
-        .when(F.isnull(id_column), INSERTED)
-        .when(values.eqNullSafe(F.col("stored")), UNCHANGED)
-        .otherwise(CHANGED)
-    )
-    compared = incoming.join(stored, key, "left").select(
-        *incoming.columns,
+    arrivals = receive(table, incoming)
+    id_column, stored = table.spec.id_column, table.read(arrivals.months)
+    values = [c for c in table.spec.columns if c not in (id_column, *key, "load_dttm")]
+
+    sent = F.col("sent")
+    differs = sent.isNotNull() & ~sent.eqNullSafe(F.struct(*values))
+    stamped = sent.isNotNull() if restamp else differs
+    sent_values = arrivals.rows.select(*key, F.struct(*values).alias("sent"))
+    old_rows = stored.join(sent_values, key, "left").select(
         id_column,
-        outcome.alias("outcome"),
-        *(F.col(f"stored.{column}").alias(f"old_{column}") for column in remember),
+        *key,
+        *(F.when(sent.isNull(), F.col(c)).otherwise(sent[c]).alias(c) for c in values),
+        F.when(stamped, wall_clock(load_time)).otherwise(F.col("load_dttm")).alias("load_dttm"),
+        F.when(differs, CHANGED).when(sent.isNotNull(), UNCHANGED).alias("outcome"),
+        *(F.col(c).alias(f"old_{c}") for c in values),
     )
 
-    has = {name: F.col("outcome") == name for name in _OUTCOMES}
-    rows, seen = materialize_measured(
-        compared,
-        **{name: F.count_if(has[name]) for name in _OUTCOMES},
-        **{f"{name}_in": F.collect_set(F.when(has[name], table.month())) for name in _OUTCOMES},
-    )
-    if seen[INSERTED]:
-        last_id = max(table.last_id, ids_above or 0)
-        numbered = with_positions(rows.where(has[INSERTED]), key, id_column, after=last_id)
-        rows = rows.where(~has[INSERTED]).unionByName(numbered)
-    return Changes(
-        rows,
-        counts={name: seen[name] for name in _OUTCOMES},
-        months={name: seen[f"{name}_in"] for name in _OUTCOMES},
+    known_keys = stored.select(key).join(arrivals.rows, key, "semi").distinct()
+    unknown = arrivals.rows.join(known_keys, key, "anti")
+    if consecutive_after is None:
+        numbered = unknown.withColumn(id_column, F.col(SERIAL) + table.last_id)
+    else:
+        numbered = with_positions(unknown, key, id_column, after=consecutive_after)
+    new_rows = numbered.drop(SERIAL).withColumns(
+        {"load_dttm": wall_clock(load_time), "outcome": F.lit(INSERTED)}
     )
+    rows = old_rows.unionByName(new_rows, allowMissingColumns=True)
+    return _store(table, rows, arrivals.months)
 
 
-def apply(
-    table: Table,
-    changes: Changes,
-    *,
-    write: Sequence[str] = (INSERTED, CHANGED),
-    remove: Sequence[str] = (),
-    load_time: datetime | None = None,
-) -> None:
-    """Store the rows with a ``write`` outcome and take out those with a ``remove`` outcome.
+def supersede(
+    table: Table, rows: DataFrame, key: list[str], months: Collection[str], kept: DataFrame | None
+) -> Merged:
+    """Rewrite ``months`` of a table whose key is unique, as the ``kept`` and the received ``rows``.
 
-    Written rows get ``load_time`` as their ``load_dttm``, if it is given.
+    A row inherits the id of the stored row with its key and counts as changed, whatever that held.
     """
-    months = {month for outcome in (*write, *remove) for month in changes.months[outcome]}
-    if not months:
-        return
-    written = changes.of(*write)
-    if load_time:
-        written = written.withColumn("load_dttm", wall_clock(load_time))
-    superseded = [outcome for outcome in (*write, *remove) if outcome != INSERTED]
-    if not changes.count(*superseded):
-        table.append(written)
-        return
     id_column = table.spec.id_column
-    kept = table.read(months).join(changes.of(*superseded).select(id_column), id_column, "anti")
-    table.replace(kept.unionByName(written.select(table.spec.columns)), months)
+    numbered = rows.join(table.read(months).select(*key, id_column), key, "left").select(
+        F.coalesce(id_column, F.col(SERIAL) + table.last_id).alias(id_column),
+        *(column for column in table.spec.columns if column != id_column),
+        F.when(F.isnull(id_column), INSERTED).otherwise(CHANGED).alias("outcome"),
+    )
+    if kept is not None:
+        numbered = numbered.unionByName(kept, allowMissingColumns=True)
+    return _store(table, numbered, months)
+
+
+def _store(table: Table, rows: DataFrame, months: Collection[str]) -> Merged:
+    counts = {outcome: F.count_if(F.col("outcome") == outcome) for outcome in OUTCOMES}
+    return Merged(rows.where(F.isnotnull("outcome")), **table.replace(rows, months, **counts))
 
 
-def with_actions(table: Table, changes: Changes) -> DataFrame:
+def with_actions(table: Table, merged: Merged) -> DataFrame:
     """The table after a merge, each row's ``action`` being 'inserted', 'updated' or 'kept'."""
     id_column = table.spec.id_column
-    outcomes = changes.of(*ACCEPTED).select(id_column, "outcome")
     action = (
         F.when(F.isnull("outcome"), "kept")
         .when(F.col("outcome") == INSERTED, "inserted")
         .otherwise("updated")
     )
-    labelled = table.read().join(outcomes, id_column, "left")
+    labelled = table.read().join(merged.rows.select(id_column, "outcome"), id_column, "left")
     return labelled.select(*table.spec.columns, action.alias("action"))
 
 
@@ -140,4 +139,6 @@ def append_unseen(table: Table, rows: DataFrame, months: Collection[str] | None
 
     Only ``months`` of the table are searched, if given.
     """
-    table.append(rows.select(table.spec.columns).subtract(table.read(months)))
+    distinct = rows.select(table.spec.columns).distinct().alias("new")
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"stored.{c}")) for c in table.spec.columns]
+    table.append(distinct.join(table.read(months).alias("stored"), same, "anti"))

@@ -7,12 +7,14 @@ task, are ever collected.
 
 from collections.abc import Sequence
 from itertools import accumulate
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from guildhall.storage.scratch import materialize_measured
 
+SERIAL = "serial"
 SLICE = "slice"
 _ROW_IN_SLICE = "row_in_slice"
 # ``monotonically_increasing_id`` keeps a row's number within its partition in the low 33 bits.
@@ -21,19 +23,39 @@ _ROW_BITS = (1 << 33) - 1
 Order = Sequence[Column | str]
 
 
-def sliced(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
-    """``rows`` with the number of their ``slice``, and how many slices there are.
+def _stored_by_task(
+    rows: DataFrame, reader: SparkSession | None = None, /, **measures: Column
+) -> tuple[DataFrame, int, dict[str, Any]]:
+    """Store each task's rows as a numbered slice; also returns the number of slices.
 
-    Spark draws the slices' bounds from a sample, so the result is stored: computing it again
-    after a failure could move them.
+    Computing them again after a failure could give a row another place, hence the storing.
     """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     marks = {
         SLICE: F.spark_partition_id(),
         _ROW_IN_SLICE: F.monotonically_increasing_id().bitwiseAND(_ROW_BITS),
     }
-    stored, seen = materialize_measured(ordered.withColumns(marks), last=F.max(SLICE))
-    return stored, (seen["last"] or 0) + 1
+    stored, seen = materialize_measured(
+        rows.withColumns(marks), reader, last_slice=F.max(SLICE), **measures
+    )
+    return stored, (seen.pop("last_slice") or 0) + 1, seen
+
+
+def sliced(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
+    """``rows`` with the number of their ``slice`` of the order, and how many slices there are."""
+    stored, slices, _ = _stored_by_task(rows.repartitionByRange(*order).sortWithinPartitions(*order))
+    return stored, slices
+
+
+def with_serials(
+    rows: DataFrame, reader: SparkSession | None = None, /, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize_measured``, giving each row a positive ``serial`` of its own.
+
+    Unlike positions, serials follow no order and have gaps, but they take no shuffle.
+    """
+    stored, slices, seen = _stored_by_task(rows, reader, **measures)
+    serial = F.col(_ROW_IN_SLICE) * slices + F.col(SLICE) + 1
+    return stored.withColumn(SERIAL, serial).drop(SLICE, _ROW_IN_SLICE), seen
 
 
 def with_positions(rows: DataFrame, order: Order, name: str, after: int = 0) -> DataFrame:

@@ -1,7 +1,7 @@
 """The warehouse load: stage the four source systems, merge the dimensions, then the fact.
 
-Every step replaces or merges by key, so a load that stopped anywhere is restarted by running it
-again, and loading the same extracts twice adds no row.
+Every step merges by key, so a load that stopped anywhere is restarted by running it again, and
+loading the same extracts twice adds no row.
 """
 
 from dataclasses import asdict, dataclass
@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from guildhall.functions.nulls import any_null
-from guildhall.operators.merge import CHANGED, INSERTED, MATCHED, UNCHANGED, Changes
+from guildhall.operators.merge import Merged
 from guildhall.schemas import (
     DIMENSIONS,
     FACT,
-    FACT_KEY,
     LONG,
     ORDER_NATURAL_KEY,
     STAGING,
@@ -28,11 +27,11 @@ from guildhall.schemas import (
     required,
 )
 from guildhall.session import in_parallel
-from guildhall.sources.staging import Extracts, consolidate, delivered_orders, read_extracts
+from guildhall.sources.staging import delivered_orders, read_extracts
 from guildhall.storage.literals import literal_rows
-from guildhall.storage.scratch import scratch_scope
-from guildhall.warehouse import facts
+from guildhall.storage.scratch import materialize, scratch_scope
 from guildhall.warehouse.dimensions import latest_versions, merge_members
+from guildhall.warehouse.facts import merge_orders
 from guildhall.warehouse.keys import require_no_conflicts
 from guildhall.warehouse.rejects import quarantine_incomplete
 from guildhall.warehouse.store import Warehouse
@@ -57,7 +56,7 @@ LOAD_LOG = TableSpec(
 
 @dataclass(frozen=True)
 class TableLoad:
-    """What a load did to one table. ``restamped`` rows were sent again without a change."""
+    """What a load did to one table. ``restamped`` rows got nothing new but their load time."""
 
     table_name: str
     rows_before: int
@@ -69,89 +68,71 @@ class TableLoad:
     rows_after: int
 
 
-def stage(warehouse: Warehouse, extracts: Extracts) -> DataFrame:
-    """Replace the staging table, from which each later step reads only its own columns."""
-    staging = warehouse.table(STAGING)
-    staging.replace(consolidate(extracts))
-    return staging.read()
+def stage(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Join the extracts once, so that each later step reads only its own columns.
+
+    Repeated rows stay in: every step reduces by key anyway, and far narrower rows at that.
+    """
+    return materialize(delivered_orders(read_extracts(spark, sources_dir)).select(STAGING.columns))
 
 
 def load_dimensions(
     warehouse: Warehouse, staged: DataFrame, run_time: datetime, restamp: bool = True
-) -> dict[str, Changes]:
-    """Merge the three dimensions side by side; returns the changes by table name.
+) -> dict[str, Merged]:
+    """Merge the three dimensions side by side; returns what happened by table name.
 
     New ids also lie above those that the fact uses, so that an order whose dimension row is
     missing is never handed to a newcomer.
     """
     in_use = warehouse.table(FACT).read().agg(*(F.max(d.id) for d in DIMENSIONS)).first()
 
-    def merge_one(dimension: Dimension, greatest_in_use: int | None) -> Changes:
-        versions = latest_versions(staged, dimension)
+    def merge_one(dimension: Dimension, greatest_in_use: int | None) -> Merged:
+        versions, ids_above = latest_versions(staged, dimension), greatest_in_use or 0
         return merge_members(
-            warehouse, dimension, versions, run_time, restamp=restamp, ids_above=greatest_in_use
+            warehouse, dimension, versions, run_time, restamp=restamp, ids_above=ids_above
         )
 
     steps = (partial(merge_one, *arguments) for arguments in zip(DIMENSIONS, in_use))
     return dict(zip((d.table.name for d in DIMENSIONS), in_parallel(warehouse.spark, *steps)))
 
 
-def load_fact(warehouse: Warehouse, staged: DataFrame, run_time: datetime) -> Changes:
-    """Merge the staged orders into the fact, under the ids that the dimensions now hold."""
-    states = facts.furthest_states(facts.resolve_keys(staged, warehouse.star()), FACT_KEY)
-    return facts.merge_orders(warehouse, states, facts.creation_months(warehouse, staged), run_time)
-
-
 def _count_rejected(staged: DataFrame) -> dict[str, int]:
     keys = {d.table.name: d.key for d in DIMENSIONS} | {FACT.name: ORDER_NATURAL_KEY}
     counts = (F.count_if(any_null(key)).alias(name) for name, key in keys.items())
-    return staged.agg(*counts).first().asDict()
+    return staged.where(any_null(ORDER_NATURAL_KEY)).distinct().agg(*counts).first().asDict()
 
 
-def run_load(
-    warehouse: Warehouse,
-    extracts: Extracts,
-    run_time: datetime,
-    *,
-    restamp: bool = True,
-    strict: bool = False,
+def _load(
+    warehouse: Warehouse, staged: DataFrame, run_time: datetime, restamp: bool
 ) -> list[TableLoad]:
-    """Load the extracts into the warehouse and append what happened to its load log.
-
-    Without ``restamp``, dimension rows that arrive unchanged keep their load time. With
-    ``strict``, a key that arrives in several versions stops the load before anything is written;
-    otherwise the version of its newest order wins.
-    """
-    spark = warehouse.spark
-    if strict:
-        require_no_conflicts(delivered_orders(extracts))
-    warehouse.create()
-    staged, before = in_parallel(spark, lambda: stage(warehouse, extracts), warehouse.row_counts)
-    changes, rejected, _ = in_parallel(
-        spark,
-        lambda: load_dimensions(warehouse, staged, run_time, restamp),
+    def merge_all() -> dict[str, Merged]:
+        dimensions = load_dimensions(warehouse, staged, run_time, restamp)
+        return dimensions | {FACT.name: merge_orders(warehouse, staged, warehouse.star(), run_time)}
+
+    as_found = warehouse.star()
+    merges, before, rejected, _ = in_parallel(
+        warehouse.spark,
+        merge_all,
+        as_found.row_counts,
         lambda: _count_rejected(staged),
         lambda: quarantine_incomplete(warehouse, staged),
     )
-    changes[FACT.name] = load_fact(warehouse, staged, run_time)
+    after = warehouse.star().row_counts()
 
-    after = warehouse.row_counts()
-    summary = [
-        TableLoad(
+    def summary(name: str, merged: Merged) -> TableLoad:
+        restamped = merged.unchanged if restamp or name == FACT.name else 0
+        return TableLoad(
             table_name=name,
             rows_before=before[name],
-            inserted=merged.count(INSERTED),
-            changed=merged.count(CHANGED),
-            restamped=merged.count(UNCHANGED),
-            untouched=before[name] - merged.count(*MATCHED),
+            inserted=merged.inserted,
+            changed=merged.changed,
+            restamped=restamped,
+            untouched=before[name] - merged.changed - restamped,
             rejected=rejected[name],
             rows_after=after[name],
         )
-        for name, merged in changes.items()
-    ]
-    entries = [{"run_time": run_time, **asdict(table)} for table in summary]
-    warehouse.table(LOAD_LOG).append(literal_rows(spark, entries, LOAD_LOG.schema))
-    return summary
+
+    return [summary(name, merged) for name, merged in merges.items()]
 
 
 def load_warehouse(
@@ -163,7 +144,19 @@ def load_warehouse(
     restamp: bool = True,
     strict: bool = False,
 ) -> list[TableLoad]:
-    """Load the extracts in ``sources_dir`` into the warehouse, creating it if need be."""
+    """Load the extracts into the warehouse, creating it if need be, and log what happened.
+
+    Without ``restamp``, dimension rows that arrive unchanged keep their load time. With
+    ``strict``, a key that arrives in several versions stops the load before the warehouse is
+    touched; otherwise the version of its newest order wins.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
     with scratch_scope(spark):
-        warehouse, extracts = Warehouse(spark, warehouse_dir), read_extracts(spark, sources_dir)
-        return run_load(warehouse, extracts, run_time, restamp=restamp, strict=strict)
+        staged = stage(spark, sources_dir)
+        if strict:
+            require_no_conflicts(staged)
+        warehouse.create()
+        summary = _load(warehouse, staged, run_time, restamp)
+    entries = [{"run_time": run_time, **asdict(table)} for table in summary]
+    warehouse.table(LOAD_LOG).append(literal_rows(spark, entries, LOAD_LOG.schema).coalesce(1))
+    return summary

@@ -17,7 +17,6 @@ from guildhall.plans.report import rebuild_report
 from guildhall.quality.warehouse import require_dimension_rows
 from guildhall.report.store import ReportStore
 from guildhall.schemas import FACT, LONG, STAGING, TEXT, WAREHOUSE_TABLES, required
-from guildhall.sources.staging import read_extracts
 from guildhall.storage.literals import literal_rows
 from guildhall.storage.scratch import fresh_folder, scratch_scope
 from guildhall.warehouse.star import Star
@@ -76,10 +75,9 @@ def warehouse_load_restart(
     """
     warehouse = Warehouse.trial(spark, data_dir)
     root, next_day = warehouse.root, run_time + timedelta(days=1)
-    counts = {"rows_before": warehouse.row_counts()}
+    counts = {"rows_before": warehouse.star().row_counts()}
     with scratch_scope(spark):
-        staged = load.stage(warehouse, read_extracts(spark, data_dir))
-        load.load_dimensions(warehouse, staged, run_time)
+        load.load_dimensions(warehouse, load.stage(spark, data_dir), run_time)
 
     restarted = load.load_warehouse(spark, data_dir, root, run_time + timedelta(hours=1))
     repeated = load.load_warehouse(spark, data_dir, root, next_day)
@@ -87,7 +85,7 @@ def warehouse_load_restart(
     counts["rows_restarted"] = {table.table_name: table.rows_after for table in restarted}
     counts["rows_repeated"] = {table.table_name: table.rows_after for table in repeated}
     stamped = F.col("load_dttm") == wall_clock(next_day)
-    counts["stamped_last"] = Warehouse(spark, root).row_counts(stamped)
+    counts["stamped_last"] = Star.read(spark, root).row_counts(stamped)
 
     rows = [
         {"table_name": spec.name, **{stage: counts[stage][spec.name] for stage in counts}}

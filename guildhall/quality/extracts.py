@@ -65,7 +65,8 @@ def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # One shuffle of the wide rows tells how often each system delivers each of them.
     names = [system.name for system in SYSTEMS]
-    copies = F.array(*(F.count_if(F.col("source") == name) for name in names))
+    sent_by = (F.when(F.col("source") == name, F.col("copies")).otherwise(0) for name in names)
+    copies = F.array(*map(F.sum, sent_by))
     distinct = delivered_orders(extracts).groupBy(STAGING.columns).agg(copies.alias("copies"))
     staged = (
         distinct.select(

@@ -13,7 +13,7 @@ from guildhall.functions.nulls import any_of
 from guildhall.functions.orders import report_period
 from guildhall.operators.joins import union_all
 from guildhall.schemas import DIMENSIONS, FACT
-from guildhall.warehouse.star import Star
+from guildhall.warehouse.star import LOAD_DAYS, Star, load_day
 
 # Up to this many changed dimension ids, some tens of megabytes, are sent to every executor.
 BROADCAST_IDS = 2_000_000
@@ -63,7 +63,7 @@ def delta_by(changed: DataFrame, *key: str) -> DataFrame:
     """Per ``key``, the number of changed orders and the last load day of each dimension."""
     return changed.groupBy(*key).agg(
         F.count("*").alias("changed_orders"),
-        *(F.max(f"{d.name}_load_dttm").cast("date").alias(d.name) for d in DIMENSIONS),
+        *(load_day(d, F.max(f"{d.name}_load_dttm")) for d in DIMENSIONS),
     )
 
 
@@ -73,7 +73,7 @@ def next_watermark(last_loads: Mapping[str, Any], run_time: datetime) -> date:
     The watermark is a date, so the next run reads that day again. That is harmless, as
     recomputing a customer twice gives the same rows.
     """
-    return max(last_loads[dimension.name] or run_time.date() for dimension in DIMENSIONS)
+    return max(last_loads[day] or run_time.date() for day in LOAD_DAYS)
 
 
 def measure_delta(star: Star, watermark: date, run_time: datetime) -> tuple[int, date]:

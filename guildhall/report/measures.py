@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from guildhall.functions import money
 from guildhall.functions.orders import STATUSES, is_done, lead_days, report_period
-from guildhall.schemas import CRAFTSMAN, REPORT
-from guildhall.warehouse.star import Star
+from guildhall.schemas import CRAFTSMAN, CUSTOMER, REPORT
+from guildhall.storage.scratch import reusable
+from guildhall.warehouse.star import LOAD_DAYS, Star, load_day
 
 STATUS_COUNTS = [
     *(f"count_month_order_{status.replace(' ', '_')}" for status in STATUSES),
     "count_month_order_not_done",
 ]
 REPORT_VALUES = [column for column in REPORT.columns if column != REPORT.id_column]
+_KNOWN, _UNKNOWN = "0", "1"
 
 
 def median_lead_days() -> Column:
@@ -25,14 +27,19 @@ def median_lead_days() -> Column:
     return F.rint(F.median(lead_days())).cast("int")
 
 
-def category_order() -> Column:
-    """A key that sorts ``product_type`` by code point, with null last."""
-    return F.struct(F.isnull("product_type").alias("unknown"), "product_type")
+def category_key() -> Column:
+    """``product_type`` as a text that is never null, and sorts by code point with null last."""
+    return F.coalesce(F.concat(F.lit(_KNOWN), "product_type"), F.lit(_UNKNOWN))
+
+
+def category_from(key: Column) -> Column:
+    """The ``product_type`` that a ``category_key`` stands for."""
+    return F.substring(F.nullif(key, F.lit(_UNKNOWN)), F.lit(2), F.length(key))
 
 
 def top_category() -> Column:
-    """Aggregate: the most frequent type, null competing; ties go by ``category_order``."""
-    return F.mode(category_order(), deterministic=True)["product_type"]
+    """Aggregate: the most frequent type, null competing; ties go by ``category_key``."""
+    return category_from(F.mode(category_key(), deterministic=True))
 
 
 def monthly_figures(orders: DataFrame) -> DataFrame:
@@ -50,22 +57,32 @@ def monthly_figures(orders: DataFrame) -> DataFrame:
 
 
 def lifetime_figures(orders: DataFrame) -> DataFrame:
-    """Each customer's total spend and most used craftsman; ties go to the smallest id."""
+    """Each customer's total spend and most used craftsman; ties go to the smallest id.
+
+    The latest of the load days that their orders carry come along.
+    """
+    last_loads = [F.max(day).alias(day) for day in LOAD_DAYS if day in orders.columns]
     per_craftsman = orders.groupBy("customer_id", "craftsman_id").agg(
-        F.count("*").alias("orders"), F.sum("product_price").alias("spend")
+        F.count("*").alias("orders"), F.sum("product_price").alias("spend"), *last_loads
     )
     favourite = F.min(F.struct(-F.col("orders"), "craftsman_id"))["craftsman_id"]
     return per_craftsman.groupBy("customer_id").agg(
-        money.total("spend").alias("customer_ltv"), favourite.alias("top_craftsman_id")
+        money.total("spend").alias("customer_ltv"), favourite.alias("top_craftsman_id"), *last_loads
     )
 
 
+def counted_orders(star: Star) -> DataFrame:
+    """The orders behind both the monthly and the lifetime figures, joined only once."""
+    return reusable(star.priced_orders(CRAFTSMAN).drop("order_id", "product_id", "load_dttm"))
+
+
 def report_rows(star: Star) -> DataFrame:
-    """The report for the orders that find all three dimension rows.
+    """The report for the orders that find all three dimension rows, with their ``LOAD_DAYS``.
 
     The rows have no id yet and wider types than the stored report, whose constraints they may
     still break.
     """
-    orders = star.priced_orders(CRAFTSMAN)
-    customers = lifetime_figures(orders).join(star.customers, "customer_id")
-    return monthly_figures(orders).join(customers, "customer_id").select(REPORT_VALUES)
+    orders = counted_orders(star)
+    members = star.customers.select("*", load_day(CUSTOMER))
+    customers = lifetime_figures(orders).join(members, "customer_id")
+    return monthly_figures(orders).join(customers, "customer_id").select(*REPORT_VALUES, *LOAD_DAYS)

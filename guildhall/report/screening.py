@@ -20,13 +20,17 @@ def _is_violated(column: StructField) -> Column:
     return lost & F.isnotnull(column.name) if column.nullable else lost
 
 
-def screened_rows(star: Star) -> DataFrame:
-    """Report rows in their declared types, with the columns at fault listed in ``violations``."""
+def screened_rows(star: Star, *also: str) -> DataFrame:
+    """Report rows in their declared types, with the columns at fault listed in ``violations``.
+
+    ``also`` names undeclared columns of ``report_rows`` to keep.
+    """
     columns = [REPORT.schema[name] for name in REPORT_VALUES]
     violations = names_where({column.name: _is_violated(column) for column in columns})
     return report_rows(star).select(
         *(_narrowed(column).alias(column.name) for column in columns),
         violations.alias("violations"),
+        *also,
     )
 
 

@@ -4,6 +4,7 @@ Each can be repeated, or run again after a failure, with the same result: rows a
 the orders rather than added to, and the watermark moves only after the report is written.
 """
 
+from collections.abc import Collection
 from dataclasses import asdict, dataclass
 from datetime import date, datetime
 
@@ -12,15 +13,16 @@ from pyspark.sql import functions as F
 
 from guildhall.functions.dates import months_from
 from guildhall.operators import merge
-from guildhall.operators.merge import ACCEPTED, INSERTED, MATCHED, REFUSED, Changes
+from guildhall.operators.merge import Arrivals, Merged
+from guildhall.operators.ordering import SERIAL
 from guildhall.report import delta
 from guildhall.report.screening import is_faulty, screened_rows
-from guildhall.report.store import BEGINNING, QUARANTINE, RUN_LOG, ReportStore
-from guildhall.schemas import DIMENSIONS, FACT, REPORT, REPORT_KEY
+from guildhall.report.store import QUARANTINE, RUN_LOG, ReportStore
+from guildhall.schemas import FACT, REPORT, REPORT_KEY
 from guildhall.session import in_parallel
 from guildhall.storage.literals import literal_rows
 from guildhall.storage.scratch import materialize, materialize_measured
-from guildhall.warehouse.star import Star
+from guildhall.warehouse.star import LOAD_DAYS, Star
 
 
 @dataclass(frozen=True)
@@ -38,92 +40,87 @@ class RefreshStatus:
     watermark_written: date
 
 
-def fill(store: ReportStore, star: Star) -> None:
-    """Start the report afresh from all orders, leaving the control table empty."""
+def fill(store: ReportStore, star: Star) -> dict[str, date | None]:
+    """Start the report afresh from all orders, leaving the control table empty.
+
+    Returns the last load day of each dimension among those orders. The old report stays readable
+    until the new rows are computed.
+    """
+    last_loads = {day: F.max(day) for day in LOAD_DAYS}
+    arrivals = merge.receive(store.report, screened_rows(star, *LOAD_DAYS), **last_loads)
     store.reset()
-    changes = merge.compare(store.report, screened_rows(star), REPORT_KEY, refuse=is_faulty())
-    in_parallel(
-        store.spark,
-        lambda: store.report.replace(changes.of(INSERTED)),
-        lambda: store.quarantine.replace(changes.of(REFUSED)),
-    )
+    _store(store, arrivals, arrivals.months, kept=None, still_faulty=store.quarantine.read())
+    return arrivals.measures
 
 
 def rebuild(store: ReportStore, star: Star, run_time: datetime) -> None:
     """``fill`` the report and then record its first watermark."""
-    _, (_, watermark) = in_parallel(
-        store.spark,
-        lambda: fill(store, star),
-        lambda: delta.measure_delta(star, BEGINNING, run_time),
-    )
-    store.record_watermark(watermark)
+    store.record_watermark(delta.next_watermark(fill(store, star), run_time))
 
 
 def recompute_customers(
     store: ReportStore, star: Star, customers: DataFrame, remove_faulty: bool = False
-) -> Changes:
-    """Recompute every month of some customers and merge the rows in, keeping stored ids.
+) -> tuple[Merged, int]:
+    """Recompute every month of some customers; also returns the number of rows refused.
 
     One order moves its customer's lifetime figures in all their months, hence the whole history.
     A stored row whose successor is refused stays as it is, unless ``remove_faulty``.
     """
     history = star.with_orders(star.orders.join(customers, "customer_id", "semi"))
-    changes = merge.compare(store.report, screened_rows(history), REPORT_KEY, refuse=is_faulty())
-    in_parallel(
-        store.spark,
-        lambda: merge.apply(store.report, changes, remove=[REFUSED] if remove_faulty else []),
-        lambda: store.requarantine(customers, changes.of(REFUSED)),
+    arrivals = merge.receive(store.report, screened_rows(history), refused=F.count_if(is_faulty()))
+    successors = arrivals.rows if remove_faulty else arrivals.rows.where(~is_faulty())
+    merged = _store(
+        store,
+        arrivals,
+        arrivals.months,
+        kept=store.report.read(arrivals.months).join(successors, REPORT_KEY, "anti"),
+        still_faulty=store.quarantine.read().join(customers, "customer_id", "anti"),
     )
-    return changes
+    return merged, arrivals.measures["refused"]
 
 
-def merge_delta(
-    store: ReportStore, star: Star, run_time: datetime
-) -> tuple[RefreshStatus, Changes]:
+def merge_delta(store: ReportStore, star: Star, run_time: datetime) -> tuple[RefreshStatus, Merged]:
     """The first half of a refresh: recompute the customers changed since the watermark."""
     watermark = store.watermark()
     customers, seen = materialize_measured(
         delta.delta_by(delta.orders_changed_since(star, watermark), "customer_id"),
         customers=F.count("*"),
         orders=F.sum("changed_orders"),
-        **{dimension.name: F.max(dimension.name) for dimension in DIMENSIONS},
+        **{day: F.max(day) for day in LOAD_DAYS},
     )
-    changes = recompute_customers(store, star, customers.select("customer_id"))
+    merged, refused = recompute_customers(store, star, customers.select("customer_id"))
     status = RefreshStatus(
         run_date=run_time.date(),
         watermark_used=watermark,
         changed_orders=seen["orders"] or 0,
         changed_customers=seen["customers"],
-        rows_inserted=changes.count(INSERTED),
-        rows_updated=changes.count(*MATCHED),
-        rows_quarantined=changes.count(REFUSED),
+        rows_inserted=merged.inserted,
+        rows_updated=merged.matched,
+        rows_quarantined=refused,
         report_rows=store.report.read().count(),
         watermark_written=delta.next_watermark(seen, run_time),
     )
-    return status, changes
+    return status, merged
 
 
-def refresh(store: ReportStore, star: Star, run_time: datetime) -> tuple[RefreshStatus, Changes]:
+def refresh(store: ReportStore, star: Star, run_time: datetime) -> tuple[RefreshStatus, Merged]:
     """``merge_delta``, then log the run and, last of all, record the next watermark."""
-    status, changes = merge_delta(store, star, run_time)
+    status, merged = merge_delta(store, star, run_time)
     store.run_log.append(literal_rows(store.spark, [asdict(status)], RUN_LOG.schema))
     store.record_watermark(status.watermark_written)
-    return status, changes
+    return status, merged
 
 
 def backfill(store: ReportStore, star: Star, first_month: date, last_month: date) -> None:
     """Recompute a range of months for all customers; other months and the watermark stay."""
     periods = months_from(first_month, last_month)
-    months = [period.isoformat() for period in periods]
     in_range = F.col("report_period").between(periods[0], periods[-1])
-    rows = screened_rows(star).where(in_range)
-    changes = merge.compare(store.report, rows, REPORT_KEY, months=months, refuse=is_faulty())
-    elsewhere = store.quarantine.read().where(~in_range | F.isnull("report_period"))
-    refused = changes.of(REFUSED).select(QUARANTINE.columns)
-    in_parallel(
-        store.spark,
-        lambda: store.report.replace(changes.of(*ACCEPTED), months),
-        lambda: store.quarantine.replace(elsewhere.union(refused)),
+    _store(
+        store,
+        merge.receive(store.report, screened_rows(star).where(in_range)),
+        [period.isoformat() for period in periods],
+        kept=None,
+        still_faulty=store.quarantine.read().where(~in_range | F.isnull("report_period")),
     )
 
 
@@ -136,11 +133,35 @@ def append_new_customers(store: ReportStore, star: Star) -> DataFrame:
     known = store.report.read().select("customer_id")
     changed = delta.orders_changed_since(star, store.watermark())
     orders = materialize(changed.join(known, "customer_id", "anti").select(FACT.columns))
-    rows = screened_rows(star.with_orders(orders))
-    changes = merge.compare(store.report, rows, REPORT_KEY, months=[], refuse=is_faulty())
+    rows = merge.receive(store.report, screened_rows(star.with_orders(orders))).rows
+    last_id = store.report.last_id
+    sound = rows.where(~is_faulty()).withColumn(REPORT.id_column, F.col(SERIAL) + last_id)
+    still_faulty = store.quarantine.read().join(rows, "customer_id", "anti")
     in_parallel(
         store.spark,
-        lambda: merge.apply(store.report, changes),
-        lambda: store.requarantine(changes.rows.select("customer_id"), changes.of(REFUSED)),
+        lambda: store.report.append(sound),
+        lambda: _quarantine(store, rows, still_faulty),
     )
-    return changes.of(INSERTED).select(REPORT.columns)
+    return store.report.read().where(F.col(REPORT.id_column) > last_id)
+
+
+def _store(
+    store: ReportStore,
+    arrivals: Arrivals,
+    months: Collection[str],
+    kept: DataFrame | None,
+    still_faulty: DataFrame,
+) -> Merged:
+    """Write the sound arrivals into ``months`` of the report, and quarantine the others."""
+    sound = arrivals.rows.where(~is_faulty())
+    merged, _ = in_parallel(
+        store.spark,
+        lambda: merge.supersede(store.report, sound, REPORT_KEY, months, kept),
+        lambda: _quarantine(store, arrivals.rows, still_faulty),
+    )
+    return merged
+
+
+def _quarantine(store: ReportStore, screened: DataFrame, still_faulty: DataFrame) -> None:
+    refused = screened.where(is_faulty()).select(QUARANTINE.columns)
+    store.quarantine.replace(still_faulty.unionByName(refused))

@@ -46,14 +46,14 @@ def customer_month_top_category(spark: SparkSession, data_dir: str) -> DataFrame
     """Each customer's most ordered category per month, and how many categories tie for it."""
     star = Star.read(spark, data_dir)
     orders = star.priced_orders(CRAFTSMAN).where(is_dated())
-    keyed = orders.select("customer_id", report_period(), measures.category_order().alias("type"))
+    keyed = orders.select("customer_id", report_period(), measures.category_key().alias("type"))
     return (
         most_frequent(keyed, ["customer_id", "report_period"], "type")
         .join(star.customers, "customer_id", "semi")
         .select(
             "customer_id",
             "report_period",
-            "type.product_type",
+            measures.category_from(F.col("type")).alias("product_type"),
             F.col("top_rows").alias("top_orders"),
             F.col("ties").alias("tied_types"),
             F.col("group_rows").alias("month_orders"),
@@ -87,7 +87,7 @@ def report_with_idle_months(
 ) -> DataFrame:
     """Every customer in every month, with zeros and nulls for the months without orders."""
     star = Star.read(spark, data_dir)
-    orders = star.priced_orders(CRAFTSMAN)
+    orders = measures.counted_orders(star)
     calendar = (
         star.customers.select("customer_id")
         .join(measures.lifetime_figures(orders), "customer_id", "left")

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from guildhall.schemas import TEXT, TableSpec, optional
 from guildhall.session import in_parallel
+from guildhall.storage.scratch import materialize
 from guildhall.storage.table import Batch, Table
 from guildhall.streaming.batches import each_batch
 
@@ -45,7 +46,8 @@ def land_new_files(
     spark = records.sparkSession
 
     def land(rows: DataFrame, batch: Batch) -> None:
-        sound, broken = rows.where(F.isnull("raw_text")), rows.where(F.isnotnull("raw_text"))
+        parsed = materialize(rows, spark)
+        sound, broken = parsed.where(F.isnull("raw_text")), parsed.where(F.isnotnull("raw_text"))
         in_parallel(
             spark,
             lambda: Table(spark, landing_dir, spec).append(flatten(sound), batch),

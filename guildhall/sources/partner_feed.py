@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from guildhall.schemas import EXT_CUSTOMERS, EXT_ORDERS, optional
+from guildhall.schemas import EXT_CUSTOMERS, EXT_ORDERS, STAGING, optional
 from guildhall.sources.landing import land_new_files
 from guildhall.sources.staging import EXT
 from guildhall.storage.table import Table, publish
@@ -41,4 +41,5 @@ def stage_partner_feed(
         ]
     )
     landed = {spec.name: Table(spark, landing_dir, spec).read() for spec in EXT.tables}
-    return publish(EXT.wide_orders(landed).distinct(), "staged_partner_orders", landing_dir)
+    staged = EXT.wide_orders(landed).select(STAGING.columns).distinct()
+    return publish(staged, "staged_partner_orders", landing_dir)

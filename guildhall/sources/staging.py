@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from guildhall import schemas
 from guildhall.operators.joins import union_all
-from guildhall.schemas import STAGING, TableSpec
+from guildhall.schemas import LONG, STAGING, TableSpec
 from guildhall.session import in_parallel
 from guildhall.sources.parquet import read_table
 from guildhall.storage.table import publish
@@ -40,11 +40,17 @@ class SourceSystem:
         return [self.orders, *(lookup.table for lookup in self.lookups)]
 
     def wide_orders(self, extracts: Extracts) -> DataFrame:
-        """The orders in the staging layout. One without a record that it names drops out."""
-        orders = extracts[self.orders.name]
+        """The orders in the staging layout. One without a record that it names drops out.
+
+        Repeats of a record are folded before the join, where they would multiply its orders;
+        ``copies`` says how many equal rows a row stands for.
+        """
+        orders, copies = extracts[self.orders.name], F.lit(1).cast(LONG)
         for lookup in self.lookups:
-            orders = orders.join(extracts[lookup.table.name], lookup.ids)
-        return orders.select(STAGING.columns)
+            records = extracts[lookup.table.name].groupBy(lookup.table.columns)
+            orders = orders.join(records.agg(F.count("*").alias(lookup.record)), lookup.ids)
+            copies *= F.col(lookup.record)
+        return orders.select(*STAGING.columns, copies.alias("copies"))
 
 
 SRC1 = SourceSystem("src1", schemas.SRC1_ORDERS, [], customers=schemas.SRC1_ORDERS)
@@ -104,7 +110,7 @@ def delivered_orders(extracts: Extracts) -> DataFrame:
 
 def consolidate(extracts: Extracts) -> DataFrame:
     """The distinct orders of all systems; rows are the same only if all 19 values are."""
-    return delivered_orders(extracts).drop("source").distinct()
+    return delivered_orders(extracts).select(STAGING.columns).distinct()
 
 
 def consolidate_sources(

@@ -18,8 +18,11 @@ def require_columns(rows: DataFrame, spec: TableSpec) -> None:
         raise ConstraintError(f"{spec.name} lacks the declared columns {', '.join(missing)}")
 
 
-def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """The declared columns in their order and types. A null in a required one fails the job."""
+def conform(rows: DataFrame, spec: TableSpec, *also: str) -> DataFrame:
+    """The declared columns in their order and types, and ``also`` some others.
+
+    A null in a required column fails the job.
+    """
 
     def conformed(column: StructField) -> str:
         value = f"CAST(`{column.name}` AS {column.dataType.simpleString()})"
@@ -27,7 +30,7 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
             value = f"coalesce({value}, raise_error('{spec.name}.{column.name} must not be null'))"
         return f"{value} AS `{column.name}`"
 
-    return rows.selectExpr(*map(conformed, spec.schema))
+    return rows.selectExpr(*map(conformed, spec.schema), *also)
 
 
 def require_unique_ids(rows: DataFrame, spec: TableSpec) -> None:

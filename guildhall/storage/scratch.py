@@ -31,6 +31,15 @@ def fresh_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/guildhall-{uuid4().hex}"
 
 
+def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
+    """``rows`` with aggregates that get evaluated on the way, while the rows are written.
+
+    No shuffle may follow: only in a job's last stage does Spark count a repeated task once.
+    """
+    seen = Observation()
+    return rows.observe(seen, *(value.alias(name) for name, value in measures.items())), seen
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, as a scratch table, and read it back (through ``reader`` if given).
 
@@ -45,11 +54,18 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``materialize``, also evaluating some aggregates over the rows while they are written."""
-    seen = Observation()
-    stored = materialize(rows.observe(seen, *(m.alias(name) for name, m in measures.items())))
-    return stored, seen.get
+def materialize_measured(
+    rows: DataFrame, reader: SparkSession | None = None, /, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, also returning the values of some aggregates over the rows."""
+    watched, seen = observed(rows, **measures)
+    return materialize(watched, reader), seen.get
+
+
+def reusable(rows: DataFrame) -> DataFrame:
+    """``rows`` for several readers. Scanning twice is cheaper than writing; shuffling isn't."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return materialize(rows) if "Exchange hashpartitioning" in plan else rows
 
 
 @contextmanager

@@ -15,10 +15,10 @@ import json
 from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
-from typing import NamedTuple, Self
+from typing import Any, NamedTuple, Self
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,7 +27,7 @@ from guildhall.schemas import TableSpec
 from guildhall.storage.constraints import conform, require_columns, require_unique_ids
 from guildhall.storage.files import Folder
 from guildhall.storage.literals import literal_rows
-from guildhall.storage.scratch import fresh_folder
+from guildhall.storage.scratch import fresh_folder, observed
 
 # Months are named by their first day, as in "2024-07-01". Rows without a date, and all rows of a
 # table that isn't filed by month, count as this one.
@@ -74,6 +74,7 @@ class Table:
         self.location = f"{root}/{spec.name}"
         self._versions = Folder(spark, f"{self.location}/versions")
         self._version = _latest_version(self._versions)
+        self._scans: dict[frozenset[str], DataFrame] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, name: str) -> Self:
@@ -111,15 +112,22 @@ class Table:
             if months is None or _month_of_folder(folder) in months
         ]
 
+    def retired_folders(self) -> list[str]:
+        """The folders of earlier or failed writes that hold none of the current rows."""
+        in_use = {folder.partition("/")[0] for folder in self._version.folders}
+        writes = Folder(self.spark, self._path("")).names()
+        return [self._path(write) for write in writes if write not in in_use]
+
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The current rows. Given ``months``, the folders of other months aren't even listed."""
         parts = [self._scan(folders)] if (folders := self.folders(months)) else []
         if self._version.adopted:
             adopted = self._scan([self._version.adopted])
-            if replaced := self._version.adopted_months_replaced:
-                adopted = adopted.where(~self.month().isin(replaced))
+            replaced = self._version.adopted_months_replaced
             if months is not None:
-                adopted = adopted.where(self.month().isin(list(months)))
+                adopted = adopted.where(self.month().isin([m for m in months if m not in replaced]))
+            elif replaced:
+                adopted = adopted.where(~self.month().isin(replaced))
             parts.append(adopted)
         if not parts:
             return literal_rows(self.spark, [], self.spec.schema.toNullable())
@@ -136,10 +144,12 @@ class Table:
         self._publish(_Version())
 
     def adopt(self, path: str) -> None:
-        """Take an existing Parquet data set as the table's content, without copying it.
+        """Create the table from an existing Parquet data set, without copying it.
 
-        It is only ever read. Months that are written later take the place of its rows.
+        The data set is only ever read. Months that are written later take the place of its rows.
         """
+        if self.exists:
+            raise FileExistsError(self.location)
         rows = self.spark.read.parquet(path)
         require_columns(rows, self.spec)
         last_id = rows.agg(F.max(self.spec.id_column)).first()[0] if self.spec.id_column else None
@@ -147,12 +157,19 @@ class Table:
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows. Those of a ``batch`` are added once, however often it is offered."""
-        self._write(rows, self._version, batch)
+        self._write(rows, self._version, batch, {})
 
     def replace(
-        self, rows: DataFrame, months: Collection[str] | None = None, batch: Batch | None = None
-    ) -> None:
-        """Put ``rows`` in the place of the whole table, or of the given months only."""
+        self,
+        rows: DataFrame,
+        months: Collection[str] | None = None,
+        batch: Batch | None = None,
+        **measures: Column,
+    ) -> dict[str, Any]:
+        """Put ``rows`` in the place of the whole table, or of the given months only.
+
+        Returns the values of the aggregates ``measures``, which may use undeclared columns too.
+        """
         old = self._version
         if months is None:
             kept = replace(old, folders=[], adopted=None, adopted_months_replaced=[])
@@ -162,43 +179,57 @@ class Table:
                 folders=[name for name in old.folders if _month_of_folder(name) not in months],
                 adopted_months_replaced=sorted({*old.adopted_months_replaced, *months}),
             )
-        self._write(rows, kept, batch)
+        return self._write(rows, kept, batch, measures)
 
-    def _write(self, rows: DataFrame, kept: _Version, batch: Batch | None) -> None:
+    def compact(self) -> None:
+        """Rewrite the table into few large files, after many small appends or an adoption."""
+        rows = self.read()
+        self.replace(rows if self.spec.month_column else rows.hint("rebalance"))
+
+    def _write(
+        self, rows: DataFrame, kept: _Version, batch: Batch | None, measures: dict[str, Column]
+    ) -> dict[str, Any]:
         """Write ``rows``, check them, and only then publish them beside what is ``kept``."""
         if self.has_taken(batch):
-            return
-        folders, row_count, greatest_id = self._write_folders(conform(rows, self.spec))
-        if self.spec.id_column and row_count > 1:
+            return {}
+        own = {"written": F.count("*"), "greatest_id": F.max(self.spec.id_column or F.lit(0))}
+        folders, seen = self._write_folders(rows, measures | own)
+        if self.spec.id_column and seen["written"] > 1:
             require_unique_ids(self._scan(map(self._path, folders)), self.spec)
         self._publish(
             replace(
                 kept,
-                folders=kept.folders + (folders if row_count else []),
-                last_id=max(kept.last_id, greatest_id or 0),
+                folders=kept.folders + (folders if seen["written"] else []),
+                last_id=max(kept.last_id, seen["greatest_id"] or 0),
                 last_batches={**kept.last_batches, **dict([batch] if batch else [])},
             )
         )
+        return {name: seen[name] for name in measures}
 
-    def _write_folders(self, rows: DataFrame) -> tuple[list[str], int, int | None]:
-        """Write to new folders; returns them, the number of rows and their greatest id."""
-        write, seen = uuid4().hex, Observation()
-        measures = F.count("*").alias("rows"), F.max(self.spec.id_column or F.lit(0)).alias("id")
-        if self.spec.month_column:
-            # Rebalancing splits a big month over many tasks and gives a small one a single file.
-            filed = rows.withColumn("month", self.month()).hint("rebalance", "month")
-            filed.observe(seen, *measures).write.partitionBy("month").parquet(self._path(write))
-            folders = [f"{write}/{name}" for name in Folder(self.spark, self._path(write)).names()]
-        else:
-            rows.observe(seen, *measures).write.parquet(self._path(write))
-            folders = [write]
-        return folders, seen.get["rows"], seen.get["id"]
+    def _write_folders(
+        self, rows: DataFrame, measures: dict[str, Column]
+    ) -> tuple[list[str], dict[str, Any]]:
+        write = uuid4().hex
+        if not self.spec.month_column:
+            rows, seen = observed(rows, **measures)
+            conform(rows, self.spec).write.parquet(self._path(write))
+            return [write], seen.get
+        # Rebalancing splits a big month over many tasks and gives a small one a single file.
+        filed = rows.withColumn("month", self.month()).hint("rebalance", "month")
+        filed, seen = observed(filed, **measures)
+        conform(filed, self.spec, "month").write.partitionBy("month").parquet(self._path(write))
+        months = Folder(self.spark, self._path(write)).names()
+        return [f"{write}/{month}" for month in months], seen.get
 
     def _path(self, folder: str) -> str:
         return f"{self.location}/data/{folder}"
 
     def _scan(self, paths: Iterable[str]) -> DataFrame:
-        return self.spark.read.schema(self.spec.schema).parquet(*paths)
+        """Written folders never change, so their files are listed only once."""
+        paths = frozenset(paths)
+        if paths not in self._scans:
+            self._scans[paths] = self.spark.read.schema(self.spec.schema).parquet(*sorted(paths))
+        return self._scans[paths]
 
     def _publish(self, version: _Version) -> None:
         layout = {**vars(self.spec), "schema": self.spec.schema.jsonValue()}

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from guildhall.operators.joins import union_all
 from guildhall.schemas import TableSpec
-from guildhall.storage.scratch import materialize, scratch_scope
+from guildhall.storage.scratch import scratch_scope
 from guildhall.storage.table import Batch
 
 
@@ -49,16 +49,14 @@ def each_batch(
     """
     spark = stream.sparkSession
 
-    def handle_stored(rows: DataFrame, number: int) -> None:
-        # Read back through the caller's session, a batch is computed once, has a known size and
-        # gets the adaptive skew handling that a stateful query's own session turns off.
+    def handle_in_scope(rows: DataFrame, number: int) -> None:
         with scratch_scope(spark):
-            handle(materialize(rows, reader=spark), Batch(name, number))
+            handle(rows, Batch(name, number))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .foreachBatch(handle_stored)
+        .foreachBatch(handle_in_scope)
         .option("checkpointLocation", f"{root}/_streams/{name}")
         .trigger(**trigger)
         .start()

@@ -15,6 +15,7 @@ from guildhall.operators.merge import append_unseen
 from guildhall.schemas import SRC2_CATALOGUE, SRC2_ORDERS, STAGING, TableSpec
 from guildhall.session import in_parallel
 from guildhall.sources.staging import SRC2, SYSTEMS, delivered_orders, read_extracts
+from guildhall.storage.scratch import materialize_measured
 from guildhall.storage.table import Batch, Table
 from guildhall.streaming.batches import each_batch, interleave, rows_of
 
@@ -49,10 +50,10 @@ def stage_order_streams(
 
     def stage(rows: DataFrame, _: Batch) -> None:
         table = Table(spark, root, STREAMED_STAGING)
+        rows, seen = materialize_measured(rows, spark, months=F.collect_set(table.month()))
         arrived = {system.orders.name: rows_of(rows, system.orders) for system in SYSTEMS}
         extracts = {**read_extracts(spark, lookups_dir, lookups), **arrived}
-        months = rows.agg(F.collect_set(table.month())).first()[0]
-        append_unseen(table, delivered_orders(extracts), months)
+        append_unseen(table, delivered_orders(extracts), seen["months"])
 
     return [each_batch(stream, stage, root, STREAMED_STAGING.name, every)]
 

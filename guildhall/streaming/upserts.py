@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from guildhall.functions.dates import utc_now
 from guildhall.functions.nulls import any_null, complete
 from guildhall.schemas import ORDER_NATURAL_KEY, Dimension
+from guildhall.storage.scratch import materialize
 from guildhall.storage.table import Batch
 from guildhall.streaming.batches import each_batch
 from guildhall.warehouse import facts
@@ -54,8 +55,8 @@ def merge_order_stream(
 
     def merge(states: DataFrame, _: Batch) -> None:
         warehouse = Warehouse(spark, warehouse_dir)
-        resolved = facts.resolve_keys(states, warehouse.star())
-        facts.merge_orders(warehouse, resolved, facts.creation_months(warehouse, states), clock())
+        # A stateful query's own session turns adaptive execution off, and skew handling with it.
+        facts.merge_orders(warehouse, materialize(states, spark), warehouse.star(), clock())
 
     def hold_back(rows: DataFrame, _: Batch) -> None:
         warehouse = Warehouse(spark, warehouse_dir)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from guildhall import defaults
 from guildhall.functions.nulls import complete
 from guildhall.operators import merge
-from guildhall.operators.merge import ACCEPTED, CHANGED, INSERTED, Changes
+from guildhall.operators.merge import CHANGED, UNCHANGED, Merged
 from guildhall.schemas import CRAFTSMAN, CUSTOMER, PRODUCT, Dimension
 from guildhall.session import in_parallel
 from guildhall.sources.staging import delivered_orders, read_extracts
@@ -43,46 +43,45 @@ def merge_members(
     run_time: datetime,
     *,
     restamp: bool = True,
-    ids_above: int | None = None,
-) -> Changes:
+    ids_above: int = 0,
+) -> Merged:
     """Merge one version per member into the stored dimension.
 
     With ``restamp`` every matched row gets the run time as its load time; without, only those
-    that really change, which keeps the next report refresh small.
+    that really change, which keeps the next report refresh small. Newcomers are numbered in key
+    order, since their ids break ties in reports and so must not depend on how the input is split.
     """
     table = warehouse.table(dimension.table)
-    changes = merge.compare(
-        table, versions, dimension.key, remember=dimension.attributes, ids_above=ids_above
+    last_id = max(table.last_id, ids_above)
+    return merge.upsert(
+        table, versions, dimension.key, run_time, restamp=restamp, consecutive_after=last_id
     )
-    written = ACCEPTED if restamp else (INSERTED, CHANGED)
-    merge.apply(table, changes, write=written, load_time=run_time)
-    return changes
 
 
 def _trial_merge(
     spark: SparkSession, data_dir: str, dimension: Dimension, run_time: datetime, restamp: bool
-) -> tuple[Warehouse, Changes]:
+) -> tuple[Warehouse, Merged]:
     warehouse, staged = in_parallel(
         spark,
         lambda: Warehouse.trial(spark, data_dir, [dimension.table]),
         lambda: delivered_orders(read_extracts(spark, data_dir)),
     )
     versions = latest_versions(staged, dimension)
-    changes, _ = in_parallel(
+    merged, _ = in_parallel(
         spark,
         lambda: merge_members(warehouse, dimension, versions, run_time, restamp=restamp),
         lambda: quarantine_incomplete(warehouse, staged, dimension.key),
     )
-    return warehouse, changes
+    return warehouse, merged
 
 
 def _trial_upsert(
     spark: SparkSession, data_dir: str, dimension: Dimension, run_time: datetime
 ) -> DataFrame:
-    warehouse, changes = _trial_merge(spark, data_dir, dimension, run_time, restamp=True)
+    warehouse, merged = _trial_merge(spark, data_dir, dimension, run_time, restamp=True)
     old_id = F.when(F.col("action") != "inserted", F.col(dimension.id))
-    merged = merge.with_actions(warehouse.table(dimension.table), changes)
-    return merged.select(*dimension.table.columns, old_id.alias("old_id"), "action")
+    members = merge.with_actions(warehouse.table(dimension.table), merged)
+    return members.select(*dimension.table.columns, old_id.alias("old_id"), "action")
 
 
 def upsert_craftsman(
@@ -113,8 +112,8 @@ def customer_change_feed(
     run_time: datetime = defaults.RUN_TIME,
 ) -> DataFrame:
     """Merge customers, stamping only real changes, and publish those with old and new values."""
-    warehouse, changes = _trial_merge(spark, data_dir, CUSTOMER, run_time, restamp=False)
-    feed = changes.of(INSERTED, CHANGED).select(
+    warehouse, merged = _trial_merge(spark, data_dir, CUSTOMER, run_time, restamp=False)
+    feed = merged.rows.where(F.col("outcome") != UNCHANGED).select(
         F.when(F.col("outcome") == CHANGED, F.col(CUSTOMER.id)).alias("old_id"),
         *CUSTOMER.key,
         F.col("outcome").alias("action"),

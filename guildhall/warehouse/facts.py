@@ -1,6 +1,5 @@
 """Turning staged orders into rows of the order fact."""
 
-from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from guildhall import defaults
-from guildhall.functions.dates import wall_clock
 from guildhall.functions.nulls import names_where
 from guildhall.functions.orders import is_dated, status_progress
 from guildhall.operators import merge
-from guildhall.operators.merge import ACCEPTED, INSERTED, Changes
+from guildhall.operators.merge import INSERTED, Merged
 from guildhall.schemas import (
     CRAFTSMAN,
     CUSTOMER,
@@ -56,19 +54,10 @@ def furthest_states(orders: DataFrame, key: list[str]) -> DataFrame:
     )
 
 
-def creation_months(warehouse: Warehouse, orders: DataFrame) -> list[str]:
-    """The months of the fact that some orders can fall into."""
-    return orders.agg(F.collect_set(warehouse.table(FACT).month())).first()[0]
-
-
-def merge_orders(
-    warehouse: Warehouse, states: DataFrame, months: Collection[str], run_time: datetime
-) -> Changes:
-    """Merge one state per order into the stored fact, reading only ``months`` of it."""
-    fact = warehouse.table(FACT)
-    changes = merge.compare(fact, states, FACT_KEY, months=months, remember=ORDER_STATE)
-    merge.apply(fact, changes, write=ACCEPTED, load_time=run_time)
-    return changes
+def merge_orders(warehouse: Warehouse, staged: DataFrame, star: Star, run_time: datetime) -> Merged:
+    """Merge staged orders into the stored fact, under the ids of the dimensions of ``star``."""
+    states = furthest_states(resolve_keys(staged, star), FACT_KEY)
+    return merge.upsert(warehouse.table(FACT), states, FACT_KEY, run_time)
 
 
 def hold_back_unresolved(warehouse: Warehouse, staged: DataFrame, star: Star) -> None:
@@ -98,14 +87,13 @@ def upsert_orders(
         lambda: delivered_orders(read_extracts(spark, data_dir)),
     )
     star = Star.read(spark, data_dir)
-    states = furthest_states(resolve_keys(staged, star), FACT_KEY)
-    changes, _ = in_parallel(
+    merged, _ = in_parallel(
         spark,
-        lambda: merge_orders(warehouse, states, creation_months(warehouse, staged), run_time),
+        lambda: merge_orders(warehouse, staged, star, run_time),
         lambda: hold_back_unresolved(warehouse, staged, star),
     )
     is_new = F.col("outcome") == INSERTED
-    return changes.rows.select(
+    return merged.rows.select(
         "order_id",
         F.when(~is_new, F.col("order_id")).alias("old_order_id"),
         "product_id",
@@ -115,6 +103,6 @@ def upsert_orders(
         *ORDER_STATE,
         F.col("old_order_completion_date").alias("old_completion_date"),
         F.col("old_order_status").alias("old_status"),
-        wall_clock(run_time).alias("load_dttm"),
+        "load_dttm",
         F.when(is_new, "inserted").otherwise("updated").alias("action"),
     )

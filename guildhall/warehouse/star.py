@@ -4,13 +4,32 @@ from collections.abc import Callable
 from functools import cache, partial
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from guildhall.functions.orders import lead_days, report_period
-from guildhall.schemas import CRAFTSMAN, CUSTOMER, DIMENSIONS, FACT, PRODUCT, Dimension, TableSpec
+from guildhall.operators.joins import union_all
+from guildhall.schemas import (
+    CRAFTSMAN,
+    CUSTOMER,
+    DIMENSIONS,
+    FACT,
+    PRODUCT,
+    WAREHOUSE_TABLES,
+    Dimension,
+    TableSpec,
+)
 from guildhall.sources.parquet import read_table
 from guildhall.storage.table import publish
 
+LOAD_DAYS = [f"{dimension.name}_load_day" for dimension in DIMENSIONS]
+
+
+def load_day(dimension: Dimension, load_time: Column | None = None) -> Column:
+    """The day on which a dimension's row was loaded, under its name in ``LOAD_DAYS``."""
+    moment = F.col("load_dttm") if load_time is None else load_time
+    return moment.cast("date").alias(f"{dimension.name}_load_day")
+
 
 class Star:
     """The four warehouse tables, each opened when it is first used.
@@ -52,13 +71,15 @@ class Star:
     def priced_orders(self, *known_in: Dimension) -> DataFrame:
         """Orders with their product's type and price, if they also find a row in ``known_in``.
 
-        A job that groups by customer or craftsman leaves that dimension out here and joins it
-        after aggregating, when its hot key has shrunk to a few rows.
+        Each dimension row that is joined adds its ``load_day``. A job that groups by customer or
+        craftsman leaves that dimension out here and joins it after aggregating, when its hot key
+        has shrunk to a few rows.
         """
         orders = self.orders
         for dimension in known_in:
-            orders = orders.join(self.members(dimension), dimension.id, "semi")
-        prices = self.products.select(PRODUCT.id, "product_type", "product_price")
+            ids = self.members(dimension).select(dimension.id, load_day(dimension))
+            orders = orders.join(ids, dimension.id)
+        prices = self.products.select(PRODUCT.id, "product_type", "product_price", load_day(PRODUCT))
         return orders.join(prices, PRODUCT.id)
 
     def flat_orders(self, how: str = "inner") -> DataFrame:
@@ -70,6 +91,15 @@ class Star:
             orders = orders.join(renamed, dimension.id, how)
         return orders
 
+    def row_counts(self, where: Column | None = None) -> dict[str, int]:
+        """The number of rows in each of the four tables, or of those that meet ``where``."""
+        rows = union_all(
+            self.table(spec).select(F.lit(spec.name).alias("table"), "load_dttm")
+            for spec in WAREHOUSE_TABLES
+        )
+        counted = (rows if where is None else rows.where(where)).groupBy("table").count()
+        return {spec.name: 0 for spec in WAREHOUSE_TABLES} | dict(counted.collect())
+
 
 def order_details(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish a flat order table for analysts, filed by reporting month."""

@@ -4,10 +4,8 @@ from collections.abc import Iterable
 from functools import partial
 from typing import Self
 
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from guildhall.operators.joins import union_all
 from guildhall.schemas import WAREHOUSE_TABLES, TableSpec
 from guildhall.session import in_parallel
 from guildhall.sources.parquet import plain_path
@@ -50,13 +48,6 @@ class Warehouse:
         in_parallel(self.spark, *steps)
 
     def star(self) -> Star:
-        return Star(lambda spec: self.table(spec).read())
-
-    def row_counts(self, where: Column | None = None) -> dict[str, int]:
-        """The number of rows in each of the four tables, or of those that meet ``where``."""
-        rows = union_all(
-            self.table(spec).read().select(F.lit(spec.name).alias("table"), "load_dttm")
-            for spec in WAREHOUSE_TABLES
-        )
-        counted = (rows if where is None else rows.where(where)).groupBy("table").count()
-        return {spec.name: 0 for spec in WAREHOUSE_TABLES} | dict(counted.collect())
+        """The four tables as they are now; later writes don't show in it."""
+        tables = {spec.name: self.table(spec).read() for spec in WAREHOUSE_TABLES}
+        return Star(lambda spec: tables[spec.name])
