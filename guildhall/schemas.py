@@ -6,6 +6,7 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DecimalType,
+    DoubleType,
     LongType,
     ShortType,
     StringType,
@@ -15,6 +16,7 @@ from pyspark.sql.types import (
 )
 
 LONG = LongType()
+DOUBLE = DoubleType()
 TEXT = StringType()
 DATE = DateType()
 TIMESTAMP = TimestampNTZType()
