@@ -23,3 +23,12 @@ def join_summary(
     """
     columns = [key] if isinstance(key, str) else key
     return rows.join(summary.repartition(F.xxhash64(*columns)), key, how)
+
+
+def unknown_to(stored: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
+    """The rows of ``batch`` whose key no ``stored`` row has.
+
+    An anti join can only broadcast its right side. So the stored keys are first narrowed to those
+    of the batch, which takes no shuffle of the table as long as the batch is small.
+    """
+    return batch.join(stored.select(key).join(batch, key, "semi").distinct(), key, "anti")

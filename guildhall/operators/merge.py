@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guildhall.functions.dates import wall_clock
+from guildhall.operators.joins import unknown_to
 from guildhall.operators.ordering import SERIAL, with_positions, with_serials
 from guildhall.storage.table import Table
 
@@ -35,7 +36,7 @@ class Arrivals:
 
 @dataclass(frozen=True)
 class Merged:
-    """What a merge did. ``rows`` are the rows that it inserted or matched, with their ``outcome``."""
+    """What a merge did. ``rows`` are those that it inserted or matched, with their ``outcome``."""
 
     rows: DataFrame
     inserted: int
@@ -86,8 +87,7 @@ def upsert(
         *(F.col(c).alias(f"old_{c}") for c in values),
     )
 
-    known_keys = stored.select(key).join(arrivals.rows, key, "semi").distinct()
-    unknown = arrivals.rows.join(known_keys, key, "anti")
+    unknown = unknown_to(stored, arrivals.rows, key)
     if consecutive_after is None:
         numbered = unknown.withColumn(id_column, F.col(SERIAL) + table.last_id)
     else:

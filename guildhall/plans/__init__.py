@@ -1 +1 @@
-"""The batch jobs that a scheduler runs: each takes locations and a run time and does its steps."""
+"""The jobs that a scheduler runs: each takes locations and a run time and does its steps."""

@@ -1,10 +1,10 @@
-"""The report jobs: set-up, full rebuild, incremental refresh and backfill."""
+"""The report jobs: set-up, full rebuild, incremental refresh, backfill, and checks on it."""
 
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from guildhall.report import upkeep
+from guildhall.report import checks, delta, upkeep
 from guildhall.report.store import ReportStore
 from guildhall.report.upkeep import RefreshStatus
 from guildhall.storage.scratch import scratch_scope
@@ -48,3 +48,20 @@ def append_new_customers(spark: SparkSession, warehouse_dir: str, report_dir: st
     with scratch_scope(spark):
         star = Star.read(spark, warehouse_dir)
         return upkeep.append_new_customers(ReportStore(spark, report_dir), star).count()
+
+
+def pending_customers(spark: SparkSession, warehouse_dir: str, report_dir: str) -> DataFrame:
+    """The customers that the next refresh will recompute, and how much history that takes."""
+    store, star = ReportStore(spark, report_dir), Star.read(spark, warehouse_dir)
+    return delta.route_changed_customers(star, store.report.read(), store.watermark())
+
+
+def stale_report_rows(spark: SparkSession, warehouse_dir: str, report_dir: str) -> DataFrame:
+    """The rows in which the stored report differs from a fresh rebuild."""
+    report = ReportStore(spark, report_dir).report.read()
+    return checks.stale_rows(report, Star.read(spark, warehouse_dir))
+
+
+def reconcile_report(spark: SparkSession, warehouse_dir: str, report_dir: str) -> DataFrame:
+    """Each month's orders in the warehouse, against those that the stored report accounts for."""
+    return checks.reconciliation(ReportStore(spark, report_dir), Star.read(spark, warehouse_dir))

@@ -32,6 +32,16 @@ SELECT order_id, old_order_id, craftsman_email, customer_email, product_name, pr
 FROM {_LOADED_STAR}
 """
 
+RELEASED_ORDERS = f"""
+WITH {LOADED_TABLES}
+SELECT product_id, craftsman_id, customer_id,
+       order_created_date, order_completion_date, order_status, load_dttm
+FROM loaded_fact
+WHERE action = 'inserted' AND NOT (product_id IN (SELECT product_id FROM d_product)
+                                   AND craftsman_id IN (SELECT craftsman_id FROM d_craftsman)
+                                   AND customer_id IN (SELECT customer_id FROM d_customer))
+"""
+
 _EMPTY_WAREHOUSE = ", ".join(
     f"{spec.name} AS (FROM main.{spec.name} WHERE false)" for spec in WAREHOUSE_TABLES
 )
@@ -56,7 +66,8 @@ def _summary(table: str, merged: str, differs: str, rejected: str) -> str:
 
 
 _FACT_DIFFERS = """
-order_completion_date IS DISTINCT FROM old_completion_date OR order_status IS DISTINCT FROM old_status
+order_completion_date IS DISTINCT FROM old_completion_date
+OR order_status IS DISTINCT FROM old_status
 """
 
 LOAD_SUMMARY = f"WITH {LOADED_TABLES} " + " UNION ALL ".join(

@@ -13,12 +13,14 @@ from pyspark.sql.types import StructType
 from guildhall import defaults
 from guildhall.functions.dates import wall_clock
 from guildhall.plans import load
+from guildhall.plans.maintenance import release_orders
 from guildhall.plans.report import rebuild_report
 from guildhall.quality.warehouse import require_dimension_rows
 from guildhall.report.store import ReportStore
 from guildhall.schemas import FACT, LONG, STAGING, TEXT, WAREHOUSE_TABLES, required
 from guildhall.storage.literals import literal_rows
 from guildhall.storage.scratch import fresh_folder, scratch_scope
+from guildhall.warehouse.facts import hold_back_unresolved
 from guildhall.warehouse.star import Star
 from guildhall.warehouse.store import Warehouse
 
@@ -95,6 +97,23 @@ def warehouse_load_restart(
     return literal_rows(spark, rows, schema)
 
 
+def release_held_back_orders(
+    spark: SparkSession, data_dir: str, run_time: datetime = defaults.RUN_TIME
+) -> DataFrame:
+    """Hold back the orders that come ahead of their dimension rows, load those, and release them.
+
+    Shows the orders that reached the fact this way, without their new ids.
+    """
+    warehouse = Warehouse.trial(spark, data_dir)
+    is_new = F.col("order_id") > warehouse.table(FACT).last_id
+    with scratch_scope(spark):
+        staged = load.stage(spark, data_dir)
+        hold_back_unresolved(warehouse, staged, warehouse.star())
+        load.load_dimensions(warehouse, staged, run_time)
+    release_orders(spark, warehouse.root, run_time)
+    return Star.read(spark, warehouse.root).orders.where(is_new).drop("order_id")
+
+
 def customer_report_rebuild(
     spark: SparkSession, data_dir: str, run_time: datetime = defaults.RUN_TIME
 ) -> DataFrame:

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from guildhall.functions import money
-from guildhall.functions.nulls import names_where
+from guildhall.functions.nulls import any_null, names_where
+from guildhall.functions.orders import report_period
 from guildhall.operators.joins import union_all
 from guildhall.report.measures import REPORT_VALUES
 from guildhall.report.screening import is_faulty, screened_rows
 from guildhall.report.store import BEGINNING, QUARANTINE, ReportStore
-from guildhall.schemas import REPORT_KEY, TEXT, required
+from guildhall.schemas import DIMENSIONS, REPORT_KEY, TEXT, required
 from guildhall.storage.literals import literal_rows
 from guildhall.storage.table import publish
 from guildhall.warehouse.star import Star
@@ -54,6 +55,33 @@ def stale_rows(report: DataFrame, star: Star) -> DataFrame:
     )
 
 
+def reconciliation(store: ReportStore, star: Star) -> DataFrame:
+    """Account for each month's orders: reported, quarantined, lacking a dimension row, or not yet.
+
+    Far cheaper than ``stale_rows``, as nothing is computed per customer.
+    """
+    orders = star.orders
+    for dimension in DIMENSIONS:
+        found = star.members(dimension).select(dimension.id, F.lit(True).alias(dimension.name))
+        orders = orders.join(found, dimension.id, "left")
+    orphaned = any_null(dimension.name for dimension in DIMENSIONS).cast("long")
+    counted = F.col("count_month_orders")
+    entries = union_all(
+        [
+            orders.select(report_period(), F.lit(1).alias("orders"), orphaned.alias("orphaned")),
+            store.report.read().select("report_period", counted.alias("reported")),
+            store.quarantine.read().select("report_period", counted.alias("quarantined")),
+        ]
+    )
+    accounts = ["reported", "quarantined", "orphaned"]
+    return (
+        entries.fillna(0)
+        .groupBy("report_period")
+        .agg(*(F.sum(column).alias(column) for column in ["orders", *accounts]))
+        .withColumn("unaccounted", F.col("orders") - sum(map(F.col, accounts)))
+    )
+
+
 def control_totals(stores: Mapping[str, ReportStore], label: str) -> DataFrame:
     """The totals of several states of a report side by side, such as before and after a job."""
     rows = union_all(

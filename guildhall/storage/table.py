@@ -238,6 +238,13 @@ class Table:
         self._version = version
 
 
+def stored_tables(spark: SparkSession, root: str) -> list[Table]:
+    """All tables under a root folder."""
+    names = Folder(spark, root).names()
+    written = (name for name in names if Folder(spark, f"{root}/{name}/versions").names())
+    return [Table.open(spark, root, name) for name in written]
+
+
 def publish(
     rows: DataFrame, name: str, root: str | None = None, month_column: str | None = None
 ) -> DataFrame:

@@ -20,9 +20,9 @@ from guildhall.storage.table import Batch
 def read_stream(
     spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files arriving in ``folder``, read with a declared schema."""
+    """The Parquet files arriving in the table's subfolder, read with its declared schema."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(spec.schema).options(**limit).parquet(folder)
+    return spark.readStream.schema(spec.schema).options(**limit).parquet(f"{folder}/{spec.name}")
 
 
 def interleave(streams: Mapping[str, DataFrame]) -> DataFrame:

@@ -9,17 +9,22 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
-from guildhall.operators.merge import append_unseen
-from guildhall.schemas import SRC2_CATALOGUE, SRC2_ORDERS, STAGING, TableSpec
+from guildhall.operators.joins import unknown_to
+from guildhall.schemas import SRC2_CATALOGUE, SRC2_ORDERS, STAGING, TableSpec, required
 from guildhall.session import in_parallel
-from guildhall.sources.staging import SRC2, SYSTEMS, delivered_orders, read_extracts
+from guildhall.sources.staging import SRC2, SYSTEMS, consolidate, read_extracts
 from guildhall.storage.scratch import materialize_measured
 from guildhall.storage.table import Batch, Table
 from guildhall.streaming.batches import each_batch, interleave, rows_of
 
-STREAMED_STAGING = TableSpec("streamed_orders", STAGING.schema, month_column="order_created_date")
+FINGERPRINT = "fingerprint"
+STREAMED_STAGING = TableSpec(
+    "streamed_orders",
+    StructType(STAGING.schema.fields + required(fingerprint=BinaryType())),
+    month_column="order_created_date",
+)
 _MATCH_COLUMNS = [
     "order_id",
     "order_created_date",
@@ -42,7 +47,7 @@ def stage_order_streams(
     """Append the four systems' order streams, by table name, to ``STREAMED_STAGING``.
 
     Orders are completed from the tables in ``lookups_dir``. A row that is already staged is
-    dropped, for which only the months in the batch are searched.
+    dropped. For that only the SHA-256 fingerprints of the batch's months are read, not their rows.
     """
     stream = interleave(orders)
     spark = stream.sparkSession
@@ -50,10 +55,13 @@ def stage_order_streams(
 
     def stage(rows: DataFrame, _: Batch) -> None:
         table = Table(spark, root, STREAMED_STAGING)
-        rows, seen = materialize_measured(rows, spark, months=F.collect_set(table.month()))
         arrived = {system.orders.name: rows_of(rows, system.orders) for system in SYSTEMS}
-        extracts = {**read_extracts(spark, lookups_dir, lookups), **arrived}
-        append_unseen(table, delivered_orders(extracts), seen["months"])
+        staged = consolidate({**read_extracts(spark, lookups_dir, lookups), **arrived})
+        fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*STAGING.columns)), 256))
+        staged, seen = materialize_measured(
+            staged.withColumn(FINGERPRINT, fingerprint), spark, months=F.collect_set(table.month())
+        )
+        table.append(unknown_to(table.read(seen["months"]), staged, [FINGERPRINT]))
 
     return [each_batch(stream, stage, root, STREAMED_STAGING.name, every)]
 

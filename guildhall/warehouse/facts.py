@@ -25,6 +25,7 @@ from guildhall.schemas import (
 )
 from guildhall.session import in_parallel
 from guildhall.sources.staging import consolidate, delivered_orders, read_extracts
+from guildhall.storage.scratch import materialize
 from guildhall.warehouse.star import Star
 from guildhall.warehouse.store import Warehouse
 
@@ -60,16 +61,35 @@ def merge_orders(warehouse: Warehouse, staged: DataFrame, star: Star, run_time:
     return merge.upsert(warehouse.table(FACT), states, FACT_KEY, run_time)
 
 
-def hold_back_unresolved(warehouse: Warehouse, staged: DataFrame, star: Star) -> None:
-    """Keep the staged rows that lack a date or a dimension row in a side table, once each."""
+def _unresolved(staged: DataFrame, star: Star) -> DataFrame:
+    """The staged rows that lack a date or a dimension row, with the ``reasons``."""
     reasons = {"undated": ~is_dated()}
     for dimension in DIMENSIONS:
         found = f"{dimension.name}_found"
         keys = star.members(dimension).select(*dimension.key, F.lit(True).alias(found))
         staged = staged.join(keys, dimension.key, "left")
         reasons[f"unknown_{dimension.name}"] = F.isnull(found)
-    held = staged.withColumn("reasons", names_where(reasons)).where(F.col("reasons") != "")
-    merge.append_unseen(warehouse.table(HELD_BACK), held)
+    return staged.withColumn("reasons", names_where(reasons)).where(F.col("reasons") != "")
+
+
+def hold_back_unresolved(warehouse: Warehouse, staged: DataFrame, star: Star) -> None:
+    """Keep the staged rows that can't become facts yet in a side table, once each."""
+    merge.append_unseen(warehouse.table(HELD_BACK), _unresolved(staged, star))
+
+
+def release_held_back(warehouse: Warehouse, run_time: datetime) -> Merged:
+    """Merge the held-back orders that resolve by now, and only then take them off the side table.
+
+    They may have waited for long, so they compete with the stored state rather than overwrite it.
+    """
+    star, side_table = warehouse.star(), warehouse.table(HELD_BACK)
+    held = side_table.read()
+    resolved = materialize(resolve_keys(held, star))
+    rivals = star.orders.join(resolved, FACT_KEY, "semi").select(resolved.columns)
+    states = furthest_states(resolved.union(rivals), FACT_KEY)
+    merged = merge.upsert(warehouse.table(FACT), states, FACT_KEY, run_time)
+    side_table.replace(_unresolved(held, star).select(HELD_BACK.columns).distinct())
+    return merged
 
 
 def resolve_order_keys(spark: SparkSession, data_dir: str) -> DataFrame:

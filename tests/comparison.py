@@ -1,16 +1,17 @@
-"""Comparing a DataFrame with the answer that DuckDB gives to a SQL statement."""
+"""Comparing what Spark computes with the answer that DuckDB gives to a SQL statement."""
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from math import isclose
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from guildhall.schemas import WAREHOUSE_TABLES
 from guildhall.sources.parquet import plain_path
-from guildhall.sources.staging import EXTRACT_TABLES
+from tests.samples import ALL_TABLES
 
-ALL_TABLES = (*EXTRACT_TABLES, *WAREHOUSE_TABLES)
+Query = Callable[[SparkSession, str], DataFrame]
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -25,6 +26,22 @@ def ask(data_dir: str, sql: str) -> list[tuple]:
     return connect(data_dir).execute(sql).fetchall()
 
 
+def values(rows: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns as sorted tuples, nulls last."""
+    collected = (tuple(row) for row in rows.select(*(columns or ["*"])).collect())
+    return sorted(collected, key=lambda row: [(value is None, value) for value in row])
+
+
+def run_all(spark: SparkSession, queries: Iterable[Query], data_dir: str) -> dict[Query, Future]:
+    """The queries' results. On tiny tables each mostly waits, so they run side by side."""
+
+    def run(query: Query) -> pa.Table:
+        return query(spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(run, query) for query in queries}
+
+
 def _sorted(table: pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda column: pa.types.is_floating(column.type))
     return table.sort_by([(column.name, "ascending") for column in exact_first])
@@ -39,11 +56,18 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     for name in actual.column_names:
         if actual[name].equals(expected[name]):
             continue
-        for row, (got, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
+        pairs = zip(actual[name].to_pylist(), expected[name].to_pylist())
+        for row, (got, wanted) in enumerate(pairs):
             doubles = isinstance(got, float) and isinstance(wanted, float)
             same = isclose(got, wanted, rel_tol=1e-9) if doubles else got == wanted
-            assert same, (name, actual.slice(row, 1).to_pylist(), expected.slice(row, 1).to_pylist())
+            assert same, (name, got, wanted, actual.slice(row, 1).to_pylist())
 
 
-def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> None:
-    assert_same_table(rows.toArrow(), connect(data_dir).execute(sql).to_arrow_table())
+def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str, free_id: str | None = None) -> None:
+    """The values of a ``free_id`` column may be any, as long as each row has its own."""
+    expected = connect(data_dir).execute(sql).to_arrow_table()
+    if free_id:
+        assert len(actual[free_id].drop_null().unique()) == actual.num_rows
+        fixed = [name for name in expected.column_names if name != free_id]
+        actual, expected = actual.select(fixed), expected.select(fixed)
+    assert_same_table(actual, expected)
