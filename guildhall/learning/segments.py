@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
@@ -33,24 +32,26 @@ def _scaled(feature: str, mean: float, deviation: float) -> Column:
     return (_logarithm(feature) - mean) / deviation if deviation else F.lit(0.0)
 
 
-def train(models: ModelStore, customers: DataFrame, segments: int) -> None:
-    """Store each feature's scaling and the segments' centres, numbered by rising spend.
+def _centres(customers: DataFrame, axes: list[Column], segments: int) -> list[list[float]]:
+    """The passes of k-means run over a grid of weighted cells, which hardly grows with the data."""
+    cells, seen = materialize_measured(
+        customers.groupBy(*(F.round(axis / CELL_WIDTH) for axis in axes))
+        .agg(F.array(*map(F.avg, axes)).alias("features"), F.count("*").alias("customers"))
+        .select("features", "customers"),
+        cells=F.count("*"),
+    )
+    if seen["cells"] <= segments:
+        return [cell.features for cell in cells.collect()]
+    fitted = KMeans(k=segments, weightCol="customers", seed=0, tol=0.01).fit(cells)
+    return [centre.tolist() for centre in fitted.clusterCenters()]
+
 
-    The passes of k-means run over a grid of weighted cells, which hardly grows with the customers.
-    """
+def train(models: ModelStore, customers: DataFrame, segments: int) -> None:
+    """Store each feature's scaling and the segments' centres, numbered by rising spend."""
     moments = (F.struct(F.avg(x), F.stddev_pop(x)) for x in map(_logarithm, FEATURES))
-    count, *scalings = customers.agg(F.count("*"), *moments).first()
-    centres = []
-    if count:
-        axes = [_scaled(feature, *scaling) for feature, scaling in zip(FEATURES, scalings)]
-        cells = customers.groupBy(*(F.round(axis / CELL_WIDTH) for axis in axes)).agg(
-            array_to_vector(F.array(*map(F.avg, axes))).alias("features"),
-            F.count("*").alias("customers"),
-        )
-        fitted = KMeans(k=segments, weightCol="customers", seed=0, tol=0.01).fit(
-            materialize(cells.select("features", "customers"))
-        )
-        centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
+    scalings = customers.agg(*moments).first()
+    axes = [_scaled(feature, *scaling) for feature, scaling in zip(FEATURES, scalings)]
+    centres = sorted(_centres(customers, axes, segments))
     rows = [
         dict(zip(_CENTRES.names, (segment, feature, *scaling, position)))
         for segment, centre in enumerate(centres)

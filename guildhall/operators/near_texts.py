@@ -38,11 +38,12 @@ def near_texts(texts: DataFrame, crowd: int = 100) -> DataFrame:
     in_order = (F.length("left") < F.length("right")) | (
         (F.length("left") == F.length("right")) & (F.col("left") <= F.col("right"))
     )
+    edits = F.levenshtein("left", "right", MAX_EDITS)
     # Spark sizes exploded rows like their source, and would broadcast far too many of them.
     return (
         shorter.join(longer.hint("merge"), ["key", "block"])
         .where(in_order)
-        .select("block", "left", "right", F.levenshtein("left", "right", MAX_EDITS).alias("distance"))
+        .select("block", "left", "right", edits.alias("distance"))
         .where(F.col("distance") >= 0)
         .distinct()
     )
@@ -73,15 +74,25 @@ def _segment_keys(texts: DataFrame) -> DataFrame:
 
 
 def _deletion_keys(texts: DataFrame) -> DataFrame:
-    """Each text without any two positions; a position past its end deletes nothing."""
-    length, first, second = F.length("text"), F.col("first"), F.col("second")
-    rest = F.concat(
-        F.substring("text", F.lit(1), first - 1),
-        F.substring("text", first + 1, second - first - 1),
-        F.substring("text", second + 1, length),
-    )
-    return (
-        texts.withColumn("first", F.explode(F.sequence(F.lit(1), length + 1)))
-        .withColumn("second", F.explode(F.sequence(first + 1, F.greatest(first, length) + 1)))
-        .select("block", "text", F.xxhash64("block", rest).alias("key"), F.lit(True).alias("own"))
+    """Each text without any two positions; a position past its end deletes nothing.
+
+    A repetitive text leaves the same rest in many ways, which would multiply in the join.
+    """
+    length = F.col("length")
+
+    def without(first: Column, second: Column) -> Column:
+        rest = F.concat(
+            F.substring("text", F.lit(1), first - 1),
+            F.substring("text", first + 1, second - first - 1),
+            F.substring("text", second + 1, length),
+        )
+        return F.xxhash64("block", rest)
+
+    def starting_with(first: Column) -> Column:
+        seconds = F.sequence(first + 1, F.greatest(first, length) + 1)
+        return F.transform(seconds, lambda second: without(first, second))
+
+    keys = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), length + 1), starting_with)))
+    return texts.withColumn("length", F.length("text")).select(
+        "block", "text", F.explode(keys).alias("key"), F.lit(True).alias("own")
     )

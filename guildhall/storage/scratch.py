@@ -31,7 +31,7 @@ def fresh_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/guildhall-{uuid4().hex}"
 
 
-def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
+def observed(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Observation]:
     """``rows`` with aggregates that get evaluated on the way, while the rows are written.
 
     No shuffle may follow: only in a job's last stage does Spark count a repeated task once.

@@ -65,7 +65,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str, free_id: str | None = None) -> None:
     """The values of a ``free_id`` column may be any, as long as each row has its own."""
-    expected = connect(data_dir).execute(sql).to_arrow_table()
+    expected = connect(data_dir).sql(sql).to_arrow_table()
     if free_id:
         assert len(actual[free_id].drop_null().unique()) == actual.num_rows
         fixed = [name for name in expected.column_names if name != free_id]
