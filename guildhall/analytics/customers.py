@@ -2,17 +2,17 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from guildhall import defaults
 from guildhall.functions import money
 from guildhall.functions.dates import completed_years
 from guildhall.functions.orders import is_dated, report_period
-from guildhall.operators.ordering import SLICE, sliced, with_running_totals
+from guildhall.operators.ordering import SLICE, first_rows, sliced, with_running_totals
 from guildhall.schemas import AMOUNT, FACT
 from guildhall.sources.parquet import read_table
-from guildhall.storage.scratch import materialize_measured
+from guildhall.storage.scratch import materialize, materialize_measured
 from guildhall.warehouse.star import Star
 
 RFM_GRADES = 5
@@ -78,55 +78,72 @@ def customer_rfm_scores(
 def _grade_bounds(customers: DataFrame, count: int, merits: list[Column]) -> list:
     """At most five rows per merit: its index, a value, and the grades gained by exceeding it."""
     values = F.posexplode(F.array(*(merit.cast(AMOUNT) for merit in merits)))
-    histogram = customers.select(values.alias("measure", "value")).groupBy("measure", "value").count()
-    running = with_running_totals(histogram, ["measure", "value"], through=F.col("count"))
+    cell = ["measure", "value"]
+    histogram = customers.select(values.alias(*cell)).groupBy(cell).count()
+    running = with_running_totals(histogram, cell, through=F.col("count"))
     # Each measure counts every customer once, so fifths fall alike in all their stretches.
-    fifths = f"({RFM_GRADES} * through) div {count} - ({RFM_GRADES} * (through - count)) div {count}"
-    bounds = running.select("measure", "value", F.expr(fifths).alias("grades"))
+    after, before = (F.expr(f"{RFM_GRADES} * ({n}) div {count}") for n in ("through", "below"))
+    bounds = running.withColumn("below", F.col("through") - F.col("count")).select(
+        *cell, (after - before).alias("grades")
+    )
     return bounds.where(F.col("grades") > 0).collect()
 
 
 def customer_running_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with its customer's spend so far and in the last 90 days, and the gap before it.
 
-    No window spans a customer's orders. One runs over their daily totals, and another over the
-    orders of one day, which is cut further wherever it would outgrow a task.
+    The orders are cut into slices of a task's size, and no window reaches beyond one. The few
+    customers whose orders span slices get what they carry over from their daily totals.
     """
-    day = "order_created_date"
-    priced = Star.read(spark, data_dir).priced_orders().where(is_dated())
-    price = F.coalesce("product_price", F.lit(0)).alias("price")
+    dated = Star.read(spark, data_dir).priced_orders().where(is_dated())
+    day, spend = F.unix_date("order_created_date"), F.col("product_price")
     orders, _ = sliced(
-        priced.select("customer_id", day, "order_id", price), ["customer_id", day, "order_id"]
+        dated.select("customer_id", day.alias("day"), "order_id", spend.alias("spend")),
+        ["customer_id", "day", "order_id"],
     )
+    one_per_slice = F.broadcast(first_rows(orders).select("customer_id"))
+    carried = materialize(_carried_over(orders.join(one_per_slice, "customer_id", "semi")))
+
+    in_slice = Window.partitionBy("customer_id", SLICE)
+    in_turn = in_slice.orderBy("day", "order_id")
+    spend_so_far = F.sum("spend").over(in_turn.rowsBetween(Window.unboundedPreceding, 0))
+    figures = {
+        "order_number": F.coalesce("orders_before", F.lit(0)) + F.row_number().over(in_turn),
+        "running_spend": money.amount(money.amount("spend_before") + money.amount(spend_so_far)),
+        "days_since_previous": F.coalesce(F.col("day") - F.lag("day").over(in_turn), "gap"),
+    }
+    return (
+        orders.join(carried, ["customer_id", "day", SLICE], "left")
+        .withColumns(figures)
+        .withColumn("spend_90_days", F.coalesce("recent_spend", _recent_spend(in_slice)))
+        .withColumn("order_created_date", F.date_from_unix_date("day"))
+        .select("order_id", "customer_id", "order_created_date", *figures, "spend_90_days")
+    )
+
 
-    run = ["customer_id", day, SLICE]
+def _carried_over(orders: DataFrame) -> DataFrame:
+    """Per customer, day and slice, the figures that depend on the customer's other slices."""
+    run = ["customer_id", "day", SLICE]
     customer = Window.partitionBy("customer_id")
-    in_turn = customer.orderBy(F.unix_date(day), SLICE)
-    so_far = in_turn.rowsBetween(Window.unboundedPreceding, 0)
-    last_90_days = customer.orderBy(F.unix_date(day)).rangeBetween(-89, 0)
-    runs = (
-        orders.groupBy(run)
-        .agg(F.count("*").alias("orders"), F.sum("price").alias("spend"))
-        .select(
-            *run,
-            (F.sum("orders").over(so_far) - F.col("orders")).alias("orders_before"),
-            (F.sum("spend").over(so_far) - F.col("spend")).alias("spend_before"),
-            F.datediff(day, F.lag(day).over(in_turn)).alias("gap"),
-            money.amount(F.sum("spend").over(last_90_days)).alias("spend_90_days"),
-        )
+    earlier_slices = customer.orderBy(SLICE).rangeBetween(Window.unboundedPreceding, -1)
+    runs = orders.groupBy(run).agg(F.count("*").alias("orders"), F.sum("spend").alias("spend"))
+    return runs.select(
+        *run,
+        F.sum("orders").over(earlier_slices).alias("orders_before"),
+        F.sum("spend").over(earlier_slices).alias("spend_before"),
+        (F.col("day") - F.lag("day").over(customer.orderBy(SLICE, "day"))).alias("gap"),
+        _recent_spend(customer).alias("recent_spend"),
     )
 
-    in_run = Window.partitionBy(run).orderBy("order_id").rowsBetween(Window.unboundedPreceding, 0)
-    number = F.row_number().over(in_run)
-    return orders.join(runs, run).select(
-        "order_id",
-        "customer_id",
-        day,
-        (F.col("orders_before") + number).alias("order_number"),
-        money.amount(F.col("spend_before") + F.sum("price").over(in_run)).alias("running_spend"),
-        F.when(number == 1, F.col("gap")).otherwise(0).alias("days_since_previous"),
-        "spend_90_days",
-    )
+
+def _recent_spend(group: WindowSpec) -> Column:
+    """As the difference of two running sums; Spark would add up a sliding frame anew every day."""
+
+    def until(days_ago: int) -> Column:
+        frame = group.orderBy("day").rangeBetween(Window.unboundedPreceding, -days_ago)
+        return money.amount(F.sum("spend").over(frame))
+
+    return money.amount(until(0) - until(90))
 
 
 def category_mix_by_age(spark: SparkSession, data_dir: str) -> DataFrame:

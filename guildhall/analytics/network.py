@@ -39,8 +39,10 @@ def craftsman_network_rank(
         craftsmen=F.count("*"),
         orders=F.sum("orders"),
     )
-    base = F.lit((1 - damping) / max(size["craftsmen"], 1))
-    state = craftsmen.withColumns({"score": F.lit(0.0), "residual": base, "direction": base})
+    # Each craftsman's share of all orders flows back unchanged, which makes it a good start.
+    share = F.col("orders") / F.lit(size["orders"])
+    residual = (1 - damping) * (1 / max(size["craftsmen"], 1) - share)
+    state = craftsmen.withColumns({"score": share, "residual": residual, "direction": residual})
 
     while True:
         effect = F.col("direction") - damping * F.col("inflow")

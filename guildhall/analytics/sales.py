@@ -32,7 +32,8 @@ def craftsman_report(
 ) -> DataFrame:
     """Publish the sellers' side of the customer report: one row per craftsman and month."""
     star = Star.read(spark, data_dir)
-    months = star.priced_orders(CUSTOMER).where(is_dated()).groupBy("craftsman_id", report_period())
+    orders = measures.counted_orders(star, CUSTOMER).where(is_dated())
+    months = orders.groupBy("craftsman_id", report_period())
     figures = months.agg(
         F.count("*").alias("orders"),
         money.total("product_price").alias("revenue"),

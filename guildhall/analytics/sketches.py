@@ -11,7 +11,7 @@ from guildhall.functions.orders import is_dated, lead_days, report_period
 from guildhall.schemas import CUSTOMER, DIMENSIONS, FACT, PRICE
 from guildhall.session import in_parallel
 from guildhall.sources.parquet import read_table
-from guildhall.sources.staging import SYSTEMS, read_customer_records
+from guildhall.sources.staging import SYSTEM_NAMES, read_customer_records
 from guildhall.storage.table import publish
 from guildhall.warehouse.star import Star
 
@@ -106,13 +106,12 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, percent: float = 1) -> D
 
 def approx_source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the customers that each two systems share, by intersecting their theta sketches."""
-    names = sorted(system.name for system in SYSTEMS)
     records = read_customer_records(spark, data_dir).where(complete(CUSTOMER.key))
     customer = F.xxhash64(*CUSTOMER.key)
     sketches = records.agg(
         *(
             F.theta_sketch_agg(F.when(F.col("source") == name, customer), SKETCH_BITS).alias(name)
-            for name in names
+            for name in SYSTEM_NAMES
         )
     )
 
@@ -125,4 +124,5 @@ def approx_source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
             F.theta_sketch_estimate(F.theta_intersection(left, right)).alias("shared_customers"),
         )
 
-    return sketches.select(F.inline(F.array(*(overlap(*pair) for pair in combinations(names, 2)))))
+    overlaps = [overlap(left, right) for left, right in combinations(SYSTEM_NAMES, 2)]
+    return sketches.select(F.inline(F.array(*overlaps)))

@@ -6,7 +6,9 @@ from guildhall.warehouse.sql import LEAD_DAYS, PERIOD
 AS_OF = "DATE '2024-12-15'"
 REVENUE = "coalesce(sum(product_price), 0)::DECIMAL(25, 2)"
 COMMISSION = f"round({REVENUE} * 0.1, 2)::DECIMAL(25, 2)"
-_IS_OPEN = "order_completion_date IS NULL AND order_status IN ('created', 'in progress', 'delivery')"
+_IS_OPEN = """
+order_completion_date IS NULL AND order_status IN ('created', 'in progress', 'delivery')
+"""
 
 PRICED_ORDERS = f"""
 SELECT * EXCLUDE (load_dttm), {PERIOD} AS report_period, {LEAD_DAYS} AS lead_days
@@ -86,7 +88,8 @@ SELECT backlog_date::DATE AS backlog_date, product_type, count(*) AS open_orders
        {REVENUE} AS open_value
 FROM (SELECT product_type, product_price,
              unnest(range(greatest(order_created_date, DATE '2022-01-01'),
-                          least(order_completion_date, {AS_OF} + 1), INTERVAL 1 DAY)) AS backlog_date
+                          least(order_completion_date, {AS_OF} + 1),
+                          INTERVAL 1 DAY)) AS backlog_date
       FROM ({DATED_ORDERS}) WHERE order_completion_date IS NOT NULL OR {_IS_OPEN})
 GROUP BY ALL
 """
@@ -143,7 +146,8 @@ CATEGORY_MIX_BY_AGE = f"""
 SELECT age_group, product_type, count(*) AS orders, count(DISTINCT customer_id) AS customers,
        count(*) / sum(count(*)) OVER (PARTITION BY age_group) AS order_share
 FROM (SELECT *, if(customer_birthday <= order_created_date,
-                   year(age(order_created_date, customer_birthday)) // 10 * 10, NULL)::INT AS age_group
+                   year(age(order_created_date, customer_birthday)) // 10 * 10,
+                   NULL)::INT AS age_group
       FROM ({DATED_ORDERS}) JOIN d_customer USING (customer_id))
 GROUP BY age_group, product_type
 """

@@ -100,7 +100,7 @@ def predict_customer_churn(
     )
     area = None
     if all(sizes.values()):
-        labelled = scores.withColumn("label", F.col("churned").cast("double"))
-        area = BinaryClassificationEvaluator(rawPredictionCol="churn_probability").evaluate(labelled)
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="churn_probability")
+        area = evaluator.evaluate(scores.withColumn("label", F.col("churned").cast("double")))
     models.report(MODEL, **sizes, area_under_roc=area)
     return scores

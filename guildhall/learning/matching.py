@@ -61,7 +61,7 @@ def comparable(records: DataFrame) -> DataFrame:
 
 
 def _group_keys(records: DataFrame, patterns: Iterable[int]) -> DataFrame:
-    """A record's ``key`` under each ``pattern`` whose fields it has, and that pattern's ``rank``."""
+    """A record's ``key`` under each ``pattern`` whose fields it has; ``rank`` counts patterns."""
 
     def keyed(rank: int, pattern: int) -> str:
         parts = [str(pattern), *_fields_of(pattern)]
@@ -160,7 +160,8 @@ def customer_match_probabilities(
     ranking = sorted(PATTERNS[1:], key=lambda p: (log_odds[p], p.bit_count()), reverse=True)
     names = [",".join(_fields_of(pattern)) for pattern in ranking]
     probabilities = _probability(log_odds)[ranking].tolist()
-    model = [dict(zip(_MODEL_LAYOUT.names, row)) for row in zip(names, counts[ranking], probabilities)]
+    learnt = zip(names, counts[ranking], probabilities)
+    model = [dict(zip(_MODEL_LAYOUT.names, row)) for row in learnt]
     ModelStore(spark, output_dir).save(MODEL, literal_rows(spark, model, _MODEL_LAYOUT).coalesce(1))
 
     likely = sum(probability >= min_probability for probability in probabilities)

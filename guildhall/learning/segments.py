@@ -12,7 +12,7 @@ from guildhall.analytics.customers import recency_frequency_spend
 from guildhall.learning.store import ModelStore
 from guildhall.schemas import DOUBLE, TEXT, required
 from guildhall.storage.literals import literal_rows
-from guildhall.storage.scratch import materialize
+from guildhall.storage.scratch import materialize, materialize_measured
 from guildhall.warehouse.star import Star
 
 MODEL = "segment_model"
@@ -66,7 +66,10 @@ def predict(models: ModelStore, customers: DataFrame) -> DataFrame:
     for segment, feature, mean, deviation, centre in sorted(models.load(MODEL).collect()):
         offset = _scaled(feature, mean, deviation) - centre
         distances[segment] = distances.get(segment, 0) + offset**2
-    choices = [F.struct(d.alias("distance"), F.lit(n).alias("segment")) for n, d in distances.items()]
+    choices = [
+        F.struct(distance.alias("distance"), F.lit(segment).alias("segment"))
+        for segment, distance in distances.items()
+    ]
     return customers.withColumn("segment", F.array_min(F.array(*choices))["segment"])
 
 

@@ -44,7 +44,8 @@ class Tastes:
         self._tie_count = seen["ties"]
         popularity = self.ties.groupBy("craftsman_id").agg(F.count("*").alias("customers"))
         breadth = self.ties.groupBy("customer_id").agg(F.count("*").alias("known"))
-        favourites = _first(self.ties, FAVOURITES, "customer_id", F.desc("count"), F.xxhash64(*_TIE))
+        most_used = F.desc("count"), F.xxhash64(*_TIE)
+        favourites = _first(self.ties, FAVOURITES, "customer_id", *most_used)
         favourites = favourites.withColumnRenamed("craftsman_id", "favourite").drop("count")
         self.craftsmen, self._favourites = in_parallel(
             orders.sparkSession,
@@ -79,7 +80,8 @@ class Tastes:
             .groupBy("favourite", "craftsman_id")
             .agg(F.count("*").alias("together"))
         )
-        others = self._favourites.groupBy("favourite").agg(F.sum(F.col("known") - 1).alias("others"))
+        admirers = self._favourites.groupBy("favourite")
+        others = admirers.agg(F.sum(F.col("known") - 1).alias("others"))
         by_chance = F.col("others") * (F.col("customers") / self._tie_count)
         excess = (F.col("together") - by_chance) / (by_chance + PRIOR_CUSTOMERS)
         raises = (

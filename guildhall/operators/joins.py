@@ -25,6 +25,15 @@ def join_summary(
     return rows.join(summary.repartition(F.xxhash64(*columns)), key, how)
 
 
+def whole_rows(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns as one value, ``row``, in which nulls compare as equal.
+
+    Grouping by it also takes a shuffle of its own. Grouping by the bare columns would lean on that
+    of a join before it, and so keep adaptive execution from splitting the join's hot key.
+    """
+    return rows.select(F.struct(*columns).alias("row"))
+
+
 def unknown_to(stored: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
     """The rows of ``batch`` whose key no ``stored`` row has.
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guildhall.functions.dates import wall_clock
-from guildhall.operators.joins import unknown_to
+from guildhall.operators.joins import unknown_to, whole_rows
 from guildhall.operators.ordering import SERIAL, with_positions, with_serials
 from guildhall.storage.table import Table
 
@@ -36,9 +36,15 @@ class Arrivals:
 
 @dataclass(frozen=True)
 class Merged:
-    """What a merge did. ``rows`` are those that it inserted or matched, with their ``outcome``."""
+    """What a merge of some ``keys`` did.
 
+    ``rows`` are those that it matched or inserted, with their ``outcome``. The ids of the inserted
+    ones lie above ``last_old_id``.
+    """
+
+    keys: DataFrame
     rows: DataFrame
+    last_old_id: int
     inserted: int
     changed: int
     unchanged: int
@@ -96,7 +102,7 @@ def upsert(
         {"load_dttm": wall_clock(load_time), "outcome": F.lit(INSERTED)}
     )
     rows = old_rows.unionByName(new_rows, allowMissingColumns=True)
-    return _store(table, rows, arrivals.months)
+    return _store(table, arrivals.rows.select(key), rows, arrivals.months)
 
 
 def supersede(
@@ -114,31 +120,28 @@ def supersede(
     )
     if kept is not None:
         numbered = numbered.unionByName(kept, allowMissingColumns=True)
-    return _store(table, numbered, months)
+    return _store(table, rows.select(key), numbered, months)
 
 
-def _store(table: Table, rows: DataFrame, months: Collection[str]) -> Merged:
-    counts = {outcome: F.count_if(F.col("outcome") == outcome) for outcome in OUTCOMES}
-    return Merged(rows.where(F.isnotnull("outcome")), **table.replace(rows, months, **counts))
+def _store(table: Table, keys: DataFrame, rows: DataFrame, months: Collection[str]) -> Merged:
+    last_old_id, outcome = table.last_id, F.col("outcome")
+    counts = table.replace(rows, months, **{name: F.count_if(outcome == name) for name in OUTCOMES})
+    return Merged(keys, rows.where(outcome.isNotNull()), last_old_id, **counts)
 
 
 def with_actions(table: Table, merged: Merged) -> DataFrame:
     """The table after a merge, each row's ``action`` being 'inserted', 'updated' or 'kept'."""
-    id_column = table.spec.id_column
+    sent = merged.keys.withColumn("sent", F.lit(True))
     action = (
-        F.when(F.isnull("outcome"), "kept")
-        .when(F.col("outcome") == INSERTED, "inserted")
-        .otherwise("updated")
+        F.when(F.col(table.spec.id_column) > merged.last_old_id, "inserted")
+        .when(F.col("sent"), "updated")
+        .otherwise("kept")
     )
-    labelled = table.read().join(merged.rows.select(id_column, "outcome"), id_column, "left")
+    labelled = table.read().join(sent, merged.keys.columns, "left")
     return labelled.select(*table.spec.columns, action.alias("action"))
 
 
-def append_unseen(table: Table, rows: DataFrame, months: Collection[str] | None = None) -> None:
-    """Add the distinct rows that the table doesn't hold yet; nulls count as equal.
-
-    Only ``months`` of the table are searched, if given.
-    """
-    distinct = rows.select(table.spec.columns).distinct().alias("new")
-    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"stored.{c}")) for c in table.spec.columns]
-    table.append(distinct.join(table.read(months).alias("stored"), same, "anti"))
+def append_unseen(table: Table, rows: DataFrame) -> None:
+    """Add the distinct rows that a side table doesn't hold yet; nulls count as equal."""
+    sent, stored = (whole_rows(side, table.spec.columns) for side in (rows, table.read()))
+    table.append(sent.distinct().join(stored, "row", "anti").select("row.*"))

@@ -42,10 +42,16 @@ def _stored_by_task(
 
 def sliced(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
     """``rows`` with the number of their ``slice`` of the order, and how many slices there are."""
-    stored, slices, _ = _stored_by_task(rows.repartitionByRange(*order).sortWithinPartitions(*order))
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    stored, slices, _ = _stored_by_task(ordered)
     return stored, slices
 
 
+def first_rows(sliced_rows: DataFrame) -> DataFrame:
+    """The row with which each slice starts."""
+    return sliced_rows.where(F.col(_ROW_IN_SLICE) == 0)
+
+
 def with_serials(
     rows: DataFrame, reader: SparkSession | None = None, /, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
@@ -87,7 +93,7 @@ def with_previous(
 
     # Where a group runs on into another slice, the last value of the one before is handed over.
     ends = stored.groupBy(SLICE).agg(F.max_by(F.struct(*group, value), _ROW_IN_SLICE).alias("row"))
-    starts = stored.where(F.col(_ROW_IN_SLICE) == 0).select(SLICE, *group)
+    starts = first_rows(stored).select(SLICE, *group)
     edges = ends.select(SLICE, "row.*").unionByName(starts, allowMissingColumns=True)
     in_turn = Window.partitionBy(group).orderBy(SLICE, F.isnotnull(value))
     handed_over = edges.withColumn(name, F.lag(value).over(in_turn)).where(F.isnull(value))

@@ -34,7 +34,8 @@ def compact_table(spark: SparkSession, root_dir: str, table: str) -> None:
 
 def list_retired_folders(spark: SparkSession, root_dir: str) -> list[str]:
     """List the folders that hold no current row, and can go once no job is using the tables."""
-    return [folder for table in stored_tables(spark, root_dir) for folder in table.retired_folders()]
+    tables = stored_tables(spark, root_dir)
+    return [folder for table in tables for folder in table.retired_folders()]
 
 
 def run_sql(spark: SparkSession, root_dir: str, statement: str) -> DataFrame:

@@ -10,6 +10,7 @@ from guildhall.operators.joins import join_summary, union_all
 from guildhall.schemas import ORDER_NATURAL_KEY, STAGING, TEXT, required
 from guildhall.sources.staging import (
     EXTRACT_TABLES,
+    SYSTEM_NAMES,
     SYSTEMS,
     Extracts,
     SourceSystem,
@@ -17,6 +18,7 @@ from guildhall.sources.staging import (
     read_extracts,
 )
 from guildhall.storage.literals import literal_rows
+from guildhall.storage.scratch import materialize, reusable
 from guildhall.storage.table import publish
 
 
@@ -64,13 +66,12 @@ def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     # One shuffle of the wide rows tells how often each system delivers each of them.
-    names = [system.name for system in SYSTEMS]
-    sent_by = (F.when(F.col("source") == name, F.col("copies")).otherwise(0) for name in names)
+    sent_by = (F.when(F.col("source") == s, F.col("copies")).otherwise(0) for s in SYSTEM_NAMES)
     copies = F.array(*map(F.sum, sent_by))
     distinct = delivered_orders(extracts).groupBy(STAGING.columns).agg(copies.alias("copies"))
     staged = (
         distinct.select(
-            F.explode(F.map_from_arrays(F.lit(names), "copies")).alias("source", "rows"),
+            F.explode(F.map_from_arrays(F.lit(SYSTEM_NAMES), "copies")).alias("source", "rows"),
             (F.size(F.array_remove("copies", 0)) > 1).alias("shared"),
             any_null(ORDER_NATURAL_KEY).alias("rejected"),
             "product_price",
@@ -90,12 +91,22 @@ def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_source_duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders that several systems deliver, and in how many ids and states they come."""
-    names = sorted(system.name for system in SYSTEMS)
-    delivered_by = {name: F.bool_or(F.col("source") == name) for name in names}
-    return (
+    """The orders that several systems deliver, and in how many ids and states they come.
+
+    Few do, and their keys are wide. So suspects are first found by a hash of the key, and only
+    their rows go through the exact comparison.
+    """
+    delivered = reusable(
         delivered_orders(read_extracts(spark, data_dir))
         .where(complete(ORDER_NATURAL_KEY))
+        .select("source", "order_id", "order_completion_date", "order_status", *ORDER_NATURAL_KEY)
+        .withColumn("key_hash", F.xxhash64(*ORDER_NATURAL_KEY))
+    )
+    delivered_by = {name: F.bool_or(F.col("source") == name) for name in SYSTEM_NAMES}
+    senders = sum(delivers.cast("int") for delivers in delivered_by.values()).alias("senders")
+    suspects = materialize(delivered.groupBy("key_hash").agg(senders).where(F.col("senders") > 1))
+    return (
+        delivered.join(suspects, "key_hash", "semi")
         .groupBy(*ORDER_NATURAL_KEY[1:], "order_created_date")
         .agg(
             names_where(delivered_by).alias("sources"),

@@ -25,6 +25,7 @@ def customer_lookalike_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .dropna(subset=["block", "text"])
     )
+    same_email = F.coalesce(F.col("one_email") == F.col("other_email"), F.lit(False))
     return (
         near_texts(customers)
         .join(customers.toDF("block", "left", "one", "one_email"), ["block", "left"])
@@ -34,7 +35,7 @@ def customer_lookalike_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
             F.least("one", "other").alias("left_id"),
             F.greatest("one", "other").alias("right_id"),
             "distance",
-            F.coalesce(F.col("one_email") == F.col("other_email"), F.lit(False)).alias("same_email"),
+            same_email.alias("same_email"),
         )
     )
 

@@ -76,25 +76,32 @@ def order_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
         "done_without_date": is_done() & completed.isNull(),
         "open_with_date": has_open_status() & completed.isNotNull(),
     }
-    broken = F.array(*(F.when(breaks, rule) for rule, breaks in rules.items()))
+    broken = F.explode(F.array(*(F.when(breaks, rule) for rule, breaks in rules.items())))
     return (
         read_table(spark, data_dir, FACT)
-        .select("order_id", F.explode(broken).alias("rule"), "order_created_date", completed, status)
+        .select("order_id", broken.alias("rule"), "order_created_date", completed, status)
         .where(F.isnotnull("rule"))
     )
 
 
 def repeat_craftsman_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers who ordered more than once from one craftsman."""
+    """The customers who ordered more than once from one craftsman.
+
+    Orders are counted once by product and once by day. Two distinct counts beside a plain one
+    would have Spark copy every row three times.
+    """
+    pair, day = ["customer_id", "craftsman_id"], "order_created_date"
     return (
         read_table(spark, data_dir, FACT)
-        .groupBy("customer_id", "craftsman_id")
+        .groupingSets([[*pair, "product_id"], [*pair, day]], *pair, "product_id", day)
+        .count()
+        .groupBy(pair)
         .agg(
-            F.count("*").alias("orders"),
-            F.count_distinct("product_id").alias("products"),
-            F.count_distinct("order_created_date").alias("order_days"),
-            F.min("order_created_date").alias("first_date"),
-            F.max("order_created_date").alias("last_date"),
+            F.sum(F.when(F.isnotnull("product_id"), F.col("count"))).alias("orders"),
+            F.count("product_id").alias("products"),
+            F.count(day).alias("order_days"),
+            F.min(day).alias("first_date"),
+            F.max(day).alias("last_date"),
         )
         .where(F.col("orders") > 1)
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from guildhall.functions import money
 from guildhall.functions.orders import STATUSES, is_done, lead_days, report_period
-from guildhall.schemas import CRAFTSMAN, CUSTOMER, REPORT
+from guildhall.schemas import CRAFTSMAN, CUSTOMER, REPORT, Dimension
 from guildhall.storage.scratch import reusable
 from guildhall.warehouse.star import LOAD_DAYS, Star, load_day
 
@@ -19,7 +19,6 @@ STATUS_COUNTS = [
     "count_month_order_not_done",
 ]
 REPORT_VALUES = [column for column in REPORT.columns if column != REPORT.id_column]
-_KNOWN, _UNKNOWN = "0", "1"
 
 
 def median_lead_days() -> Column:
@@ -27,19 +26,12 @@ def median_lead_days() -> Column:
     return F.rint(F.median(lead_days())).cast("int")
 
 
-def category_key() -> Column:
-    """``product_type`` as a text that is never null, and sorts by code point with null last."""
-    return F.coalesce(F.concat(F.lit(_KNOWN), "product_type"), F.lit(_UNKNOWN))
-
-
-def category_from(key: Column) -> Column:
-    """The ``product_type`` that a ``category_key`` stands for."""
-    return F.substring(F.nullif(key, F.lit(_UNKNOWN)), F.lit(2), F.length(key))
-
-
 def top_category() -> Column:
-    """Aggregate: the most frequent type, null competing; ties go by ``category_key``."""
-    return category_from(F.mode(category_key(), deterministic=True))
+    """Aggregate: the most frequent type, null competing; ties go to the smallest, null last."""
+    # ``mode`` skips nulls, so it gets each type behind a "0", and a lone "1" in place of null.
+    marked = F.coalesce(F.concat(F.lit("0"), "product_type"), F.lit("1"))
+    winner = F.mode(marked, deterministic=True)
+    return F.when(winner != "1", F.substr(winner, F.lit(2)))
 
 
 def monthly_figures(orders: DataFrame) -> DataFrame:
@@ -71,9 +63,9 @@ def lifetime_figures(orders: DataFrame) -> DataFrame:
     )
 
 
-def counted_orders(star: Star) -> DataFrame:
-    """The orders behind both the monthly and the lifetime figures, joined only once."""
-    return reusable(star.priced_orders(CRAFTSMAN).drop("order_id", "product_id", "load_dttm"))
+def counted_orders(star: Star, known_in: Dimension) -> DataFrame:
+    """Priced orders that feed two groupings and yet go through their joins only once."""
+    return reusable(star.priced_orders(known_in).drop("order_id", "product_id", "load_dttm"))
 
 
 def report_rows(star: Star) -> DataFrame:
@@ -82,7 +74,7 @@ def report_rows(star: Star) -> DataFrame:
     The rows have no id yet and wider types than the stored report, whose constraints they may
     still break.
     """
-    orders = counted_orders(star)
+    orders = counted_orders(star, CRAFTSMAN)
     members = star.customers.select("*", load_day(CUSTOMER))
     customers = lifetime_figures(orders).join(members, "customer_id")
     return monthly_figures(orders).join(customers, "customer_id").select(*REPORT_VALUES, *LOAD_DAYS)

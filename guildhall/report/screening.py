@@ -4,20 +4,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from guildhall.functions.nulls import names_where
 from guildhall.report.measures import REPORT_VALUES, report_rows
 from guildhall.schemas import REPORT
 from guildhall.warehouse.star import Star
 
 
-def _narrowed(column: StructField) -> Column:
-    """The value in its declared type, or null if it doesn't fit."""
-    return F.col(column.name).try_cast(column.dataType)
+def _narrowed(column: StructField) -> str:
+    """SQL for the value in its declared type, or null if it doesn't fit."""
+    return f"try_cast({column.name} AS {column.dataType.simpleString()})"
 
 
-def _is_violated(column: StructField) -> Column:
-    lost = _narrowed(column).isNull()
-    return lost & F.isnotnull(column.name) if column.nullable else lost
+def _violation(column: StructField) -> str:
+    """SQL for the column's name if its value doesn't fit or is required and missing, else null."""
+    needs_a_value = f"{column.name} IS NOT NULL" if column.nullable else "true"
+    return f"if({needs_a_value} AND {_narrowed(column)} IS NULL, '{column.name}', NULL)"
 
 
 def screened_rows(star: Star, *also: str) -> DataFrame:
@@ -26,10 +26,9 @@ def screened_rows(star: Star, *also: str) -> DataFrame:
     ``also`` names undeclared columns of ``report_rows`` to keep.
     """
     columns = [REPORT.schema[name] for name in REPORT_VALUES]
-    violations = names_where({column.name: _is_violated(column) for column in columns})
-    return report_rows(star).select(
-        *(_narrowed(column).alias(column.name) for column in columns),
-        violations.alias("violations"),
+    return report_rows(star).selectExpr(
+        *(f"{_narrowed(column)} AS {column.name}" for column in columns),
+        f"concat_ws(',', {', '.join(map(_violation, columns))}) AS violations",
         *also,
     )
 

@@ -149,7 +149,8 @@ QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY top_orders DESC, cr
 REPORT_WITH_IDLE_MONTHS = f"""
 WITH figures AS ({_figures(STAR_ORDERS)}),
 calendar AS (
-    SELECT customer_id, (DATE '2022-01-01' + to_months(unnest(range(36))::INT))::DATE AS report_period
+    SELECT customer_id,
+           (DATE '2022-01-01' + to_months(unnest(range(36))::INT))::DATE AS report_period
     FROM d_customer
 )
 SELECT customer_id, report_period,

@@ -6,7 +6,16 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from guildhall.schemas import DATE, LONG, REPORT, REPORT_CONTROL, TEXT, TableSpec, optional, required
+from guildhall.schemas import (
+    DATE,
+    LONG,
+    REPORT,
+    REPORT_CONTROL,
+    TEXT,
+    TableSpec,
+    optional,
+    required,
+)
 from guildhall.storage.literals import literal_rows
 from guildhall.storage.table import Table
 

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from guildhall import defaults
@@ -11,7 +11,7 @@ from guildhall.functions.dates import months_from
 from guildhall.functions.orders import is_dated, is_done, report_period
 from guildhall.operators.favourites import most_frequent
 from guildhall.report import measures
-from guildhall.schemas import CRAFTSMAN, PRICE
+from guildhall.schemas import CRAFTSMAN, PRICE, REPORT_KEY
 from guildhall.warehouse.star import Star
 
 
@@ -46,18 +46,18 @@ def customer_month_top_category(spark: SparkSession, data_dir: str) -> DataFrame
     """Each customer's most ordered category per month, and how many categories tie for it."""
     star = Star.read(spark, data_dir)
     orders = star.priced_orders(CRAFTSMAN).where(is_dated())
-    keyed = orders.select("customer_id", report_period(), measures.category_key().alias("type"))
+    # After counting, a month has one row per category, however many orders the customer placed.
+    per_type = orders.groupBy("customer_id", report_period(), "product_type").count()
+    month = Window.partitionBy("customer_id", "report_period")
+    most_first = month.orderBy(F.desc("count"), F.asc_nulls_last("product_type"))
     return (
-        most_frequent(keyed, ["customer_id", "report_period"], "type")
+        per_type.withColumn("place", F.row_number().over(most_first))
+        .withColumn("tied_types", F.count("*").over(month.orderBy(F.desc("count"))))
+        .withColumn("month_orders", F.sum("count").over(month))
+        .where(F.col("place") == 1)
+        .drop("place")
+        .withColumnRenamed("count", "top_orders")
         .join(star.customers, "customer_id", "semi")
-        .select(
-            "customer_id",
-            "report_period",
-            measures.category_from(F.col("type")).alias("product_type"),
-            F.col("top_rows").alias("top_orders"),
-            F.col("ties").alias("tied_types"),
-            F.col("group_rows").alias("month_orders"),
-        )
     )
 
 
@@ -87,13 +87,13 @@ def report_with_idle_months(
 ) -> DataFrame:
     """Every customer in every month, with zeros and nulls for the months without orders."""
     star = Star.read(spark, data_dir)
-    orders = measures.counted_orders(star)
+    orders = measures.counted_orders(star, CRAFTSMAN)
     calendar = (
         star.customers.select("customer_id")
         .join(measures.lifetime_figures(orders), "customer_id", "left")
         .withColumn("report_period", F.explode(F.lit(months_from(first_month, last_month))))
     )
-    filled = calendar.join(measures.monthly_figures(orders), ["customer_id", "report_period"], "left")
+    filled = calendar.join(measures.monthly_figures(orders), REPORT_KEY, "left")
     active = F.isnotnull("count_month_orders")
     return filled.select(
         "customer_id",

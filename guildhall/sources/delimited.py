@@ -32,5 +32,6 @@ def land_order_files(spark: SparkSession, files_dir: str, landing_dir: str) -> D
     reader = spark.readStream.format("csv").options(
         **CSV_FORMAT, nullValue=no_such_text, enforceSchema=False
     )
-    land_new_files(reader, SRC1_ORDERS.schema, files_dir, landing_dir, SRC1_ORDERS).awaitTermination()
+    landing = land_new_files(reader, SRC1_ORDERS.schema, files_dir, landing_dir, SRC1_ORDERS)
+    landing.awaitTermination()
     return Table(spark, landing_dir, SRC1_ORDERS).read()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from guildhall.operators.joins import whole_rows
 from guildhall.schemas import EXT_CUSTOMERS, EXT_ORDERS, STAGING, optional
 from guildhall.sources.landing import land_new_files
 from guildhall.sources.staging import EXT
@@ -33,13 +34,11 @@ def stage_partner_feed(
 
     A broken line goes to quarantine whole; none of its values is used.
     """
-    orders, customers = (spark.readStream.format("json") for _ in range(2))
-    await_all(
-        [
-            land_new_files(orders, ORDER_LINE, orders_dir, landing_dir, EXT_ORDERS, _flattened),
-            land_new_files(customers, EXT_CUSTOMERS.schema, customers_dir, landing_dir, EXT_CUSTOMERS),
-        ]
-    )
+    lines = spark.readStream.format("json")
+    orders = land_new_files(lines, ORDER_LINE, orders_dir, landing_dir, EXT_ORDERS, _flattened)
+    flat_line = EXT_CUSTOMERS.schema
+    customers = land_new_files(lines, flat_line, customers_dir, landing_dir, EXT_CUSTOMERS)
+    await_all([orders, customers])
     landed = {spec.name: Table(spark, landing_dir, spec).read() for spec in EXT.tables}
-    staged = EXT.wide_orders(landed).select(STAGING.columns).distinct()
+    staged = whole_rows(EXT.wide_orders(landed), STAGING.columns).distinct().select("row.*")
     return publish(staged, "staged_partner_orders", landing_dir)

@@ -76,6 +76,7 @@ EXT = SourceSystem(
     customers=schemas.EXT_CUSTOMERS,
 )
 SYSTEMS = (SRC1, SRC2, SRC3, EXT)
+SYSTEM_NAMES = sorted(system.name for system in SYSTEMS)
 EXTRACT_TABLES = tuple(table for system in SYSTEMS for table in system.tables)
 
 

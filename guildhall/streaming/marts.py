@@ -66,10 +66,10 @@ def keep_daily_income(
             F.count("*").alias("orders"), F.count_if(is_done()).alias("done_orders")
         )
         priced = Star.read(spark, warehouse_dir).with_orders(per_product).priced_orders()
-        arrived = priced.withColumn("revenue", money.amount(F.col("orders") * F.col("product_price")))
+        revenue = money.amount(F.col("orders") * F.col("product_price"))
         table = Table(spark, root, DAILY_INCOME)
         totals = (
-            union_all([table.read(), arrived])
+            union_all([table.read(), priced.withColumn("revenue", revenue)])
             .groupBy("order_created_date", "product_type")
             .agg(
                 F.sum("orders").alias("orders"),
@@ -113,7 +113,7 @@ def keep_shopping_spells(
 
     def extend(rows: DataFrame, batch: Batch) -> None:
         days, seen = materialize_measured(
-            rows.groupBy("customer_id", "first_date", "last_date").agg(F.count("*").alias("orders")),
+            rows.groupBy(rows.columns).agg(F.count("*").alias("orders")),
             reach=month_of(F.date_sub(F.min("first_date"), SPELL_GAP)).cast("string"),
         )
         if not seen["reach"]:

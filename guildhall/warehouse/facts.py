@@ -17,6 +17,7 @@ from guildhall.schemas import (
     DIMENSIONS,
     FACT,
     FACT_KEY,
+    ORDER_NATURAL_KEY,
     PRODUCT,
     STAGING,
     TEXT,
@@ -24,7 +25,7 @@ from guildhall.schemas import (
     required,
 )
 from guildhall.session import in_parallel
-from guildhall.sources.staging import consolidate, delivered_orders, read_extracts
+from guildhall.sources.staging import delivered_orders, read_extracts
 from guildhall.storage.scratch import materialize
 from guildhall.warehouse.star import Star
 from guildhall.warehouse.store import Warehouse
@@ -35,13 +36,18 @@ HELD_BACK = TableSpec(
 )
 
 
-def resolve_keys(staged: DataFrame, star: Star) -> DataFrame:
-    """Swap natural keys for warehouse ids. A key that two rows hold gives an order for each."""
+def resolve_keys(staged: DataFrame, star: Star, *also: str) -> DataFrame:
+    """Swap natural keys for warehouse ids. A key that two rows hold gives an order for each.
+
+    Of the staged columns that the fact lacks, only those named ``also`` are kept.
+    """
     # Products go first, so that their long descriptions don't ride through the other shuffles.
     for dimension in (PRODUCT, CRAFTSMAN, CUSTOMER):
         ids = star.members(dimension).select(*dimension.key, dimension.id)
         staged = staged.drop(dimension.id).join(ids, dimension.key)
-    return staged.select(PRODUCT.id, CRAFTSMAN.id, CUSTOMER.id, "order_created_date", *ORDER_STATE)
+    return staged.select(
+        PRODUCT.id, CRAFTSMAN.id, CUSTOMER.id, "order_created_date", *ORDER_STATE, *also
+    )
 
 
 def furthest_states(orders: DataFrame, key: list[str]) -> DataFrame:
@@ -93,8 +99,11 @@ def release_held_back(warehouse: Warehouse, run_time: datetime) -> Merged:
 
 
 def resolve_order_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged orders under the ids of the dimensions as they stand."""
-    return resolve_keys(consolidate(read_extracts(spark, data_dir)), Star.read(spark, data_dir))
+    """The distinct staged orders under the ids of the dimensions as they stand."""
+    # Repeats are dropped last, when three ids stand in for the long natural keys.
+    rest = F.struct(*(column for column in STAGING.columns if column not in ORDER_NATURAL_KEY))
+    staged = delivered_orders(read_extracts(spark, data_dir)).withColumn("rest", rest)
+    return resolve_keys(staged, Star.read(spark, data_dir), "rest").distinct().drop("rest")
 
 
 def upsert_orders(

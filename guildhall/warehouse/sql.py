@@ -6,7 +6,8 @@ from guildhall.sources.sql import NULL_KEY_PARTS, STAGED_ORDERS
 RUN_TIME = "TIMESTAMP '2025-01-01 03:00:00'"
 PERIOD = "date_trunc('month', order_created_date)::DATE"
 LEAD_DAYS = """
-if(order_completion_date > order_created_date, order_completion_date - order_created_date, NULL)::INT
+if(order_completion_date > order_created_date,
+   order_completion_date - order_created_date, NULL)::INT
 """
 
 

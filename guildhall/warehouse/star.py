@@ -79,8 +79,8 @@ class Star:
         for dimension in known_in:
             ids = self.members(dimension).select(dimension.id, load_day(dimension))
             orders = orders.join(ids, dimension.id)
-        prices = self.products.select(PRODUCT.id, "product_type", "product_price", load_day(PRODUCT))
-        return orders.join(prices, PRODUCT.id)
+        columns = PRODUCT.id, "product_type", "product_price", load_day(PRODUCT)
+        return orders.join(self.products.select(*columns), PRODUCT.id)
 
     def flat_orders(self, how: str = "inner") -> DataFrame:
         """Orders with all their dimensions' columns; load times become ``<name>_load_dttm``."""

@@ -63,7 +63,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             assert same, (name, got, wanted, actual.slice(row, 1).to_pylist())
 
 
-def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str, free_id: str | None = None) -> None:
+def assert_matches_sql(
+    actual: pa.Table, sql: str, data_dir: str, free_id: str | None = None
+) -> None:
     """The values of a ``free_id`` column may be any, as long as each row has its own."""
     expected = connect(data_dir).sql(sql).to_arrow_table()
     if free_id:

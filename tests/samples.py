@@ -156,7 +156,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         | {"order_id": 7 * n}
         for n in range(300)
     ]
-    tables["f_order"] += [row | {"order_id": -n - 1} for n, row in enumerate(tables["f_order"][:20])]
+    tables["f_order"] += [row | {"order_id": -row["order_id"]} for row in tables["f_order"][1:21]]
 
     def sent_row() -> dict:
         stored = random.choice(tables["f_order"][:60])

@@ -32,7 +32,8 @@ def record(**fields):
 
 
 def quarantined(spark, root, spec):
-    return [text for (text,) in values(Table(spark, root, malformed_records(spec)).read(), "raw_text")]
+    records = Table(spark, root, malformed_records(spec)).read()
+    return [text for (text,) in values(records, "raw_text")]
 
 
 def test_awkward_values_survive_delimited_files_exactly(spark, awkward_dir, tmp_path, root):
@@ -78,7 +79,8 @@ def test_a_broken_partner_line_gives_none_of_its_values(spark, tmp_path, root):
     customers = deliver(tmp_path / "customers", "a.json", '{"customer_id": 7}')
     staged = stage_partner_feed(spark, orders, customers, root)
     columns = ["order_id", "order_created_date", "product_name", "product_price", "craftsman_name"]
-    assert values(staged, *columns) == [(1, date(2024, 3, 1), "", Decimal("9999999999999.99"), None)]
+    price = Decimal("9999999999999.99")
+    assert values(staged, *columns) == [(1, date(2024, 3, 1), "", price, None)]
     assert quarantined(spark, root, EXT_ORDERS) == broken
 
 
@@ -93,11 +95,14 @@ def partner_database(spark, awkward_dir):
     return databases.Database(url, tables={spec.name: f"shop_{spec.name}" for spec in EXT.tables})
 
 
-def test_a_database_is_copied_exactly_in_ranges(spark, partner_database, awkward_dir, tmp_path, root):
+def test_a_database_is_copied_exactly(spark, partner_database, awkward_dir, tmp_path, root):
     config = tmp_path / "databases.json"
     config.write_text(json.dumps({"ext": vars(partner_database) | {"connections": 3}}))
     summary = databases.extract_configured_databases(spark, str(config), root)
-    assert values(summary) == [("ext", "ext_customers", 30, 30), ("ext", "ext_product_orders", 80, 80)]
+    assert values(summary) == [
+        ("ext", "ext_customers", 30, 30),
+        ("ext", "ext_product_orders", 80, 80),
+    ]
     for spec in EXT.tables:
         assert values(read_table(spark, root, spec)) == values(read_table(spark, awkward_dir, spec))
 

@@ -119,7 +119,7 @@ def test_suggestions_beat_popularity(realistic):
     customers = Counter(seller for sellers in known.values() for seller in sellers)
     popular = sorted(customers, key=lambda seller: (-customers[seller], seller))
     baseline = {buyer: [s for s in popular if s not in known[buyer]][:10] for buyer in known}
-    ours = {buyer: [row.craftsman_id for row in rows] for buyer, rows in suggested(realistic).items()}
+    ours = {buyer: [r.craftsman_id for r in rows] for buyer, rows in suggested(realistic).items()}
     hits, baseline_hits = (
         sum(not later[buyer].isdisjoint(sellers) for buyer, sellers in lists.items())
         for lists in (ours, baseline)
@@ -179,7 +179,8 @@ def test_stored_models_score_rows_that_they_have_never_seen(spark, realistic, tm
     teapot = product(-2, "35.00", None, product_name="Rustic stoneware teapot")
     orders = [order(1, product_id=-1, craftsman_id=-1)]
     star = Star.read(spark, write_tables(tmp_path, d_product=[blank, teapot], f_order=orders))
-    typed = values(product_types.predict(realistic.models, star.products), "product_id", "predicted_type")
+    products = product_types.predict(realistic.models, star.products)
+    typed = values(products, "product_id", "predicted_type")
     assert typed[0] == (-2, "ceramics") and typed[1][1]
     assert 1 < lead_time.predict(realistic.models, star.priced_orders()).first().predicted_days < 60
 
@@ -221,7 +222,8 @@ def customer_versions(data_dir):
 def test_matching_agrees_with_comparing_all_pairs(spark, request, root, tables):
     data_dir = request.getfixturevalue(tables)
     matches = matching.customer_match_probabilities(spark, data_dir, root)
-    model = {row.agreeing_fields: row for row in ModelStore(spark, root).load(matching.MODEL).collect()}
+    stored = ModelStore(spark, root).load(matching.MODEL)
+    model = {row.agreeing_fields: row for row in stored.collect()}
 
     patterns, best = Counter(), defaultdict(float)
     for (source, number, own), (other, _, theirs) in permutations(customer_versions(data_dir), 2):
@@ -236,27 +238,30 @@ def test_matching_agrees_with_comparing_all_pairs(spark, request, root, tables):
 
 
 def test_matching_learns_that_several_agreements_outweigh_a_difference(realistic):
-    worth = dict(values(realistic.models.load(matching.MODEL), "agreeing_fields", "match_probability"))
+    model = realistic.models.load(matching.MODEL)
+    worth = dict(values(model, "agreeing_fields", "match_probability"))
     assert min(worth["given_name,family_name,birthday"], worth["email,birthday"]) > 0.95
     assert max(worth["given_name"], worth["family_name"], worth["birthday"]) < 0.05
 
 
 @pytest.mark.parametrize(
-    ("job", "truth", "other_future"),
+    ("job", "truth", "cut_off", "change"),
     [
-        (churn.predict_customer_churn, "churned", "DELETE FROM orders WHERE {} >= '2024-06-01'"),
-        (demand.forecast_category_orders, "actual_orders", "DELETE FROM orders WHERE {} >= '2024-09-01'"),
+        (churn.predict_customer_churn, "churned", "2024-06-01", "DELETE FROM orders"),
+        (demand.forecast_category_orders, "actual_orders", "2024-09-01", "DELETE FROM orders"),
         (
             lead_time.predict_lead_time,
             "actual_days",
-            "UPDATE orders SET order_completion_date = '2024-06-30' WHERE {} >= '2024-07-01'",
+            "2024-07-01",
+            "UPDATE orders SET order_completion_date = '2024-06-30'",
         ),
     ],
 )
-def test_the_future_does_not_change_a_prediction(spark, small_dir, tmp_path, job, truth, other_future):
+def test_the_future_changes_no_prediction(spark, small_dir, tmp_path, job, truth, cut_off, change):
     connect(small_dir).execute(
         f"""
-        CREATE TABLE orders AS FROM f_order; {other_future.format("order_created_date")};
+        CREATE TABLE orders AS FROM f_order;
+        {change} WHERE order_created_date >= '{cut_off}';
         COPY orders TO '{tmp_path}/f_order.parquet';
         COPY (FROM d_product) TO '{tmp_path}/d_product.parquet';
         """

@@ -50,7 +50,8 @@ def test_running_totals_carry_over_from_slice_to_slice(spark):
 def test_the_previous_value_is_found_in_a_group_that_spans_slices(spark):
     sizes = {"a": 2, "hot": 150, "x": 1, "z": 30}
     rows = [(group, n, 10 * n) for group, size in sizes.items() for n in range(size)]
-    found = ordering.with_previous(frame(spark, rows, "g string, n int, v int"), ["g"], ["n"], "v", "p")
+    given = frame(spark, rows, "g string, n int, v int")
+    found = ordering.with_previous(given, group=["g"], order=["n"], value="v", name="previous")
     assert values(found) == [(g, n, v, v - 10 if n else None) for g, n, v in rows]
 
 
@@ -113,5 +114,6 @@ def test_nearest_by_overlap_is_exact_whoever_counts_as_a_hub(spark, hub_sets):
         best = sorted(shared, key=lambda o: (-similarity[o], o))[:4]
         expected += [(n, place, o, shared[o], similarity[o]) for place, o in enumerate(best, 1)]
     rows = [(n, member) for n, members in sets.items() for member in members]
-    found = nearest_by_overlap(frame(spark, rows + rows[:50], "set long, member long"), 4, 3, hub_sets)
+    memberships = frame(spark, rows + rows[:50], "set long, member long")
+    found = nearest_by_overlap(memberships, neighbours=4, min_shared=3, hub_sets=hub_sets)
     assert values(found) == expected

@@ -27,7 +27,7 @@ MARCH, APRIL, MAY = (date(2024, month, 1) for month in (3, 4, 5))
 def warehouse(tmp_path):
     """Writes a new state of the warehouse and returns its folder."""
     states = count()
-    return lambda **tables: write_tables(tmp_path / f"state{next(states)}", **one_of_each() | tables)
+    return lambda **tables: write_tables(tmp_path / str(next(states)), **one_of_each() | tables)
 
 
 @pytest.fixture
@@ -157,12 +157,12 @@ def test_a_change_is_a_load_strictly_after_midnight(spark, warehouse, broadcast_
     configure({"spark.sql.session.timeZone": "Asia/Kolkata"})
     midnight = datetime(2024, 7, 1)
     loads = [None, midnight, midnight.replace(microsecond=1)]
+    orders = [
+        order(10 * n + m, product_id=m, load_dttm=loads[n]) for n in range(3) for m in range(3)
+    ]
     data_dir = warehouse(
         d_product=[product(n, load_dttm=load) for n, load in enumerate(loads)],
-        f_order=[
-            *(order(10 * n + m, product_id=m, load_dttm=loads[n]) for n in range(3) for m in range(3)),
-            order(99, product_id=2, customer_id=9),
-        ],
+        f_order=[*orders, order(99, product_id=2, customer_id=9)],
     )
     changed = delta.orders_changed_since(Star.read(spark, data_dir), midnight.date(), broadcast_ids)
     assert [n for (n,) in values(changed, "order_id")] == [2, 12, 20, 21, 22]
@@ -196,7 +196,8 @@ def test_a_refresh_that_stops_before_its_watermark_is_simply_run_again(
 
     assert jobs.refresh_report(spark, grown, root, RUN_TIME).rows_inserted == 0
     assert stored(spark, root) == stopped
-    assert values(ReportStore(spark, root).control.read()) == [(1, LOADED.date()), (2, LATER.date())]
+    control = ReportStore(spark, root).control.read()
+    assert values(control) == [(1, LOADED.date()), (2, LATER.date())]
 
 
 def test_a_backfill_leaves_other_months_and_the_watermark_alone(spark, grown, root):
