@@ -9,7 +9,13 @@ from guildhall import defaults
 from guildhall.functions import money
 from guildhall.functions.dates import completed_years
 from guildhall.functions.orders import is_dated, report_period
-from guildhall.operators.ordering import SLICE, first_rows, sliced, with_running_totals
+from guildhall.operators.ordering import (
+    SLICE,
+    first_rows,
+    one_task_each,
+    sliced,
+    with_running_totals,
+)
 from guildhall.schemas import AMOUNT, FACT
 from guildhall.sources.parquet import read_table
 from guildhall.storage.scratch import materialize, materialize_measured
@@ -97,7 +103,7 @@ def customer_running_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     dated = Star.read(spark, data_dir).priced_orders().where(is_dated())
     day, spend = F.unix_date("order_created_date"), F.col("product_price")
-    orders, _ = sliced(
+    orders, slices = sliced(
         dated.select("customer_id", day.alias("day"), "order_id", spend.alias("spend")),
         ["customer_id", "day", "order_id"],
     )
@@ -113,7 +119,7 @@ def customer_running_value(spark: SparkSession, data_dir: str) -> DataFrame:
         "days_since_previous": F.coalesce(F.col("day") - F.lag("day").over(in_turn), "gap"),
     }
     return (
-        orders.join(carried, ["customer_id", "day", SLICE], "left")
+        one_task_each(orders.join(carried, ["customer_id", "day", SLICE], "left"), slices)
         .withColumns(figures)
         .withColumn("spend_90_days", F.coalesce("recent_spend", _recent_spend(in_slice)))
         .withColumn("order_created_date", F.date_from_unix_date("day"))

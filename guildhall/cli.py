@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, is_dataclass
 from datetime import date, datetime
@@ -175,6 +176,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. A table is shown or stored; any other outcome is printed as JSON."""
     options = vars(build_parser().parse_args(arguments))
     job, save_in = options.pop("job"), options.pop("save_in", None)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("guildhall").setLevel(logging.INFO)
     outcome = job(build_session(), **options)
     if save_in:
         publish(outcome, job.__name__, save_in)

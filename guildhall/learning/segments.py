@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
@@ -42,7 +43,8 @@ def _centres(customers: DataFrame, axes: list[Column], segments: int) -> list[li
     )
     if seen["cells"] <= segments:
         return [cell.features for cell in cells.collect()]
-    fitted = KMeans(k=segments, weightCol="customers", seed=0, tol=0.01).fit(cells)
+    vectors = cells.withColumn("features", array_to_vector("features"))
+    fitted = KMeans(k=segments, weightCol="customers", seed=0, tol=0.01).fit(vectors)
     return [centre.tolist() for centre in fitted.clusterCenters()]
 
 

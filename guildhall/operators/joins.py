@@ -34,10 +34,10 @@ def whole_rows(rows: DataFrame, columns: list[str]) -> DataFrame:
     return rows.select(F.struct(*columns).alias("row"))
 
 
-def unknown_to(stored: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
-    """The rows of ``batch`` whose key no ``stored`` row has.
+def keys_in_common(stored: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
+    """The distinct keys of a batch that are stored already.
 
-    An anti join can only broadcast its right side. So the stored keys are first narrowed to those
-    of the batch, which takes no shuffle of the table as long as the batch is small.
+    An anti join can only broadcast its right side, so run straight against a table it shuffles all
+    of it. Narrowing the table to these keys takes no such shuffle as long as the batch is small.
     """
-    return batch.join(stored.select(key).join(batch, key, "semi").distinct(), key, "anti")
+    return stored.select(key).join(batch, key, "semi").distinct()

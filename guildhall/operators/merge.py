@@ -1,8 +1,8 @@
 """Keyed merges into stored tables.
 
 The incoming rows are set down first, so that their size and the months they touch are known. Only
-those months are then rewritten, in one pass. Spark broadcasts a small batch to the stored rows. A
-large one is shuffled, and as the stored rows are the outer side of the join, adaptive execution
+those months are read, and rewritten in one pass. Spark broadcasts a small batch to the stored rows.
+A large one is shuffled, and as the stored rows are the outer side of the join, adaptive execution
 can split a key that the table holds very often.
 """
 
@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guildhall.functions.dates import wall_clock
-from guildhall.operators.joins import unknown_to, whole_rows
+from guildhall.operators.joins import keys_in_common, whole_rows
 from guildhall.operators.ordering import SERIAL, with_positions, with_serials
+from guildhall.storage.scratch import materialize_measured
 from guildhall.storage.table import Table
 
 INSERTED = "inserted"
@@ -74,26 +75,15 @@ def upsert(
     ``incoming`` has one row per key; the table may have several. Matched rows get ``load_time``,
     but without ``restamp`` only if a value changes. New ids lie above all earlier ones. Given
     ``consecutive_after`` they follow that id in key order, without gaps, which takes a sort.
-    The merged rows show each former value as ``old_<column>``.
-    """
-    arrivals = receive(table, incoming)
-    id_column, stored = table.spec.id_column, table.read(arrivals.months)
-    values = [c for c in table.spec.columns if c not in (id_column, *key, "load_dttm")]
 
-    sent = F.col("sent")
-    differs = sent.isNotNull() & ~sent.eqNullSafe(F.struct(*values))
-    stamped = sent.isNotNull() if restamp else differs
-    sent_values = arrivals.rows.select(*key, F.struct(*values).alias("sent"))
-    old_rows = stored.join(sent_values, key, "left").select(
-        id_column,
-        *key,
-        *(F.when(sent.isNull(), F.col(c)).otherwise(sent[c]).alias(c) for c in values),
-        F.when(stamped, wall_clock(load_time)).otherwise(F.col("load_dttm")).alias("load_dttm"),
-        F.when(differs, CHANGED).when(sent.isNotNull(), UNCHANGED).alias("outcome"),
-        *(F.col(c).alias(f"old_{c}") for c in values),
+    A month that only gains rows, as an old one does from late orders, keeps its files.
+    """
+    arrivals, id_column = receive(table, incoming), table.spec.id_column
+    known, seen = materialize_measured(
+        keys_in_common(table.read(arrivals.months), arrivals.rows, key),
+        months=F.collect_set(table.month()),
     )
-
-    unknown = unknown_to(stored, arrivals.rows, key)
+    unknown = arrivals.rows.join(known, key, "anti")
     if consecutive_after is None:
         numbered = unknown.withColumn(id_column, F.col(SERIAL) + table.last_id)
     else:
@@ -101,8 +91,28 @@ def upsert(
     new_rows = numbered.drop(SERIAL).withColumns(
         {"load_dttm": wall_clock(load_time), "outcome": F.lit(INSERTED)}
     )
+    sent = arrivals.rows.drop(SERIAL)
+    old_rows = _overwritten(table.read(seen["months"]), sent, key, load_time, restamp)
     rows = old_rows.unionByName(new_rows, allowMissingColumns=True)
-    return _store(table, arrivals.rows.select(key), rows, arrivals.months)
+    return _store(table, sent.select(key), rows, seen["months"])
+
+
+def _overwritten(
+    stored: DataFrame, incoming: DataFrame, key: list[str], load_time: datetime, restamp: bool
+) -> DataFrame:
+    """All stored rows, with any values sent for their key and the former as ``old_<column>``."""
+    values = [column for column in incoming.columns if column not in key]
+    sent = F.col("sent")
+    differs = sent.isNotNull() & ~sent.eqNullSafe(F.struct(*values))
+    stamped = sent.isNotNull() if restamp else differs
+    changes = {
+        **{f"old_{c}": F.col(c) for c in values},
+        **{c: F.when(sent.isNull(), F.col(c)).otherwise(sent[c]) for c in values},
+        "load_dttm": F.when(stamped, wall_clock(load_time)).otherwise(F.col("load_dttm")),
+        "outcome": F.when(differs, CHANGED).when(sent.isNotNull(), UNCHANGED),
+    }
+    packed = incoming.select(*key, F.struct(*values).alias("sent"))
+    return stored.join(packed, key, "left").withColumns(changes).drop("sent")
 
 
 def supersede(

@@ -9,32 +9,45 @@ after deleting up to two characters.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from guildhall.operators.joins import union_all
 from guildhall.storage.scratch import materialize, materialize_measured
 
 MAX_EDITS = 2
 _SEGMENTS = MAX_EDITS + 1
 # Deletion keys grow with the square of the length; beyond this, a shared third is rare enough.
 _LONGEST_FOR_DELETIONS = 64
+# Where a longer text can hold a shorter one's intact segment. There is always such a segment with
+# at most one edit per segment before it, and one per segment after.
+_PROBES = [
+    (missing, segment, shift)
+    for missing in range(MAX_EDITS + 1)
+    for segment in range(_SEGMENTS)
+    for shift in range(-segment, segment + 1)
+    if abs(missing - shift) <= MAX_EDITS - segment
+]
 
 
 def near_texts(texts: DataFrame, crowd: int = 100) -> DataFrame:
     """Pair the distinct values of ``text`` that are near each other within a ``block``.
 
     Returns ``block``, ``left``, ``right`` and ``distance`` in code points: each pair once, and
-    each text with itself. A segment is crowded if more than ``crowd`` texts meet under it.
+    each text with itself. A segment is crowded if more than ``crowd`` texts have it, which bounds
+    the comparisons per text but never changes the result.
     """
-    texts = materialize(texts.select("block", "text").distinct())
-    keys = _segment_keys(texts)
+    texts = materialize(texts.select("block", "text", F.length("text").alias("length")).distinct())
+    own = _segment_keys(texts, [(0, segment, 0) for segment in range(_SEGMENTS)])
+    probes = _segment_keys(texts, _PROBES)
     crowded, seen = materialize_measured(
-        keys.where("short").groupBy("key").count().where(F.col("count") > crowd), keys=F.count("*")
+        own.where("short").groupBy("key").count().where(F.col("count") > crowd), keys=F.count("*")
     )
     if seen["keys"]:
-        in_a_crowd = keys.join(crowded, "key", "semi").select("block", "text").distinct()
-        uncrowded = keys.join(crowded, "key", "anti").drop("short")
-        keys = uncrowded.unionByName(_deletion_keys(in_a_crowd))
+        in_a_crowd = probes.join(crowded, "key", "semi").select("block", "text").distinct()
+        finer = materialize(_deletion_keys(in_a_crowd))
+        own = union_all([own.join(crowded, "key", "anti"), finer])
+        probes = union_all([probes.join(crowded, "key", "anti"), finer])
 
-    shorter = keys.where("own").select("block", "key", F.col("text").alias("left"))
-    longer = keys.select("block", "key", F.col("text").alias("right"))
+    shorter = own.select("block", "key", F.col("text").alias("left"))
+    longer = probes.select("block", "key", F.col("text").alias("right"))
     in_order = (F.length("left") < F.length("right")) | (
         (F.length("left") == F.length("right")) & (F.col("left") <= F.col("right"))
     )
@@ -49,28 +62,18 @@ def near_texts(texts: DataFrame, crowd: int = 100) -> DataFrame:
     )
 
 
-def _segment_keys(texts: DataFrame) -> DataFrame:
-    """A text's ``own`` segments, and what a shorter text's segments would be if it were near."""
+def _segment_keys(texts: DataFrame, places: list[tuple[int, int, int]]) -> DataFrame:
+    """For each place, the ``key`` that a text ``missing`` some characters would have there."""
 
-    def key(missing: int, segment: int, shift: int) -> Column:
-        length = F.length("text") - missing
-        start, end = (F.floor(length * n / _SEGMENTS).cast("int") for n in (segment, segment + 1))
-        piece = F.substring("text", start + shift + 1, end - start)
-        return F.struct(
-            F.xxhash64("block", length, F.lit(segment), piece).alias("key"),
-            F.lit(missing == 0 and shift == 0).alias("own"),
-            (length <= _LONGEST_FOR_DELETIONS).alias("short"),
-        )
+    def key(missing: int, segment: int, shift: int) -> str:
+        size = f"(length - {missing})"
+        start, end = (f"({size} * {n} div {_SEGMENTS})" for n in (segment, segment + 1))
+        piece = f"substring(text, {start} + {shift + 1}, {end} - {start})"
+        return f"""struct(xxhash64(block, {size}, {segment}, {piece}) AS key,
+                          {size} <= {_LONGEST_FOR_DELETIONS} AS short)"""
 
-    # Some intact segment has at most one edit per segment before it, and one per segment after.
-    keys = [
-        key(missing, segment, shift)
-        for missing in range(MAX_EDITS + 1)
-        for segment in range(_SEGMENTS)
-        for shift in range(-segment, segment + 1)
-        if abs(missing - shift) <= MAX_EDITS - segment
-    ]
-    return texts.select("block", "text", F.inline(F.array(*keys)))
+    keys = ", ".join(key(*place) for place in places)
+    return texts.selectExpr("block", "text", f"inline(array({keys}))")
 
 
 def _deletion_keys(texts: DataFrame) -> DataFrame:
@@ -93,6 +96,5 @@ def _deletion_keys(texts: DataFrame) -> DataFrame:
         return F.transform(seconds, lambda second: without(first, second))
 
     keys = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), length + 1), starting_with)))
-    return texts.withColumn("length", F.length("text")).select(
-        "block", "text", F.explode(keys).alias("key"), F.lit(True).alias("own")
-    )
+    measured = texts.withColumn("length", F.length("text"))
+    return measured.select("block", "text", F.explode(keys).alias("key"))

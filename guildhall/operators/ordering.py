@@ -47,6 +47,11 @@ def sliced(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
     return stored, slices
 
 
+def one_task_each(sliced_rows: DataFrame, slices: int) -> DataFrame:
+    """Prepare for a window within slices; hashing their numbers would give some tasks several."""
+    return sliced_rows.repartitionById(slices, SLICE)
+
+
 def first_rows(sliced_rows: DataFrame) -> DataFrame:
     """The row with which each slice starts."""
     return sliced_rows.where(F.col(_ROW_IN_SLICE) == 0)
@@ -81,14 +86,14 @@ def with_running_totals(rows: DataFrame, order: Order, **amounts: Column) -> Dat
         name: F.sum(value).over(so_far) + before
         for (name, value), before in zip(amounts.items(), offsets)
     }
-    return stored.withColumns(totals).drop(SLICE, _ROW_IN_SLICE)
+    return one_task_each(stored, slices).withColumns(totals).drop(SLICE, _ROW_IN_SLICE)
 
 
 def with_previous(
     rows: DataFrame, group: list[str], order: list[str], value: str, name: str
 ) -> DataFrame:
     """Add the non-null ``value`` of the row before in the ``group``, however large that is."""
-    stored, _ = sliced(rows, [*group, *order])
+    stored, slices = sliced(rows, [*group, *order])
     within = F.lag(value).over(Window.partitionBy(SLICE, *group).orderBy(*order))
 
     # Where a group runs on into another slice, the last value of the one before is handed over.
@@ -97,9 +102,8 @@ def with_previous(
     edges = ends.select(SLICE, "row.*").unionByName(starts, allowMissingColumns=True)
     in_turn = Window.partitionBy(group).orderBy(SLICE, F.isnotnull(value))
     handed_over = edges.withColumn(name, F.lag(value).over(in_turn)).where(F.isnull(value))
-    return stored.join(handed_over.drop(value), [SLICE, *group], "left").select(
-        *rows.columns, F.coalesce(within, name).alias(name)
-    )
+    joined = one_task_each(stored.join(handed_over.drop(value), [SLICE, *group], "left"), slices)
+    return joined.select(*rows.columns, F.coalesce(within, name).alias(name))
 
 
 def _totals_before_slice(stored: DataFrame, slices: int, amounts: list[Column]) -> list[Column]:

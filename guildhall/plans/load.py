@@ -29,7 +29,7 @@ from guildhall.schemas import (
 from guildhall.session import in_parallel
 from guildhall.sources.staging import delivered_orders, read_extracts
 from guildhall.storage.literals import literal_rows
-from guildhall.storage.scratch import materialize, scratch_scope
+from guildhall.storage.scratch import materialize, materialize_measured, scratch_scope
 from guildhall.warehouse.dimensions import latest_versions, merge_members
 from guildhall.warehouse.facts import merge_orders
 from guildhall.warehouse.keys import require_no_conflicts
@@ -96,10 +96,15 @@ def load_dimensions(
     return dict(zip((d.table.name for d in DIMENSIONS), in_parallel(warehouse.spark, *steps)))
 
 
-def _count_rejected(staged: DataFrame) -> dict[str, int]:
+def _reject_incomplete(warehouse: Warehouse, staged: DataFrame) -> dict[str, int]:
+    """Quarantine the rows with a null key part; returns how many each table had to refuse."""
     keys = {d.table.name: d.key for d in DIMENSIONS} | {FACT.name: ORDER_NATURAL_KEY}
-    counts = (F.count_if(any_null(key)).alias(name) for name, key in keys.items())
-    return staged.where(any_null(ORDER_NATURAL_KEY)).distinct().agg(*counts).first().asDict()
+    rejected, counts = materialize_measured(
+        staged.where(any_null(ORDER_NATURAL_KEY)).distinct(),
+        **{name: F.count_if(any_null(key)) for name, key in keys.items()},
+    )
+    quarantine_incomplete(warehouse, rejected)
+    return counts
 
 
 def _load(
@@ -110,12 +115,11 @@ def _load(
         return dimensions | {FACT.name: merge_orders(warehouse, staged, warehouse.star(), run_time)}
 
     as_found = warehouse.star()
-    merges, before, rejected, _ = in_parallel(
+    merges, before, rejected = in_parallel(
         warehouse.spark,
         merge_all,
         as_found.row_counts,
-        lambda: _count_rejected(staged),
-        lambda: quarantine_incomplete(warehouse, staged),
+        lambda: _reject_incomplete(warehouse, staged),
     )
     after = warehouse.star().row_counts()
 

@@ -85,15 +85,22 @@ def report_with_idle_months(
     first_month: date = defaults.FIRST_TRADING_DAY,
     last_month: date = defaults.AS_OF,
 ) -> DataFrame:
-    """Every customer in every month, with zeros and nulls for the months without orders."""
-    star = Star.read(spark, data_dir)
+    """Every customer in every month, with zeros and nulls for the months without orders.
+
+    Each customer's active months travel as one map, so the idle ones are never shuffled.
+    """
+    star, months = Star.read(spark, data_dir), months_from(first_month, last_month)
     orders = measures.counted_orders(star, CRAFTSMAN)
-    calendar = (
-        star.customers.select("customer_id")
-        .join(measures.lifetime_figures(orders), "customer_id", "left")
-        .withColumn("report_period", F.explode(F.lit(months_from(first_month, last_month))))
+    monthly = measures.monthly_figures(orders.where(report_period().between(months[0], months[-1])))
+    entry = F.struct("report_period", F.struct(*monthly.drop(*REPORT_KEY).columns))
+    by_month = F.map_from_entries(F.collect_list(entry)).alias("by_month")
+    filled = (
+        star.customers.join(measures.lifetime_figures(orders), "customer_id", "left")
+        .join(monthly.groupBy("customer_id").agg(by_month), "customer_id", "left")
+        .withColumn("report_period", F.explode(F.lit(months)))
+        .withColumn("figures", F.try_element_at("by_month", "report_period"))
+        .select(*REPORT_KEY, "customer_ltv", "top_craftsman_id", "figures.*")
     )
-    filled = calendar.join(measures.monthly_figures(orders), REPORT_KEY, "left")
     active = F.isnotnull("count_month_orders")
     return filled.select(
         "customer_id",

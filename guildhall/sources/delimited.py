@@ -8,8 +8,9 @@ from guildhall.schemas import SRC1_ORDERS
 from guildhall.sources.landing import land_new_files
 from guildhall.storage.table import Table
 
-# UTF-8 with a header. Quotes are doubled inside quotes, where line breaks may also stand. An empty
-# field is null and "" is empty text. White space and backslashes mean nothing special.
+# UTF-8 with a header; records end in a bare line feed. Quotes are doubled inside quotes, where line
+# breaks may also stand. An empty field is null and "" is empty text. White space and backslashes
+# mean nothing special.
 CSV_FORMAT = {
     "header": True,
     "encoding": "UTF-8",
@@ -27,10 +28,13 @@ def land_order_files(spark: SparkSession, files_dir: str, landing_dir: str) -> D
     A record with a value that doesn't fit its type goes to quarantine; a file with other columns
     is refused. Quoted line breaks keep Spark from splitting a file, so deliver many.
     """
-    # Spark takes any text equal to ``nullValue`` for null, which by default includes "".
-    no_such_text = uuid4().hex
-    reader = spark.readStream.format("csv").options(
-        **CSV_FORMAT, nullValue=no_such_text, enforceSchema=False
+    reader = (
+        spark.readStream.format("csv")
+        .options(**CSV_FORMAT, enforceSchema=False)
+        # Spark takes any text equal to ``nullValue`` for null, which by default includes "".
+        .option("nullValue", uuid4().hex)
+        # By default this is the NUL character, which would get lost next to a quote.
+        .option("charToEscapeQuoteEscaping", '"')
     )
     landing = land_new_files(reader, SRC1_ORDERS.schema, files_dir, landing_dir, SRC1_ORDERS)
     landing.awaitTermination()

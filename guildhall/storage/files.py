@@ -25,6 +25,11 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The name of the last entry that a glob matches, without fetching all the others."""
+        found = self._files.globStatus(self._path_of(self._path, pattern))
+        return found[len(found) - 1].getPath().getName() if found else None
+
     def read_text(self, name: str) -> str:
         with closing(self._files.open(self._path_of(self._path, name))) as stream:
             return stream.readAllBytes().decode()

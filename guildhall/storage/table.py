@@ -12,6 +12,7 @@ and nothing is ever deleted.
 """
 
 import json
+import logging
 from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
@@ -24,11 +25,18 @@ from pyspark.sql.types import StructType
 
 from guildhall.functions.dates import month_of
 from guildhall.schemas import TableSpec
-from guildhall.storage.constraints import conform, require_columns, require_unique_ids
+from guildhall.storage.constraints import (
+    ConstraintError,
+    conform,
+    require_columns,
+    require_unique_ids,
+)
 from guildhall.storage.files import Folder
 from guildhall.storage.literals import literal_rows
 from guildhall.storage.scratch import fresh_folder, observed
 
+log = logging.getLogger(__name__)
+
 # Months are named by their first day, as in "2024-07-01". Rows without a date, and all rows of a
 # table that isn't filed by month, count as this one.
 UNDATED = "undated"
@@ -51,10 +59,20 @@ class _Version:
     last_batches: dict[str, int] = field(default_factory=dict)
     layout: dict = field(default_factory=dict)
 
+    def emptied(self, months: Collection[str] | None = None) -> Self:
+        """This version without its rows, or without those of some months."""
+        if months is None:
+            return replace(self, folders=[], adopted=None, adopted_months_replaced=[])
+        return replace(
+            self,
+            folders=[name for name in self.folders if _month_of_folder(name) not in months],
+            adopted_months_replaced=sorted({*self.adopted_months_replaced, *months}),
+        )
+
 
 def _latest_version(versions: Folder) -> _Version:
-    names = versions.names()
-    return _Version(**json.loads(versions.read_text(names[-1]))) if names else _Version()
+    name = versions.last_name("*.json")
+    return _Version(**json.loads(versions.read_text(name))) if name else _Version()
 
 
 def _month_of_folder(folder: str) -> str:
@@ -168,18 +186,14 @@ class Table:
     ) -> dict[str, Any]:
         """Put ``rows`` in the place of the whole table, or of the given months only.
 
-        Returns the values of the aggregates ``measures``, which may use undeclared columns too.
+        Rows of other months are added to those. Returns the values of the aggregates ``measures``,
+        which may use undeclared columns too.
         """
-        old = self._version
-        if months is None:
-            kept = replace(old, folders=[], adopted=None, adopted_months_replaced=[])
-        else:
-            kept = replace(
-                old,
-                folders=[name for name in old.folders if _month_of_folder(name) not in months],
-                adopted_months_replaced=sorted({*old.adopted_months_replaced, *months}),
-            )
-        return self._write(rows, kept, batch, measures)
+        return self._write(rows, self._version.emptied(months), batch, measures)
+
+    def replace_with_exactly(self, rows: DataFrame, count: int) -> None:
+        """``replace`` the whole table, unless there turn out to be more or fewer rows."""
+        self._write(rows, self._version.emptied(), None, {}, count)
 
     def compact(self) -> None:
         """Rewrite the table into few large files, after many small appends or an adoption."""
@@ -187,13 +201,20 @@ class Table:
         self.replace(rows if self.spec.month_column else rows.hint("rebalance"))
 
     def _write(
-        self, rows: DataFrame, kept: _Version, batch: Batch | None, measures: dict[str, Column]
+        self,
+        rows: DataFrame,
+        kept: _Version,
+        batch: Batch | None,
+        measures: dict[str, Column],
+        count: int | None = None,
     ) -> dict[str, Any]:
         """Write ``rows``, check them, and only then publish them beside what is ``kept``."""
         if self.has_taken(batch):
             return {}
         own = {"written": F.count("*"), "greatest_id": F.max(self.spec.id_column or F.lit(0))}
         folders, seen = self._write_folders(rows, measures | own)
+        if count not in (None, seen["written"]):
+            raise ConstraintError(f"{self.spec.name} needs {count} rows, not {seen['written']}")
         if self.spec.id_column and seen["written"] > 1:
             require_unique_ids(self._scan(map(self._path, folders)), self.spec)
         self._publish(
@@ -204,6 +225,7 @@ class Table:
                 last_batches={**kept.last_batches, **dict([batch] if batch else [])},
             )
         )
+        log.info("%s: wrote %d rows", self.location, seen["written"])
         return {name: seen[name] for name in measures}
 
     def _write_folders(
@@ -240,8 +262,8 @@ class Table:
 
 def stored_tables(spark: SparkSession, root: str) -> list[Table]:
     """All tables under a root folder."""
-    names = Folder(spark, root).names()
-    written = (name for name in names if Folder(spark, f"{root}/{name}/versions").names())
+    folder = Folder(spark, root)
+    written = (name for name in folder.names() if folder.last_name(f"{name}/versions/*.json"))
     return [Table.open(spark, root, name) for name in written]
 
 

@@ -50,8 +50,10 @@ def each_batch(
     spark = stream.sparkSession
 
     def handle_in_scope(rows: DataFrame, number: int) -> None:
+        # A query with a new checkpoint counts from 0 again, and must not pass for the old one.
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope(spark):
-            handle(rows, Batch(name, number))
+            handle(rows, Batch(f"{name}/{query_id}", number))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

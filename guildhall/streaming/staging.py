@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BinaryType, StructType
 
-from guildhall.operators.joins import unknown_to
+from guildhall.operators.joins import keys_in_common
 from guildhall.schemas import SRC2_CATALOGUE, SRC2_ORDERS, STAGING, TableSpec, required
 from guildhall.session import in_parallel
 from guildhall.sources.staging import SRC2, SYSTEMS, consolidate, read_extracts
@@ -61,7 +61,8 @@ def stage_order_streams(
         staged, seen = materialize_measured(
             staged.withColumn(FINGERPRINT, fingerprint), spark, months=F.collect_set(table.month())
         )
-        table.append(unknown_to(table.read(seen["months"]), staged, [FINGERPRINT]))
+        known = keys_in_common(table.read(seen["months"]), staged, [FINGERPRINT])
+        table.append(staged.join(known, FINGERPRINT, "anti"))
 
     return [each_batch(stream, stage, root, STREAMED_STAGING.name, every)]
 

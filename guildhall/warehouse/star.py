@@ -85,7 +85,8 @@ class Star:
     def flat_orders(self, how: str = "inner") -> DataFrame:
         """Orders with all their dimensions' columns; load times become ``<name>_load_dttm``."""
         orders = self.orders
-        for dimension in DIMENSIONS:
+        # Customers go first: a grouping by customer right after their join would pin its hot key.
+        for dimension in (CUSTOMER, CRAFTSMAN, PRODUCT):
             members = self.members(dimension)
             renamed = members.withColumnRenamed("load_dttm", f"{dimension.name}_load_dttm")
             orders = orders.join(renamed, dimension.id, how)

@@ -1,6 +1,7 @@
 """The stored warehouse: its four tables and the side tables that loads keep next to them."""
 
 from collections.abc import Iterable
+from copy import copy
 from functools import partial
 from typing import Self
 
@@ -49,5 +50,5 @@ class Warehouse:
 
     def star(self) -> Star:
         """The four tables as they are now; later writes don't show in it."""
-        tables = {spec.name: self.table(spec).read() for spec in WAREHOUSE_TABLES}
-        return Star(lambda spec: tables[spec.name])
+        tables = {spec.name: copy(self.table(spec)) for spec in WAREHOUSE_TABLES}
+        return Star(lambda spec: tables[spec.name].read())

@@ -15,11 +15,14 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
-        # The tests run thousands of tiny jobs, which the optimising compiler only slows down.
+        # The tests run thousands of tiny jobs, which these settings spare needless set-up.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "1m",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -63,7 +66,8 @@ def medium_dir():
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
-    return samples.write_tables(tmp_path_factory.mktemp("awkward"), **samples.awkward_tables(seed=1))
+    tables = samples.awkward_tables(seed=1)
+    return samples.write_tables(tmp_path_factory.mktemp("awkward"), **tables)
 
 
 @pytest.fixture(scope="session")

@@ -3,6 +3,7 @@
 import json
 from datetime import date
 from decimal import Decimal
+from itertools import product
 from unittest.mock import MagicMock
 
 import pytest
@@ -17,6 +18,7 @@ from guildhall.sources.partner_feed import stage_partner_feed
 from guildhall.sources.staging import EXT
 from guildhall.storage.table import Table
 from tests.comparison import values
+from tests.samples import write_tables
 
 HEADER = ",".join(SRC1_ORDERS.columns)
 
@@ -42,6 +44,19 @@ def test_awkward_values_survive_delimited_files_exactly(spark, awkward_dir, tmp_
     assert values(land_order_files(spark, str(tmp_path / "files"), root)) == values(orders)
 
 
+def test_any_short_text_survives_delimited_files(spark, tmp_path, root):
+    letters = ['"', ",", "\\", "\n", "\r", " ", "\t", "\0", "#", "\u2028", "\ufeff", "a"]
+    texts = ["".join(text) for size in range(4) for text in product(letters, repeat=size)]
+    rows = [
+        {"order_id": n, "order_status": text, "customer_email": text}
+        for n, text in enumerate([*texts, None, "null", "NULL", "\\N"])
+    ]
+    sources = write_tables(tmp_path / "sources", src1_orders_wide=[*rows, {}])
+    orders = read_table(spark, sources, SRC1_ORDERS)
+    orders.write.options(**CSV_FORMAT).csv(str(tmp_path / "files"))
+    assert values(land_order_files(spark, str(tmp_path / "files"), root)) == values(orders)
+
+
 def test_malformed_records_are_quarantined_and_each_file_lands_once(spark, tmp_path, root):
     # These records are broken on purpose; they are made up for the test.
     broken = [

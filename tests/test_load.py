@@ -144,17 +144,20 @@ def test_a_stopped_load_is_restarted_and_repeated_without_doubling(spark, given,
 
 
 def test_a_load_rewrites_only_what_it_has_to(spark, tmp_path, root):
-    march, april = wide_order(1, "2024-03-01"), wide_order(2, "2024-04-01", status="delivery")
-    first = write_tables(tmp_path / "first", src1_orders_wide=[march, april])
+    *earlier, april = (wide_order(n, f"2024-0{n}-01", status="delivery") for n in (2, 3, 4))
+    first = write_tables(tmp_path / "first", src1_orders_wide=[*earlier, april])
     load.load_warehouse(spark, first, root, NIGHT)
     before = Warehouse(spark, root).table(FACT)
 
     moved = april | {"order_status": "done", "customer_address": "2 New Street"}
-    second = write_tables(tmp_path / "second", src1_orders_wide=[moved])
+    late = moved | {"order_created_date": date(2024, 2, 2)}
+    second = write_tables(tmp_path / "second", src1_orders_wide=[moved, late])
     load.load_warehouse(spark, second, root, NEXT_NIGHT, restamp=False)
     after, star = Warehouse(spark, root).table(FACT), Star.read(spark, root)
     assert after.folders(["2024-03-01"]) == before.folders(["2024-03-01"])
-    assert after.folders(["2024-04-01"]) != before.folders(["2024-04-01"])
+    assert set(after.folders(["2024-02-01"])) > set(before.folders(["2024-02-01"]))
+    assert set(after.folders()).isdisjoint(before.folders(["2024-04-01"]))
+    assert star.orders.count() == 4
     assert values(star.customers, "load_dttm") == [(NEXT_NIGHT,)]
     assert values(star.craftsmen, "load_dttm") == [(NIGHT,)]
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from guildhall.operators import ordering
 from guildhall.operators.components import connected_components
 from guildhall.operators.favourites import most_frequent
-from guildhall.operators.joins import unknown_to
+from guildhall.operators.joins import keys_in_common
 from guildhall.operators.near_texts import near_texts
 from guildhall.operators.overlap import nearest_by_overlap
 from guildhall.storage.literals import literal_rows
@@ -66,9 +66,9 @@ def test_most_frequent_counts_ties_and_takes_the_smallest(spark):
     assert values(most_frequent(frame(spark, rows, "g int, v int"), ["g"], "v")) == expected
 
 
-def test_unknown_keys_are_found_however_often_others_are_stored(spark):
-    stored = frame(spark, zip([1, 1, 1, 2, None]), "id long")
-    assert values(unknown_to(stored, spark.range(4), ["id"])) == [(0,), (3,)]
+def test_a_key_in_common_is_found_once_however_often_it_is_stored(spark):
+    stored = frame(spark, zip([1, 1, 1, 2, 9, None]), "id long")
+    assert values(keys_in_common(stored, spark.range(4), ["id"])) == [(1,), (2,)]
 
 
 def test_components_follow_long_chains_stars_and_rings(spark):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from guildhall.analytics import customers, sales
-from guildhall.operators.joins import join_summary, unknown_to, whole_rows
+from guildhall.operators.joins import join_summary, keys_in_common, whole_rows
 from guildhall.report import delta, measures
 from guildhall.storage.scratch import materialize
 from guildhall.warehouse.star import Star
@@ -50,7 +50,7 @@ def test_a_hot_key_is_split_when_joined_rows_are_made_distinct(spark, hot_rows,
 
 
 def test_a_small_batch_is_looked_up_without_shuffling_the_table(spark, plan_of):
-    plan = plan_of(unknown_to(spark.range(10**7), materialize(spark.range(-5, 5)), ["id"]))
+    plan = plan_of(keys_in_common(spark.range(10**7), materialize(spark.range(-5, 5)), ["id"]))
     assert re.search(r"BroadcastHashJoin .*LeftSemi", plan) and "SortMergeJoin" not in plan
 
 

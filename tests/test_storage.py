@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -70,6 +71,31 @@ def test_a_refused_write_leaves_the_table_whole(spark, root, table, rows, compla
     assert values(Table(spark, root, NOTES).read()) == STORED
 
 
+def test_tasks_that_die_halfway_leave_no_trace(spark, root):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor went away")
+
+    numbers = spark.range(1000, numPartitions=3)
+    table = Table(spark, root, TableSpec("numbers", numbers.schema, id_column="id"))
+    seen = table.replace(numbers.mapInArrow(dying_once, numbers.schema), total=F.sum("id"))
+    assert (seen["total"], table.read().count()) == (sum(range(1000)), 1000)
+
+
+def test_the_latest_of_many_versions_is_read(spark, root, table):
+    for _ in range(11):
+        table.recreate()
+    table.append(notes(spark, STORED[0]))
+    assert values(Table(spark, root, NOTES).read()) == STORED[:1]
+
+
+def test_a_copy_of_the_wrong_size_is_refused(spark, root, table):
+    with pytest.raises(ConstraintError, match="needs 2 rows, not 1"):
+        table.replace_with_exactly(notes(spark, STORED[0]), 2)
+    assert values(Table(spark, root, NOTES).read()) == STORED
+
+
 def test_a_writer_never_undoes_a_write_that_it_has_not_seen(spark, root, table):
     Table(spark, root, NOTES).append(notes(spark, (6, "first", MAY)))
     with pytest.raises(FileExistsError):

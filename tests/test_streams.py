@@ -20,6 +20,7 @@ from guildhall.schemas import (
 )
 from guildhall.storage.table import Table
 from guildhall.streaming import marts, staging
+from guildhall.streaming.batches import each_batch, read_stream
 from guildhall.warehouse.facts import HELD_BACK
 from guildhall.warehouse.rejects import REJECTS
 from tests.comparison import values
@@ -186,6 +187,17 @@ def test_daily_income_counts_each_order_once_and_rounds_only_the_total(
     assert stored(marts.DAILY_INCOME) == [(date(2024, 3, 10), None, 2, 1, 8 * cent, cent)]
 
 
+def test_a_stream_with_a_new_checkpoint_is_not_taken_for_a_repeat(spark, arrivals, stored, root):
+    def append(rows, batch):
+        Table(spark, root, marts.REPORTED_ORDERS).append(rows, batch)
+
+    arrivals.deliver(FACT, order(1))
+    orders = read_stream(spark, arrivals.folder, FACT)
+    for checkpoints in ("old", "old", "new"):
+        each_batch(orders, append, f"{root}/{checkpoints}", "orders").awaitTermination()
+    assert len(stored(marts.REPORTED_ORDERS)) == 2
+
+
 def test_a_late_order_bridges_two_spells(spark, arrivals, stored, crash_and_resume, root):
     def job():
         streams.stream_spells(spark, arrivals.folder, root)
