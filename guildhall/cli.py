@@ -22,7 +22,7 @@ from guildhall.learning import (
     segments,
     suggestions,
 )
-from guildhall.plans import load, maintenance, nightly, report, streams, trials
+from guildhall.plans import load, maintenance, nightly, report, scoring, streams, trials
 from guildhall.quality import extracts, identity
 from guildhall.quality import warehouse as audits
 from guildhall.report import checks, delta, views
@@ -38,7 +38,7 @@ JOBS: dict[str, list[Callable[..., Any]]] = {
         partner_feed.stage_partner_feed,
         staging.consolidate_sources,
     ],
-    "run": [
+    "batch": [
         nightly.run_nightly,
         load.load_warehouse,
         report.refresh_report,
@@ -136,6 +136,11 @@ JOBS: dict[str, list[Callable[..., Any]]] = {
         demand.forecast_category_orders,
         matching.customer_match_probabilities,
     ],
+    "score": [
+        scoring.expected_completions,
+        scoring.customer_outlook,
+        scoring.doubtful_product_types,
+    ],
 }
 
 

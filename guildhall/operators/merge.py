@@ -68,13 +68,13 @@ def upsert(
     load_time: datetime,
     *,
     restamp: bool = True,
-    consecutive_after: int | None = None,
+    in_order: bool = False,
 ) -> Merged:
     """Give every stored row the values that ``incoming`` has for its key, and add unknown keys.
 
     ``incoming`` has one row per key; the table may have several. Matched rows get ``load_time``,
-    but without ``restamp`` only if a value changes. New ids lie above all earlier ones. Given
-    ``consecutive_after`` they follow that id in key order, without gaps, which takes a sort.
+    but without ``restamp`` only if a value changes. New ids lie above all earlier ones; with
+    ``in_order`` they follow the order of the keys without gaps, which takes a sort.
 
     A month that only gains rows, as an old one does from late orders, keeps its files.
     """
@@ -84,10 +84,10 @@ def upsert(
         months=F.collect_set(table.month()),
     )
     unknown = arrivals.rows.join(known, key, "anti")
-    if consecutive_after is None:
-        numbered = unknown.withColumn(id_column, F.col(SERIAL) + table.last_id)
+    if in_order:
+        numbered = with_positions(unknown, key, id_column, after=table.last_id)
     else:
-        numbered = with_positions(unknown, key, id_column, after=consecutive_after)
+        numbered = unknown.withColumn(id_column, F.col(SERIAL) + table.last_id)
     new_rows = numbered.drop(SERIAL).withColumns(
         {"load_dttm": wall_clock(load_time), "outcome": F.lit(INSERTED)}
     )

@@ -79,20 +79,13 @@ def stage(spark: SparkSession, sources_dir: str) -> DataFrame:
 def load_dimensions(
     warehouse: Warehouse, staged: DataFrame, run_time: datetime, restamp: bool = True
 ) -> dict[str, Merged]:
-    """Merge the three dimensions side by side; returns what happened by table name.
+    """Merge the three dimensions side by side; returns what happened by table name."""
 
-    New ids also lie above those that the fact uses, so that an order whose dimension row is
-    missing is never handed to a newcomer.
-    """
-    in_use = warehouse.table(FACT).read().agg(*(F.max(d.id) for d in DIMENSIONS)).first()
-
-    def merge_one(dimension: Dimension, greatest_in_use: int | None) -> Merged:
-        versions, ids_above = latest_versions(staged, dimension), greatest_in_use or 0
-        return merge_members(
-            warehouse, dimension, versions, run_time, restamp=restamp, ids_above=ids_above
-        )
+    def merge_one(dimension: Dimension) -> Merged:
+        versions = latest_versions(staged, dimension)
+        return merge_members(warehouse, dimension, versions, run_time, restamp=restamp)
 
-    steps = (partial(merge_one, *arguments) for arguments in zip(DIMENSIONS, in_use))
+    steps = (partial(merge_one, dimension) for dimension in DIMENSIONS)
     return dict(zip((d.table.name for d in DIMENSIONS), in_parallel(warehouse.spark, *steps)))
 
 

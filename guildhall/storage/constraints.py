@@ -33,6 +33,13 @@ def conform(rows: DataFrame, spec: TableSpec, *also: str) -> DataFrame:
     return rows.selectExpr(*map(conformed, spec.schema), *also)
 
 
+def require_ids_above(rows: DataFrame, spec: TableSpec, last_id: int) -> DataFrame:
+    """The rows, of which one with an id that may have been given before fails the job."""
+    given = F.col(spec.id_column)
+    complaint = F.raise_error(f"new rows of {spec.name} need ids above {last_id}")
+    return rows.withColumn(spec.id_column, F.when(given > last_id, given).otherwise(complaint))
+
+
 def require_unique_ids(rows: DataFrame, spec: TableSpec) -> None:
     """Refuse rows that repeat an id."""
     repeated = rows.groupBy(spec.id_column).count().where(F.col("count") > 1)

@@ -29,6 +29,7 @@ from guildhall.storage.constraints import (
     ConstraintError,
     conform,
     require_columns,
+    require_ids_above,
     require_unique_ids,
 )
 from guildhall.storage.files import Folder
@@ -161,20 +162,24 @@ class Table:
         """Drop the table if it exists and create it empty; its ids start again at 1."""
         self._publish(_Version())
 
-    def adopt(self, path: str) -> None:
+    def adopt(self, path: str, ids_above: int = 0) -> None:
         """Create the table from an existing Parquet data set, without copying it.
 
         The data set is only ever read. Months that are written later take the place of its rows.
+        New ids will lie above its own and above ``ids_above``.
         """
         if self.exists:
             raise FileExistsError(self.location)
         rows = self.spark.read.parquet(path)
         require_columns(rows, self.spec)
-        last_id = rows.agg(F.max(self.spec.id_column)).first()[0] if self.spec.id_column else None
-        self._publish(_Version(adopted=Folder(self.spark, path).uri(), last_id=last_id or 0))
+        greatest = rows.agg(F.max(self.spec.id_column or F.lit(0))).first()[0] or 0
+        adopted = Folder(self.spark, path).uri()
+        self._publish(_Version(adopted=adopted, last_id=max(greatest, ids_above)))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows. Those of a ``batch`` are added once, however often it is offered."""
+        """Add rows, whose ids must be new. A ``batch`` is added once, however often it comes."""
+        if self.spec.id_column:
+            rows = require_ids_above(rows, self.spec, self.last_id)
         self._write(rows, self._version, batch, {})
 
     def replace(

@@ -36,9 +36,16 @@ _MATCH_COLUMNS = [
     "product_name",
     "product_price",
 ]
-CATALOGUE_MATCHES = TableSpec(
-    "orders_with_catalogue", StructType([STAGING.schema[name] for name in _MATCH_COLUMNS])
-)
+
+
+def _for_matching(name: str, source: TableSpec) -> TableSpec:
+    fields = [source.schema[column] for column in _MATCH_COLUMNS if column in source.columns]
+    return TableSpec(name, StructType(fields))
+
+
+CATALOGUE_MATCHES = _for_matching("orders_with_catalogue", STAGING)
+PAST_ORDERS = _for_matching("past_catalogue_orders", SRC2_ORDERS)
+PAST_ENTRIES = _for_matching("past_catalogue_entries", SRC2_CATALOGUE)
 
 
 def stage_order_streams(
@@ -78,8 +85,9 @@ def match_orders_to_catalogue(
     [ids] = (lookup.ids for lookup in SRC2.lookups)
 
     def match(rows: DataFrame, batch: Batch) -> None:
-        past_orders, past_entries = (Table(spark, root, spec) for spec in SRC2.tables)
-        new_orders, new_entries = (rows_of(rows, spec) for spec in SRC2.tables)
+        past_orders = Table(spark, root, PAST_ORDERS)
+        past_entries = Table(spark, root, PAST_ENTRIES)
+        new_orders, new_entries = rows_of(rows, PAST_ORDERS), rows_of(rows, PAST_ENTRIES)
         pairs = new_orders.join(past_entries.read().union(new_entries), ids).unionByName(
             past_orders.read().join(new_entries, ids)
         )
@@ -91,5 +99,10 @@ def match_orders_to_catalogue(
             lambda: past_entries.append(new_entries, batch),
         )
 
-    stream = interleave({SRC2_ORDERS.name: orders, SRC2_CATALOGUE.name: catalogue})
+    stream = interleave(
+        {
+            PAST_ORDERS.name: orders.select(PAST_ORDERS.columns),
+            PAST_ENTRIES.name: catalogue.select(PAST_ENTRIES.columns),
+        }
+    )
     return [each_batch(stream, match, root, CATALOGUE_MATCHES.name, every)]

@@ -43,7 +43,6 @@ def merge_members(
     run_time: datetime,
     *,
     restamp: bool = True,
-    ids_above: int = 0,
 ) -> Merged:
     """Merge one version per member into the stored dimension.
 
@@ -52,10 +51,7 @@ def merge_members(
     order, since their ids break ties in reports and so must not depend on how the input is split.
     """
     table = warehouse.table(dimension.table)
-    last_id = max(table.last_id, ids_above)
-    return merge.upsert(
-        table, versions, dimension.key, run_time, restamp=restamp, consecutive_after=last_id
-    )
+    return merge.upsert(table, versions, dimension.key, run_time, restamp=restamp, in_order=True)
 
 
 def _trial_merge(

@@ -1,15 +1,16 @@
 """The stored warehouse: its four tables and the side tables that loads keep next to them."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from copy import copy
 from functools import partial
 from typing import Self
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from guildhall.schemas import WAREHOUSE_TABLES, TableSpec
+from guildhall.schemas import DIMENSIONS, FACT, WAREHOUSE_TABLES, TableSpec
 from guildhall.session import in_parallel
-from guildhall.sources.parquet import plain_path
+from guildhall.sources.parquet import plain_path, read_table
 from guildhall.storage.scratch import fresh_folder
 from guildhall.storage.table import Table
 from guildhall.warehouse.star import Star
@@ -25,7 +26,7 @@ class Warehouse:
 
     @classmethod
     def trial(
-        cls, spark: SparkSession, data_dir: str, tables: Iterable[TableSpec] = WAREHOUSE_TABLES
+        cls, spark: SparkSession, data_dir: str, tables: Collection[TableSpec] = WAREHOUSE_TABLES
     ) -> Self:
         """A warehouse in the shared folder that starts as ``data_dir`` and never changes it."""
         warehouse = cls(spark, fresh_folder(spark))
@@ -43,10 +44,21 @@ class Warehouse:
             if not table.exists:
                 table.recreate()
 
-    def adopt(self, folder: str, tables: Iterable[TableSpec] = WAREHOUSE_TABLES) -> None:
-        """Start from the plain Parquet tables in ``folder``, without copying them."""
-        steps = (partial(self.table(spec).adopt, plain_path(folder, spec)) for spec in tables)
-        in_parallel(self.spark, *steps)
+    def adopt(self, folder: str, tables: Collection[TableSpec] = WAREHOUSE_TABLES) -> None:
+        """Start from the plain Parquet tables in ``folder``, without copying them.
+
+        A dimension's new ids will also lie above those that the fact uses, so that an order whose
+        dimension row is missing is never handed to a newcomer.
+        """
+        in_use = {}
+        if FACT in tables and (ids := [d.id for d in DIMENSIONS if d.table in tables]):
+            orders = read_table(self.spark, folder, FACT)
+            in_use = orders.agg(*(F.max(column).alias(column) for column in ids)).first().asDict()
+
+        def adopt_one(spec: TableSpec) -> None:
+            self.table(spec).adopt(plain_path(folder, spec), in_use.get(spec.id_column) or 0)
+
+        in_parallel(self.spark, *(partial(adopt_one, spec) for spec in tables))
 
     def star(self) -> Star:
         """The four tables as they are now; later writes don't show in it."""

@@ -31,7 +31,7 @@ def test_a_business_date_has_to_be_given(capsys):
 def test_a_first_night_can_be_run_and_looked_at(spark, tmp_path, root, capsys):
     sources = write_tables(tmp_path / "sources", src1_orders_wide=[wide_order(1)])
     run(
-        f"run run-nightly --sources-dir {sources} --warehouse-dir {root} --report-dir {root}"
+        f"batch run-nightly --sources-dir {sources} --warehouse-dir {root} --report-dir {root}"
         " --run-time 2025-01-01T03:00 --strict"
     )
     loaded, status = json.loads(capsys.readouterr().out)

@@ -1,6 +1,7 @@
 """The models: their quality on held-out data, that the future never leaks in, and odd input."""
 
 from collections import Counter, defaultdict
+from datetime import date
 from functools import cache, partial
 from itertools import permutations
 from math import isfinite
@@ -19,7 +20,7 @@ from guildhall.learning import (
     suggestions,
 )
 from guildhall.learning.store import ModelStore
-from guildhall.warehouse.star import Star
+from guildhall.plans import scoring
 from tests.comparison import ask, assert_same_table, connect, run_all, values
 from tests.samples import order, product, write_tables
 
@@ -177,12 +178,17 @@ def test_every_product_gets_a_type_that_was_learnt(anything):
 def test_stored_models_score_rows_that_they_have_never_seen(spark, realistic, tmp_path):
     blank = product(-1, None, None, product_name=None, product_description=None)
     teapot = product(-2, "35.00", None, product_name="Rustic stoneware teapot")
-    orders = [order(1, product_id=-1, craftsman_id=-1)]
-    star = Star.read(spark, write_tables(tmp_path, d_product=[blank, teapot], f_order=orders))
-    products = product_types.predict(realistic.models, star.products)
-    typed = values(products, "product_id", "predicted_type")
+    unfinished = order(1, "2022-03-01", None, "created", product_id=-1, craftsman_id=-1)
+    regular = [order(n, f"2024-{n:02}-10", customer_id=2, product_id=-2) for n in range(2, 13)]
+    data_dir = write_tables(tmp_path, d_product=[blank, teapot], f_order=[unfinished, *regular])
+    where = spark, data_dir, realistic.models.root
+
+    typed = values(scoring.doubtful_product_types(*where), "product_id", "predicted_type")
     assert typed[0] == (-2, "ceramics") and typed[1][1]
-    assert 1 < lead_time.predict(realistic.models, star.priced_orders()).first().predicted_days < 60
+    [(_, completion)] = values(scoring.expected_completions(*where))
+    assert date(2022, 3, 2) < completion < date(2022, 5, 1)
+    lapsed, loyal = values(scoring.customer_outlook(*where, as_of=date(2024, 12, 15)))
+    assert lapsed[1] < loyal[1] and lapsed[2] > 0.5 > loyal[2]
 
 
 def test_forecasts_are_within_thirty_percent(realistic):

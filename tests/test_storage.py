@@ -104,9 +104,15 @@ def test_a_writer_never_undoes_a_write_that_it_has_not_seen(spark, root, table):
 
 
 def test_a_batch_that_is_offered_again_is_taken_once(spark, root):
-    for number, batch in enumerate([Batch("a", 0), Batch("a", 0), Batch("b", 0), Batch("a", 1)]):
+    batches = [Batch("a", 0), Batch("a", 0), Batch("b", 0), Batch("a", 1)]
+    for number, batch in enumerate(batches, 1):
         Table(spark, root, NOTES).append(notes(spark, (number, "text", MAY)), batch)
-    assert values(Table(spark, root, NOTES).read(), "id") == [(0,), (2,), (3,)]
+    assert values(Table(spark, root, NOTES).read(), "id") == [(1,), (3,), (4,)]
+
+
+def test_an_appended_row_cannot_reuse_an_id(spark, table):
+    with pytest.raises(Exception, match="need ids above 5"):
+        table.append(notes(spark, (2, "again", MAY)))
 
 
 def test_the_last_id_outlives_its_row_but_not_the_table(spark, table):

@@ -95,7 +95,7 @@ def test_a_row_is_staged_once_whenever_it_comes_again(
     assert staged == [(1, "done"), (2, ""), (2, None)]
 
 
-@pytest.mark.parametrize("last_written", [staging.CATALOGUE_MATCHES, SRC2_ORDERS])
+@pytest.mark.parametrize("last_written", [staging.CATALOGUE_MATCHES, staging.PAST_ORDERS])
 def test_orders_and_catalogue_entries_wait_for_each_other(
     spark, arrivals, stored, crash_and_resume, root, last_written
 ):
