@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from guildhall.functions.text import email_key, non_empty
 from guildhall.learning.store import ModelStore
+from guildhall.operators.joins import spread
 from guildhall.schemas import CUSTOMER, DOUBLE, TEXT, required
 from guildhall.sources.parquet import read_table
 from guildhall.sources.staging import SYSTEMS, read_customer_records
@@ -52,12 +53,9 @@ def comparable(records: DataFrame) -> DataFrame:
         non_empty(F.lower(F.trim("customer_address"))),
     ]
     hashes = [F.when(value.isNotNull(), F.xxhash64(value)) for value in values]
-    return (
-        records.where(F.isnotnull("customer_id"))
-        .select("source", "customer_id", *(h.alias(field) for h, field in zip(hashes, FIELDS)))
-        .distinct()
-        .withColumn("version", F.monotonically_increasing_id())
-    )
+    versions = records.where(F.isnotnull("customer_id")).select("source", "customer_id", *hashes)
+    distinct = versions.toDF("source", "customer_id", *FIELDS).distinct()
+    return spread(distinct).withColumn("version", F.monotonically_increasing_id())
 
 
 def _group_keys(records: DataFrame, patterns: Iterable[int]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from guildhall.learning.store import ModelStore
-from guildhall.operators.joins import join_summary
+from guildhall.operators.joins import join_summary, spread
 from guildhall.operators.ordering import with_positions
 from guildhall.schemas import FACT
 from guildhall.session import in_parallel
@@ -99,8 +99,7 @@ class Tastes:
         starts = F.sequence(F.lit(1), last_rank, F.lit(_RANKS_PER_ROW))
         ranks = F.sequence(start, F.least(start + _RANKS_PER_ROW - 1, last_rank))
         return (
-            self.customers.withColumn("start", F.explode(starts))
-            .repartition("customer_id", "start")
+            spread(self.customers.withColumn("start", F.explode(starts)))
             .withColumn("rank", F.explode(ranks))
             .join(self.craftsmen, "rank")
             .select(*_TIE, "customers", F.lit(0.0).alias("raise"))

@@ -40,4 +40,13 @@ def keys_in_common(stored: DataFrame, batch: DataFrame, key: list[str]) -> DataF
     An anti join can only broadcast its right side, so run straight against a table it shuffles all
     of it. Narrowing the table to these keys takes no such shuffle as long as the batch is small.
     """
-    return stored.select(key).join(batch, key, "semi").distinct()
+    return whole_rows(stored.join(batch, key, "semi"), key).distinct().select("row.*")
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal distinct rows out to all cores before a step that multiplies them.
+
+    Spark sizes tasks by what they read, and would give such a step too few.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, F.xxhash64(*rows.columns))

@@ -9,7 +9,7 @@ after deleting up to two characters.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from guildhall.operators.joins import union_all
+from guildhall.operators.joins import spread, union_all
 from guildhall.storage.scratch import materialize, materialize_measured
 
 MAX_EDITS = 2
@@ -34,7 +34,8 @@ def near_texts(texts: DataFrame, crowd: int = 100) -> DataFrame:
     each text with itself. A segment is crowded if more than ``crowd`` texts have it, which bounds
     the comparisons per text but never changes the result.
     """
-    texts = materialize(texts.select("block", "text", F.length("text").alias("length")).distinct())
+    texts = spread(texts.select("block", "text").distinct())
+    texts = materialize(texts.withColumn("length", F.length("text")))
     own = _segment_keys(texts, [(0, segment, 0) for segment in range(_SEGMENTS)])
     probes = _segment_keys(texts, _PROBES)
     crowded, seen = materialize_measured(

@@ -11,7 +11,7 @@ set is always the more similar one, so a few smallest sets per mask are all that
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from guildhall.operators.joins import join_summary
+from guildhall.operators.joins import join_summary, spread
 from guildhall.storage.scratch import materialize
 
 _MASK_BITS = 63
@@ -26,7 +26,7 @@ def nearest_by_overlap(
     ``min_shared`` members in common; ties go to the smaller id. Members of more than ``hub_sets``
     sets are treated as hubs, which changes the cost but never the result.
     """
-    memberships = materialize(memberships.select("set", "member").distinct())
+    memberships = materialize(spread(memberships.select("set", "member").distinct()))
     widest = memberships.groupBy("member").count().where(F.col("count") > hub_sets)
     hubs = [row.member for row in widest.orderBy(F.desc("count"), "member").take(_MASK_BITS)]
 

@@ -25,12 +25,21 @@ def rebuild_report(
 
 
 def refresh_report(
-    spark: SparkSession, warehouse_dir: str, report_dir: str, run_time: datetime
+    spark: SparkSession,
+    warehouse_dir: str,
+    report_dir: str,
+    run_time: datetime,
+    *,
+    follow_orders: bool = False,
 ) -> RefreshStatus:
-    """Recompute the customers whose orders changed since the watermark, and move it on."""
+    """Recompute the customers whose orders changed since the watermark, and move it on.
+
+    The watermark goes by the dimensions' load times. Have it ``follow_orders`` too where orders
+    are merged on their own, or every refresh takes them again.
+    """
     with scratch_scope(spark):
         star = Star.read(spark, warehouse_dir)
-        status, _ = upkeep.refresh(ReportStore(spark, report_dir), star, run_time)
+        status, _ = upkeep.refresh(ReportStore(spark, report_dir), star, run_time, follow_orders)
         return status
 
 

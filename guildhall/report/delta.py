@@ -17,6 +17,7 @@ from guildhall.warehouse.star import LOAD_DAYS, Star, load_day
 
 # Up to this many changed dimension ids, some tens of megabytes, are sent to every executor.
 BROADCAST_IDS = 2_000_000
+ORDER_LOAD_DAY = "order_load_day"
 
 
 def _loaded_after(watermark: date, column: str = "load_dttm") -> Column:
@@ -60,20 +61,27 @@ def orders_changed_since(
 
 
 def delta_by(changed: DataFrame, *key: str) -> DataFrame:
-    """Per ``key``, the number of changed orders and the last load day of each dimension."""
+    """Per ``key``, the number of changed orders and the last load day in each table."""
     return changed.groupBy(*key).agg(
         F.count("*").alias("changed_orders"),
+        F.max("load_dttm").cast("date").alias(ORDER_LOAD_DAY),
         *(load_day(d, F.max(f"{d.name}_load_dttm")) for d in DIMENSIONS),
     )
 
 
-def next_watermark(last_loads: Mapping[str, Any], run_time: datetime) -> date:
+def next_watermark(
+    last_loads: Mapping[str, Any], run_time: datetime, follow_orders: bool = False
+) -> date:
     """The latest of the dimensions' last load days, the run's day standing in for a missing one.
 
-    The watermark is a date, so the next run reads that day again. That is harmless, as
-    recomputing a customer twice gives the same rows.
+    Orders that come without dimension rows, as streamed ones do, move it only if it is to
+    ``follow_orders``. The watermark is a date, so the next run reads that day again. That is
+    harmless, as recomputing a customer twice gives the same rows.
     """
-    return max(last_loads[day] or run_time.date() for day in LOAD_DAYS)
+    days = [last_loads[day] or run_time.date() for day in LOAD_DAYS]
+    if follow_orders and last_loads[ORDER_LOAD_DAY]:
+        days.append(last_loads[ORDER_LOAD_DAY])
+    return max(days)
 
 
 def measure_delta(star: Star, watermark: date, run_time: datetime) -> tuple[int, date]:

@@ -79,14 +79,16 @@ def recompute_customers(
     return merged, arrivals.measures["refused"]
 
 
-def merge_delta(store: ReportStore, star: Star, run_time: datetime) -> tuple[RefreshStatus, Merged]:
+def merge_delta(
+    store: ReportStore, star: Star, run_time: datetime, follow_orders: bool = False
+) -> tuple[RefreshStatus, Merged]:
     """The first half of a refresh: recompute the customers changed since the watermark."""
     watermark = store.watermark()
     customers, seen = materialize_measured(
         delta.delta_by(delta.orders_changed_since(star, watermark), "customer_id"),
         customers=F.count("*"),
         orders=F.sum("changed_orders"),
-        **{day: F.max(day) for day in LOAD_DAYS},
+        **{day: F.max(day) for day in (*LOAD_DAYS, delta.ORDER_LOAD_DAY)},
     )
     merged, refused = recompute_customers(store, star, customers.select("customer_id"))
     status = RefreshStatus(
@@ -98,14 +100,16 @@ def merge_delta(store: ReportStore, star: Star, run_time: datetime) -> tuple[Ref
         rows_updated=merged.matched,
         rows_quarantined=refused,
         report_rows=store.report.read().count(),
-        watermark_written=delta.next_watermark(seen, run_time),
+        watermark_written=delta.next_watermark(seen, run_time, follow_orders),
     )
     return status, merged
 
 
-def refresh(store: ReportStore, star: Star, run_time: datetime) -> tuple[RefreshStatus, Merged]:
+def refresh(
+    store: ReportStore, star: Star, run_time: datetime, follow_orders: bool = False
+) -> tuple[RefreshStatus, Merged]:
     """``merge_delta``, then log the run and, last of all, record the next watermark."""
-    status, merged = merge_delta(store, star, run_time)
+    status, merged = merge_delta(store, star, run_time, follow_orders)
     store.run_log.append(literal_rows(store.spark, [asdict(status)], RUN_LOG.schema))
     store.record_watermark(status.watermark_written)
     return status, merged

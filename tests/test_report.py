@@ -200,6 +200,13 @@ def test_a_refresh_that_stops_before_its_watermark_is_simply_run_again(
     assert values(control) == [(1, LOADED.date()), (2, LATER.date())]
 
 
+@pytest.mark.parametrize(("follow_orders", "last_load"), [(False, LOADED), (True, LATER)])
+def test_orders_move_the_watermark_only_if_asked(spark, warehouse, root, follow_orders, last_load):
+    data_dir = warehouse(f_order=[order(1, load_dttm=LATER)])
+    status = jobs.refresh_report(spark, data_dir, root, RUN_TIME, follow_orders=follow_orders)
+    assert status.watermark_written == last_load.date()
+
+
 def test_a_backfill_leaves_other_months_and_the_watermark_alone(spark, grown, root):
     before = ReportStore(spark, root)
     jobs.backfill_report(spark, grown, root, APRIL, APRIL)
