@@ -31,6 +31,17 @@ from guildhall.sources import databases, delimited, partner_feed, staging
 from guildhall.storage.table import publish
 from guildhall.warehouse import dimensions, facts, keys, provenance, rejects, star, twins
 
+GROUPS = {
+    "land": "bring the source systems' data in",
+    "batch": "load the warehouse and keep the report",
+    "stream": "do the same continuously, from arriving files",
+    "maintain": "adopt, repair, compact and query stored tables",
+    "try": "see what a delivery would do, without touching production",
+    "check": "examine the extracts, the warehouse and the report",
+    "analyse": "answer business questions",
+    "learn": "train models and measure them",
+    "score": "apply stored models",
+}
 JOBS: dict[str, list[Callable[..., Any]]] = {
     "land": [
         databases.extract_configured_databases,
@@ -162,7 +173,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("guildhall", description="Order warehouse jobs on Spark.")
     groups = parser.add_subparsers(required=True)
     for group, jobs in JOBS.items():
-        commands = groups.add_parser(group).add_subparsers(required=True, metavar="job")
+        group_parser = groups.add_parser(group, help=GROUPS[group])
+        commands = group_parser.add_subparsers(required=True, metavar="job")
         for job in jobs:
             about = inspect.getdoc(job)
             command = commands.add_parser(

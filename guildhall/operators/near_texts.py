@@ -14,8 +14,9 @@ from guildhall.storage.scratch import materialize, materialize_measured
 
 MAX_EDITS = 2
 _SEGMENTS = MAX_EDITS + 1
-# Deletion keys grow with the square of the length; beyond this, a shared third is rare enough.
-_LONGEST_FOR_DELETIONS = 64
+# Deletion keys grow with the square of the length, so beyond this it takes a larger crowd for them
+# to be cheaper than comparing.
+_USUAL_LENGTH = 16
 # Where a longer text can hold a shorter one's intact segment. There is always such a segment with
 # at most one edit per segment before it, and one per segment after.
 _PROBES = [
@@ -31,15 +32,16 @@ def near_texts(texts: DataFrame, crowd: int = 100) -> DataFrame:
     """Pair the distinct values of ``text`` that are near each other within a ``block``.
 
     Returns ``block``, ``left``, ``right`` and ``distance`` in code points: each pair once, and
-    each text with itself. A segment is crowded if more than ``crowd`` texts have it, which bounds
-    the comparisons per text but never changes the result.
+    each text with itself. A segment is crowded if more than ``crowd`` texts of usual length have
+    it, which bounds the comparisons per text but never changes the result.
     """
     texts = spread(texts.select("block", "text").distinct())
     texts = materialize(texts.withColumn("length", F.length("text")))
     own = _segment_keys(texts, [(0, segment, 0) for segment in range(_SEGMENTS)])
     probes = _segment_keys(texts, _PROBES)
+    limit = crowd * F.greatest(F.col("size") / _USUAL_LENGTH, F.lit(1)) ** 2
     crowded, seen = materialize_measured(
-        own.where("short").groupBy("key").count().where(F.col("count") > crowd), keys=F.count("*")
+        own.groupBy("key", "size").count().where(F.col("count") > limit), keys=F.count("*")
     )
     if seen["keys"]:
         in_a_crowd = probes.join(crowded, "key", "semi").select("block", "text").distinct()
@@ -70,8 +72,7 @@ def _segment_keys(texts: DataFrame, places: list[tuple[int, int, int]]) -> DataF
         size = f"(length - {missing})"
         start, end = (f"({size} * {n} div {_SEGMENTS})" for n in (segment, segment + 1))
         piece = f"substring(text, {start} + {shift + 1}, {end} - {start})"
-        return f"""struct(xxhash64(block, {size}, {segment}, {piece}) AS key,
-                          {size} <= {_LONGEST_FOR_DELETIONS} AS short)"""
+        return f"struct(xxhash64(block, {size}, {segment}, {piece}) AS key, {size} AS size)"
 
     keys = ", ".join(key(*place) for place in places)
     return texts.selectExpr("block", "text", f"inline(array({keys}))")

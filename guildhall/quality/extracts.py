@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from guildhall.functions import money
 from guildhall.functions.nulls import any_null, complete, names_where
 from guildhall.operators.joins import join_summary, union_all
-from guildhall.schemas import ORDER_NATURAL_KEY, STAGING, TEXT, required
+from guildhall.schemas import LONG, ORDER_NATURAL_KEY, STAGING, TEXT, required
 from guildhall.sources.staging import (
     EXTRACT_TABLES,
     SYSTEM_NAMES,
@@ -124,20 +124,23 @@ def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     every row once for each of its columns.
     """
     extracts = read_extracts(spark, data_dir)
-    key = ["table_name", "column_name"]
-    cells = union_all(
-        extracts[spec.name]
-        .select(*(F.col(column).cast(TEXT) for column in spec.columns))
-        .unpivot([], spec.columns, "column_name", "value")
-        .withColumn("table_name", F.lit(spec.name))
-        for spec in EXTRACT_TABLES
-    )
+    columns = [(spec.name, column) for spec in EXTRACT_TABLES for column in spec.schema]
+
+    def cells_of(table: str) -> DataFrame:
+        numbered = [
+            f"struct({number}L AS number, CAST({column.name} AS string) AS value)"
+            for number, (owner, column) in enumerate(columns)
+            if owner == table
+        ]
+        return extracts[table].selectExpr(f"inline(array({', '.join(numbered)}))")
+
     value, rows = F.col("value"), F.col("count")
     padded = value.startswith(" ") | value.endswith(" ")
     measured = (
-        cells.groupBy(*key, "value")
+        union_all(map(cells_of, extracts))
+        .groupBy("number", "value")
         .count()
-        .groupBy(key)
+        .groupBy("number")
         .agg(
             F.sum(rows).alias("total_rows"),
             F.sum(F.when(value.isNull(), rows)).alias("null_rows"),
@@ -149,19 +152,17 @@ def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     # Starting from the declared columns keeps those of an empty extract in the profile.
-    declared = literal_rows(
-        spark,
-        [
-            {"table_name": spec.name, "column_name": column.name, "text": column.dataType == TEXT}
-            for spec in EXTRACT_TABLES
-            for column in spec.schema
-        ],
-        StructType(required(table_name=TEXT, column_name=TEXT, text=BooleanType())),
-    )
-    counts = ["total_rows", "null_rows", "distinct_values"]
-    text_only = ["empty_rows", "padded_rows", "max_length"]
+    layout = StructType(required(number=LONG, table_name=TEXT, column_name=TEXT, type=TEXT))
+    entries = [
+        dict(zip(layout.names, (number, table, column.name, column.dataType.simpleString())))
+        for number, (table, column) in enumerate(columns)
+    ]
+    counts, blanks = ["total_rows", "null_rows", "distinct_values"], ["empty_rows", "padded_rows"]
+    is_text = F.col("type") == TEXT.simpleString()
+    text_only = (F.when(is_text, F.col(c)).alias(c) for c in [*blanks, "max_length"])
     return (
-        declared.join(measured, key, "left")
-        .fillna(0, [*counts, "empty_rows", "padded_rows"])
-        .select(*key, *counts, *(F.when(F.col("text"), F.col(c)).alias(c) for c in text_only))
+        literal_rows(spark, entries, layout)
+        .join(measured, "number", "left")
+        .fillna(0, [*counts, *blanks])
+        .select("table_name", "column_name", *counts, *text_only)
     )

@@ -166,14 +166,17 @@ class Table:
         """Create the table from an existing Parquet data set, without copying it.
 
         The data set is only ever read. Months that are written later take the place of its rows.
-        New ids will lie above its own and above ``ids_above``.
+        New ids will lie above its own and above ``ids_above``. An adoption may be repeated until
+        the table is first written to.
         """
+        adopted = Folder(self.spark, path).uri()
+        if self._version.adopted == adopted and self._version.number == 1:
+            return
         if self.exists:
             raise FileExistsError(self.location)
         rows = self.spark.read.parquet(path)
         require_columns(rows, self.spec)
         greatest = rows.agg(F.max(self.spec.id_column or F.lit(0))).first()[0] or 0
-        adopted = Folder(self.spark, path).uri()
         self._publish(_Version(adopted=adopted, last_id=max(greatest, ids_above)))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from guildhall import cli
-from guildhall.storage.table import Table
+from guildhall.storage.table import Table, publish
 from tests.comparison import values
 from tests.samples import wide_order, write_tables
 
@@ -45,3 +45,12 @@ def test_a_first_night_can_be_run_and_looked_at(spark, tmp_path, root, capsys):
     run(f"analyse customer-rfm-scores --data-dir {root} --as-of 2024-03-12 --save-in {root}")
     scores = Table.open(spark, root, "customer_rfm_scores").read()
     assert values(scores, "recency_days", "spend") == [(2, 10)]
+
+
+def test_housekeeping_lists_what_compaction_retired(spark, root, capsys):
+    publish(spark.range(10, numPartitions=4), "numbers", root)
+    scattered = Table.open(spark, root, "numbers").folders()
+    run(f"maintain compact-table --root-dir {root} --table numbers")
+    run(f"maintain list-retired-folders --root-dir {root}")
+    assert json.loads(capsys.readouterr().out) == scattered
+    assert len(Table.open(spark, root, "numbers").read().inputFiles()) == 1

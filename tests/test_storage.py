@@ -127,7 +127,8 @@ def test_adopted_files_are_overlaid_but_never_changed(spark, root, tmp_path):
     write_rows(original, NOTES, as_dicts(STORED))
     content = original.read_bytes()
     table = Table(spark, root, NOTES)
-    table.adopt(str(original))
+    for _ in range(2):
+        table.adopt(str(original))
     table.replace(notes(spark, (6, "new", MAY)), months=["2024-05-01"])
     assert values(table.read(), "id") == [(2,), (5,), (6,)]
     assert values(table.read(["2024-05-01", UNDATED]), "id") == [(5,), (6,)]
