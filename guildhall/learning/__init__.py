@@ -1 +1 @@
-"""Models learnt from the warehouse. Each is trained, stored, and checked on data it hasn't seen."""
+"""Models and forecasts learnt from the warehouse, and the store that keeps them for scoring."""

@@ -32,6 +32,15 @@ def test_active_customers_are_within_five_percent(spark, data_dir):
         assert estimate == pytest.approx(len(set(buyers[level, start])), rel=0.05, abs=2)
 
 
+def test_sketches_combine_well_beyond_the_size_at_which_they_are_exact(spark):
+    orders = spark.range(600_000).selectExpr(
+        "id % 250000 AS customer_id", "make_date(2024, 1 + id div 200000, 9) AS order_created_date"
+    )
+    estimates = sketches.active_customers_from(sketches.monthly_customer_sketches(orders))
+    found = [customers for _, customers in values(estimates, "level", "customers")]
+    assert found == pytest.approx([200_000] * 3 + [250_000] * 2, rel=0.05)
+
+
 def test_quantiles_are_off_by_at_most_half_a_percent_of_the_ranks(spark, data_dir):
     samples = defaultdict(list)
     orders = ask(data_dir, f"SELECT product_type, product_price, lead_days FROM ({PRICED_ORDERS})")

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from guildhall.analytics import customers, sales
 from guildhall.operators.joins import join_summary, keys_in_common, whole_rows
 from guildhall.report import delta, measures
+from guildhall.sources.staging import delivered_orders, read_extracts
 from guildhall.storage.scratch import materialize
 from guildhall.warehouse.star import Star
+from tests.comparison import values
+from tests.samples import customer, wide_order, write_tables
 
 
 @pytest.fixture
@@ -49,6 +52,12 @@ def test_a_hot_key_is_split_when_joined_rows_are_made_distinct(spark, hot_rows,
     assert "skew=true" in plan_of(whole_rows(joined, ["key", "id"]).distinct())
 
 
+def test_copies_of_a_record_do_not_multiply_its_orders(spark, tmp_path):
+    orders, records = [wide_order(n) for n in range(300)], [customer(1)] * 300
+    sources = write_tables(tmp_path, ext_product_orders=orders, ext_customers=records)
+    assert values(delivered_orders(read_extracts(spark, sources)), "copies") == [(300,)] * 300
+
+
 def test_a_small_batch_is_looked_up_without_shuffling_the_table(spark, plan_of):
     plan = plan_of(keys_in_common(spark.range(10**7), materialize(spark.range(-5, 5)), ["id"]))
     assert re.search(r"BroadcastHashJoin .*LeftSemi", plan) and "SortMergeJoin" not in plan
