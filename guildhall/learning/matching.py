@@ -59,7 +59,10 @@ def comparable(records: DataFrame) -> DataFrame:
 
 
 def _group_keys(records: DataFrame, patterns: Iterable[int]) -> DataFrame:
-    """A record's ``key`` under each ``pattern`` whose fields it has; ``rank`` counts patterns."""
+    """A record's ``key`` under each ``pattern`` whose fields it has.
+
+    ``rank`` is the pattern's position among the given ones.
+    """
 
     def keyed(rank: int, pattern: int) -> str:
         parts = [str(pattern), *_fields_of(pattern)]
