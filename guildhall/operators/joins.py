@@ -3,9 +3,11 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SALTS = 1024
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null."""
@@ -25,6 +27,23 @@ def join_summary(
     return rows.join(summary.repartition(F.xxhash64(*columns)), key, how)
 
 
+def salt(spread_by: Column | str) -> Column:
+    """One of ``SALTS`` parts of a key's rows, chosen by a column that differs between them."""
+    return F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("short")
+
+
+def with_totals(rows: DataFrame, key: str, spread_by: str, **totals: Column) -> DataFrame:
+    """Each row that has a key, with aggregates over all rows of that key.
+
+    A window would gather a hot key in one task. Here the aggregates are reduced before the shuffle
+    and joined back by key and salt, with one copy for each salt that the key's rows really have.
+    """
+    salted = rows.withColumn("salt", salt(spread_by))
+    named = (total.alias(name) for name, total in totals.items())
+    summary = salted.groupBy(key).agg(F.collect_set("salt").alias("salt"), *named)
+    return salted.join(summary.withColumn("salt", F.explode("salt")), [key, "salt"]).drop("salt")
+
+
 def whole_rows(rows: DataFrame, columns: list[str]) -> DataFrame:
     """The columns as one value, ``row``, in which nulls compare as equal.
 

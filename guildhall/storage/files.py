@@ -34,12 +34,16 @@ class Folder:
         with closing(self._files.open(self._path_of(self._path, name))) as stream:
             return stream.readAllBytes().decode()
 
-    def write_once(self, name: str, text: str) -> None:
+    def size(self) -> int:
+        """The bytes of all files at or below the location."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def write_once(self, name: str, content: str | bytes) -> None:
         """Make a file appear whole or not at all; raise ``FileExistsError`` if it is taken."""
         draft = self._path_of(self._path, f"_draft-{uuid4().hex}")
         final = self._path_of(self._path, name)
         with closing(self._files.create(draft, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(final.toString())
 
