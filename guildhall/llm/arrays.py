@@ -29,6 +29,34 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def true_runs(mask: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and exclusive ends of the longest runs of true values within each row."""
+    joined = np.zeros(len(mask) + 1, bool)
+    joined[1:-1] = mask[1:] & mask[:-1]
+    joined[offsets] = False
+    return np.flatnonzero(mask & ~joined[:-1]), np.flatnonzero(mask & ~joined[1:]) + 1
+
+
+def merge_ranges(
+    starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Unite the ranges of values that overlap or touch within a row."""
+    size = offsets[-1] + 1
+    depth = np.cumsum(np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size))
+    return true_runs(depth[:-1] > 0, offsets)
+
+
+def row_at(positions: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The row that holds each of these values."""
+    return np.searchsorted(offsets, positions, "right") - 1
+
+
+def number(values: np.ndarray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers that are equal for equal values, and where each number first occurs."""
+    codes = pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
+    return codes, run_offsets(np.maximum.accumulate(codes))[:-1]
+
+
 def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in order, and how often each occurs."""
     values = np.sort(values)
@@ -36,6 +64,14 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[runs[:-1]], np.diff(runs)
 
 
+def tally_rows(
+    rows: np.ndarray, values: np.ndarray, n_rows: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's distinct values (of 32 bits at most) in order, their counts, and the offsets."""
+    pairs, counts = tally(rows.astype(np.int64) << 32 | values.astype(np.int64))
+    return pairs & 0xFFFFFFFF, counts, offsets_of(np.bincount(pairs >> 32, minlength=n_rows))
+
+
 def reduce_rows(values: np.ndarray, offsets: np.ndarray, how: np.ufunc = np.add) -> np.ndarray:
     """Each row's sum, or another reduction; an empty row gives zero."""
     reduced = np.zeros((len(offsets) - 1, *values.shape[1:]), values.dtype)

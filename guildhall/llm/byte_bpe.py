@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from guildhall.llm import arrays
 from guildhall.llm.columns import whole_text
-from guildhall.llm.pair_merging import PieceCache, merge_pairs
+from guildhall.llm.pair_merging import GONE, PairMerger, PieceCache
 from guildhall.llm.pretokenizer import split_pieces
 from guildhall.llm.vocabulary import broadcast_vocabulary
 from guildhall.llm.workers import over_texts, prepare_workers
@@ -72,9 +72,16 @@ class Codec:
 
     def __init__(self, rank_file: bytes):
         lines = filter(None, map(bytes.split, rank_file.splitlines()))
-        self._ranks = {b64decode(token): int(rank) for token, rank in lines}
-        tokens = [b""] * (max(self._ranks.values()) + 2)
-        for token, rank in self._ranks.items():
+        self._ranks = ranks = {b64decode(token): int(rank) for token, rank in lines}
+        rules = [
+            (rank, ranks[token[:cut]], ranks[token[cut:]], rank)
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        ]
+        self._merger = PairMerger([ranks[bytes([byte])] for byte in range(256)], rules)
+        tokens = [b""] * (max(ranks.values()) + 2)
+        for token, rank in ranks.items():
             tokens[rank] = token
         self._unknown = len(tokens) - 1
         self._tokens = pa.array(tokens, pa.large_binary())
@@ -105,15 +112,8 @@ class Codec:
 
     def _merge(self, piece: bytes) -> bytes:
         """A piece's ids, packed so that the cache holds one small object for them."""
-        ranks = self._ranks
-        if piece in ranks:
-            return array("i", [ranks[piece]]).tobytes()
-        _, links = merge_pairs(piece, lambda left, right: ranks.get(left + right))
-        ids, start = array("i"), 0
-        while start < len(piece):
-            ids.append(ranks[piece[start : links[start]]])
-            start = links[start]
-        return ids.tobytes()
+        symbols = [self._ranks[piece]] if piece in self._ranks else self._merger.merge(piece)[1]
+        return array("i", [symbol for symbol in symbols if symbol != GONE]).tobytes()
 
 
 @lru_cache(maxsize=1)

@@ -5,43 +5,51 @@ from heapq import heapify, heappop, heappush
 
 CACHED_PIECES = 400_000
 LONGEST_CACHED_PIECE = 64
+GONE = -1
 
-_MERGED_AWAY = -1
-
-
-def merge_pairs(piece: bytes, rank: Callable[[bytes, bytes], int | None]) -> tuple[int, list[int]]:
-    """Join the adjacent symbols of lowest ``rank``, leftmost first, until no pair has a rank.
-
-    The symbols are a linked list over the byte positions and the pairs wait in a heap, so a piece
-    of n bytes takes n log n steps. Returns the number of merges and the list's forward links: the
-    symbol that starts at ``i`` ends at ``links[i]``, and the first starts at 0.
-    """
-    size = len(piece)
-    after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-    waiting = [
-        (found, at, at + 1, at + 2)
-        for at in range(size - 1)
-        if (found := rank(piece[at : at + 1], piece[at + 1 : at + 2])) is not None
-    ]
-    heapify(waiting)
-
-    def offer(start: int, middle: int, end: int) -> None:
-        if (found := rank(piece[start:middle], piece[middle:end])) is not None:
-            heappush(waiting, (found, start, middle, end))
-
-    merges = 0
-    while waiting:
-        _, start, middle, end = heappop(waiting)
-        if after[start] != middle or after[middle] != end:
-            continue
-        after[start], after[middle] = end, _MERGED_AWAY
-        merges += 1
-        if start:
-            offer(before[start], start, end)
-        if end < size:
-            before[end] = start
-            offer(start, end, after[end])
-    return merges, after
+
+class PairMerger:
+    """Merges pieces by ``(rank, left, right, joined)`` rules over symbols numbered from zero."""
+
+    def __init__(self, byte_symbols: list[int], rules: list[tuple[int, int, int, int]]):
+        self._byte_symbols = byte_symbols
+        self._joined = {rank: joined for rank, _, _, joined in rules}
+        # The ranks by left and right symbol. The last entry is that of GONE, and stays empty.
+        highest = max(byte_symbols + [max(rule[1:]) for rule in rules])
+        self._ranks: list[dict[int, int]] = [{} for _ in range(highest + 2)]
+        for rank, left, right, _ in rules:
+            self._ranks[left][right] = rank
+
+    def merge(self, piece: bytes) -> tuple[int, list[int]]:
+        """Join the adjacent symbols of lowest rank, leftmost first, until no pair has a rank.
+
+        The symbols are a linked list over the byte positions and the pairs wait in a heap, so n
+        bytes take n log n steps. Returns the number of merges, and the symbol that starts at each
+        position or ``GONE``.
+        """
+        ranks, size, merges = self._ranks, len(piece), 0
+        symbols = [*map(self._byte_symbols.__getitem__, piece), GONE]
+        after, before = list(range(1, size + 2)), list(range(-1, size))
+        waiting = [
+            (rank, at)
+            for at in range(size - 1)
+            if (rank := ranks[symbols[at]].get(symbols[at + 1])) is not None
+        ]
+        heapify(waiting)
+        while waiting:
+            rank, at = heappop(waiting)
+            right = after[at]
+            if ranks[symbols[at]].get(symbols[right]) != rank:
+                continue
+            joined, previous, following = self._joined[rank], before[at], after[right]
+            symbols[at], symbols[right] = joined, GONE
+            after[at], before[following] = following, at
+            merges += 1
+            if (rank := ranks[symbols[previous]].get(joined)) is not None:
+                heappush(waiting, (rank, previous))
+            if (rank := ranks[joined].get(symbols[following])) is not None:
+                heappush(waiting, (rank, at))
+        return merges, symbols
 
 
 class PieceCache[T](dict[bytes, T]):

@@ -7,6 +7,7 @@ merges. The work is row by row, without a shuffle, and only one number per text
 import json
 import re
 from functools import lru_cache
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from guildhall.llm.arrays import from_lists, reduce_rows
 from guildhall.llm.columns import whole_text
-from guildhall.llm.pair_merging import PieceCache, merge_pairs
+from guildhall.llm.pair_merging import PairMerger, PieceCache
 from guildhall.llm.pretokenizer import split_pieces
 from guildhall.llm.vocabulary import broadcast_vocabulary
 from guildhall.llm.workers import over_texts
@@ -50,16 +51,15 @@ class TokenCounter:
 
     def __init__(self, tokenizer_file: bytes):
         spec = json.loads(tokenizer_file)
-        hidden = (byte for byte in range(256) if byte not in PRINTABLE_BYTES)
-        to_bytes = dict(enumerate(hidden, 256))
+        symbols, stand_ins = spec["model"]["vocab"], count(256)
+        letters = [chr(byte if byte in PRINTABLE_BYTES else next(stand_ins)) for byte in range(256)]
         pairs = (p.split(" ") if isinstance(p, str) else p for p in spec["model"]["merges"])
-        ranks = {
-            tuple(side.translate(to_bytes).encode("latin-1") for side in pair): rank
-            for rank, pair in enumerate(pairs)
-        }
-        self._cache = PieceCache(
-            lambda piece: len(piece) - merge_pairs(piece, lambda *pair: ranks.get(pair))[0]
-        )
+        rules = [
+            (rank, symbols[left], symbols[right], symbols[left + right])
+            for rank, (left, right) in enumerate(pairs)
+        ]
+        merger = PairMerger([symbols[letter] for letter in letters], rules)
+        self._cache = PieceCache(lambda piece: len(piece) - merger.merge(piece)[0])
         specials = sorted((token["content"] for token in spec["added_tokens"]), key=len)
         self._specials = "|".join(map(re.escape, reversed(specials)))
 

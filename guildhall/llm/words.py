@@ -7,7 +7,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from guildhall.llm.arrays import as_slices, bytes_of, offsets_of
+from guildhall.llm.arrays import (
+    as_slices,
+    bytes_of,
+    character_starts,
+    offsets_of,
+    row_at,
+    scramble,
+    true_runs,
+)
 
 WHITE_SPACE = b" \t\n\v\f\r"
 ALL_BUT_LETTERS_AND_DIGITS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -27,8 +35,8 @@ class Words:
     """Where each text's words begin."""
     starts: np.ndarray
     """Each word's first byte, counted through all the texts."""
-    lengths: np.ndarray
-    """Each word's bytes."""
+    ends: np.ndarray
+    """The byte after each word."""
 
     def hashes(self) -> np.ndarray:
         """Each word as 64 bits that are the same in every batch."""
@@ -44,17 +52,32 @@ def split_words(texts: pa.Array, separators: bytes) -> Words:
     """The longest runs without one of the ASCII ``separators``, with A-Z in lower case."""
     data, bounds = bytes_of(texts)
     in_word = bytes(byte not in separators for byte in range(256))
-    inside = np.frombuffer(data.translate(in_word), bool)
-    joined = np.zeros(len(data) + 1, bool)
-    joined[1:-1] = inside[1:] & inside[:-1]
-    joined[bounds] = False
-    starts = np.flatnonzero(inside & ~joined[:-1])
-    lengths = np.flatnonzero(inside & ~joined[1:]) + 1 - starts
-
+    starts, ends = true_runs(np.frombuffer(data.translate(in_word), bool), bounds)
     letters = data.translate(_LOWER_CASE, separators)
-    encoded = as_slices(letters, offsets_of(lengths)).dictionary_encode()
+    encoded = as_slices(letters, offsets_of(ends - starts)).dictionary_encode()
     offsets = np.searchsorted(starts, bounds)
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets, starts, lengths)
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets, starts, ends)
+
+
+def in_code_points(texts: pa.Array, starts: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
+    """Ranges of bytes, counted through all texts, as a ``start`` and ``end`` within their text."""
+    data, bounds = bytes_of(texts)
+    points = character_starts(data)
+    origin = points.searchsorted(bounds[row_at(starts, bounds)])
+    return {
+        "start": (points.searchsorted(starts) - origin).astype(np.int32),
+        "end": (points.searchsorted(ends) - origin).astype(np.int32),
+    }
+
+
+def gram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` words from each word on, whichever texts they are in."""
+    padded = np.append(hashes, np.zeros(width - 1, np.uint64))
+    grams = hashes
+    for ahead in range(1, width):
+        grams = scramble(grams)
+        grams += padded[ahead : ahead + len(hashes)]
+    return grams
 
 
 def plain_words(texts: pa.Array) -> Words:

@@ -2,11 +2,11 @@
 
 from collections.abc import Callable, Iterator
 from io import BytesIO
+from itertools import pairwise
 from pathlib import Path
 from threading import Lock
 from zipfile import ZipFile
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
@@ -22,6 +22,7 @@ BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
 SLICE_BYTES = 1 << 20
 
+_PACKAGE = Path(guildhall.__file__).parent
 _shipping = Lock()
 
 
@@ -30,26 +31,38 @@ def prepare_workers(spark: SparkSession) -> None:
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
     with _shipping:
-        if not any(name.endswith(f"/{ARCHIVE}") for name in spark.sparkContext.listFiles):
+        shipped = any(name.endswith(f"/{ARCHIVE}") for name in spark.sparkContext.listFiles)
+        if _PACKAGE.is_dir() and not shipped:
             folder = Folder(spark, fresh_folder(spark))
             folder.write_once(ARCHIVE, _zipped_library())
             spark.sparkContext.addPyFile(f"{folder.uri()}/{ARCHIVE}")
 
 
 def _zipped_library() -> bytes:
-    package, content = Path(guildhall.__file__).parent, BytesIO()
+    content = BytesIO()
     with ZipFile(content, "w") as archive:
-        for path in sorted(package.rglob("*.py")):
-            archive.writestr(str(path.relative_to(package.parent)), path.read_bytes())
+        for path in sorted(_PACKAGE.rglob("*.py")):
+            archive.writestr(str(path.relative_to(_PACKAGE.parent)), path.read_bytes())
     return content.getvalue()
 
 
-def slices_by_size(sizes: np.ndarray, limit: int) -> list[slice]:
-    """Consecutive rows, cut evenly so that a slice exceeds ``limit`` by at most its last row."""
-    offsets = offsets_of(sizes)
-    total = int(offsets[-2]) + 1 if len(sizes) else 1
+def slices_of(texts: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
+    """Consecutive texts, cut evenly so that a slice exceeds ``limit`` bytes by one text at most."""
+    offsets = offsets_of(pc.binary_length(texts).to_numpy())
+    total = int(offsets[-2]) + 1 if len(texts) else 1
     cuts = run_offsets(offsets[:-1] * -(-total // limit) // total).tolist()
-    return [slice(start, end) for start, end in zip(cuts, cuts[1:])]
+    return [slice(start, end) for start, end in pairwise(cuts)]
+
+
+def without_repeats(batches: Iterator[pa.RecordBatch], *key: str) -> Iterator[pa.RecordBatch]:
+    """Of a partition that is sorted by ``key``, the first row of each key, in bounded batches."""
+    previous = None
+    for batch in batches:
+        keys = [previous, *zip(*(batch[name].to_pylist() for name in key))]
+        previous = keys[-1]
+        firsts = batch.filter(pa.array([a != b for a, b in pairwise(keys)], pa.bool_()))
+        for rows in slices_of(firsts["text"], BATCH_BYTES):
+            yield firsts[rows]
 
 
 def over_texts(
@@ -70,7 +83,7 @@ def over_texts(
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch.flatten()
-            for rows in slices_by_size(pc.binary_length(columns[0]).to_numpy(), slice_bytes):
+            for rows in slices_of(columns[0], slice_bytes):
                 yield kernel(*(column[rows] for column in columns))
 
     inputs = (column.alias(f"input_{place}") for place, column in enumerate((text, *others)))
