@@ -52,7 +52,7 @@ def top_k_inner_products(
     queries, query_blocks = _in_blocks(queries, "query_block", block_rows)
     rows, row_blocks = _in_blocks(rows, "row_block", block_rows)
 
-    def ranked(asking: DataFrame, choose: Callable[["_Lists"], np.ndarray], most: int) -> DataFrame:
+    def ranked(asking: DataFrame, choose: Callable[["ScoreLists"], np.ndarray], most: int) -> DataFrame:
         def tiles(side: DataFrame, other: str, blocks: int):
             everywhere = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
             return side.withColumn(other, everywhere).groupBy("query_block", "row_block")
@@ -68,9 +68,9 @@ def top_k_inner_products(
         best_first = Window.partitionBy("handle").orderBy(F.desc("score"), "vec_id")
         return found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
 
-    nominees = ranked(queries, partial(_Lists.heads, depth=k), min(k, 2 * k // row_blocks + 1))
+    nominees = ranked(queries, partial(ScoreLists.heads, depth=k), min(k, 2 * k // row_blocks + 1))
     cutoffs = nominees.where(F.col("rank") == k).select("handle", F.col("score").alias("cutoff"))
-    best = ranked(queries.join(cutoffs, "handle", "left"), _Lists.within_reach, k)
+    best = ranked(queries.join(cutoffs, "handle", "left"), ScoreLists.within_reach, k)
     return best.select("query_id", "rank", "vec_id", "score")
 
 
@@ -88,7 +88,7 @@ def _in_blocks(vectors: DataFrame, name: str, block_rows: int) -> tuple[DataFram
 
 
 @dataclass(frozen=True)
-class _Lists:
+class ScoreLists:
     """The score lists of some queries over a block of rows. A cell is a query and a row."""
 
     queries: np.ndarray
@@ -133,7 +133,7 @@ class _Lists:
 
 
 def _search_tile(
-    asking: pa.Table, held: pa.Table, lists: int, choose: Callable[[_Lists], np.ndarray], most: int
+    asking: pa.Table, held: pa.Table, lists: int, choose: Callable[[ScoreLists], np.ndarray], most: int
 ) -> pa.Table:
     """Of the cells that ``choose`` picks, each query's ``most`` best, with their exact scores."""
     query_ids, row_ids = asking["vec_id"].to_numpy(), held["vec_id"].to_numpy()
@@ -145,7 +145,7 @@ def _search_tile(
     found = [np.zeros((3, 0), np.int64)]
     for start in range(0, len(queries) if len(rows) else 0, QUERIES_AT_ONCE):
         part = slice(start, start + QUERIES_AT_ONCE)
-        own = _Lists(queries[part], rows, lists, cutoffs[part])
+        own = ScoreLists(queries[part], rows, lists, cutoffs[part])
         query, row = np.divmod(choose(own), len(rows))
         score = own.totals(query, row)
         fit = (query_ids[part][query] != row_ids[row]) & (score >= own.cutoffs[query])
