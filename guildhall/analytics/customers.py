@@ -16,7 +16,7 @@ from guildhall.operators.ordering import (
     sliced,
     with_running_totals,
 )
-from guildhall.schemas import AMOUNT, FACT
+from guildhall.schemas import AMOUNT, CUSTOMER, FACT
 from guildhall.sources.parquet import read_table
 from guildhall.storage.scratch import materialize, materialize_measured
 from guildhall.warehouse.star import Star
@@ -159,7 +159,7 @@ def category_mix_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     age_group = (age - age % 10).alias("age_group")
     group_orders = F.sum("orders").over(Window.partitionBy("age_group"))
     return (
-        star.with_orders(star.orders.where(is_dated()).join(star.customers, "customer_id"))
+        star.with_orders(star.look_up(star.orders.where(is_dated()), star.customers, CUSTOMER))
         .priced_orders()
         .groupBy(age_group, "product_type")
         .agg(F.count("*").alias("orders"), F.count_distinct("customer_id").alias("customers"))

@@ -9,7 +9,7 @@ from guildhall.operators.joins import join_summary
 from guildhall.operators.overlap import nearest_by_overlap
 from guildhall.schemas import FACT
 from guildhall.sources.parquet import read_table
-from guildhall.storage.scratch import materialize, materialize_measured
+from guildhall.storage.scratch import Passes, materialize, materialize_measured
 
 
 def similar_craftsmen(
@@ -24,7 +24,11 @@ def similar_craftsmen(
 
 
 def craftsman_network_rank(
-    spark: SparkSession, data_dir: str, damping: float = 0.85, tolerance: float = 1e-9
+    spark: SparkSession,
+    data_dir: str,
+    damping: float = 0.85,
+    tolerance: float = 1e-9,
+    max_passes: int = 200,
 ) -> DataFrame:
     """PageRank of the craftsmen, where standing flows along orders to a customer and on again.
 
@@ -44,9 +48,10 @@ def craftsman_network_rank(
     residual = (1 - damping) * (1 / max(size["craftsmen"], 1) - share)
     state = craftsmen.withColumns({"score": share, "residual": residual, "direction": residual})
 
-    while True:
+    passes = Passes()
+    for _ in range(max_passes):
         effect = F.col("direction") - damping * F.col("inflow")
-        state, dots = materialize_measured(
+        state, dots = passes.store(
             state.join(_inflow(ties, state), "craftsman_id").withColumn("effect", effect),
             residual=_dot("residual", "residual"),
             curvature=_dot("direction", "effect"),
@@ -67,6 +72,8 @@ def craftsman_network_rank(
         )
         if sqrt(left * size["orders"]) <= tolerance * (1 - damping):
             break
+    else:
+        raise ArithmeticError(f"the scores aren't within {tolerance} after {max_passes} passes")
     return state.select("craftsman_id", "orders", "score")
 
 

@@ -35,7 +35,7 @@ GROUPS = {
     "land": "bring the source systems' data in",
     "batch": "load the warehouse and keep the report",
     "stream": "do the same continuously, from arriving files",
-    "maintain": "adopt, repair, compact and query stored tables",
+    "maintain": "adopt, repair, compact, name and query stored tables",
     "try": "see what a delivery would do, without touching production",
     "check": "examine the extracts, the warehouse and the report",
     "analyse": "answer business questions",
@@ -72,6 +72,7 @@ JOBS: dict[str, list[Callable[..., Any]]] = {
         maintenance.repair_twins,
         maintenance.release_orders,
         maintenance.compact_table,
+        maintenance.publish_catalog,
         maintenance.list_retired_folders,
         maintenance.run_sql,
     ],
@@ -169,29 +170,37 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     return {"type": kind, "default": parameter.default, "help": "default: %(default)s"}
 
 
+def add_jobs(parser: argparse.ArgumentParser, jobs: Sequence[Callable[..., Any]]) -> None:
+    """Give ``parser`` a command for each job."""
+    commands = parser.add_subparsers(required=True, metavar="job")
+    for job in jobs:
+        about = inspect.getdoc(job)
+        command = commands.add_parser(
+            job.__name__.replace("_", "-"), help=about.splitlines()[0], description=about
+        )
+        command.set_defaults(job=job)
+        signature = inspect.signature(job)
+        for name, parameter in list(signature.parameters.items())[1:]:
+            command.add_argument(f"--{name.replace('_', '-')}", **_option(parameter))
+        if signature.return_annotation is DataFrame:
+            command.add_argument("--save-in", help="store the result here rather than show it")
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("guildhall", description="Order warehouse jobs on Spark.")
     groups = parser.add_subparsers(required=True)
     for group, jobs in JOBS.items():
-        group_parser = groups.add_parser(group, help=GROUPS[group])
-        commands = group_parser.add_subparsers(required=True, metavar="job")
-        for job in jobs:
-            about = inspect.getdoc(job)
-            command = commands.add_parser(
-                job.__name__.replace("_", "-"), help=about.splitlines()[0], description=about
-            )
-            command.set_defaults(job=job)
-            signature = inspect.signature(job)
-            for name, parameter in list(signature.parameters.items())[1:]:
-                command.add_argument(f"--{name.replace('_', '-')}", **_option(parameter))
-            if signature.return_annotation is DataFrame:
-                command.add_argument("--save-in", help="store the result here rather than show it")
+        add_jobs(groups.add_parser(group, help=GROUPS[group]), jobs)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    run_job(build_parser(), arguments)
+
+
+def run_job(parser: argparse.ArgumentParser, arguments: Sequence[str] | None = None) -> None:
     """Run one job. A table is shown or stored; any other outcome is printed as JSON."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(parser.parse_args(arguments))
     job, save_in = options.pop("job"), options.pop("save_in", None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("guildhall").setLevel(logging.INFO)

@@ -14,3 +14,8 @@ def non_empty(text: Column | str) -> Column:
 def email_key(email: Column | str) -> Column:
     """An e-mail address without outer spaces and with A to Z lowered; null if nothing is left."""
     return non_empty(F.translate(F.trim(email), ascii_uppercase, ascii_lowercase))
+
+
+def fingerprint(columns: list[str]) -> Column:
+    """The SHA-256 of some columns' values: 32 bytes that can stand in for them as a key."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 1024
+BLOCK_ROWS = 256
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -44,6 +45,26 @@ def with_totals(rows: DataFrame, key: str, spread_by: str, **totals: Column) ->
     return salted.join(summary.withColumn("salt", F.explode("salt")), [key, "salt"]).drop("salt")
 
 
+def join_in_blocks(
+    left: DataFrame, right: DataFrame, key: list[str], block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides; the right ones must differ.
+
+    Adaptive execution goes by a task's input, and misses that such a key multiplies. So its right
+    rows are cut into blocks, each of which meets a copy of the left rows in a task of its own.
+    """
+    blocks = right.groupBy(key).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(side: DataFrame, number: Column) -> DataFrame:
+        numbered = join_summary(side, blocks, key).withColumn("block_number", number)
+        return numbered.drop("blocks").repartition(tasks, *key, "block_number")
+
+    copies = dealt(left, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cut = dealt(right, F.pmod(F.xxhash64(*right.columns), F.col("blocks")))
+    return copies.join(cut.hint("merge"), [*key, "block_number"]).drop("block_number")
+
+
 def whole_rows(rows: DataFrame, columns: list[str]) -> DataFrame:
     """The columns as one value, ``row``, in which nulls compare as equal.
 

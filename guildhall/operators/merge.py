@@ -1,9 +1,8 @@
 """Keyed merges into stored tables.
 
-The incoming rows are set down first, so that their size and the months they touch are known. Only
-those months are read, and rewritten in one pass. Spark broadcasts a small batch to the stored rows.
-A large one is shuffled, and as the stored rows are the outer side of the join, adaptive execution
-can split a key that the table holds very often.
+The incoming rows are set down first, so that their size and the months they touch are known, and
+only those months are read. Spark broadcasts a small batch to the stored rows. A large one is
+shuffled, and adaptive execution can split a key that the table holds very often.
 """
 
 from collections.abc import Collection
@@ -15,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guildhall.functions.dates import wall_clock
-from guildhall.operators.joins import keys_in_common, whole_rows
+from guildhall.operators.joins import union_all, whole_rows
 from guildhall.operators.ordering import SERIAL, with_positions, with_serials
-from guildhall.storage.scratch import materialize_measured
+from guildhall.storage.compaction import compact_if_outgrown
+from guildhall.storage.scratch import materialize, materialize_measured
 from guildhall.storage.table import Table
 
 INSERTED = "inserted"
@@ -39,8 +39,8 @@ class Arrivals:
 class Merged:
     """What a merge of some ``keys`` did.
 
-    ``rows`` are those that it matched or inserted, with their ``outcome``. The ids of the inserted
-    ones lie above ``last_old_id``.
+    ``rows`` are those that it matched or inserted, with their ``outcome``; reading them doesn't
+    touch the table again. The ids of the inserted ones lie above ``last_old_id``.
     """
 
     keys: DataFrame
@@ -57,7 +57,7 @@ class Merged:
 
 def receive(table: Table, rows: DataFrame, **measures: Column) -> Arrivals:
     """Compute the rows for a merge once, evaluating the aggregates ``measures`` on the way."""
-    stored, seen = with_serials(rows, table.spark, months=F.collect_set(table.month()), **measures)
+    stored, seen = with_serials(rows, table.spark, months=F.collect_set(table.part()), **measures)
     return Arrivals(stored, seen.pop("months"), seen)
 
 
@@ -69,74 +69,108 @@ def upsert(
     *,
     restamp: bool = True,
     in_order: bool = False,
+    amend: bool = False,
+    known_since: str | None = None,
 ) -> Merged:
     """Give every stored row the values that ``incoming`` has for its key, and add unknown keys.
 
     ``incoming`` has one row per key; the table may have several. Matched rows get ``load_time``,
     but without ``restamp`` only if a value changes. New ids lie above all earlier ones; with
-    ``in_order`` they follow the order of the keys without gaps, which takes a sort.
+    ``in_order`` they follow the order of the keys without gaps, which takes a sort. If a column of
+    ``incoming`` says ``known_since`` when, rows that were loaded then or later stay as they are.
 
-    A month that only gains rows, as an old one does from late orders, keeps its files.
+    Months with a match are rewritten; one that only gains rows keeps its files. A small batch can
+    ``amend`` the table instead, and then writes nothing but its own rows.
     """
+    if amend:
+        compact_if_outgrown(table)
     arrivals, id_column = receive(table, incoming), table.spec.id_column
-    known, seen = materialize_measured(
-        keys_in_common(table.read(arrivals.months), arrivals.rows, key),
-        months=F.collect_set(table.month()),
+    overwritten = F.isnotnull("outcome")
+    matches, seen = materialize_measured(
+        _matches(table.read(arrivals.months), arrivals.rows, key, load_time, restamp, known_since),
+        months=F.collect_set(F.when(overwritten, table.part())),
     )
-    unknown = arrivals.rows.join(known, key, "anti")
+    unknown = arrivals.rows.join(matches.select(key).distinct(), key, "anti")
     if in_order:
         numbered = with_positions(unknown, key, id_column, after=table.last_id)
     else:
         numbered = unknown.withColumn(id_column, F.col(SERIAL) + table.last_id)
-    new_rows = numbered.drop(SERIAL).withColumns(
-        {"load_dttm": wall_clock(load_time), "outcome": F.lit(INSERTED)}
-    )
-    sent = arrivals.rows.drop(SERIAL)
-    old_rows = _overwritten(table.read(seen["months"]), sent, key, load_time, restamp)
-    rows = old_rows.unionByName(new_rows, allowMissingColumns=True)
-    return _store(table, sent.select(key), rows, seen["months"])
+    stamps = {"load_dttm": wall_clock(load_time), "outcome": F.lit(INSERTED)}
+    updated = matches.where(overwritten)
+    rows = union_all([updated, numbered.drop(SERIAL).withColumns(stamps)])
+
+    last_old_id = table.last_id
+    if amend:
+        counts = table.amend(rows, removed=F.lit(False), **_outcome_counts())
+    else:
+        others = table.read(seen["months"]).join(updated.select(id_column), id_column, "anti")
+        counts = table.replace(
+            union_all([others, rows]), seen["months"], old_ids_once=True, **_outcome_counts()
+        )
+    return Merged(arrivals.rows.select(key), rows, last_old_id, **counts)
 
 
-def _overwritten(
-    stored: DataFrame, incoming: DataFrame, key: list[str], load_time: datetime, restamp: bool
+def _matches(
+    stored: DataFrame,
+    incoming: DataFrame,
+    key: list[str],
+    load_time: datetime,
+    restamp: bool,
+    known_since: str | None,
 ) -> DataFrame:
-    """All stored rows, with any values sent for their key and the former as ``old_<column>``."""
-    values = [column for column in incoming.columns if column not in key]
-    sent = F.col("sent")
-    differs = sent.isNotNull() & ~sent.eqNullSafe(F.struct(*values))
-    stamped = sent.isNotNull() if restamp else differs
+    """The stored rows whose key came, with the new values and the former as ``old_<column>``.
+
+    One that is newer than what came has no ``outcome``.
+    """
+    values = [column for column in incoming.columns if column not in (*key, SERIAL, known_since)]
+    sent, since = F.col("sent"), F.col(known_since) if known_since else F.lit(None)
+    differs = ~sent.eqNullSafe(F.struct(*values))
+    outcome = F.when(F.col("load_dttm") >= F.col("since"), None).when(differs, CHANGED)
     changes = {
-        **{f"old_{c}": F.col(c) for c in values},
-        **{c: F.when(sent.isNull(), F.col(c)).otherwise(sent[c]) for c in values},
-        "load_dttm": F.when(stamped, wall_clock(load_time)).otherwise(F.col("load_dttm")),
-        "outcome": F.when(differs, CHANGED).when(sent.isNotNull(), UNCHANGED),
+        **{f"old_{column}": F.col(column) for column in values},
+        **{column: sent[column] for column in values},
+        "load_dttm": F.when(differs | restamp, wall_clock(load_time)).otherwise(F.col("load_dttm")),
+        "outcome": outcome.otherwise(UNCHANGED),
     }
-    packed = incoming.select(*key, F.struct(*values).alias("sent"))
-    return stored.join(packed, key, "left").withColumns(changes).drop("sent")
+    packed = incoming.select(*key, F.struct(*values).alias("sent"), since.alias("since"))
+    return stored.join(packed, key).withColumns(changes).drop("sent", "since")
 
 
-def supersede(
-    table: Table, rows: DataFrame, key: list[str], months: Collection[str], kept: DataFrame | None
-) -> Merged:
-    """Rewrite ``months`` of a table whose key is unique, as the ``kept`` and the received ``rows``.
+def supersede(table: Table, arrivals: Arrivals, key: list[str], removed: Column) -> Merged:
+    """Amend a table whose key is unique with whole rows; those that are ``removed`` leave it.
 
     A row inherits the id of the stored row with its key and counts as changed, whatever that held.
+    Of the table only keys and ids are read, and none of its files is rewritten.
     """
+    compact_if_outgrown(table)
+    last_old_id, outcome = table.last_id, F.col("outcome")
+    rows = _with_ids(table, arrivals.rows, key, arrivals.months)
+    rows = rows.where(~removed | (outcome == CHANGED))
+    rows = rows.withColumn("outcome", F.when(~removed, outcome))
+    counts = table.amend(rows, removed, **_outcome_counts())
+    keys = arrivals.rows.where(~removed).select(key)
+    return Merged(keys, rows.where(~removed), last_old_id, **counts)
+
+
+def replace_months(table: Table, rows: DataFrame, key: list[str], months: Collection[str]) -> None:
+    """Make received ``rows`` all that some months hold, under the ids that their keys had."""
+    table.replace(_with_ids(table, rows, key, months), months, old_ids_once=True)
+
+
+def _with_ids(table: Table, rows: DataFrame, key: list[str], months: Collection[str]) -> DataFrame:
     id_column = table.spec.id_column
-    numbered = rows.join(table.read(months).select(*key, id_column), key, "left").select(
-        F.coalesce(id_column, F.col(SERIAL) + table.last_id).alias(id_column),
-        *(column for column in table.spec.columns if column != id_column),
-        F.when(F.isnull(id_column), INSERTED).otherwise(CHANGED).alias("outcome"),
+    # An outer join can't broadcast the batch, so the table is narrowed to the batch's keys first.
+    known = materialize(table.read(months).select(*key, id_column).join(rows, key, "semi"))
+    return rows.join(known, key, "left").withColumns(
+        {
+            id_column: F.coalesce(id_column, F.col(SERIAL) + table.last_id),
+            "outcome": F.when(F.isnull(id_column), INSERTED).otherwise(CHANGED),
+        }
     )
-    if kept is not None:
-        numbered = numbered.unionByName(kept, allowMissingColumns=True)
-    return _store(table, rows.select(key), numbered, months)
 
 
-def _store(table: Table, keys: DataFrame, rows: DataFrame, months: Collection[str]) -> Merged:
-    last_old_id, outcome = table.last_id, F.col("outcome")
-    counts = table.replace(rows, months, **{name: F.count_if(outcome == name) for name in OUTCOMES})
-    return Merged(keys, rows.where(outcome.isNotNull()), last_old_id, **counts)
+def _outcome_counts() -> dict[str, Column]:
+    return {name: F.count_if(F.col("outcome") == name) for name in OUTCOMES}
 
 
 def with_actions(table: Table, merged: Merged) -> DataFrame:
@@ -151,7 +185,11 @@ def with_actions(table: Table, merged: Merged) -> DataFrame:
     return labelled.select(*table.spec.columns, action.alias("action"))
 
 
-def append_unseen(table: Table, rows: DataFrame) -> None:
-    """Add the distinct rows that a side table doesn't hold yet; nulls count as equal."""
-    sent, stored = (whole_rows(side, table.spec.columns) for side in (rows, table.read()))
-    table.append(sent.distinct().join(stored, "row", "anti").select("row.*"))
+def append_unseen(table: Table, rows: DataFrame, **stamps: Column) -> None:
+    """Add the distinct rows that a side table doesn't hold yet; nulls count as equal.
+
+    The columns ``stamps`` take no part in the comparison, and are set on the rows that are added.
+    """
+    compared = [column for column in table.spec.columns if column not in stamps]
+    sent, stored = (whole_rows(side, compared) for side in (rows, table.read()))
+    table.append(sent.distinct().join(stored, "row", "anti").select("row.*").withColumns(stamps))

@@ -114,7 +114,6 @@ def _load(
         as_found.row_counts,
         lambda: _reject_incomplete(warehouse, staged),
     )
-    after = warehouse.star().row_counts()
 
     def summary(name: str, merged: Merged) -> TableLoad:
         restamped = merged.unchanged if restamp or name == FACT.name else 0
@@ -126,7 +125,7 @@ def _load(
             restamped=restamped,
             untouched=before[name] - merged.changed - restamped,
             rejected=rejected[name],
-            rows_after=after[name],
+            rows_after=before[name] + merged.inserted,
         )
 
     return [summary(name, merged) for name, merged in merges.items()]

@@ -4,9 +4,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from guildhall.report.store import ReportStore
+from guildhall.schemas import WAREHOUSE_TABLES
+from guildhall.storage.compaction import FILE_ROWS, Compaction, compact
 from guildhall.storage.scratch import scratch_scope
 from guildhall.storage.table import Table, stored_tables
 from guildhall.warehouse import facts, twins
+from guildhall.warehouse.star import ORDER_DETAILS
 from guildhall.warehouse.store import Warehouse
 
 
@@ -27,9 +31,29 @@ def release_orders(spark: SparkSession, warehouse_dir: str, run_time: datetime)
         return facts.release_held_back(Warehouse(spark, warehouse_dir), run_time).inserted
 
 
-def compact_table(spark: SparkSession, root_dir: str, table: str) -> None:
-    """Rewrite a table that many small writes have left in many small files."""
-    Table.open(spark, root_dir, table).compact()
+def compact_table(
+    spark: SparkSession, root_dir: str, table: str, file_rows: int = FILE_ROWS
+) -> Compaction:
+    """Rewrite the months of a table that lie in many small files, and fold in its amendments."""
+    return compact(Table.open(spark, root_dir, table), file_rows)
+
+
+def publish_catalog(
+    spark: SparkSession, warehouse_dir: str, report_dir: str, schema: str = "dwh"
+) -> list[str]:
+    """Give the warehouse, its order details and the report lasting names in Spark's catalog.
+
+    From then on every write keeps them current, so plain SQL needs no locations. Returns the names.
+    """
+    warehouse, store = Warehouse(spark, warehouse_dir), ReportStore(spark, report_dir)
+    tables = {spec.name: warehouse.table(spec) for spec in WAREHOUSE_TABLES}
+    details = (t for t in stored_tables(spark, warehouse_dir) if t.spec.name == ORDER_DETAILS)
+    tables |= {ORDER_DETAILS: table for table in details}
+    tables["customer_report_datamart"] = store.report
+    tables["load_dates_customer_report_datamart"] = store.control
+    for name, table in tables.items():
+        table.name_in_catalog(f"{schema}.{name}")
+    return [f"{schema}.{name}" for name in tables]
 
 
 def list_retired_folders(spark: SparkSession, root_dir: str) -> list[str]:

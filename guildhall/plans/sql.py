@@ -35,7 +35,7 @@ FROM {_LOADED_STAR}
 RELEASED_ORDERS = f"""
 WITH {LOADED_TABLES}
 SELECT product_id, craftsman_id, customer_id,
-       order_created_date, order_completion_date, order_status, load_dttm
+       order_created_date, order_completion_date, order_status, load_dttm, action
 FROM loaded_fact
 WHERE action = 'inserted' AND NOT (product_id IN (SELECT product_id FROM d_product)
                                    AND craftsman_id IN (SELECT craftsman_id FROM d_craftsman)

@@ -84,8 +84,8 @@ def warehouse_load_restart(
     restarted = load.load_warehouse(spark, data_dir, root, run_time + timedelta(hours=1))
     repeated = load.load_warehouse(spark, data_dir, root, next_day)
     counts["rows_stopped"] = {table.table_name: table.rows_before for table in restarted}
-    counts["rows_restarted"] = {table.table_name: table.rows_after for table in restarted}
-    counts["rows_repeated"] = {table.table_name: table.rows_after for table in repeated}
+    counts["rows_restarted"] = {table.table_name: table.rows_before for table in repeated}
+    counts["rows_repeated"] = Star.read(spark, root).row_counts()
     stamped = F.col("load_dttm") == wall_clock(next_day)
     counts["stamped_last"] = Star.read(spark, root).row_counts(stamped)
 
@@ -102,16 +102,19 @@ def release_held_back_orders(
 ) -> DataFrame:
     """Hold back the orders that come ahead of their dimension rows, load those, and release them.
 
-    Shows the orders that reached the fact this way, without their new ids.
+    Shows every fact row that the release wrote, without its id, as inserted or updated.
     """
     warehouse = Warehouse.trial(spark, data_dir)
     is_new = F.col("order_id") > warehouse.table(FACT).last_id
     with scratch_scope(spark):
         staged = load.stage(spark, data_dir)
-        hold_back_unresolved(warehouse, staged, warehouse.star())
+        hold_back_unresolved(warehouse, staged, warehouse.star(), run_time)
         load.load_dimensions(warehouse, staged, run_time)
     release_orders(spark, warehouse.root, run_time)
-    return Star.read(spark, warehouse.root).orders.where(is_new).drop("order_id")
+    orders = Star.read(spark, warehouse.root).orders
+    written = orders.where(F.col("load_dttm") == wall_clock(run_time))
+    action = F.when(is_new, "inserted").otherwise("updated")
+    return written.withColumn("action", action).drop("order_id")
 
 
 def customer_report_rebuild(

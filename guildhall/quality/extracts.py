@@ -18,7 +18,7 @@ from guildhall.sources.staging import (
     read_extracts,
 )
 from guildhall.storage.literals import literal_rows
-from guildhall.storage.scratch import materialize, reusable
+from guildhall.storage.scratch import materialize
 from guildhall.storage.table import publish
 
 
@@ -96,7 +96,7 @@ def cross_source_duplicate_orders(spark: SparkSession, data_dir: str) -> DataFra
     Few do, and their keys are wide. So suspects are first found by a hash of the key, and only
     their rows go through the exact comparison.
     """
-    delivered = reusable(
+    delivered = materialize(
         delivered_orders(read_extracts(spark, data_dir))
         .where(complete(ORDER_NATURAL_KEY))
         .select("source", "order_id", "order_completion_date", "order_status", *ORDER_NATURAL_KEY)

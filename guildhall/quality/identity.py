@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from guildhall.functions.text import email_key, non_empty
 from guildhall.operators.components import connected_components
-from guildhall.operators.joins import join_summary
+from guildhall.operators.joins import join_in_blocks, join_summary
 from guildhall.operators.near_texts import near_texts
 from guildhall.schemas import CUSTOMER
 from guildhall.sources.parquet import read_table
@@ -26,10 +26,11 @@ def customer_lookalike_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
         .dropna(subset=["block", "text"])
     )
     same_email = F.coalesce(F.col("one_email") == F.col("other_email"), F.lit(False))
+    ones = customers.toDF("block", "left", "one", "one_email")
+    others = customers.toDF("block", "right", "other", "other_email")
+    near = near_texts(customers).join(ones, ["block", "left"])
     return (
-        near_texts(customers)
-        .join(customers.toDF("block", "left", "one", "one_email"), ["block", "left"])
-        .join(customers.toDF("block", "right", "other", "other_email"), ["block", "right"])
+        join_in_blocks(near, others, ["block", "right"])
         .where((F.col("distance") > 0) | (F.col("one") < F.col("other")))
         .select(
             F.least("one", "other").alias("left_id"),

@@ -58,26 +58,34 @@ def stale_rows(report: DataFrame, star: Star) -> DataFrame:
 def reconciliation(store: ReportStore, star: Star) -> DataFrame:
     """Account for each month's orders: reported, quarantined, lacking a dimension row, or not yet.
 
-    Far cheaper than ``stale_rows``, as nothing is computed per customer.
+    A report row that stayed when its successor was quarantined isn't counted a second time; its
+    orders are shown as ``stale``. Far cheaper than ``stale_rows``, as no measure is recomputed.
     """
     orders = star.orders
     for dimension in DIMENSIONS:
         found = star.members(dimension).select(dimension.id, F.lit(True).alias(dimension.name))
-        orders = orders.join(found, dimension.id, "left")
+        orders = star.look_up(orders, found, dimension, "left")
     orphaned = any_null(dimension.name for dimension in DIMENSIONS).cast("long")
     counted = F.col("count_month_orders")
+    quarantine = store.quarantine.read()
+    refused = quarantine.select(*REPORT_KEY, F.lit(True).alias("refused"))
+    stored = store.report.read().join(refused, REPORT_KEY, "left").select(
+        "report_period",
+        F.when(F.isnull("refused"), counted).alias("reported"),
+        F.when(F.col("refused"), counted).alias("stale"),
+    )
     entries = union_all(
         [
             orders.select(report_period(), F.lit(1).alias("orders"), orphaned.alias("orphaned")),
-            store.report.read().select("report_period", counted.alias("reported")),
-            store.quarantine.read().select("report_period", counted.alias("quarantined")),
+            stored,
+            quarantine.select("report_period", counted.alias("quarantined")),
         ]
     )
     accounts = ["reported", "quarantined", "orphaned"]
     return (
         entries.fillna(0)
         .groupBy("report_period")
-        .agg(*(F.sum(column).alias(column) for column in ["orders", *accounts]))
+        .agg(*(F.sum(column).alias(column) for column in ["orders", *accounts, "stale"]))
         .withColumn("unaccounted", F.col("orders") - sum(map(F.col, accounts)))
     )
 

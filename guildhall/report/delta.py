@@ -11,12 +11,12 @@ from guildhall import defaults
 from guildhall.functions.dates import wall_clock
 from guildhall.functions.nulls import any_of
 from guildhall.functions.orders import report_period
-from guildhall.operators.joins import union_all
-from guildhall.schemas import DIMENSIONS, FACT
+from guildhall.schemas import CRAFTSMAN, DIMENSIONS, FACT, PRODUCT
 from guildhall.warehouse.star import LOAD_DAYS, Star, load_day
 
-# Up to this many changed dimension ids, some tens of megabytes, are sent to every executor.
-BROADCAST_IDS = 2_000_000
+# The size of the bitmap of a dimension's changed ids that is sent to every executor: at most this
+# many words of 64 bits, some tens of megabytes, which tell 268 million consecutive ids apart.
+BITMAP_WORDS = 1 << 22
 ORDER_LOAD_DAY = "order_load_day"
 
 
@@ -33,30 +33,34 @@ def _change_flags(watermark: date) -> dict[str, Column]:
     }
 
 
-def _candidate_orders(star: Star, watermark: date, broadcast_ids: int) -> DataFrame:
-    """Fact rows that include all changed orders.
+def _candidate_orders(star: Star, watermark: date, bitmap_words: int) -> DataFrame:
+    """Fact rows that include all changed orders, found in one pass without a shuffle.
 
-    A test over four tables can't be pushed below their joins. While few dimension rows changed,
-    their ids are broadcast and the fact is filtered in one pass without a shuffle. Beyond that
-    the filter would cost as much as the joins, and the whole fact goes on.
+    A test over four tables can't be pushed below their joins. So each dimension's changed ids are
+    folded into a bitmap of bounded size, and the fact is sifted through those. Ids that come to
+    share a bit only let more candidates through.
     """
-    changed = [star.members(d).where(_loaded_after(watermark)).select(d.id) for d in DIMENSIONS]
-    if union_all(changed).count() > broadcast_ids:
-        return star.orders
     orders = star.orders
-    for dimension, ids in zip(DIMENSIONS, changed):
-        marked = ids.withColumn(dimension.name, F.lit(True))
-        orders = orders.join(F.broadcast(marked), dimension.id, "left")
+    for dimension in DIMENSIONS:
+        word = F.pmod(F.shiftright(dimension.id, 6), F.lit(bitmap_words))
+        bit = F.expr(f"shiftleft(1L, int({dimension.id} & 63))")
+        changed = star.members(dimension).where(_loaded_after(watermark))
+        bitmap = changed.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+        orders = (
+            orders.join(F.broadcast(bitmap), word == F.col("word"), "left")
+            .withColumn(dimension.name, F.col("bits").bitwiseAND(bit) != 0)
+            .drop("word", "bits")
+        )
     marks = (F.col(dimension.name) for dimension in DIMENSIONS)
     return orders.where(_loaded_after(watermark) | any_of(marks)).select(FACT.columns)
 
 
 def orders_changed_since(
-    star: Star, watermark: date, broadcast_ids: int = BROADCAST_IDS
+    star: Star, watermark: date, bitmap_words: int = BITMAP_WORDS
 ) -> DataFrame:
     """The flat orders of which any row was loaded after the watermark, with a flag for each."""
     flags = _change_flags(watermark)
-    narrowed = star.with_orders(_candidate_orders(star, watermark, broadcast_ids))
+    narrowed = star.with_orders(_candidate_orders(star, watermark, bitmap_words))
     return narrowed.flat_orders().withColumns(flags).where(any_of(map(F.col, flags)))
 
 
@@ -91,18 +95,26 @@ def measure_delta(star: Star, watermark: date, run_time: datetime) -> tuple[int,
 
 
 def route_changed_customers(star: Star, report: DataFrame, watermark: date) -> DataFrame:
-    """The customers that a refresh would recompute: new or existing, and their history's size."""
-    changed = any_of(_change_flags(watermark).values())
+    """The customers that a refresh would recompute: new or existing, and their history's size.
+
+    Orders are counted before they meet their customer, when a hot one has shrunk to one row.
+    """
+    orders = star.orders.withColumn("changed", _loaded_after(watermark))
+    for dimension in (CRAFTSMAN, PRODUCT):
+        own = _loaded_after(watermark).alias("own")
+        members = star.members(dimension).select(dimension.id, own)
+        orders = star.look_up(orders, members, dimension)
+        orders = orders.withColumn("changed", F.col("changed") | F.col("own")).drop("own")
+    changed = F.when(_loaded_after(watermark), F.col("history_orders")).otherwise(F.col("changed"))
     history = (
-        star.flat_orders()
-        .groupBy("customer_id", report_period())
-        .agg(F.count_if(changed).alias("changed"), F.count("*").alias("orders"))
-        .groupBy("customer_id")
+        orders.groupBy("customer_id")
         .agg(
-            F.sum("changed").alias("changed_orders"),
-            F.sum("orders").alias("history_orders"),
-            F.count("report_period").alias("history_months"),
+            F.count_if("changed").alias("changed"),
+            F.count("*").alias("history_orders"),
+            F.count_distinct(report_period()).alias("history_months"),
         )
+        .join(star.customers, "customer_id")
+        .withColumn("changed_orders", changed)
         .where(F.col("changed_orders") > 0)
     )
     return history.join(report.groupBy("customer_id").count(), "customer_id", "left").select(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from guildhall.functions import money
 from guildhall.functions.orders import STATUSES, is_done, lead_days, report_period
 from guildhall.schemas import CRAFTSMAN, CUSTOMER, REPORT, Dimension
-from guildhall.storage.scratch import reusable
+from guildhall.storage.scratch import materialize
 from guildhall.warehouse.star import LOAD_DAYS, Star, load_day
 
 STATUS_COUNTS = [
@@ -65,7 +65,7 @@ def lifetime_figures(orders: DataFrame) -> DataFrame:
 
 def counted_orders(star: Star, known_in: Dimension) -> DataFrame:
     """Priced orders that feed two groupings and yet go through their joins only once."""
-    return reusable(star.priced_orders(known_in).drop("order_id", "product_id", "load_dttm"))
+    return materialize(star.priced_orders(known_in).drop("order_id", "product_id", "load_dttm"))
 
 
 def report_rows(star: Star) -> DataFrame:

@@ -4,8 +4,7 @@ Each can be repeated, or run again after a failure, with the same result: rows a
 the orders rather than added to, and the watermark moves only after the report is written.
 """
 
-from collections.abc import Collection
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -13,12 +12,12 @@ from pyspark.sql import functions as F
 
 from guildhall.functions.dates import months_from
 from guildhall.operators import merge
-from guildhall.operators.merge import Arrivals, Merged
+from guildhall.operators.merge import Merged
 from guildhall.operators.ordering import SERIAL
 from guildhall.report import delta
 from guildhall.report.screening import is_faulty, screened_rows
 from guildhall.report.store import QUARANTINE, RUN_LOG, ReportStore
-from guildhall.schemas import FACT, REPORT, REPORT_KEY
+from guildhall.schemas import CUSTOMER, FACT, REPORT, REPORT_KEY
 from guildhall.session import in_parallel
 from guildhall.storage.literals import literal_rows
 from guildhall.storage.scratch import materialize, materialize_measured
@@ -43,13 +42,16 @@ class RefreshStatus:
 def fill(store: ReportStore, star: Star) -> dict[str, date | None]:
     """Start the report afresh from all orders, leaving the control table empty.
 
-    Returns the last load day of each dimension among those orders. The old report stays readable
-    until the new rows are computed.
+    Returns the last load day of each dimension among those orders. The new report takes the place
+    of the old one in a single step. The control table goes before it, so that after a failure the
+    next refresh takes the whole history.
     """
     last_loads = {day: F.max(day) for day in LOAD_DAYS}
     arrivals = merge.receive(store.report, screened_rows(star, *LOAD_DAYS), **last_loads)
-    store.reset()
-    _store(store, arrivals, arrivals.months, kept=None, still_faulty=store.quarantine.read())
+    sound = arrivals.rows.where(~is_faulty()).withColumnRenamed(SERIAL, REPORT.id_column)
+    store.control.recreate()
+    store.report.recreate(sound)
+    store.quarantine.recreate(arrivals.rows.where(is_faulty()))
     return arrivals.measures
 
 
@@ -64,17 +66,18 @@ def recompute_customers(
     """Recompute every month of some customers; also returns the number of rows refused.
 
     One order moves its customer's lifetime figures in all their months, hence the whole history.
-    A stored row whose successor is refused stays as it is, unless ``remove_faulty``.
+    Only their rows are written. A stored row whose successor is refused stays as it is, unless
+    ``remove_faulty``.
     """
-    history = star.with_orders(star.orders.join(customers, "customer_id", "semi"))
+    history = star.with_orders(star.look_up(star.orders, customers, CUSTOMER, "semi"))
     arrivals = merge.receive(store.report, screened_rows(history), refused=F.count_if(is_faulty()))
-    successors = arrivals.rows if remove_faulty else arrivals.rows.where(~is_faulty())
-    merged = _store(
-        store,
-        arrivals,
-        arrivals.months,
-        kept=store.report.read(arrivals.months).join(successors, REPORT_KEY, "anti"),
-        still_faulty=store.quarantine.read().join(customers, "customer_id", "anti"),
+    screened = arrivals.rows
+    successors = arrivals if remove_faulty else replace(arrivals, rows=screened.where(~is_faulty()))
+    still_faulty = store.quarantine.read().join(customers, "customer_id", "anti")
+    merged, _ = in_parallel(
+        store.spark,
+        lambda: merge.supersede(store.report, successors, REPORT_KEY, removed=is_faulty()),
+        lambda: _quarantine(store, screened, still_faulty),
     )
     return merged, arrivals.measures["refused"]
 
@@ -119,12 +122,13 @@ def backfill(store: ReportStore, star: Star, first_month: date, last_month: date
     """Recompute a range of months for all customers; other months and the watermark stay."""
     periods = months_from(first_month, last_month)
     in_range = F.col("report_period").between(periods[0], periods[-1])
-    _store(
-        store,
-        merge.receive(store.report, screened_rows(star).where(in_range)),
-        [period.isoformat() for period in periods],
-        kept=None,
-        still_faulty=store.quarantine.read().where(~in_range | F.isnull("report_period")),
+    rows = merge.receive(store.report, screened_rows(star).where(in_range)).rows
+    months = [period.isoformat() for period in periods]
+    still_faulty = store.quarantine.read().where(~in_range | F.isnull("report_period"))
+    in_parallel(
+        store.spark,
+        lambda: merge.replace_months(store.report, rows.where(~is_faulty()), REPORT_KEY, months),
+        lambda: _quarantine(store, rows, still_faulty),
     )
 
 
@@ -149,23 +153,6 @@ def append_new_customers(store: ReportStore, star: Star) -> DataFrame:
     return store.report.read().where(F.col(REPORT.id_column) > last_id)
 
 
-def _store(
-    store: ReportStore,
-    arrivals: Arrivals,
-    months: Collection[str],
-    kept: DataFrame | None,
-    still_faulty: DataFrame,
-) -> Merged:
-    """Write the sound arrivals into ``months`` of the report, and quarantine the others."""
-    sound = arrivals.rows.where(~is_faulty())
-    merged, _ = in_parallel(
-        store.spark,
-        lambda: merge.supersede(store.report, sound, REPORT_KEY, months, kept),
-        lambda: _quarantine(store, arrivals.rows, still_faulty),
-    )
-    return merged
-
-
 def _quarantine(store: ReportStore, screened: DataFrame, still_faulty: DataFrame) -> None:
     refused = screened.where(is_faulty()).select(QUARANTINE.columns)
     store.quarantine.replace(still_faulty.unionByName(refused))

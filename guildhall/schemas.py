@@ -28,14 +28,16 @@ AMOUNT = DecimalType(25, 2)
 class TableSpec:
     """A table's name and columns.
 
-    ``id_column`` holds ids that the table generates and keeps unique. ``month_column`` is the
-    date by whose month the rows are filed.
+    ``id_column`` holds ids that the table generates and keeps unique. The rows are filed by the
+    month of the date ``month_column``, or in so many ``buckets`` by a hash of ``bucket_column``.
     """
 
     name: str
     schema: StructType
     id_column: str | None = None
     month_column: str | None = None
+    bucket_column: str | None = None
+    buckets: int = 32
 
     @property
     def columns(self) -> list[str]:

@@ -5,10 +5,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from guildhall.schemas import SRC1_ORDERS
-from guildhall.sources.landing import land_new_files
+from guildhall.sources.landing import FileFormat, land_new_files
+from guildhall.storage.files import Folder
 from guildhall.storage.table import Table
 
-# UTF-8 with a header; records end in a bare line feed. Quotes are doubled inside quotes, where line
+# UTF-8 with a header; records end in a line feed. Quotes are doubled inside quotes, where line
 # breaks may also stand. An empty field is null and "" is empty text. White space and backslashes
 # mean nothing special.
 CSV_FORMAT = {
@@ -20,22 +21,29 @@ CSV_FORMAT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_HEADER_BYTES = 1024
 
 
 def land_order_files(spark: SparkSession, files_dir: str, landing_dir: str) -> DataFrame:
     """Land the new order files and return the landing table.
 
     A record with a value that doesn't fit its type goes to quarantine; a file with other columns
-    is refused. Quoted line breaks keep Spark from splitting a file, so deliver many.
+    is refused. Quoted line breaks keep Spark from splitting a file, so deliver many. A file whose
+    header ends in CRLF is read with that as its line end.
     """
-    reader = (
-        spark.readStream.format("csv")
-        .options(**CSV_FORMAT, enforceSchema=False)
+    folder = Folder(spark, files_dir)
+    options = CSV_FORMAT | {
+        "enforceSchema": False,
         # Spark takes any text equal to ``nullValue`` for null, which by default includes "".
-        .option("nullValue", uuid4().hex)
+        "nullValue": uuid4().hex,
         # By default this is the NUL character, which would get lost next to a quote.
-        .option("charToEscapeQuoteEscaping", '"')
-    )
-    landing = land_new_files(reader, SRC1_ORDERS.schema, files_dir, landing_dir, SRC1_ORDERS)
-    landing.awaitTermination()
+        "charToEscapeQuoteEscaping": '"',
+    }
+
+    def options_of(path: str) -> dict:
+        header = folder.first_bytes(path, _HEADER_BYTES).partition(b"\n")[0]
+        return options | {"lineSep": "\r\n"} if header.endswith(b"\r") else options
+
+    files = FileFormat("csv", SRC1_ORDERS.schema, options_of)
+    land_new_files(spark, files, files_dir, landing_dir, SRC1_ORDERS).awaitTermination()
     return Table(spark, landing_dir, SRC1_ORDERS).read()

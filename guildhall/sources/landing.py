@@ -4,19 +4,53 @@ Landed tables have the names and layouts of the extracts, so a landing folder ca
 warehouse load as its sources.
 """
 
-from collections.abc import Callable
+import re
+from collections import defaultdict
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from guildhall.operators.joins import union_all
 from guildhall.schemas import TEXT, TableSpec, optional
 from guildhall.session import in_parallel
 from guildhall.storage.scratch import materialize
 from guildhall.storage.table import Batch, Table
 from guildhall.streaming.batches import each_batch
 
+_GLOB_SIGN = re.compile(r"[\\*?\[\]{}]")
+_LENIENT = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "raw_text",
+    "dateFormat": "yyyy-MM-dd",
+    "enableDateTimeParsingFallback": False,
+}
+
+
+@dataclass(frozen=True)
+class FileFormat:
+    """A format by Spark's name for it, the layout of its records, and a given file's options."""
+
+    name: str
+    schema: StructType
+    options_of: Callable[[str], Mapping[str, object]] = lambda path: {}
+
+    def read(self, spark: SparkSession, paths: list[str]) -> DataFrame:
+        """The files' records with their ``file``; one that can't be parsed has its ``raw_text``."""
+        alike = defaultdict(list)
+        for path in paths:
+            alike[tuple(self.options_of(path).items())].append(_GLOB_SIGN.sub(r"\\\g<0>", path))
+        schema = StructType(self.schema.fields + optional(raw_text=TEXT))
+        return union_all(
+            spark.read.options(**_LENIENT, **dict(options))
+            .load(some, self.name, schema)
+            .withColumn("file", F.col("_metadata.file_path"))
+            for options, some in alike.items()
+        )
+
 
 def malformed_records(spec: TableSpec) -> TableSpec:
     """The quarantine that goes with a landing table."""
@@ -24,8 +58,8 @@ def malformed_records(spec: TableSpec) -> TableSpec:
 
 
 def land_new_files(
-    reader: DataStreamReader,
-    file_schema: StructType,
+    spark: SparkSession,
+    file_format: FileFormat,
     files_dir: str,
     landing_dir: str,
     spec: TableSpec,
@@ -33,20 +67,17 @@ def land_new_files(
 ) -> StreamingQuery:
     """Start landing the files in ``files_dir`` that no earlier run has landed.
 
-    The folder is read as a stream that ends with the files present, because a stream's checkpoint
-    remembers which files it has seen.
+    Their names are read as a stream that ends with the files present, because a stream's
+    checkpoint remembers which it has seen.
     """
-    records = (
-        reader.schema(StructType(file_schema.fields + optional(raw_text=TEXT)))
-        .options(mode="PERMISSIVE", columnNameOfCorruptRecord="raw_text")
-        .options(dateFormat="yyyy-MM-dd", enableDateTimeParsingFallback=False)
-        .load(files_dir)
-        .withColumn("file", F.col("_metadata.file_path"))
-    )
-    spark = records.sparkSession
-
-    def land(rows: DataFrame, batch: Batch) -> None:
-        parsed = materialize(rows, spark)
+    listing = "path string, modificationTime timestamp, length long, content binary"
+    names = spark.readStream.load(files_dir, "binaryFile", listing).select("path")
+
+    def land(files: DataFrame, batch: Batch) -> None:
+        # If one name holds a glob sign, Spark lists the batch's other files twice.
+        if not (paths := sorted({file.path for file in files.collect()})):
+            return
+        parsed = materialize(file_format.read(spark, paths))
         sound, broken = parsed.where(F.isnull("raw_text")), parsed.where(F.isnotnull("raw_text"))
         in_parallel(
             spark,
@@ -54,4 +85,4 @@ def land_new_files(
             lambda: Table(spark, landing_dir, malformed_records(spec)).append(broken, batch),
         )
 
-    return each_batch(records, land, landing_dir, spec.name)
+    return each_batch(names, land, landing_dir, spec.name)

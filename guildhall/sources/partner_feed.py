@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 
 from guildhall.operators.joins import whole_rows
 from guildhall.schemas import EXT_CUSTOMERS, EXT_ORDERS, STAGING, optional
-from guildhall.sources.landing import land_new_files
+from guildhall.sources.landing import FileFormat, land_new_files
 from guildhall.sources.staging import EXT
 from guildhall.storage.table import Table, publish
 from guildhall.streaming.batches import await_all
@@ -34,10 +34,9 @@ def stage_partner_feed(
 
     A broken line goes to quarantine whole; none of its values is used.
     """
-    lines = spark.readStream.format("json")
-    orders = land_new_files(lines, ORDER_LINE, orders_dir, landing_dir, EXT_ORDERS, _flattened)
-    flat_line = EXT_CUSTOMERS.schema
-    customers = land_new_files(lines, flat_line, customers_dir, landing_dir, EXT_CUSTOMERS)
+    nested, flat = FileFormat("json", ORDER_LINE), FileFormat("json", EXT_CUSTOMERS.schema)
+    orders = land_new_files(spark, nested, orders_dir, landing_dir, EXT_ORDERS, _flattened)
+    customers = land_new_files(spark, flat, customers_dir, landing_dir, EXT_CUSTOMERS)
     await_all([orders, customers])
     landed = {spec.name: Table(spark, landing_dir, spec).read() for spec in EXT.tables}
     staged = whole_rows(EXT.wide_orders(landed), STAGING.columns).distinct().select("row.*")

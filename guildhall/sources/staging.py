@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildhall import schemas
+from guildhall.operators.hot_keys import HotKeys
 from guildhall.operators.joins import union_all
 from guildhall.schemas import LONG, STAGING, TableSpec
 from guildhall.session import in_parallel
@@ -25,6 +26,12 @@ class Lookup:
     table: TableSpec
     ids: list[str]
 
+    def folded(self, records: DataFrame) -> DataFrame:
+        """Each distinct record with its count, named after the ``record``, unless that is done."""
+        if self.record in records.columns:
+            return records
+        return records.groupBy(self.table.columns).agg(F.count("*").alias(self.record))
+
 
 @dataclass(frozen=True)
 class SourceSystem:
@@ -46,9 +53,9 @@ class SourceSystem:
         ``copies`` says how many equal rows a row stands for.
         """
         orders, copies = extracts[self.orders.name], F.lit(1).cast(LONG)
+        hot_keys = HotKeys(orders, *(lookup.ids for lookup in self.lookups))
         for lookup in self.lookups:
-            records = extracts[lookup.table.name].groupBy(lookup.table.columns)
-            orders = orders.join(records.agg(F.count("*").alias(lookup.record)), lookup.ids)
+            orders = hot_keys.join(orders, lookup.folded(extracts[lookup.table.name]), lookup.ids)
             copies *= F.col(lookup.record)
         return orders.select(*STAGING.columns, copies.alias("copies"))
 

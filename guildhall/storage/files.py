@@ -34,6 +34,10 @@ class Folder:
         with closing(self._files.open(self._path_of(self._path, name))) as stream:
             return stream.readAllBytes().decode()
 
+    def first_bytes(self, name: str, count: int) -> bytes:
+        with closing(self._files.open(self._path_of(self._path, name))) as stream:
+            return bytes(stream.readNBytes(count))
+
     def size(self) -> int:
         """The bytes of all files at or below the location."""
         return self._files.getContentSummary(self._path).getLength()

@@ -1,5 +1,6 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import atexit
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -20,9 +21,11 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="guildhall-"))
+    own = tempfile.TemporaryDirectory(prefix="guildhall-", ignore_cleanup_errors=True)
+    atexit.register(own.cleanup)
+    context.setCheckpointDir(own.name)
     return context.getCheckpointDir()
 
 
@@ -62,20 +65,40 @@ def materialize_measured(
     return materialize(watched, reader), seen.get
 
 
-def reusable(rows: DataFrame) -> DataFrame:
-    """``rows`` for several readers. Scanning twice is cheaper than writing; shuffling isn't."""
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    return materialize(rows) if "Exchange hashpartitioning" in plan else rows
+class Passes:
+    """The state of an iteration. Storing a pass removes the table of the pass before it."""
+
+    def __init__(self) -> None:
+        self._made: list[str] = []
+
+    def store(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """``materialize_measured`` for rows that replace those stored before."""
+        outer, earlier = _made_in_scope.get(), self._made
+        with _recording() as self._made:
+            stored = materialize_measured(rows, **measures)
+        if outer is not None:
+            outer.extend(self._made)
+        for folder in earlier:
+            Folder(rows.sparkSession, folder).remove()
+        return stored
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables that the block itself made, once it ends."""
+    with _recording() as made:
+        try:
+            yield
+        finally:
+            for folder in made:
+                Folder(spark, folder).remove()
+
+
+@contextmanager
+def _recording() -> Iterator[list[str]]:
     made: list[str] = []
     token = _made_in_scope.set(made)
     try:
-        yield
+        yield made
     finally:
         _made_in_scope.reset(token)
-        for folder in made:
-            Folder(spark, folder).remove()

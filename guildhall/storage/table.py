@@ -7,8 +7,7 @@ that lists the folders in use::
     <root>/<table>/data/<write>/[month=2024-07-01/]part-*.parquet
     <root>/<table>/versions/0000000007.json
 
-A failed write leaves the table as it was, months that a write doesn't touch keep their files,
-and nothing is ever deleted.
+A failed write leaves the table as it was, and parts that a write doesn't touch keep their files.
 """
 
 import json
@@ -23,10 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from guildhall.functions.dates import month_of
 from guildhall.schemas import TableSpec
+from guildhall.storage import amendments, catalog
 from guildhall.storage.constraints import (
-    ConstraintError,
     conform,
     require_columns,
     require_ids_above,
@@ -34,14 +32,11 @@ from guildhall.storage.constraints import (
 )
 from guildhall.storage.files import Folder
 from guildhall.storage.literals import literal_rows
+from guildhall.storage.parts import UNDATED, in_months, outside_months, part_of
 from guildhall.storage.scratch import fresh_folder, observed
 
 log = logging.getLogger(__name__)
 
-# Months are named by their first day, as in "2024-07-01". Rows without a date, and all rows of a
-# table that isn't filed by month, count as this one.
-UNDATED = "undated"
-
 
 class Batch(NamedTuple):
     """One micro-batch of a named stream."""
@@ -50,24 +45,38 @@ class Batch(NamedTuple):
     number: int
 
 
+class Draft(NamedTuple):
+    """Rows that are written but not yet part of their table."""
+
+    folders: list[str]
+    rows: int
+    greatest_id: int
+    measures: dict[str, Any]
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
     folders: list[str] = field(default_factory=list)
+    amendments: list[str] = field(default_factory=list)
     adopted: str | None = None
     adopted_months_replaced: list[str] = field(default_factory=list)
     last_id: int = 0
     last_batches: dict[str, int] = field(default_factory=dict)
     layout: dict = field(default_factory=dict)
+    catalog_names: list[str] = field(default_factory=list)
 
-    def emptied(self, months: Collection[str] | None = None) -> Self:
-        """This version without its rows, or without those of some months."""
-        if months is None:
-            return replace(self, folders=[], adopted=None, adopted_months_replaced=[])
+    def emptied(self, parts: Collection[str] | None) -> Self:
+        """This version without its rows, or without those of some parts."""
+        if parts is None:
+            return replace(
+                self, folders=[], amendments=[], adopted=None, adopted_months_replaced=[]
+            )
         return replace(
             self,
-            folders=[name for name in self.folders if _month_of_folder(name) not in months],
-            adopted_months_replaced=sorted({*self.adopted_months_replaced, *months}),
+            folders=[name for name in self.folders if _part_of_folder(name) not in parts],
+            amendments=[] if parts else self.amendments,
+            adopted_months_replaced=sorted({*self.adopted_months_replaced, *parts}),
         )
 
 
@@ -76,7 +85,7 @@ def _latest_version(versions: Folder) -> _Version:
     return _Version(**json.loads(versions.read_text(name))) if name else _Version()
 
 
-def _month_of_folder(folder: str) -> str:
+def _part_of_folder(folder: str) -> str:
     return folder.partition("=")[2] or UNDATED
 
 
@@ -94,6 +103,7 @@ class Table:
         self._versions = Folder(spark, f"{self.location}/versions")
         self._version = _latest_version(self._versions)
         self._scans: dict[frozenset[str], DataFrame] = {}
+        self._own_writes: list[str] = []
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, name: str) -> Self:
@@ -113,44 +123,62 @@ class Table:
         """The greatest id that the table has held, so that no id is ever given twice."""
         return self._version.last_id
 
-    def month(self) -> Column:
-        """The name of the month under which a row is filed."""
-        if not self.spec.month_column:
-            return F.lit(UNDATED)
-        return F.coalesce(month_of(self.spec.month_column).cast("string"), F.lit(UNDATED))
+    def part(self) -> Column:
+        """The name of the month or bucket under which a row is filed."""
+        return part_of(self.spec)
 
-    def months(self) -> list[str]:
-        """The months for which rows have been written, in order."""
-        return sorted(set(map(_month_of_folder, self._version.folders)))
+    def parts(self) -> list[str]:
+        """The parts for which rows have been written, in order."""
+        return sorted(set(map(_part_of_folder, self._version.folders)))
 
-    def folders(self, months: Collection[str] | None = None) -> list[str]:
-        """The Parquet folders written for the current rows, or for those of some months."""
+    def amended_parts(self) -> set[str]:
+        """The parts in which amendments have taken the place of filed rows."""
+        return self._parts_of(self._amendments()) if self._version.amendments else set()
+
+    def folders(self, parts: Collection[str] | None = None) -> list[str]:
+        """The Parquet folders written for the filed rows, or for those of some parts."""
         return [
             self._path(folder)
             for folder in self._version.folders
-            if months is None or _month_of_folder(folder) in months
+            if parts is None or _part_of_folder(folder) in parts
         ]
 
+    def amendment_folders(self) -> list[str]:
+        return list(map(self._path, self._version.amendments))
+
     def retired_folders(self) -> list[str]:
         """The folders of earlier or failed writes that hold none of the current rows."""
-        in_use = {folder.partition("/")[0] for folder in self._version.folders}
+        current = self._version.folders + self._version.amendments
+        in_use = {folder.partition("/")[0] for folder in current}
         writes = Folder(self.spark, self._path("")).names()
         return [self._path(write) for write in writes if write not in in_use]
 
-    def read(self, months: Collection[str] | None = None) -> DataFrame:
-        """The current rows. Given ``months``, the folders of other months aren't even listed."""
-        parts = [self._scan(folders)] if (folders := self.folders(months)) else []
+    def remove_own_retired_folders(self) -> None:
+        """Remove those retired folders that this very object wrote. No others are ever removed."""
+        retired = self.retired_folders()
+        for folder in self._own_writes:
+            if folder in retired:
+                Folder(self.spark, folder).remove()
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The current rows. Given ``parts``, the folders of other parts aren't even listed."""
+        if not self._version.amendments or (parts is not None and not parts):
+            return self.filed(parts)
+        several = len(self._version.amendments) > 1
+        pending = self._amendments()
+        pending = pending if parts is None else pending.where(self.part().isin(*parts))
+        return amendments.apply(self.filed(parts), pending, self.spec, several)
+
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """``read`` the parts into which some other rows would fall."""
+        return self.read(self._parts_of(rows))
+
+    def filed(self, parts: Collection[str] | None = None) -> DataFrame:
+        """``read`` without the amendments."""
+        scans = [self._scan(folders)] if (folders := self.folders(parts)) else []
         if self._version.adopted:
-            adopted = self._scan([self._version.adopted])
-            replaced = self._version.adopted_months_replaced
-            if months is not None:
-                adopted = adopted.where(self.month().isin([m for m in months if m not in replaced]))
-            elif replaced:
-                adopted = adopted.where(~self.month().isin(replaced))
-            parts.append(adopted)
-        if not parts:
-            return literal_rows(self.spark, [], self.spec.schema.toNullable())
-        return reduce(DataFrame.union, parts)
+            scans.append(self._scan([self._version.adopted]).where(self._adopted_rows(parts)))
+        return reduce(DataFrame.union, scans or [self._scan([])])
 
     def has_taken(self, batch: Batch | None) -> bool:
         """Whether a micro-batch is stored already, as it may be when a stream resumes."""
@@ -158,9 +186,13 @@ class Table:
             return False
         return batch.number <= self._version.last_batches.get(batch.stream, -1)
 
-    def recreate(self) -> None:
-        """Drop the table if it exists and create it empty; its ids start again at 1."""
-        self._publish(_Version())
+    def recreate(self, rows: DataFrame | None = None) -> None:
+        """Drop the table and create it anew in one step, empty or with ``rows``; ids restart."""
+        fresh = _Version(catalog_names=self._version.catalog_names)
+        if rows is not None:
+            draft = self.draft(rows)
+            fresh = replace(fresh, folders=draft.folders, last_id=draft.greatest_id)
+        self._publish(fresh)
 
     def adopt(self, path: str, ids_above: int = 0) -> None:
         """Create the table from an existing Parquet data set, without copying it.
@@ -174,98 +206,172 @@ class Table:
             return
         if self.exists:
             raise FileExistsError(self.location)
+        if self.spec.bucket_column:
+            raise ValueError(f"{self.spec.name} is filed in buckets and can't be adopted")
         rows = self.spark.read.parquet(path)
         require_columns(rows, self.spec)
         greatest = rows.agg(F.max(self.spec.id_column or F.lit(0))).first()[0] or 0
         self._publish(_Version(adopted=adopted, last_id=max(greatest, ids_above)))
 
+    def name_in_catalog(self, name: str) -> None:
+        """Show the current rows as the view ``schema.table``, which every write keeps current."""
+        if name in self._version.catalog_names:
+            self._show_in_catalog()
+        else:
+            names = [*self._version.catalog_names, name]
+            self._publish(replace(self._version, catalog_names=names))
+
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, whose ids must be new. A ``batch`` is added once, however often it comes."""
         if self.spec.id_column:
             rows = require_ids_above(rows, self.spec, self.last_id)
-        self._write(rows, self._version, batch, {})
+        self.replace(rows, [], batch)
 
     def replace(
         self,
         rows: DataFrame,
-        months: Collection[str] | None = None,
+        parts: Collection[str] | None = None,
         batch: Batch | None = None,
+        *,
+        old_ids_once: bool = False,
         **measures: Column,
     ) -> dict[str, Any]:
-        """Put ``rows`` in the place of the whole table, or of the given months only.
+        """Put ``rows`` in the place of the whole table, or of the given parts only.
 
-        Rows of other months are added to those. Returns the values of the aggregates ``measures``,
-        which may use undeclared columns too.
+        Rows of other parts are added to those, and amended parts are rewritten along. A caller who
+        vouches for ``old_ids_once`` has only the new ids checked. Returns the values of the
+        aggregates ``measures``, which may use undeclared columns too.
         """
-        return self._write(rows, self._version.emptied(months), batch, measures)
-
-    def replace_with_exactly(self, rows: DataFrame, count: int) -> None:
-        """``replace`` the whole table, unless there turn out to be more or fewer rows."""
-        self._write(rows, self._version.emptied(), None, {}, count)
-
-    def compact(self) -> None:
-        """Rewrite the table into few large files, after many small appends or an adoption."""
-        rows = self.read()
-        self.replace(rows if self.spec.month_column else rows.hint("rebalance"))
+        if self.has_taken(batch):
+            return {}
+        if parts and (along := self.amended_parts().difference(parts)):
+            rows = rows.unionByName(self.read(along), allowMissingColumns=True)
+            parts = along.union(parts)
+        draft = self.draft(rows, old_ids_once=old_ids_once, **measures)
+        self.commit(draft, parts, batch)
+        return draft.measures
+
+    def amend(self, rows: DataFrame, removed: Column, **measures: Column) -> dict[str, Any]:
+        """Add the rows with new ids, and let the others stand in for the stored row with theirs.
+
+        Those that are ``removed`` take it away. No stored file is rewritten, so a row must stay in
+        its part, and may come only once. Returns the values of the aggregates ``measures``.
+        """
+        marked = amendments.mark(rows, self._version.number + 1, removed)
+        is_new = F.col(self.spec.id_column) > self.last_id
+        place = F.when(is_new, self.part()).otherwise(amendments.FOLDER)
+        draft = self.draft(
+            marked, place=place, also=amendments.MARKS, old_ids_once=True, **measures
+        )
+        self.commit(draft, [])
+        return draft.measures
 
-    def _write(
+    def draft(
         self,
         rows: DataFrame,
-        kept: _Version,
-        batch: Batch | None,
-        measures: dict[str, Column],
-        count: int | None = None,
-    ) -> dict[str, Any]:
-        """Write ``rows``, check them, and only then publish them beside what is ``kept``."""
-        if self.has_taken(batch):
-            return {}
+        *,
+        place: Column | None = None,
+        also: Iterable[str] = (),
+        file_rows: int = 0,
+        old_ids_once: bool = False,
+        **measures: Column,
+    ) -> Draft:
+        """Write ``rows`` and check their constraints, without making them visible.
+
+        Each goes to the subfolder ``place``, by default its part, with the declared columns and
+        ``also`` some others. With a limit of ``file_rows``, the caller has dealt them out to tasks.
+        """
+        write = uuid4().hex
+        self._own_writes.append(self._path(write))
+        in_subfolders = place is not None or self.spec.month_column or self.spec.bucket_column
+        subfolder = ["month" if self.spec.month_column else "part"] if in_subfolders else []
+        if subfolder:
+            rows = rows.withColumn(*subfolder, self.part() if place is None else place)
+            # Rebalancing splits a big part over many tasks and gives a small one a single file.
+            rows = rows if file_rows else rows.hint("rebalance", *subfolder)
         own = {"written": F.count("*"), "greatest_id": F.max(self.spec.id_column or F.lit(0))}
-        folders, seen = self._write_folders(rows, measures | own)
-        if count not in (None, seen["written"]):
-            raise ConstraintError(f"{self.spec.name} needs {count} rows, not {seen['written']}")
-        if self.spec.id_column and seen["written"] > 1:
-            require_unique_ids(self._scan(map(self._path, folders)), self.spec)
+        rows, observation = observed(rows, **measures, **own)
+        writer = conform(rows, self.spec, *also, *subfolder).write.partitionBy(subfolder)
+        writer.option("maxRecordsPerFile", file_rows).parquet(self._path(write))
+
+        seen, folders = observation.get, [write]
+        if subfolder:
+            folders = [f"{write}/{name}" for name in Folder(self.spark, self._path(write)).names()]
+        count, greatest_id = seen.pop("written"), seen.pop("greatest_id") or 0
+        draft = Draft(folders if count else [], count, greatest_id, seen)
+        if self.spec.id_column and count > 1 and (greatest_id > self.last_id or not old_ids_once):
+            is_new = F.col(self.spec.id_column) > self.last_id
+            in_doubt = self.drafted(draft).where(is_new | F.lit(not old_ids_once))
+            require_unique_ids(in_doubt, self.spec)
+        return draft
+
+    def drafted(self, draft: Draft) -> DataFrame:
+        """A draft's rows, read back from its files."""
+        return self._scan(map(self._path, draft.folders))
+
+    def commit(
+        self, draft: Draft, replacing: Collection[str] | None = None, batch: Batch | None = None
+    ) -> None:
+        """Make a draft visible, in place of the whole table or of the parts it is ``replacing``.
+
+        Those must be none, or include all amended ones.
+        """
+        kept = self._version.emptied(replacing)
+        amending = [name for name in draft.folders if _part_of_folder(name) == amendments.FOLDER]
         self._publish(
             replace(
                 kept,
-                folders=kept.folders + (folders if seen["written"] else []),
-                last_id=max(kept.last_id, seen["greatest_id"] or 0),
+                folders=kept.folders + [name for name in draft.folders if name not in amending],
+                amendments=kept.amendments + amending,
+                last_id=max(kept.last_id, draft.greatest_id),
                 last_batches={**kept.last_batches, **dict([batch] if batch else [])},
             )
         )
-        log.info("%s: wrote %d rows", self.location, seen["written"])
-        return {name: seen[name] for name in measures}
-
-    def _write_folders(
-        self, rows: DataFrame, measures: dict[str, Column]
-    ) -> tuple[list[str], dict[str, Any]]:
-        write = uuid4().hex
-        if not self.spec.month_column:
-            rows, seen = observed(rows, **measures)
-            conform(rows, self.spec).write.parquet(self._path(write))
-            return [write], seen.get
-        # Rebalancing splits a big month over many tasks and gives a small one a single file.
-        filed = rows.withColumn("month", self.month()).hint("rebalance", "month")
-        filed, seen = observed(filed, **measures)
-        conform(filed, self.spec, "month").write.partitionBy("month").parquet(self._path(write))
-        months = Folder(self.spark, self._path(write)).names()
-        return [f"{write}/{month}" for month in months], seen.get
+        log.info("%s: wrote %d rows", self.location, draft.rows)
 
     def _path(self, folder: str) -> str:
         return f"{self.location}/data/{folder}"
 
+    def _parts_of(self, rows: DataFrame) -> set[str]:
+        return set(rows.agg(F.collect_set(self.part())).first()[0])
+
     def _scan(self, paths: Iterable[str]) -> DataFrame:
         """Written folders never change, so their files are listed only once."""
-        paths = frozenset(paths)
+        if not (paths := frozenset(paths)):
+            return literal_rows(self.spark, [], self.spec.schema.toNullable())
         if paths not in self._scans:
-            self._scans[paths] = self.spark.read.schema(self.spec.schema).parquet(*sorted(paths))
+            files = self.spark.read.schema(self.spec.schema).parquet(*sorted(paths))
+            self._scans[paths] = files.selectExpr(*(f"`{name}`" for name in self.spec.columns))
         return self._scans[paths]
 
+    def _amendments(self) -> DataFrame:
+        return amendments.read(self.spark, self.amendment_folders(), self.spec)
+
+    def _adopted_rows(self, months: Collection[str] | None) -> str:
+        """SQL for the rows of the adopted data set that still count, in all or some months."""
+        replaced = self._version.adopted_months_replaced
+        if months is None:
+            return outside_months(self.spec, replaced)
+        return in_months(self.spec, set(months).difference(replaced))
+
     def _publish(self, version: _Version) -> None:
         layout = {**vars(self.spec), "schema": self.spec.schema.jsonValue()}
         version = replace(version, number=self._version.number + 1, layout=layout)
         self._versions.write_once(f"{version.number:010}.json", json.dumps(asdict(version)))
         self._version = version
+        if version.catalog_names:
+            self._show_in_catalog()
+
+    def _show_in_catalog(self) -> None:
+        version, data = self._version, Folder(self.spark, self._path("")).uri()
+        sources = [catalog.files(data, version.folders)] if version.folders else []
+        if version.adopted:
+            sources.append(f"{catalog.files(version.adopted)} WHERE {self._adopted_rows(None)}")
+        rows = catalog.rows_of(self.spec, sources)
+        if version.amendments:
+            rows = amendments.apply_in_sql(rows, catalog.files(data, version.amendments), self.spec)
+        for name in version.catalog_names:
+            catalog.show(self.spark, name, rows)
 
 
 def stored_tables(spark: SparkSession, root: str) -> list[Table]:

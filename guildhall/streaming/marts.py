@@ -17,7 +17,7 @@ from guildhall.storage.table import Batch, Table
 from guildhall.streaming.batches import each_batch
 from guildhall.warehouse.star import Star
 
-REPORTED_ORDERS = TableSpec("reported_orders", FACT.schema)
+REPORTED_ORDERS = TableSpec("reported_orders", FACT.schema, bucket_column="customer_id")
 DAILY_INCOME = TableSpec(
     "daily_income",
     StructType(
@@ -40,16 +40,16 @@ def keep_customer_report(
 ) -> list[StreamingQuery]:
     """Keep the customer report in ``root`` equal to a rebuild over all orders seen so far.
 
-    Each batch recomputes its own customers. A row that comes to break a constraint moves from the
-    report to the quarantine.
+    Each batch recomputes its own customers, from their buckets of the past orders, and writes only
+    their rows. A row that comes to break a constraint moves from the report to the quarantine.
     """
     spark = orders.sparkSession
 
     def recompute(rows: DataFrame, batch: Batch) -> None:
         seen = Table(spark, root, REPORTED_ORDERS)
         seen.append(rows, batch)
-        star = Star.read(spark, warehouse_dir).with_orders(seen.read())
         customers = materialize(rows.select("customer_id").distinct())
+        star = Star.read(spark, warehouse_dir).with_orders(seen.read_beside(customers))
         recompute_customers(ReportStore(spark, root), star, customers, remove_faulty=True)
 
     return [each_batch(orders, recompute, root, "customer_report", every)]
@@ -119,7 +119,7 @@ def keep_shopping_spells(
         if not seen["reach"]:
             return
         table = Table(spark, root, SPELLS)
-        months = [month for month in table.months() if month >= seen["reach"]]
+        months = [month for month in table.parts() if month >= seen["reach"]]
         stored = table.read(months)
         touched = joined_spells(stored.join(days, "customer_id", "semi").unionByName(days))
         table.replace(stored.join(days, "customer_id", "anti").unionByName(touched), months, batch)

@@ -5,17 +5,19 @@ allowed, so that state could never be dropped, and it would pin a hot key to one
 """
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BinaryType, StructType
 
+from guildhall.functions.text import fingerprint
 from guildhall.operators.joins import keys_in_common
 from guildhall.schemas import SRC2_CATALOGUE, SRC2_ORDERS, STAGING, TableSpec, required
 from guildhall.session import in_parallel
 from guildhall.sources.staging import SRC2, SYSTEMS, consolidate, read_extracts
-from guildhall.storage.scratch import materialize_measured
+from guildhall.storage.scratch import materialize, materialize_measured
 from guildhall.storage.table import Batch, Table
 from guildhall.streaming.batches import each_batch, interleave, rows_of
 
@@ -38,14 +40,14 @@ _MATCH_COLUMNS = [
 ]
 
 
-def _for_matching(name: str, source: TableSpec) -> TableSpec:
+def _for_matching(name: str, source: TableSpec, bucket_column: str | None = None) -> TableSpec:
     fields = [source.schema[column] for column in _MATCH_COLUMNS if column in source.columns]
-    return TableSpec(name, StructType(fields))
+    return TableSpec(name, StructType(fields), bucket_column=bucket_column)
 
 
 CATALOGUE_MATCHES = _for_matching("orders_with_catalogue", STAGING)
-PAST_ORDERS = _for_matching("past_catalogue_orders", SRC2_ORDERS)
-PAST_ENTRIES = _for_matching("past_catalogue_entries", SRC2_CATALOGUE)
+PAST_ORDERS = _for_matching("past_catalogue_orders", SRC2_ORDERS, "product_id")
+PAST_ENTRIES = _for_matching("past_catalogue_entries", SRC2_CATALOGUE, "product_id")
 
 
 def stage_order_streams(
@@ -53,21 +55,23 @@ def stage_order_streams(
 ) -> list[StreamingQuery]:
     """Append the four systems' order streams, by table name, to ``STREAMED_STAGING``.
 
-    Orders are completed from the tables in ``lookups_dir``. A row that is already staged is
-    dropped. For that only the SHA-256 fingerprints of the batch's months are read, not their rows.
+    Orders are completed from the tables in ``lookups_dir``, which are prepared once, when the
+    stream starts. A row that is already staged is dropped. For that only the SHA-256 fingerprints
+    of the batch's months are read, not their rows.
     """
     stream = interleave(orders)
     spark = stream.sparkSession
-    lookups = [lookup.table for system in SYSTEMS for lookup in system.lookups]
+    lookups = [lookup for system in SYSTEMS for lookup in system.lookups]
+    records = read_extracts(spark, lookups_dir, [lookup.table for lookup in lookups])
+    steps = (partial(materialize, each.folded(records[each.table.name])) for each in lookups)
+    prepared = dict(zip(records, in_parallel(spark, *steps)))
 
     def stage(rows: DataFrame, _: Batch) -> None:
         table = Table(spark, root, STREAMED_STAGING)
         arrived = {system.orders.name: rows_of(rows, system.orders) for system in SYSTEMS}
-        staged = consolidate({**read_extracts(spark, lookups_dir, lookups), **arrived})
-        fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*STAGING.columns)), 256))
-        staged, seen = materialize_measured(
-            staged.withColumn(FINGERPRINT, fingerprint), spark, months=F.collect_set(table.month())
-        )
+        staged = consolidate(prepared | arrived)
+        staged = staged.withColumn(FINGERPRINT, fingerprint(STAGING.columns))
+        staged, seen = materialize_measured(staged, spark, months=F.collect_set(table.part()))
         known = keys_in_common(table.read(seen["months"]), staged, [FINGERPRINT])
         table.append(staged.join(known, FINGERPRINT, "anti"))
 
@@ -79,7 +83,8 @@ def match_orders_to_catalogue(
 ) -> list[StreamingQuery]:
     """Append each pair of an order and its catalogue entry to ``CATALOGUE_MATCHES``, once.
 
-    Either may come first. A pair is found in the batch that brings the later of the two.
+    Either may come first. A pair is found in the batch that brings the later of the two. Both
+    histories are filed by a hash of the product, and a batch reads only its own products' buckets.
     """
     spark = orders.sparkSession
     [ids] = (lookup.ids for lookup in SRC2.lookups)
@@ -88,9 +93,13 @@ def match_orders_to_catalogue(
         past_orders = Table(spark, root, PAST_ORDERS)
         past_entries = Table(spark, root, PAST_ENTRIES)
         new_orders, new_entries = rows_of(rows, PAST_ORDERS), rows_of(rows, PAST_ENTRIES)
-        pairs = new_orders.join(past_entries.read().union(new_entries), ids).unionByName(
-            past_orders.read().join(new_entries, ids)
+        entries, waiting = in_parallel(
+            spark,
+            lambda: past_entries.read_beside(new_orders),
+            lambda: past_orders.read_beside(new_entries),
         )
+        pairs = new_orders.join(entries.union(new_entries), ids)
+        pairs = pairs.unionByName(waiting.join(new_entries, ids))
         # The pairs go first: once the inputs are stored, they would count as past on a retry.
         Table(spark, root, CATALOGUE_MATCHES).append(pairs, batch)
         in_parallel(

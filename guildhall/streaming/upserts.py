@@ -1,7 +1,8 @@
 """Merging a stream of wide orders into the warehouse, so that late rows never undo newer ones.
 
 A streaming aggregate remembers the winning version of each key and emits it whenever the key comes
-again. Each micro-batch is then an ordinary merge of winners.
+again. Each micro-batch is then an ordinary merge of winners. Any lateness is allowed, so no key is
+ever forgotten; the state lives on disk, and an order takes a fixed hundred bytes or so of it.
 """
 
 from collections.abc import Callable
@@ -11,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from guildhall.functions.dates import utc_now
-from guildhall.functions.nulls import any_null, complete
-from guildhall.schemas import ORDER_NATURAL_KEY, Dimension
+from guildhall.functions.nulls import any_null
+from guildhall.schemas import Dimension
+from guildhall.session import keep_state_on_disk
 from guildhall.storage.scratch import materialize
 from guildhall.storage.table import Batch
 from guildhall.streaming.batches import each_batch
@@ -33,9 +35,10 @@ def merge_member_stream(
 ) -> list[StreamingQuery]:
     """Keep a dimension current from wide orders, quarantining those with an incomplete key."""
     spark = orders.sparkSession
+    keep_state_on_disk(spark)
 
     def merge(versions: DataFrame, _: Batch) -> None:
-        merge_members(Warehouse(spark, warehouse_dir), dimension, versions, clock())
+        merge_members(Warehouse(spark, warehouse_dir), dimension, versions, clock(), amend=True)
 
     def quarantine(rejected: DataFrame, _: Batch) -> None:
         quarantine_incomplete(Warehouse(spark, warehouse_dir), rejected, dimension.key)
@@ -52,17 +55,19 @@ def merge_order_stream(
 ) -> list[StreamingQuery]:
     """Keep the fact current from wide orders, holding back those that can't be resolved."""
     spark = orders.sparkSession
+    keep_state_on_disk(spark)
 
     def merge(states: DataFrame, _: Batch) -> None:
         warehouse = Warehouse(spark, warehouse_dir)
         # A stateful query's own session turns adaptive execution off, and skew handling with it.
-        facts.merge_orders(warehouse, materialize(states, spark), warehouse.star(), clock())
+        resolved = facts.resolve_fingerprints(materialize(states, spark), warehouse.star())
+        facts.merge_resolved(warehouse, resolved, clock())
 
     def hold_back(rows: DataFrame, _: Batch) -> None:
         warehouse = Warehouse(spark, warehouse_dir)
-        facts.hold_back_unresolved(warehouse, rows, warehouse.star())
+        facts.hold_back_unresolved(warehouse, rows, warehouse.star(), clock())
 
-    winners = facts.furthest_states(orders.where(complete(ORDER_NATURAL_KEY)), ORDER_NATURAL_KEY)
+    winners = facts.fingerprinted_states(orders)
     return [
         each_batch(winners, merge, warehouse_dir, "order_merge", every),
         each_batch(orders, hold_back, warehouse_dir, "order_hold_back", every),

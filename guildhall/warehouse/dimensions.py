@@ -43,15 +43,17 @@ def merge_members(
     run_time: datetime,
     *,
     restamp: bool = True,
+    amend: bool = False,
 ) -> Merged:
     """Merge one version per member into the stored dimension.
 
     With ``restamp`` every matched row gets the run time as its load time; without, only those
     that really change, which keeps the next report refresh small. Newcomers are numbered in key
     order, since their ids break ties in reports and so must not depend on how the input is split.
+    A small batch should ``amend`` the dimension rather than rewrite it.
     """
-    table = warehouse.table(dimension.table)
-    return merge.upsert(table, versions, dimension.key, run_time, restamp=restamp, in_order=True)
+    table, key = warehouse.table(dimension.table), dimension.key
+    return merge.upsert(table, versions, key, run_time, restamp=restamp, in_order=True, amend=amend)
 
 
 def _trial_merge(

@@ -2,14 +2,17 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from guildhall import defaults
-from guildhall.functions.nulls import names_where
+from guildhall.functions.dates import wall_clock
+from guildhall.functions.nulls import complete, names_where
 from guildhall.functions.orders import is_dated, status_progress
+from guildhall.functions.text import fingerprint
 from guildhall.operators import merge
+from guildhall.operators.hot_keys import HotKeys
 from guildhall.operators.merge import INSERTED, Merged
 from guildhall.schemas import (
     CRAFTSMAN,
@@ -21,6 +24,8 @@ from guildhall.schemas import (
     PRODUCT,
     STAGING,
     TEXT,
+    TIMESTAMP,
+    Dimension,
     TableSpec,
     required,
 )
@@ -32,8 +37,11 @@ from guildhall.warehouse.store import Warehouse
 
 ORDER_STATE = ["order_completion_date", "order_status"]
 HELD_BACK = TableSpec(
-    "held_back_orders", StructType(STAGING.schema.fields + required(reasons=TEXT))
+    "held_back_orders",
+    StructType(STAGING.schema.fields + required(reasons=TEXT, held_at=TIMESTAMP)),
 )
+# Products go first, so that their long descriptions don't ride through the other shuffles.
+_JOIN_ORDER = (PRODUCT, CRAFTSMAN, CUSTOMER)
 
 
 def resolve_keys(staged: DataFrame, star: Star, *also: str) -> DataFrame:
@@ -41,60 +49,106 @@ def resolve_keys(staged: DataFrame, star: Star, *also: str) -> DataFrame:
 
     Of the staged columns that the fact lacks, only those named ``also`` are kept.
     """
-    # Products go first, so that their long descriptions don't ride through the other shuffles.
-    for dimension in (PRODUCT, CRAFTSMAN, CUSTOMER):
-        ids = star.members(dimension).select(*dimension.key, dimension.id)
-        staged = staged.drop(dimension.id).join(ids, dimension.key)
-    return staged.select(
+    return _with_warehouse_ids(staged, star, "inner").select(
         PRODUCT.id, CRAFTSMAN.id, CUSTOMER.id, "order_created_date", *ORDER_STATE, *also
     )
 
 
-def furthest_states(orders: DataFrame, key: list[str]) -> DataFrame:
-    """One state per dated order: the latest completion date, then the furthest status."""
+def _with_warehouse_ids(staged: DataFrame, star: Star, how: str) -> DataFrame:
+    hot_keys = HotKeys(staged, *(dimension.key for dimension in DIMENSIONS))
+    for dimension in _JOIN_ORDER:
+        ids = star.members(dimension).select(*dimension.key, dimension.id)
+        staged = hot_keys.join(staged.drop(dimension.id), ids, dimension.key, how)
+    return staged
+
+
+def furthest_states(orders: DataFrame, key: list[str], **also: Column) -> DataFrame:
+    """One state per dated order: the latest completion date, then the furthest status.
+
+    Any aggregates ``also`` given come along.
+    """
     state = F.struct("order_completion_date", status_progress().alias("progress"), "order_status")
     return (
         orders.where(is_dated())
         .groupBy(key)
-        .agg(F.max(state).alias("state"))
-        .select(*key, *(f"state.{column}" for column in ORDER_STATE))
+        .agg(F.max(state).alias("state"), *(value.alias(name) for name, value in also.items()))
+        .select(*key, *(f"state.{column}" for column in ORDER_STATE), *also)
     )
 
 
+def fingerprinted_states(staged: DataFrame) -> DataFrame:
+    """``furthest_states`` by fingerprints of the complete natural keys, which may be very long."""
+    marks = map(_fingerprint, DIMENSIONS)
+    keyed = staged.where(complete(ORDER_NATURAL_KEY))
+    orders = keyed.select("order_created_date", *marks, *ORDER_STATE)
+    return furthest_states(orders, orders.drop(*ORDER_STATE).columns)
+
+
+def resolve_fingerprints(states: DataFrame, star: Star) -> DataFrame:
+    """``resolve_keys`` for ``fingerprinted_states``."""
+    for dimension in _JOIN_ORDER:
+        ids = star.members(dimension).select(_fingerprint(dimension), dimension.id)
+        states = states.join(ids, dimension.name).drop(dimension.name)
+    return states
+
+
+def _fingerprint(dimension: Dimension) -> Column:
+    return fingerprint(dimension.key).alias(dimension.name)
+
+
 def merge_orders(warehouse: Warehouse, staged: DataFrame, star: Star, run_time: datetime) -> Merged:
     """Merge staged orders into the stored fact, under the ids of the dimensions of ``star``."""
-    states = furthest_states(resolve_keys(staged, star), FACT_KEY)
+    return merge_resolved(warehouse, resolve_keys(staged, star), run_time)
+
+
+def merge_resolved(warehouse: Warehouse, orders: DataFrame, run_time: datetime) -> Merged:
+    """Merge orders that have their warehouse ids into the stored fact."""
+    states = furthest_states(orders, FACT_KEY)
     return merge.upsert(warehouse.table(FACT), states, FACT_KEY, run_time)
 
 
-def _unresolved(staged: DataFrame, star: Star) -> DataFrame:
-    """The staged rows that lack a date or a dimension row, with the ``reasons``."""
-    reasons = {"undated": ~is_dated()}
-    for dimension in DIMENSIONS:
-        found = f"{dimension.name}_found"
-        keys = star.members(dimension).select(*dimension.key, F.lit(True).alias(found))
-        staged = staged.join(keys, dimension.key, "left")
-        reasons[f"unknown_{dimension.name}"] = F.isnull(found)
-    return staged.withColumn("reasons", names_where(reasons)).where(F.col("reasons") != "")
+def _looked_up(staged: DataFrame, star: Star, *also: str) -> DataFrame:
+    """Every staged row, as ``resolve_keys`` gives it or, with its reasons, as ``unresolved``."""
+    rows = staged.withColumn("sent_ids", F.struct(*(dimension.id for dimension in DIMENSIONS)))
+    rows = _with_warehouse_ids(rows, star, "left")
+    unknown = {f"unknown_{dimension.name}": F.isnull(dimension.id) for dimension in DIMENSIONS}
+    reasons = names_where({"undated": ~is_dated()} | unknown)
+    sent_ids = {dimension.id: f"sent_ids.{dimension.id}" for dimension in DIMENSIONS}
+    as_sent = F.struct(*(sent_ids.get(c, c) for c in STAGING.columns), reasons.alias("reasons"))
+    unresolved = F.when(reasons != "", as_sent).alias("unresolved")
+    return rows.select(*FACT_KEY, *ORDER_STATE, *also, unresolved)
+
+
+def _resolved(looked_up: DataFrame) -> DataFrame:
+    return looked_up.where(F.isnull("unresolved.reasons"))
+
+
+def _unresolved(looked_up: DataFrame, *also: str) -> DataFrame:
+    return looked_up.where(F.isnotnull("unresolved.reasons")).select("unresolved.*", *also)
+
+
+def _hold_back(warehouse: Warehouse, looked_up: DataFrame, run_time: datetime) -> None:
+    side_table = warehouse.table(HELD_BACK)
+    merge.append_unseen(side_table, _unresolved(looked_up), held_at=wall_clock(run_time))
 
 
-def hold_back_unresolved(warehouse: Warehouse, staged: DataFrame, star: Star) -> None:
+def hold_back_unresolved(
+    warehouse: Warehouse, staged: DataFrame, star: Star, run_time: datetime
+) -> None:
     """Keep the staged rows that can't become facts yet in a side table, once each."""
-    merge.append_unseen(warehouse.table(HELD_BACK), _unresolved(staged, star))
+    _hold_back(warehouse, _looked_up(staged, star), run_time)
 
 
 def release_held_back(warehouse: Warehouse, run_time: datetime) -> Merged:
     """Merge the held-back orders that resolve by now, and only then take them off the side table.
 
-    They may have waited for long, so they compete with the stored state rather than overwrite it.
+    A fact row that has been loaded since its order was held back is newer, and stays as it is.
     """
-    star, side_table = warehouse.star(), warehouse.table(HELD_BACK)
-    held = side_table.read()
-    resolved = materialize(resolve_keys(held, star))
-    rivals = star.orders.join(resolved, FACT_KEY, "semi").select(resolved.columns)
-    states = furthest_states(resolved.union(rivals), FACT_KEY)
-    merged = merge.upsert(warehouse.table(FACT), states, FACT_KEY, run_time)
-    side_table.replace(_unresolved(held, star).select(HELD_BACK.columns).distinct())
+    side_table = warehouse.table(HELD_BACK)
+    looked_up = materialize(_looked_up(side_table.read(), warehouse.star(), "held_at"))
+    states = furthest_states(_resolved(looked_up), FACT_KEY, held_at=F.max("held_at"))
+    merged = merge.upsert(warehouse.table(FACT), states, FACT_KEY, run_time, known_since="held_at")
+    side_table.replace(_unresolved(looked_up, "held_at").distinct())
     return merged
 
 
@@ -115,11 +169,11 @@ def upsert_orders(
         lambda: Warehouse.trial(spark, data_dir, [FACT]),
         lambda: delivered_orders(read_extracts(spark, data_dir)),
     )
-    star = Star.read(spark, data_dir)
+    looked_up = materialize(_looked_up(staged, Star.read(spark, data_dir)))
     merged, _ = in_parallel(
         spark,
-        lambda: merge_orders(warehouse, staged, star, run_time),
-        lambda: hold_back_unresolved(warehouse, staged, star),
+        lambda: merge_resolved(warehouse, _resolved(looked_up), run_time),
+        lambda: _hold_back(warehouse, looked_up, run_time),
     )
     is_new = F.col("outcome") == INSERTED
     return merged.rows.select(

@@ -1,13 +1,14 @@
 """Reading the order fact together with its dimensions."""
 
 from collections.abc import Callable
-from functools import cache, partial
+from functools import cache, cached_property, partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildhall.functions.orders import lead_days, report_period
+from guildhall.operators.hot_keys import HotKeys
 from guildhall.operators.joins import union_all
 from guildhall.schemas import (
     CRAFTSMAN,
@@ -22,6 +23,7 @@ from guildhall.schemas import (
 from guildhall.sources.parquet import read_table
 from guildhall.storage.table import publish
 
+ORDER_DETAILS = "order_details"
 LOAD_DAYS = [f"{dimension.name}_load_day" for dimension in DIMENSIONS]
 
 
@@ -35,7 +37,7 @@ class Star:
     """The four warehouse tables, each opened when it is first used.
 
     All dimensions grow with the business, so no join forces a broadcast: Spark broadcasts a side
-    while it measures it as small, and otherwise shuffles and splits the hot keys.
+    while it measures it as small, and otherwise the join is shuffled with its hot keys split.
     """
 
     def __init__(self, open_table: Callable[[TableSpec], DataFrame]):
@@ -68,6 +70,17 @@ class Star:
     def orders(self) -> DataFrame:
         return self.table(FACT)
 
+    @cached_property
+    def _hot_keys(self) -> HotKeys:
+        ids = (dimension.id for dimension in DIMENSIONS)
+        return HotKeys(self.orders, *([name] for name in ids if name in self.orders.columns))
+
+    def look_up(
+        self, orders: DataFrame, members: DataFrame, dimension: Dimension, how: str = "inner"
+    ) -> DataFrame:
+        """Join rows that come from the fact to rows that come from a dimension, by its id."""
+        return self._hot_keys.join(orders, members, [dimension.id], how)
+
     def priced_orders(self, *known_in: Dimension) -> DataFrame:
         """Orders with their product's type and price, if they also find a row in ``known_in``.
 
@@ -78,9 +91,9 @@ class Star:
         orders = self.orders
         for dimension in known_in:
             ids = self.members(dimension).select(dimension.id, load_day(dimension))
-            orders = orders.join(ids, dimension.id)
+            orders = self.look_up(orders, ids, dimension)
         columns = PRODUCT.id, "product_type", "product_price", load_day(PRODUCT)
-        return orders.join(self.products.select(*columns), PRODUCT.id)
+        return self.look_up(orders, self.products.select(*columns), PRODUCT)
 
     def flat_orders(self, how: str = "inner") -> DataFrame:
         """Orders with all their dimensions' columns; load times become ``<name>_load_dttm``."""
@@ -89,7 +102,7 @@ class Star:
         for dimension in (CUSTOMER, CRAFTSMAN, PRODUCT):
             members = self.members(dimension)
             renamed = members.withColumnRenamed("load_dttm", f"{dimension.name}_load_dttm")
-            orders = orders.join(renamed, dimension.id, how)
+            orders = self.look_up(orders, renamed, dimension, how)
         return orders
 
     def row_counts(self, where: Column | None = None) -> dict[str, int]:
@@ -121,4 +134,4 @@ def order_details(spark: SparkSession, data_dir: str, output_dir: str | None = N
         lead_days(),
         report_period(),
     )
-    return publish(details, "order_details", output_dir, month_column="report_period")
+    return publish(details, ORDER_DETAILS, output_dir, month_column="report_period")

@@ -51,6 +51,8 @@ def test_housekeeping_lists_what_compaction_retired(spark, root, capsys):
     publish(spark.range(10, numPartitions=4), "numbers", root)
     scattered = Table.open(spark, root, "numbers").folders()
     run(f"maintain compact-table --root-dir {root} --table numbers")
+    done = json.loads(capsys.readouterr().out)
+    assert (done["files_before"], done["files_after"]) == (4, 1)
     run(f"maintain list-retired-folders --root-dir {root}")
     assert json.loads(capsys.readouterr().out) == scattered
     assert len(Table.open(spark, root, "numbers").read().inputFiles()) == 1

@@ -8,6 +8,7 @@ from unittest.mock import MagicMock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from guildhall.schemas import EXT_ORDERS, SRC1_ORDERS
 from guildhall.sources import databases
@@ -16,6 +17,7 @@ from guildhall.sources.landing import malformed_records
 from guildhall.sources.parquet import read_table
 from guildhall.sources.partner_feed import stage_partner_feed
 from guildhall.sources.staging import EXT
+from guildhall.storage.constraints import ConstraintError
 from guildhall.storage.table import Table
 from tests.comparison import values
 from tests.samples import write_tables
@@ -74,6 +76,15 @@ def test_malformed_records_are_quarantined_and_each_file_lands_once(spark, tmp_p
     assert quarantined(spark, root, SRC1_ORDERS) == broken
 
 
+def test_files_with_either_line_end_land_side_by_side(spark, tmp_path, root):
+    emails = ["plain", '"quoted, twice"', '""', ""]
+    records = [record(order_id=n, customer_email=email) for n, email in enumerate(emails)]
+    deliver(tmp_path / "files", "unix.csv", HEADER, *records)
+    files = deliver(tmp_path / "files", "windows [1] 100%.csv", HEADER, *records, end="\r\n")
+    landed = values(land_order_files(spark, files, root), "order_id", "customer_email")
+    assert landed[::2] == landed[1::2] == list(enumerate(["plain", "quoted, twice", "", None]))
+
+
 def test_a_file_with_other_columns_is_refused(spark, tmp_path, root):
     header = HEADER.replace("customer_email", "customer_phone")
     files = deliver(tmp_path / "files", "a.csv", header, record(order_id=1))
@@ -122,6 +133,33 @@ def test_a_database_is_copied_exactly(spark, partner_database, awkward_dir, tmp_
         assert values(read_table(spark, root, spec)) == values(read_table(spark, awkward_dir, spec))
 
 
+@pytest.mark.parametrize("failing", EXT.tables, ids=lambda spec: spec.name)
+def test_a_copy_of_the_wrong_size_leaves_its_whole_system_as_it_was(
+    spark, partner_database, root, monkeypatch, failing
+):
+    read = databases._read_in_shares
+
+    def losing_a_row(*arguments):
+        rows, count = read(*arguments)
+        return rows.limit(count - 1) if arguments[-1] == failing else rows, count
+
+    monkeypatch.setattr(databases, "_read_in_shares", losing_a_row)
+    with pytest.raises(ConstraintError, match=f"{failing.name} needs"):
+        databases.extract_databases(spark, {"ext": partner_database}, root)
+    assert not any(Table(spark, root, spec).exists for spec in EXT.tables)
+
+
+def test_ids_in_steps_and_an_outlier_are_shared_evenly(spark, partner_database, tmp_path):
+    rows = [{"order_id": n} for n in [*range(-1600, 1600, 8), 2**62, None]]
+    sources = write_tables(tmp_path, ext_product_orders=rows)
+    read_table(spark, sources, EXT_ORDERS).write.jdbc(partner_database.url, EXT_ORDERS.name)
+    database = databases.Database(partner_database.url, connections=4)
+    with databases.transaction(spark, database) as statement:
+        read, count = databases._read_in_shares(spark, statement, database, {}, EXT_ORDERS)
+    shares = [size for _, size in values(read.groupBy(F.spark_partition_id()).count())]
+    assert sum(shares) == count == 402 and max(shares) < 0.35 * count
+
+
 def test_nobody_can_change_a_pinned_database(spark, partner_database):
     with databases.transaction(spark, partner_database) as reader:
         databases.pin_state(reader, partner_database, EXT.tables)

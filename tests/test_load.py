@@ -192,20 +192,31 @@ def test_twins_are_folded_and_a_second_repair_changes_nothing(spark, given, root
     assert values(Warehouse(spark, root).table(TWIN_MAP).read()) == [("customer", 2, 1)]
 
 
-def test_released_orders_never_undo_a_newer_state(spark, given, root, tmp_path):
+@pytest.mark.parametrize(("days", "status"), [(3, "done"), (None, "cancelled")])
+def test_released_orders_never_undo_a_newer_state(spark, given, root, tmp_path, days, status):
     stale, missed = (wide_order(n, f"2024-03-0{n}", None, "created") | product(2) for n in (1, 2))
     early = given(src1_orders_wide=[stale, missed, wide_order(3) | product(3)])
     warehouse = Warehouse(spark, root)
-    facts.hold_back_unresolved(warehouse, load.stage(spark, early), warehouse.star())
-    finished = wide_order(1, "2024-03-01") | product(2)
+    facts.hold_back_unresolved(warehouse, load.stage(spark, early), warehouse.star(), LOADED)
+    finished = wide_order(1, "2024-03-01", days, status) | product(2)
     later = write_tables(tmp_path / "later", src1_orders_wide=[finished])
     load.load_warehouse(spark, later, root, NIGHT)
 
     assert maintenance.release_orders(spark, root, NEXT_NIGHT) == 1
     warehouse = Warehouse(spark, root)
-    assert values(warehouse.star().orders, "order_created_date", "order_status") == [
-        (date(2024, 3, 1), "done"),
-        (date(2024, 3, 2), "created"),
+    assert values(warehouse.star().orders, "order_created_date", "order_status", "load_dttm") == [
+        (date(2024, 3, 1), status, NIGHT),
+        (date(2024, 3, 2), "created", NEXT_NIGHT),
     ]
     held = warehouse.table(facts.HELD_BACK).read()
     assert values(held, "order_id", "reasons") == [(3, "unknown_product")]
+
+
+def test_a_released_order_overwrites_a_state_from_before_it_was_held_back(spark, given, root):
+    data_dir = given(f_order=[order(1)], src1_orders_wide=[wide_order(1, status="cancelled")])
+    nothing_known = Warehouse(spark, f"{root}/elsewhere").star()
+    staged = load.stage(spark, data_dir)
+    facts.hold_back_unresolved(Warehouse(spark, root), staged, nothing_known, NIGHT)
+    assert maintenance.release_orders(spark, root, NEXT_NIGHT) == 0
+    orders = Star.read(spark, root).orders
+    assert values(orders, "order_id", "order_status", "load_dttm") == [(1, "cancelled", NEXT_NIGHT)]

@@ -9,10 +9,11 @@ import pytest
 
 from guildhall.plans import maintenance, nightly
 from guildhall.plans import report as jobs
-from guildhall.report import delta
+from guildhall.report import checks, delta
 from guildhall.report.screening import screened_rows
 from guildhall.report.store import BEGINNING, ReportStore
 from guildhall.schemas import REPORT
+from guildhall.storage.table import Table
 from guildhall.warehouse.star import Star
 from tests.comparison import values
 from tests.samples import LOADED, craftsman, customer, one_of_each, order, product, write_tables
@@ -152,8 +153,8 @@ def test_values_that_the_report_cannot_hold_are_named(measure):
     ]
 
 
-@pytest.mark.parametrize("broadcast_ids", [0, delta.BROADCAST_IDS])
-def test_a_change_is_a_load_strictly_after_midnight(spark, warehouse, broadcast_ids, configure):
+@pytest.mark.parametrize("bitmap_words", [1, delta.BITMAP_WORDS])
+def test_a_change_is_a_load_strictly_after_midnight(spark, warehouse, bitmap_words, configure):
     configure({"spark.sql.session.timeZone": "Asia/Kolkata"})
     midnight = datetime(2024, 7, 1)
     loads = [None, midnight, midnight.replace(microsecond=1)]
@@ -164,7 +165,7 @@ def test_a_change_is_a_load_strictly_after_midnight(spark, warehouse, broadcast_
         d_product=[product(n, load_dttm=load) for n, load in enumerate(loads)],
         f_order=[*orders, order(99, product_id=2, customer_id=9)],
     )
-    changed = delta.orders_changed_since(Star.read(spark, data_dir), midnight.date(), broadcast_ids)
+    changed = delta.orders_changed_since(Star.read(spark, data_dir), midnight.date(), bitmap_words)
     assert [n for (n,) in values(changed, "order_id")] == [2, 12, 20, 21, 22]
 
 
@@ -207,6 +208,83 @@ def test_orders_move_the_watermark_only_if_asked(spark, warehouse, root, follow_
     assert status.watermark_written == last_load.date()
 
 
+def test_a_refresh_writes_only_the_rows_of_a_customer_who_buys_every_month(spark, warehouse, root):
+    dimensions = {
+        "d_craftsman": [craftsman(1, **SETTLED)],
+        "d_product": [product(1, **SETTLED)],
+        "d_customer": [customer(1), *(customer(n, **SETTLED) for n in range(2, 9))],
+    }
+    old = [
+        order(100 * n + month, f"2023-{month:02}-05", customer_id=n, **SETTLED)
+        for n in range(1, 9)
+        for month in range(1, 13)
+    ]
+    jobs.rebuild_report(spark, warehouse(**dimensions, f_order=old), root, LOADED)
+    ids = stored(spark, root, "id", "customer_id", "report_period")
+    files = set(ReportStore(spark, root).report.read().inputFiles())
+
+    later = warehouse(**dimensions, f_order=[*old, order(1, "2023-12-06", load_dttm=LATER)])
+    jobs.refresh_report(spark, later, root, RUN_TIME)
+    now = set(ReportStore(spark, root).report.read().inputFiles())
+    assert files < now
+    written = spark.read.parquet(*now - files)
+    assert values(written, "customer_id", "customer_ltv") == 12 * [(1, 130)]
+    assert stored(spark, root, "id", "customer_id", "report_period") == ids
+    assert jobs.stale_report_rows(spark, later, root).isEmpty()
+
+
+def test_a_rebuild_that_fails_leaves_the_old_report(spark, grown, root, monkeypatch):
+    def fail(*_, **__):
+        raise OSError("the cluster went away")
+
+    before = stored(spark, root)
+    monkeypatch.setattr(Table, "draft", fail)
+    with pytest.raises(OSError):
+        jobs.rebuild_report(spark, grown, root, RUN_TIME)
+    assert stored(spark, root) == before and ReportStore(spark, root).watermark() == BEGINNING
+
+
+def test_the_first_a_normal_and_an_idle_watermark(spark, grown):
+    star, run_day = Star.read(spark, grown), RUN_TIME.date()
+    assert delta.measure_delta(star, BEGINNING, RUN_TIME) == (5, LATER.date())
+    assert delta.measure_delta(star, date(2024, 6, 2), RUN_TIME) == (3, LATER.date())
+    assert delta.measure_delta(star, date(2024, 7, 2), RUN_TIME) == (0, run_day)
+
+
+def test_three_runs_are_logged_and_their_totals_add_up(spark, warehouse, root):
+    first = warehouse(f_order=[order(1)])
+    grown = warehouse(
+        d_customer=[customer(1), customer(2, load_dttm=LATER)],
+        f_order=[order(1), order(2, customer_id=2), order(3, None, customer_id=2)],
+    )
+    stores = {"0": ReportStore(spark, root)}
+    for day, state in enumerate([first, grown, grown], 1):
+        jobs.refresh_report(spark, state, root, RUN_TIME.replace(day=day))
+        stores[str(day)] = ReportStore(spark, root)
+    june, july = LOADED.date(), LATER.date()
+    assert values(stores["3"].run_log.read()) == [
+        (date(2024, 8, 1), BEGINNING, 1, 1, 1, 0, 0, 1, june),
+        (date(2024, 8, 2), june, 3, 2, 1, 1, 1, 2, july),
+        (date(2024, 8, 3), july, 2, 1, 0, 1, 1, 2, july),
+    ]
+    assert values(checks.control_totals(stores, "run")) == [
+        ("0", 0, 0, 0, 0, BEGINNING),
+        ("1", 1, 1, 1, 1, june),
+        ("2", 2, 2, 2, 2, july),
+        ("3", 2, 2, 2, 3, july),
+    ]
+
+
+def test_a_stale_row_and_its_quarantined_successor_count_once(spark, warehouse, root):
+    orders = [order(1), order(2)]
+    jobs.rebuild_report(spark, warehouse(f_order=orders), root, LOADED)
+    homeless = customer(1, customer_address=None, load_dttm=LATER)
+    later = warehouse(f_order=orders, d_customer=[homeless])
+    jobs.refresh_report(spark, later, root, RUN_TIME)
+    accounts = "orders", "reported", "quarantined", "stale", "unaccounted"
+    assert values(jobs.reconcile_report(spark, later, root), *accounts) == [(2, 0, 2, 2, 0)]
+
+
 def test_a_backfill_leaves_other_months_and_the_watermark_alone(spark, grown, root):
     before = ReportStore(spark, root)
     jobs.backfill_report(spark, grown, root, APRIL, APRIL)
@@ -250,7 +328,11 @@ def test_after_a_reset_the_next_refresh_takes_the_whole_history(spark, grown, ro
 def test_a_nightly_run_leaves_the_report_equal_to_a_rebuild(spark, small_dir, root):
     maintenance.adopt_warehouse(spark, small_dir, root)
     jobs.rebuild_report(spark, root, root, datetime(2024, 12, 15, 4))
-    _, status = nightly.run_nightly(spark, small_dir, root, root, datetime(2025, 1, 1, 3))
+    maintenance.publish_catalog(spark, root, root, "nightly")
+    loads, status = nightly.run_nightly(spark, small_dir, root, root, datetime(2025, 1, 1, 3))
+    sizes = {load.table_name: load.rows_after for load in loads}
+    sizes["customer_report_datamart"] = status.report_rows
+    assert {name: spark.newSession().table(f"nightly.{name}").count() for name in sizes} == sizes
     assert status.rows_inserted and 0 < status.rows_updated < status.report_rows
 
     # A stored row stays when its successor is refused; nothing else may differ.

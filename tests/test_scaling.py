@@ -1,19 +1,23 @@
 """What the physical plans must look like for the jobs to hold up on a cluster."""
 
 import re
+from collections import Counter
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from guildhall.analytics import customers, sales
-from guildhall.operators.joins import join_summary, keys_in_common, whole_rows
+from guildhall.operators.joins import join_summary, keys_in_common, whole_rows, with_totals
+from guildhall.quality import identity
 from guildhall.report import delta, measures
+from guildhall.schemas import CUSTOMER
 from guildhall.sources.staging import delivered_orders, read_extracts
 from guildhall.storage.scratch import materialize
+from guildhall.warehouse import facts
 from guildhall.warehouse.star import Star
 from tests.comparison import values
-from tests.samples import customer, wide_order, write_tables
+from tests.samples import customer, one_of_each, wide_order, write_tables
 
 
 @pytest.fixture
@@ -69,10 +73,48 @@ def test_the_report_reduces_before_it_shuffles_and_needs_no_window(spark, small_
     assert not re.search("Window|Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
-def test_changed_ids_are_broadcast_only_while_they_are_few(spark, small_dir, many_tasks, plan_of):
+def test_the_corporate_customer_is_split_in_the_real_joins(spark, tmp_path, many_tasks, configure):
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    members = [customer(n) for n in range(2000)]
+    orders = [wide_order(n) | members[n % 2000 if n % 3 else 0] for n in range(9000)]
+    tables = one_of_each() | {"d_customer": members, "ext_customers": members}
+    data_dir = write_tables(tmp_path, **tables, f_order=orders, ext_product_orders=orders)
+    star, delivered = Star.read(spark, data_dir), delivered_orders(read_extracts(spark, data_dir))
+    for joined in (
+        delivered,
+        facts.resolve_keys(delivered, star),
+        star.flat_orders(),
+        star.look_up(star.orders, star.customers, CUSTOMER, "semi"),
+        delta.orders_changed_since(star, date(2024, 1, 1)),
+    ):
+        rows = values(joined, "customer_id", F.spark_partition_id())
+        assert [buyer for buyer, _ in rows] == sorted(order["customer_id"] for order in orders)
+        shares = Counter(task for buyer, task in rows if buyer == 0)
+        assert max(shares.values()) < 0.4 * shares.total()
+
+
+def test_changed_orders_are_sifted_exactly_even_by_a_tiny_bitmap(spark, small_dir, plan_of):
     star, watermark = Star.read(spark, small_dir), date(2024, 12, 1)
-    assert "Broadcast" in plan_of(delta.orders_changed_since(star, watermark))
-    assert "Broadcast" not in plan_of(delta.orders_changed_since(star, watermark, broadcast_ids=1))
+    exact, folded = (delta.orders_changed_since(star, watermark, words) for words in (1 << 20, 2))
+    assert plan_of(folded).count("partial_bit_or") == 3
+    assert values(folded, "order_id") == values(exact, "order_id")
+
+
+def test_a_crowd_with_one_name_and_birthday_is_paired_in_several_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "32"})
+    crowd = [customer(1, customer_id=n) for n in range(2000)]
+    pairs = identity.customer_lookalike_pairs(spark, write_tables(tmp_path, d_customer=crowd))
+    shares = [rows for _, rows in values(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(shares) == 2000 * 1999 // 2 and max(shares) < 0.4 * sum(shares)
+
+
+def test_rows_meet_their_totals_without_a_hot_task(hot_rows, configure):
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    rows = with_totals(hot_rows, "key", "id", peers=F.count("*"))
+    rows = rows.withColumn("task", F.spark_partition_id())
+    hot = [row for row in rows.collect() if row.key == 0]
+    assert {row.peers for row in hot} == {len(hot)} == {10_000}
+    assert len({row.task for row in hot}) == 20
 
 
 def test_a_ranking_drops_its_losers_before_the_shuffle(spark, small_dir, plan_of):

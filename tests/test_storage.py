@@ -11,9 +11,11 @@ from pyspark.sql.types import StructType
 
 from guildhall.schemas import DATE, LONG, TEXT, TableSpec, optional, required
 from guildhall.session import in_parallel
+from guildhall.storage import compaction
+from guildhall.storage.compaction import compact
 from guildhall.storage.constraints import ConstraintError
 from guildhall.storage.literals import literal_rows
-from guildhall.storage.scratch import materialize, reusable, scratch_scope, shared_folder
+from guildhall.storage.scratch import Passes, materialize, scratch_scope, shared_folder
 from guildhall.storage.table import UNDATED, Batch, Table, publish
 from tests.comparison import values
 from tests.samples import write_rows
@@ -51,7 +53,7 @@ def test_a_missing_table_reads_as_empty_with_its_columns(spark, root):
 
 def test_replacing_a_month_keeps_the_files_of_the_others(spark, root, table):
     others = table.folders(["2024-05-01", UNDATED])
-    table.replace(notes(spark, (3, "new", JUNE)), months=["2024-06-01"])
+    table.replace(notes(spark, (3, "new", JUNE)), parts=["2024-06-01"])
     reopened = Table.open(spark, root, "notes")
     assert values(reopened.read(), "id") == [(1,), (3,), (5,)]
     assert reopened.folders(["2024-05-01", UNDATED]) == others
@@ -90,10 +92,11 @@ def test_the_latest_of_many_versions_is_read(spark, root, table):
     assert values(Table(spark, root, NOTES).read()) == STORED[:1]
 
 
-def test_a_copy_of_the_wrong_size_is_refused(spark, root, table):
-    with pytest.raises(ConstraintError, match="needs 2 rows, not 1"):
-        table.replace_with_exactly(notes(spark, STORED[0]), 2)
-    assert values(Table(spark, root, NOTES).read()) == STORED
+def test_a_draft_is_invisible_until_it_is_committed(spark, root, table):
+    draft = table.draft(notes(spark, STORED[0]))
+    assert draft.rows == 1 and values(Table(spark, root, NOTES).read()) == STORED
+    table.commit(draft)
+    assert values(Table(spark, root, NOTES).read()) == STORED[:1]
 
 
 def test_a_writer_never_undoes_a_write_that_it_has_not_seen(spark, root, table):
@@ -129,7 +132,7 @@ def test_adopted_files_are_overlaid_but_never_changed(spark, root, tmp_path):
     table = Table(spark, root, NOTES)
     for _ in range(2):
         table.adopt(str(original))
-    table.replace(notes(spark, (6, "new", MAY)), months=["2024-05-01"])
+    table.replace(notes(spark, (6, "new", MAY)), parts=["2024-05-01"])
     assert values(table.read(), "id") == [(2,), (5,), (6,)]
     assert values(table.read(["2024-05-01", UNDATED]), "id") == [(5,), (6,)]
     assert original.read_bytes() == content
@@ -143,14 +146,100 @@ def test_files_that_lack_a_column_are_not_adopted(spark, root, tmp_path):
         Table(spark, root, NOTES).adopt(str(tmp_path / "ids"))
 
 
-def test_compaction_keeps_the_rows_and_retires_the_old_folders(spark, table):
-    table.append(notes(spark, (6, "more", MAY)), Batch("a", 3))
-    old_writes = {str(Path(folder).parent) for folder in table.folders()}
-    table.compact()
-    assert values(table.read()) == [*STORED, (6, "more", MAY)]
-    assert len(table.read().inputFiles()) == 3
-    assert set(table.retired_folders()) == old_writes
-    assert table.has_taken(Batch("a", 3))
+def test_the_months_of_an_adopted_table_are_pushed_to_its_scan(spark, root, tmp_path, capsys):
+    days = [date(2023, 12, 31), date(2024, 1, 1), date(2024, 2, 29), date(2024, 3, 1), None]
+    write_rows(tmp_path / "notes", NOTES, as_dicts((n, "", day) for n, day in enumerate(days)))
+    table = Table(spark, root, NOTES)
+    table.adopt(str(tmp_path / "notes"))
+    some = table.read(["2023-12-01", "2024-01-01", "2024-03-01"])
+    assert values(some, "id") == [(0,), (1,), (3,)]
+    some.explain("formatted")
+    pushed = "And(GreaterThanOrEqual(day,2023-12-01),LessThanOrEqual(day,2024-01-31))"
+    assert pushed in capsys.readouterr().out
+    table.replace(notes(spark), parts=["2024-02-01", UNDATED])
+    assert values(table.read()) == values(some)
+
+
+def amend(table, *rows):
+    table.amend(notes(table.spark, *rows), removed=F.col("text") == "gone")
+
+
+def test_amendments_change_rows_but_no_file_until_their_part_is_rewritten(spark, root, table):
+    files = set(table.read().inputFiles())
+    amend(table, (1, "first", MAY), (2, "gone", JUNE), (6, "new", JUNE))
+    amend(table, (1, "second", MAY))
+    expected = [(1, "second", MAY), STORED[2], (6, "new", JUNE)]
+    assert values(Table(spark, root, NOTES).read()) == expected
+    assert values(table.read(["2024-06-01"])) == expected[2:]
+    assert files < set(table.read().inputFiles())
+
+    table.replace(notes(spark, (2, "back", JUNE)), parts=["2024-06-01"])
+    assert values(table.read()) == [expected[0], (2, "back", JUNE), STORED[2]]
+    assert not table.amendment_folders()
+
+
+def test_amendments_are_folded_in_once_they_outweigh_the_table(table, monkeypatch):
+    monkeypatch.setattr(compaction, "AMENDMENTS_BETWEEN_LOOKS", 1)
+    pending = []
+    for number in range(3):
+        amend(table, (1, str(number), MAY))
+        compaction.compact_if_outgrown(table)
+        pending.append(len(table.amendment_folders()))
+    assert pending[0] == 1 and 0 in pending
+    assert values(table.read()) == [(1, "2", MAY), *STORED[1:]]
+
+
+def test_compaction_rewrites_only_scattered_months_and_keeps_the_rows(spark, root, table):
+    more = [(n, "more", MAY) for n in range(6, 30)]
+    table.append(notes(spark, *more), Batch("a", 3))
+    untouched, appended = table.folders(["2024-06-01", UNDATED]), Path(table.folders()[-1]).parent
+    reopened = Table(spark, root, NOTES)
+    done = compact(reopened, file_rows=10)
+    assert values(reopened.read()) == STORED + more and reopened.has_taken(Batch("a", 3))
+    assert reopened.folders(["2024-06-01", UNDATED]) == untouched
+
+    sizes = values(reopened.read(["2024-05-01"]).groupBy(F.input_file_name()).count(), "count")
+    assert max(sizes) <= (10,) and len(sizes) <= 1 + 25 // 5
+    assert done == compaction.Compaction(4, 2 + len(sizes), ["2024-05-01"], [str(appended)])
+    assert appended.exists() and compact(reopened, file_rows=10).parts_rewritten == []
+
+
+def test_compaction_removes_only_what_the_same_job_wrote(spark, table):
+    table.append(notes(spark, (6, "more", MAY)))
+    appended = Path(table.folders()[-1])
+    assert compact(table).retired_folders == [] and not appended.exists()
+
+
+def test_a_compaction_that_would_change_a_row_is_refused(spark, root, table, monkeypatch):
+    amend(table, (1, "may", MAY))
+    draft = table.draft
+    monkeypatch.setattr(table, "draft", lambda rows, **how: draft(rows.replace("may", "x"), **how))
+    with pytest.raises(ConstraintError, match="would change its rows"):
+        compact(table)
+    assert values(Table(spark, root, NOTES).read()) == STORED
+
+
+def test_a_catalog_name_shows_the_current_rows_after_every_kind_of_write(spark, root, tmp_path):
+    write_rows(tmp_path / "notes", NOTES, as_dicts(STORED))
+    Table(spark, root, NOTES).adopt(str(tmp_path / "notes"))
+    reader = spark.newSession()
+
+    def refused(table):
+        with pytest.raises(ConstraintError):
+            table.replace(notes(spark, STORED[0], STORED[0]))
+
+    for write in [
+        *2 * [lambda table: table.name_in_catalog("shop.notes")],
+        lambda table: table.replace(notes(spark, (6, "new", MAY)), parts=["2024-05-01"]),
+        lambda table: amend(table, (6, "newer", MAY), (2, "gone", JUNE), (7, "added", None)),
+        lambda table: amend(table, (6, "newest", MAY)),
+        refused,
+        compact,
+        Table.recreate,
+    ]:
+        write(table := Table(spark, root, NOTES))
+        assert values(reader.table("shop.notes")) == values(table.read())
+        assert reader.table("shop.notes").dtypes == table.read().dtypes
 
 
 def test_publishing_again_replaces_the_table(spark, root):
@@ -169,9 +258,12 @@ def test_a_scope_removes_its_own_scratch_tables_only(spark):
     assert exists(outside) and not exists(inside)
 
 
-def test_only_rows_that_take_a_shuffle_are_stored_for_reuse(spark):
-    assert not reusable(spark.range(9).where(F.col("id") > 2)).inputFiles()
-    assert reusable(spark.range(9).groupBy((F.col("id") % 2).alias("odd")).count()).inputFiles()
+def test_an_iteration_keeps_only_its_last_pass(spark):
+    passes = Passes()
+    first, _ = passes.store(spark.range(3), rows=F.count("*"))
+    file = Path(first.inputFiles()[0].removeprefix("file://"))
+    second, seen = passes.store(first.where("id > 0"), rows=F.count("*"))
+    assert (values(second), seen, file.exists()) == ([(1,), (2,)], {"rows": 2}, False)
 
 
 def test_a_cluster_has_to_name_its_shared_folder():

@@ -1,7 +1,9 @@
 """The streaming jobs. Each is stopped after every delivery and must resume from what it stored."""
 
+from collections import Counter
 from datetime import date
 from decimal import Decimal
+from functools import partial
 from itertools import count
 
 import pytest
@@ -171,6 +173,63 @@ def test_the_report_follows_new_orders_and_drops_rows_that_break(
     assert stored(QUARANTINE) == [(1, date(2024, 4, 1), 2, "median_month_order_lead_time_days")]
 
 
+@pytest.fixture
+def traffic(monkeypatch):
+    """Runs a job; gives the rows that it wrote, and the most folders that it read, by table."""
+    written, read, commit, folders = Counter(), Counter(), Table.commit, Table.folders
+
+    def counted_commit(table, draft, *rest):
+        written[table.spec.name] += draft.rows
+        commit(table, draft, *rest)
+
+    def counted_folders(table, parts=None):
+        read[table.spec.name] = max(read[table.spec.name], len(folders(table, parts)))
+        return folders(table, parts)
+
+    def run(job):
+        monkeypatch.setattr(Table, "commit", counted_commit)
+        monkeypatch.setattr(Table, "folders", counted_folders)
+        job()
+        return +written, read
+
+    return run
+
+
+def test_a_small_batch_of_orders_costs_the_report_only_its_own_customers(
+    spark, arrivals, traffic, tmp_path, root
+):
+    members = one_of_each() | {"d_customer": list(map(customer, range(200)))}
+    data_dir = write_tables(tmp_path / "data", **members)
+    job = partial(streams.stream_report, spark, arrivals.folder, data_dir, root)
+    arrivals.deliver(FACT, *(order(n, customer_id=n) for n in range(200)))
+    job()
+    arrivals.deliver(FACT, order(200, "2024-04-01"))
+    written, read = traffic(job)
+    assert written == {marts.REPORTED_ORDERS.name: 1, REPORT.name: 2}
+    assert read[marts.REPORTED_ORDERS.name] == 2
+
+
+def test_a_small_batch_reads_one_bucket_of_the_catalogue_and_no_past_order(
+    spark, arrivals, traffic, root
+):
+    job = partial(streams.stream_catalogue_matches, spark, arrivals.folder, root)
+    for spec in (SRC2_ORDERS, SRC2_CATALOGUE):
+        arrivals.deliver(spec, *(wide_order(n) | product(n) for n in range(200)))
+    job()
+    arrivals.deliver(SRC2_ORDERS, wide_order(200))
+    written, read = traffic(job)
+    assert written == {staging.CATALOGUE_MATCHES.name: 1, staging.PAST_ORDERS.name: 1}
+    assert +read == {staging.PAST_ENTRIES.name: 1}
+
+
+def test_a_small_batch_of_customers_writes_only_them(spark, arrivals, traffic, tmp_path, root):
+    data_dir = write_tables(tmp_path / "data", d_customer=list(map(customer, range(200))))
+    maintenance.adopt_warehouse(spark, data_dir, root)
+    arrivals.deliver(SRC1_ORDERS, wide_order(1), wide_order(2) | customer(900))
+    written, _ = traffic(partial(streams.stream_customers, spark, arrivals.folder, root))
+    assert written == {CUSTOMER.table.name: 2}
+
+
 def test_daily_income_counts_each_order_once_and_rounds_only_the_total(
     spark, arrivals, stored, crash_and_resume, tmp_path, root
 ):
