@@ -1,21 +1,46 @@
-"""Forecasting each category's orders as its recent level times the market's season.
+"""Forecasting each category's orders as its share of the whole market's trend and season.
 
-The season is how the whole market moved a year earlier, from the same recent months to the month
-in question. Pooling it lets categories with a short or thin history borrow it.
+Pooling the market lets categories with a short or thin history borrow its shape. Every month of
+history enters both fits, with a weight that falls with its age.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from guildhall.functions.dates import month_of
-from guildhall.functions.orders import report_period
-from guildhall.storage.scratch import materialize_measured
+from guildhall.functions.orders import is_dated, report_period
+from guildhall.storage.scratch import materialize
 from guildhall.warehouse.star import Star
 
-RECENT_MONTHS = 6
 YEAR = 12
+# What a month weighs against the one after it: for the market's shape, and for a category's share.
+MARKET_MEMORY, SHARE_MEMORY = 0.9, 0.75
+# The pull of trend and season towards none, in orders. It decides only where history is thin.
+PRIOR_ORDERS = 5.0
+FITTING_STEPS = 50
+
+
+def market_curve(history: np.ndarray, months: int) -> np.ndarray:
+    """The expected orders of every month of ``history``, and of so many ``months`` after it.
+
+    A Poisson regression on the time and the month of the year, fitted by Newton's method.
+    """
+    time = np.arange(-len(history), months)
+    # The trend flattens with distance, so that neither a young market nor a stray date runs away.
+    trend = np.arcsinh(time / YEAR)
+    terms = np.column_stack([np.ones(len(time)), trend, np.eye(YEAR)[time % YEAR]])
+    known, weights = terms[: len(history)], MARKET_MEMORY ** -time[: len(history)]
+    pull = np.diag([1e-6] + [PRIOR_ORDERS] * (1 + YEAR))
+    effects = np.zeros(terms.shape[1])
+    effects[0] = np.log1p(history.max(initial=0))
+    for _ in range(FITTING_STEPS):
+        expected = np.exp(known @ effects)
+        slope = known.T @ (weights * (history - expected)) - pull @ effects
+        effects += np.linalg.solve(known.T * (weights * expected) @ known + pull, slope).clip(-1, 1)
+    return np.exp(terms @ effects)
 
 
 def forecast_category_orders(
@@ -24,36 +49,32 @@ def forecast_category_orders(
     """Forecast some months from the orders before them, beside the orders that really came."""
     if not 1 <= months <= YEAR:
         raise ValueError(f"can forecast 1 to {YEAR} months, not {months}")
-    star, start = Star.read(spark, data_dir), month_of(F.lit(first_month))
+    start, month = month_of(F.lit(first_month)), F.col("month")
     # Months are counted from the first one forecast, so that history is negative.
-    month = F.months_between(report_period(), start).cast("int")
-    spans = {"recent": (-RECENT_MONTHS, -1)} | {f"month_{n}": (n, n) for n in range(months)}
-    spans |= {f"{name}_last_year": (a - YEAR, b - YEAR) for name, (a, b) in spans.items()}
-    categories, market = materialize_measured(
-        star.priced_orders()
-        .where(F.isnotnull("product_type"))
-        .groupBy("product_type")
-        .agg(
-            F.min(month).alias("first"),
-            *(F.count_if(month.between(*span)).alias(name) for name, span in spans.items()),
-        )
-        .where(F.col("first") < 0),
-        first=F.min("first"),
-        **{name: F.sum(name) for name in spans},
+    counts = materialize(
+        Star.read(spark, data_dir)
+        .priced_orders()
+        .where(F.isnotnull("product_type") & is_dated())
+        .withColumn("month", F.months_between(report_period(), start).cast("int"))
+        .groupBy("product_type", "month")
+        .count()
     )
+    market = dict(counts.where(month < 0).groupBy("month").sum("count").collect())
+    past = np.arange(min(market, default=-1), 0)
+    curve = market_curve(np.array([market.get(each, 0) for each in past]), months)
+    market_since = np.cumsum((curve[: len(past)] * SHARE_MEMORY**-past)[::-1])
 
-    def season(n: int) -> float:
-        if not market["recent_last_year"] or market["first"] > -RECENT_MONTHS - YEAR:
-            return 1.0
-        return market[f"month_{n}_last_year"] * RECENT_MONTHS / market["recent_last_year"]
-
-    level = F.col("recent") / F.least(-F.col("first"), F.lit(RECENT_MONTHS))
-    forecasts = [
-        F.struct(
-            F.add_months(start, n).alias("report_period"),
-            F.col(f"month_{n}").alias("actual_orders"),
-            (level * season(n)).alias("forecast_orders"),
-        )
-        for n in range(months)
-    ]
-    return categories.select("product_type", F.inline(F.array(*forecasts)))
+    category = Window.partitionBy("product_type")
+    weighed = F.sum(F.when(month < 0, F.col("count") * F.pow(SHARE_MEMORY, -month))).over(category)
+    share = F.try_divide(weighed, F.get(F.lit(market_since), -month - 1))
+    forecasts = (
+        counts.withColumns({"share": share, "first": F.min(month).over(category)})
+        .where((month == F.col("first")) & (month < 0))
+        .select("product_type", "share", F.posexplode(F.lit(curve[-months:])).alias("month", "all"))
+    )
+    return forecasts.join(counts, ["product_type", "month"], "left").select(
+        "product_type",
+        F.add_months(start, month).alias("report_period"),
+        F.coalesce("count", F.lit(0)).alias("actual_orders"),
+        F.coalesce(F.col("share") * F.col("all"), F.lit(0.0)).alias("forecast_orders"),
+    )

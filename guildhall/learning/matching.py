@@ -1,15 +1,15 @@
 """How likely customer records of different systems are one person (Fellegi and Sunter, 1969).
 
-Two records have a *pattern*: the set of fields on which they agree, written as a bit mask. How
-often each pattern occurs is all it takes to learn, without labels, what each agreement is worth.
+Two records have a *pattern*: for each field, the level at which they agree. How often each pattern
+occurs is all it takes to learn, without labels, what each agreement is worth.
 
-No pairs of records are ever formed. Records are grouped by every combination of fields. The group
-sizes give the number of pairs that agree on at least that combination, and so the exact counts of
-all patterns. And the most telling group that a record shares with a system holds its best match.
+No pairs are formed for that. Records are grouped by every combination of levels. The group sizes
+give the number of pairs that agree at least that far, and so the exact counts of all patterns. And
+the most telling group that a record shares with a system holds its best matches.
 """
 
 from collections.abc import Iterable
-from itertools import combinations, starmap
+from itertools import combinations, product, starmap
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +18,9 @@ from pyspark.sql.types import StructType
 
 from guildhall.functions.text import email_key, non_empty
 from guildhall.learning.store import ModelStore
-from guildhall.operators.joins import spread
+from guildhall.operators.components import connected_components
+from guildhall.operators.joins import join_in_blocks, join_summary, spread
+from guildhall.operators.near_texts import near_texts
 from guildhall.schemas import CUSTOMER, DOUBLE, TEXT, required
 from guildhall.sources.parquet import read_table
 from guildhall.sources.staging import SYSTEMS, read_customer_records
@@ -28,34 +30,80 @@ from guildhall.storage.scratch import materialize
 MODEL = "customer_match_model"
 WAREHOUSE = "warehouse"
 SOURCES = [*(system.name for system in SYSTEMS), WAREHOUSE]
-FIELDS = ["given_name", "family_name", "email", "birthday", "address"]
-PATTERNS = range(1 << len(FIELDS))
+# Each field's levels of agreement above none. A level implies the one before it.
+FIELDS = [
+    ("near_name", "name"),
+    ("near_email", "email"),
+    ("birthday",),
+    ("near_address", "address"),
+]
+PATTERNS = list(product(*(range(len(levels) + 1) for levels in FIELDS)))
+LETTERS_PER_TYPO = 3
 EM_PASSES = 200
-_AGREES = np.array([[pattern >> bit & 1 for bit in range(len(FIELDS))] for pattern in PATTERNS])
+_CUSTOMER = ["source", "customer_id", "unnumbered_record"]
 _MODEL_LAYOUT = StructType(required(agreeing_fields=TEXT, pairs=DOUBLE, match_probability=DOUBLE))
 
 
-def _fields_of(pattern: int) -> list[str]:
-    return [field for field, agrees in zip(FIELDS, _AGREES[pattern]) if agrees]
+def _agreements(pattern: int) -> list[str]:
+    return [levels[level - 1] for levels, level in zip(FIELDS, PATTERNS[pattern]) if level]
 
 
 def comparable(records: DataFrame) -> DataFrame:
-    """Each distinct ``version`` of a system's customer, as hashes of its normalised ``FIELDS``.
+    """Each distinct version of a system's ``customer``, with a hash for every level of ``FIELDS``.
 
-    A missing field stays null and agrees with nothing.
+    Names are near if all their words are, in any order. E-mails are near if their mailboxes are
+    equal, and addresses if their letters and digits are. A missing field stays null and agrees with
+    nothing. A record without an id is a customer of its own, known by its values.
     """
-    name = F.lower(F.trim("customer_name"))
-    values = [
-        non_empty(F.regexp_extract(name, r"^\S+", 0)),
-        non_empty(F.regexp_extract(name, r"\s(\S+)$", 1)),
-        email_key("customer_email"),
-        F.col("customer_birthday"),
-        non_empty(F.lower(F.trim("customer_address"))),
-    ]
-    hashes = [F.when(value.isNotNull(), F.xxhash64(value)) for value in values]
-    versions = records.where(F.isnotnull("customer_id")).select("source", "customer_id", *hashes)
-    distinct = versions.toDF("source", "customer_id", *FIELDS).distinct()
-    return spread(distinct).withColumn("version", F.monotonically_increasing_id())
+    details = CUSTOMER.key + CUSTOMER.attributes
+    unnumbered = F.when(F.isnull("customer_id"), F.to_json(F.struct(*details)))
+    versions = materialize(
+        spread(records.distinct()).withColumns(
+            {
+                "unnumbered_record": unnumbered,
+                "words": F.regexp_extract_all(F.lower("customer_name"), F.lit(r"\S+"), 0),
+            }
+        )
+    )
+    email, address = email_key("customer_email"), F.lower(F.trim("customer_address"))
+    plain_address = non_empty(F.regexp_replace(address, r"[^\p{L}\p{N}]", ""))
+    values = {
+        "near_name": F.col("spellings"),
+        "name": non_empty(F.array_join("words", " ")),
+        "near_email": F.substring_index(email, "@", 1),
+        "email": email,
+        "birthday": F.col("customer_birthday"),
+        "near_address": F.coalesce(plain_address, non_empty(address)),
+        "address": non_empty(address),
+    }
+    hashes = (F.when(value.isNotNull(), F.xxhash64(value)).alias(n) for n, value in values.items())
+    spelt = join_summary(versions, _spellings(versions.select("words").distinct()), "words", "left")
+    return spread(spelt.select(F.struct(*_CUSTOMER).alias("customer"), *hashes).distinct())
+
+
+def _spellings(names: DataFrame) -> DataFrame:
+    """Each name's ``words`` as sorted classes; a word is in the class of its nearest other word."""
+    used = names.withColumn("text", F.explode("words"))
+    uses = materialize(used.groupBy("text").count())
+    near = near_texts(uses.withColumn("block", F.lit(0)))
+    near = near.where(F.col("distance").between(1, F.length("right") / LETTERS_PER_TYPO))
+    both_ways = F.array(
+        *(F.struct(F.col(a).alias("word"), F.col(b).alias("text")) for a, b in ["ab", "ba"])
+    )
+    links = (
+        near.toDF("block", "a", "b", "distance")
+        .select(F.inline(both_ways), "distance")
+        .join(uses, "text")
+        .groupBy("word")
+        .agg(F.min(F.struct("distance", -F.col("count"), "text")).text.alias("nearest"))
+        .select(F.xxhash64("word").alias("left"), F.xxhash64("nearest").alias("right"))
+    )
+    return (
+        used.withColumn("node", F.xxhash64("text"))
+        .join(connected_components(links), "node", "left")
+        .groupBy("words")
+        .agg(F.sort_array(F.collect_list(F.coalesce("component", "node"))).alias("spellings"))
+    )
 
 
 def _group_keys(records: DataFrame, patterns: Iterable[int]) -> DataFrame:
@@ -64,27 +112,25 @@ def _group_keys(records: DataFrame, patterns: Iterable[int]) -> DataFrame:
     ``rank`` is the pattern's position among the given ones.
     """
 
-    def keyed(rank: int, pattern: int) -> str:
-        parts = [str(pattern), *_fields_of(pattern)]
-        present = " AND ".join(f"{part} IS NOT NULL" for part in parts)
-        key = f"if({present}, xxhash64({', '.join(parts)}), NULL)"
-        return f"struct({rank} AS rank, {pattern} AS pattern, {key} AS key)"
+    def listed(rank: int, pattern: int) -> str:
+        return f"struct({rank} AS rank, {pattern} AS pattern, array{PATTERNS[pattern]} AS levels)"
 
-    keys = F.expr(f"inline(array({', '.join(starmap(keyed, enumerate(patterns)))}))")
-    return records.select("source", "customer_id", "version", keys).where(F.isnotnull("key"))
+    every_pattern = F.expr(f"inline(array({', '.join(starmap(listed, enumerate(patterns)))}))")
+    values = [F.array(F.lit(0), *levels)[F.col("levels")[n]] for n, levels in enumerate(FIELDS)]
+    keyed = records.select("*", every_pattern).select("customer", "rank", "pattern", *values)
+    parts = [f"part_{n}" for n in range(len(FIELDS))]
+    keyed = keyed.toDF("customer", "rank", "pattern", *parts).dropna(subset=parts)
+    return keyed.withColumn("key", F.xxhash64("pattern", *parts)).drop(*parts)
 
 
 def shared_groups(records: DataFrame) -> DataFrame:
-    """The groups that span systems, with their ``pairs`` and each system's smallest id."""
-    ids = {name: F.when(F.col("source") == name, F.col("customer_id")) for name in SOURCES}
-    sizes = [F.count(held).cast("double") for held in ids.values()]
+    """The groups that span systems, with their ``pairs`` and each system's number of records."""
+    sizes = {name: F.count_if(F.col("customer.source") == name) for name in SOURCES}
+    pairs = sum(left.cast("double") * right for left, right in combinations(sizes.values(), 2))
     return (
-        _group_keys(records, PATTERNS)
+        _group_keys(records, range(len(PATTERNS)))
         .groupBy("pattern", "key")
-        .agg(
-            sum(left * right for left, right in combinations(sizes, 2)).alias("pairs"),
-            *(F.min(held).alias(name) for name, held in ids.items()),
-        )
+        .agg(pairs.alias("pairs"), *(size.alias(name) for name, size in sizes.items()))
         .where(F.col("pairs") > 0)
     )
 
@@ -92,28 +138,29 @@ def shared_groups(records: DataFrame) -> DataFrame:
 def pattern_counts(groups: DataFrame) -> np.ndarray:
     """The number of pairs across systems with exactly each pattern, by inclusion and exclusion."""
     at_least = dict(groups.groupBy("pattern").sum("pairs").collect())
-    counts = np.array([at_least.get(pattern, 0.0) for pattern in PATTERNS])
-    for agrees in _AGREES.T.astype(bool):
-        counts[~agrees] -= counts[agrees]
-    return counts.clip(min=0)
+    counts = np.array([at_least.get(pattern, 0.0) for pattern in range(len(PATTERNS))])
+    counts = counts.reshape([len(levels) + 1 for levels in FIELDS])
+    for field in range(len(FIELDS)):
+        counts = -np.diff(counts, axis=field, append=0)
+    return counts.ravel().clip(min=0)
 
 
 def match_log_odds(counts: np.ndarray) -> np.ndarray:
     """Each pattern's log odds of a match, by expectation maximisation over the pattern counts."""
+    levels_by_field = np.array(PATTERNS).T
 
-    def agreement_rates(pairs: np.ndarray) -> np.ndarray:
-        return (pairs @ _AGREES + 0.5) / (pairs.sum() + 1)
+    def log_shares(pairs: np.ndarray, levels: np.ndarray) -> np.ndarray:
+        smoothed = np.bincount(levels, pairs) + 0.5
+        return np.log(smoothed / smoothed.sum())
 
-    def log_likelihood(pairs: np.ndarray, rates: np.ndarray) -> np.ndarray:
-        return np.log(pairs.sum() + 1) + np.log(np.where(_AGREES, rates, 1 - rates)).sum(axis=1)
-
-    probability = (_AGREES.mean(axis=1) > 0.5).astype(float)
+    probability = ((levels_by_field > 0).sum(axis=0) >= 2).astype(float)
     for _ in range(EM_PASSES):
         same, different = counts * probability, counts * (1 - probability)
-        by_chance = agreement_rates(different)
-        # Agreeing must never speak against a match, or the best match could hide in another group.
-        by_identity = np.maximum(agreement_rates(same), by_chance)
-        log_odds = log_likelihood(same, by_identity) - log_likelihood(different, by_chance)
+        log_odds = np.log((same.sum() + 1) / (different.sum() + 1))
+        for levels in levels_by_field:
+            worth = log_shares(same, levels) - log_shares(different, levels)
+            # Agreeing more must never count for less, or a best match could hide in another group.
+            log_odds = log_odds + np.minimum.accumulate(worth[::-1])[::-1][levels]
         probability = _probability(log_odds)
     return log_odds
 
@@ -123,53 +170,62 @@ def _probability(log_odds: np.ndarray) -> np.ndarray:
 
 
 def best_matches(records: DataFrame, groups: DataFrame, ranking: list[int]) -> DataFrame:
-    """Each customer's best match per other system, with its pattern's ``rank`` in ``ranking``."""
+    """Each ``customer`` with every ``other`` whose pattern has the best ``rank`` in that system."""
 
     def best_in(name: str) -> Column:
-        rank = F.when(F.isnotnull(name), F.col("rank"))
-        match = F.struct(F.min(rank).alias("rank"), F.min_by(name, rank).alias("other_customer_id"))
-        return F.struct(F.lit(name).alias("other_source"), match.alias("match"))
+        offers = F.collect_set(F.when(F.col(name) > 0, F.struct("rank", "key")))
+        best = F.min(F.when(F.col(name) > 0, F.col("rank")))
+        keys = F.filter(offers, lambda offer: offer.rank == best).key
+        return F.struct(F.lit(name).alias("other_source"), best.alias("rank"), keys.alias("keys"))
 
     # Spark sizes exploded rows like their source, and would broadcast far too many of them.
-    per_version = (
-        _group_keys(records, ranking)
-        .join(groups.hint("merge"), ["key", "pattern"])
-        .groupBy("version", "source", "customer_id")
-        .agg(F.array(*map(best_in, SOURCES)).alias("matches"))
-        .select("source", "customer_id", F.inline("matches"))
-        .where((F.col("source") != F.col("other_source")) & F.isnotnull("match.rank"))
+    members = _group_keys(records, ranking).join(groups.hint("merge"), ["key", "pattern"])
+    members = materialize(members)
+    wanted = materialize(
+        members.groupBy("customer")
+        .agg(F.array(*map(best_in, SOURCES)).alias("best"))
+        .select("customer", F.inline("best"))
+        .where(F.col("customer.source") != F.col("other_source"))
+        .select("customer", "rank", "other_source", F.explode("keys").alias("key"))
     )
-    key = ["source", "customer_id", "other_source"]
-    return per_version.groupBy(key).agg(F.min("match").alias("match")).select(*key, "match.*")
+    group = ["key", "other_source"]
+    others = members.select("key", "customer.source", "customer").toDF(*group, "other")
+    tied = join_in_blocks(wanted, materialize(others.join(wanted, group, "semi").distinct()), group)
+    return tied.select("customer", "other", "rank").distinct()
 
 
 def customer_match_probabilities(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_probability: float = 0.1
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_probability: float = 0.0
 ) -> DataFrame:
-    """For each system's customers, the likeliest counterpart in every other system.
+    """For each system's customers, the likeliest counterparts in every other system.
 
-    The warehouse counts as a system. Equally likely counterparts go by the smaller id, and those
-    below ``min_probability`` count as none. What each pattern is worth is stored as the model.
+    The warehouse counts as a system, and a counterpart agrees in at least one field. All equally
+    likely ones are listed, which for a common name alone can be many; ``min_probability`` leaves
+    out the unlikely. What each pattern is worth is stored as the model.
     """
-    members = read_table(spark, data_dir, CUSTOMER.table).withColumn("source", F.lit(WAREHOUSE))
-    delivered = read_customer_records(spark, data_dir)
-    records = materialize(comparable(delivered.unionByName(members.drop("load_dttm"))))
+    records = materialize(comparable(customer_records(spark, data_dir)))
     groups = materialize(shared_groups(records))
 
     counts = pattern_counts(groups)
     log_odds = match_log_odds(counts)
-    ranking = sorted(PATTERNS[1:], key=lambda p: (log_odds[p], p.bit_count()), reverse=True)
-    names = [",".join(_fields_of(pattern)) for pattern in ranking]
+    ranking = sorted(range(1, len(PATTERNS)), key=lambda p: (log_odds[p], p), reverse=True)
+    names = [",".join(_agreements(pattern)) for pattern in ranking]
     probabilities = _probability(log_odds)[ranking].tolist()
     learnt = zip(names, counts[ranking], probabilities)
     model = [dict(zip(_MODEL_LAYOUT.names, row)) for row in learnt]
     ModelStore(spark, output_dir).save(MODEL, literal_rows(spark, model, _MODEL_LAYOUT).coalesce(1))
 
     likely = sum(probability >= min_probability for probability in probabilities)
-    return (
-        best_matches(records, groups, ranking[: max(likely, 1)])
-        .where(F.col("rank") < likely)
-        .withColumn("agreeing_fields", F.lit(names)[F.col("rank")])
-        .withColumn("match_probability", F.lit(probabilities)[F.col("rank")])
-        .drop("rank")
+    matches = best_matches(records, groups, ranking[: max(likely, 1)])
+    return matches.where(F.col("rank") < likely).select(
+        "customer.*",
+        *(F.col("other")[name].alias(f"other_{name}") for name in _CUSTOMER),
+        F.lit(names)[F.col("rank")].alias("agreeing_fields"),
+        F.lit(probabilities)[F.col("rank")].alias("match_probability"),
     )
+
+
+def customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer records of the source systems and of the warehouse."""
+    members = read_table(spark, data_dir, CUSTOMER.table).withColumn("source", F.lit(WAREHOUSE))
+    return read_customer_records(spark, data_dir).unionByName(members.drop("load_dttm"))

@@ -15,8 +15,8 @@ from guildhall.storage.literals import literal_rows
 from guildhall.storage.scratch import materialize_measured
 
 MODEL = "product_type_model"
-# Every task gets a copy of the model, so the types share this many weights: 8 MB.
-WEIGHTS = 1 << 20
+# Terms are hashed to this many features, which makes half a megabyte of model for each type.
+FEATURES = 1 << 16
 # One labelled product in this many is held out to measure the accuracy.
 HOLD_OUT = 5
 _INDEX = StructType(required(types=ArrayType(TEXT), weights_folder=TEXT))
@@ -44,7 +44,7 @@ def train(models: ModelStore, products: DataFrame) -> None:
     folder = f"{MODEL}/weights/{uuid4().hex}"
     if types:
         label = F.array_position(F.lit(types), F.col("product_type")) - 1
-        examples = _with_features(labelled, WEIGHTS // len(types)).withColumn("label", label)
+        examples = _with_features(labelled, FEATURES).withColumn("label", label)
         NaiveBayes(smoothing=0.03).fit(examples).save(f"{models.root}/{folder}")
     index = [{"types": types, "weights_folder": folder}]
     models.save(MODEL, literal_rows(models.spark, index, _INDEX))

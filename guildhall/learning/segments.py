@@ -2,24 +2,21 @@
 
 from datetime import date
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from guildhall import defaults
 from guildhall.analytics.customers import recency_frequency_spend
+from guildhall.learning.clusters import centres_of
 from guildhall.learning.store import ModelStore
 from guildhall.schemas import DOUBLE, TEXT, required
 from guildhall.storage.literals import literal_rows
-from guildhall.storage.scratch import materialize, materialize_measured
+from guildhall.storage.scratch import materialize
 from guildhall.warehouse.star import Star
 
 MODEL = "segment_model"
 FEATURES = ("spend", "orders", "recency_days")
-# Customers are pooled in cells of this many standard deviations before they are clustered.
-CELL_WIDTH = 1 / 8
 _CENTRES = StructType(
     required(segment=IntegerType(), feature=TEXT, mean=DOUBLE, deviation=DOUBLE, centre=DOUBLE)
 )
@@ -33,27 +30,12 @@ def _scaled(feature: str, mean: float, deviation: float) -> Column:
     return (_logarithm(feature) - mean) / deviation if deviation else F.lit(0.0)
 
 
-def _centres(customers: DataFrame, axes: list[Column], segments: int) -> list[list[float]]:
-    """The passes of k-means run over a grid of weighted cells, which hardly grows with the data."""
-    cells, seen = materialize_measured(
-        customers.groupBy(*(F.round(axis / CELL_WIDTH) for axis in axes))
-        .agg(F.array(*map(F.avg, axes)).alias("features"), F.count("*").alias("customers"))
-        .select("features", "customers"),
-        cells=F.count("*"),
-    )
-    if seen["cells"] <= segments:
-        return [cell.features for cell in cells.collect()]
-    vectors = cells.withColumn("features", array_to_vector("features"))
-    fitted = KMeans(k=segments, weightCol="customers", seed=0, tol=0.01).fit(vectors)
-    return [centre.tolist() for centre in fitted.clusterCenters()]
-
-
 def train(models: ModelStore, customers: DataFrame, segments: int) -> None:
     """Store each feature's scaling and the segments' centres, numbered by rising spend."""
     moments = (F.struct(F.avg(x), F.stddev_pop(x)) for x in map(_logarithm, FEATURES))
     scalings = customers.agg(*moments).first()
     axes = [_scaled(feature, *scaling) for feature, scaling in zip(FEATURES, scalings)]
-    centres = sorted(_centres(customers, axes, segments))
+    centres = centres_of(customers, F.array(*axes), F.lit(1), segments)
     rows = [
         dict(zip(_CENTRES.names, (segment, feature, *scaling, position)))
         for segment, centre in enumerate(centres)

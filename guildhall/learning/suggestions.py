@@ -1,19 +1,22 @@
 """Suggesting craftsmen whom a customer doesn't know yet.
 
-A craftsman's score is their number of customers, raised for each of the customer's favourite
-craftsmen whose other admirers order from them more than chance would have it. A customer's
-craftsmen are only ever paired with those few favourites, so the work grows with the orders and
-not with their square. Most craftsmen get no raise, and of those only the most popular can win a
-place, so the lists are exact without scoring everyone for everyone.
+Implicit ALS (Hu, Koren and Volinsky, ICDM 2008) learns a vector for each craftsman from every tie
+between a customer and a craftsman, and k-means sorts those into *schools* with a like clientele. A
+craftsman's score is their number of customers, times the customer's leaning to their school.
+
+Within a school everyone therefore sees the same order, and only its head can win a place. So the
+lists are exact, and the work grows with the ties rather than with customers times craftsmen.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from guildhall.learning.clusters import centres_of, nearest_centre
 from guildhall.learning.store import ModelStore
-from guildhall.operators.joins import join_summary, spread
+from guildhall.operators.joins import spread
 from guildhall.operators.ordering import with_positions
 from guildhall.schemas import FACT
 from guildhall.session import in_parallel
@@ -21,49 +24,48 @@ from guildhall.sources.parquet import read_table
 from guildhall.storage.scratch import materialize, materialize_measured
 
 SUGGESTIONS = "craftsman_suggestions"
-# The model's size: favourites that describe a customer, and raises that a favourite hands out.
-FAVOURITES = 5
-RAISES = 10
-# Chance is credited with this many more common customers, so that a coincidence raises little.
-PRIOR_CUSTOMERS = 2
+SCHOOLS = 16
+ALS_SETTINGS = {"rank": 12, "maxIter": 6, "regParam": 0.1, "alpha": 10.0, "seed": 0}
+# A customer is credited with this many ties that are spread like everybody's.
+PRIOR_TIES = 2
+TIES_PER_BLOCK = 5_000_000
+# Nearly every customer needs the first ranks of a list, so those are broadcast, not shuffled.
+BROADCAST_RANKS = 1000
 _RANKS_PER_ROW = 10_000
 _TIE = ["customer_id", "craftsman_id"]
 
 
-def _first(rows: DataFrame, count: int, group: str, *order: Column | str) -> DataFrame:
-    """The first rows of each group, with their ``place``. Spark drops most before the shuffle."""
-    place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
-
-
 class Tastes:
     """Who has ordered from whom, and what follows from that for suggestions."""
 
     def __init__(self, orders: DataFrame):
-        self.ties, seen = materialize_measured(orders.groupBy(_TIE).count(), ties=F.count("*"))
+        self.ties, seen = materialize_measured(orders.select(_TIE).distinct(), ties=F.count("*"))
         self._tie_count = seen["ties"]
         popularity = self.ties.groupBy("craftsman_id").agg(F.count("*").alias("customers"))
         breadth = self.ties.groupBy("customer_id").agg(F.count("*").alias("known"))
-        most_used = F.desc("count"), F.xxhash64(*_TIE)
-        favourites = _first(self.ties, FAVOURITES, "customer_id", *most_used)
-        favourites = favourites.withColumnRenamed("craftsman_id", "favourite").drop("count")
-        self.craftsmen, self._favourites = in_parallel(
+        self.craftsmen, self.customers = in_parallel(
             orders.sparkSession,
             lambda: with_positions(popularity, [F.desc("customers"), "craftsman_id"], "rank"),
-            lambda: materialize(favourites.join(breadth, "customer_id")),
+            lambda: with_positions(breadth, ["customer_id"], "number"),
         )
-        self.customers = self._favourites.where(F.col("place") == 1).select("customer_id", "known")
 
-    def suggestions(self, places: int) -> DataFrame:
+    def suggestions(self, places: int, schools: int = SCHOOLS) -> DataFrame:
         """Each customer's best unknown craftsmen, with their ``place`` and ``score``."""
-        raised = self._favourites.join(materialize(self._raises()), "favourite")
-        offers = self._popular(places).union(raised.select(*_TIE, "customers", "raise"))
-        score = F.round(F.max("customers") + F.sum("raise"), 6)
-        return self._best(offers.groupBy(_TIE).agg(score.alias("score")), places)
+        offers = self._popular(places)
+        if self._tie_count:
+            members = self._school_members(schools)
+            leanings = (
+                self.ties.join(members, "craftsman_id")
+                .groupBy("customer_id", "school")
+                .agg(F.count("*").alias("known"), F.sum(1 / F.col("share")).alias("lift"))
+                .withColumn("leaning", 1 + F.col("lift") / PRIOR_TIES)
+            )
+            offers = offers.union(_heads(materialize(leanings), members, places))
+        return self._best(offers.groupBy(_TIE).agg(F.max("score").alias("score")), places)
 
     def baseline(self, places: int) -> DataFrame:
         """The lists that popularity alone would give."""
-        return self._best(self._popular(places).withColumnRenamed("customers", "score"), places)
+        return self._best(self._popular(places), places)
 
     def discoveries(self, later_orders: DataFrame) -> DataFrame:
         """The new ties, between known customers and craftsmen, that a list could have foreseen."""
@@ -72,43 +74,54 @@ class Tastes:
             self.customers, "customer_id", "semi"
         )
 
-    def _raises(self) -> DataFrame:
-        """For each favourite, the craftsmen whom its admirers prefer most, and by how much."""
-        together = (
-            self.ties.join(self._favourites, "customer_id")
-            .where(F.col("craftsman_id") != F.col("favourite"))
-            .groupBy("favourite", "craftsman_id")
-            .agg(F.count("*").alias("together"))
+    def _school_members(self, schools: int) -> DataFrame:
+        """Each craftsman's ``school``, their ``rank`` within it, and its ``share`` of all ties."""
+        numbered = self.ties.join(self.craftsmen, "craftsman_id")
+        numbered = numbered.join(self.customers, "customer_id")
+        als = ALS(userCol="number", itemCol="rank", implicitPrefs=True, **ALS_SETTINGS)
+        als.setNumBlocks(self._tie_count // TIES_PER_BLOCK + 2)
+        factors = als.fit(numbered.withColumn("rating", F.lit(1.0))).itemFactors
+        length = F.sqrt(F.aggregate("features", F.lit(1e-30), lambda total, x: total + x * x))
+        direction = F.transform("features", lambda x: x / length).alias("direction")
+        directions = factors.select(F.col("id").alias("rank"), direction)
+        directions = materialize(self.craftsmen.join(directions, "rank"))
+        centres = centres_of(directions, F.col("direction"), F.col("customers"), schools)
+        school = nearest_centre(F.col("direction"), centres)
+        sorted_in = directions.withColumn("school", school).drop("direction")
+
+        members = with_positions(sorted_in, ["school", "rank"], "position")
+        totals = members.groupBy("school").agg(
+            F.min("position").alias("first"), (F.sum("customers") / self._tie_count).alias("share")
         )
-        admirers = self._favourites.groupBy("favourite")
-        others = admirers.agg(F.sum(F.col("known") - 1).alias("others"))
-        by_chance = F.col("others") * (F.col("customers") / self._tie_count)
-        excess = (F.col("together") - by_chance) / (by_chance + PRIOR_CUSTOMERS)
-        raises = (
-            join_summary(together, others, "favourite")
-            .join(self.craftsmen, "craftsman_id")
-            .withColumn("raise", F.col("customers") * excess)
-            .where(F.col("raise") > 0)
-        )
-        greatest = _first(raises, RAISES, "favourite", F.desc("raise"), "craftsman_id")
-        return greatest.select("favourite", "craftsman_id", "customers", "raise")
+        ranked = members.join(F.broadcast(totals), "school")
+        return materialize(ranked.withColumn("rank", F.col("position") - F.col("first") + 1))
 
     def _popular(self, places: int) -> DataFrame:
-        """Offer each customer so many of the most popular that ``places`` of them are unknown."""
-        last_rank, start = F.col("known") + places, F.col("start")
-        starts = F.sequence(F.lit(1), last_rank, F.lit(_RANKS_PER_ROW))
-        ranks = F.sequence(start, F.least(start + _RANKS_PER_ROW - 1, last_rank))
+        everyone = self.customers.withColumns({"school": F.lit(0), "leaning": F.lit(1.0)})
+        return _heads(everyone, self.craftsmen.withColumn("school", F.lit(0)), places)
+
+    def _best(self, scored: DataFrame, places: int) -> DataFrame:
+        best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "craftsman_id")
         return (
-            spread(self.customers.withColumn("start", F.explode(starts)))
-            .withColumn("rank", F.explode(ranks))
-            .join(self.craftsmen, "rank")
-            .select(*_TIE, "customers", F.lit(0.0).alias("raise"))
+            scored.join(self.ties, _TIE, "anti")
+            .withColumn("place", F.row_number().over(best_first))
+            .where(F.col("place") <= places)
+            .select("customer_id", "place", "craftsman_id", "score")
         )
 
-    def _best(self, scored: DataFrame, places: int) -> DataFrame:
-        unknown = scored.join(self.ties, _TIE, "anti")
-        best = _first(unknown, places, "customer_id", F.desc("score"), "craftsman_id")
-        return best.select("customer_id", "place", "craftsman_id", "score")
+
+def _heads(leanings: DataFrame, members: DataFrame, places: int) -> DataFrame:
+    """Offer each customer so many of a school's most popular that ``places`` are unknown."""
+    last_rank, start, key = F.col("known") + places, F.col("start"), ["school", "rank"]
+    starts = F.sequence(F.lit(1), last_rank, F.lit(_RANKS_PER_ROW))
+    ranks = F.sequence(start, F.least(start + _RANKS_PER_ROW - 1, last_rank))
+    stretches = spread(leanings.withColumn("start", F.explode(starts)))
+    wanted = stretches.withColumn("rank", F.explode(ranks))
+    early = F.col("rank") <= BROADCAST_RANKS
+    offers = wanted.join(F.broadcast(members.where(early)), key).unionByName(
+        wanted.where(~early).join(members, key)
+    )
+    return offers.select(*_TIE, F.round(F.col("customers") * F.col("leaning"), 6).alias("score"))
 
 
 def recommend_craftsmen(
@@ -117,6 +130,7 @@ def recommend_craftsmen(
     output_dir: str | None = None,
     cut_off: date = date(2024, 7, 1),
     places: int = 10,
+    schools: int = SCHOOLS,
 ) -> DataFrame:
     """Publish suggestions learnt from the orders before a day.
 
@@ -128,7 +142,7 @@ def recommend_craftsmen(
     tastes = Tastes(orders.where(earlier))
     suggestions, discoveries = in_parallel(
         spark,
-        lambda: models.save(SUGGESTIONS, tastes.suggestions(places)),
+        lambda: models.save(SUGGESTIONS, tastes.suggestions(places, schools)),
         lambda: materialize(tastes.discoveries(orders.where(~earlier))),
     )
     reached = {

@@ -1,20 +1,18 @@
-"""Exact nearest neighbours by Jaccard similarity, when a few members belong to nearly every set.
+"""Exact nearest neighbours by Jaccard similarity, when some members belong to very many sets.
 
 Overlaps are counted by meeting sets at their members, which for such a hub would pair everything
-with everything. So hubs never take part in that. Each set carries a bit mask of its hubs instead,
-and the hubs that a pair shares are read from the two masks.
+with everything. So hubs never take part in that, however many there are. Each set carries the list
+of its hubs instead, and the hubs that a pair shares are read from the two lists.
 
 That misses only pairs which share nothing but hubs. Among those, at a given overlap, a smaller
-set is always the more similar one, so a few smallest sets per mask are all that can matter.
+set is always the more similar one, so a few smallest sets per list of hubs are all that can matter.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from guildhall.operators.joins import join_summary, spread
-from guildhall.storage.scratch import materialize
-
-_MASK_BITS = 63
+from guildhall.operators.joins import join_in_blocks, join_summary, spread, with_totals
+from guildhall.storage.scratch import materialize, materialize_measured
 
 
 def nearest_by_overlap(
@@ -26,27 +24,27 @@ def nearest_by_overlap(
     ``min_shared`` members in common; ties go to the smaller id. Members of more than ``hub_sets``
     sets are treated as hubs, which changes the cost but never the result.
     """
-    memberships = materialize(spread(memberships.select("set", "member").distinct()))
-    widest = memberships.groupBy("member").count().where(F.col("count") > hub_sets)
-    hubs = [row.member for row in widest.orderBy(F.desc("count"), "member").take(_MASK_BITS)]
-
-    bit = F.lit(0).cast("long")
-    for position, hub in enumerate(hubs):
-        bit = F.when(F.col("member") == hub, 1 << position).otherwise(bit)
-    profiles = materialize(
-        memberships.groupBy("set").agg(F.count("*").alias("size"), F.bit_or(bit).alias("mask"))
+    distinct = memberships.select("set", "member").distinct()
+    memberships = materialize(spread(with_totals(distinct, "member", "set", width=F.count("*"))))
+    is_hub = F.col("width") > hub_sets
+    widest_first = F.sort_array(F.collect_list(F.when(is_hub, F.struct("width", "member"))), False)
+    hubs = widest_first.member.alias("hubs")
+    profiles, seen = materialize_measured(
+        memberships.groupBy("set").agg(F.count("*").alias("size"), hubs),
+        most_hubs=F.max(F.size("hubs")),
     )
+    most_hubs = seen["most_hubs"] or 0
 
-    meetings = _meetings(memberships.where(~F.col("member").isin(hubs)))
-    if len(hubs) >= min_shared:
-        meetings = meetings.union(_hub_only_pairs(profiles, len(hubs), neighbours, min_shared))
+    meetings = _meetings(memberships.where(~is_hub).select("set", "member"))
+    if most_hubs >= min_shared:
+        meetings = meetings.union(_hub_only_pairs(profiles, neighbours, min_shared))
     pairs = (
         meetings.groupBy("set", "other")
         .agg(F.sum("met").alias("met"))
-        .where(F.col("met") + len(hubs) >= min_shared)
+        .where(F.col("met") + most_hubs >= min_shared)
         .join(profiles, "set")
-        .join(profiles.toDF("other", "other_size", "other_mask"), "other")
-        .withColumn("shared", F.col("met") + _shared_hubs())
+        .join(profiles.toDF("other", "other_size", "other_hubs"), "other")
+        .withColumn("shared", F.col("met") + F.size(_shared_hubs()))
         .where(F.col("shared") >= min_shared)
     )
 
@@ -64,7 +62,7 @@ def nearest_by_overlap(
 
 
 def _shared_hubs() -> Column:
-    return F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
+    return F.array_intersect("hubs", "other_hubs")
 
 
 def _meetings(memberships: DataFrame) -> DataFrame:
@@ -76,7 +74,7 @@ def _meetings(memberships: DataFrame) -> DataFrame:
     )
 
 
-def _hub_only_pairs(profiles: DataFrame, hubs: int, neighbours: int, min_shared: int) -> DataFrame:
+def _hub_only_pairs(profiles: DataFrame, neighbours: int, min_shared: int) -> DataFrame:
     """The pairs that could win a place through shared hubs alone, as meetings that count 0."""
 
     def smallest(others: DataFrame, *group: str | Column) -> DataFrame:
@@ -84,22 +82,20 @@ def _hub_only_pairs(profiles: DataFrame, hubs: int, neighbours: int, min_shared:
         rank = F.row_number().over(Window.partitionBy(*group).orderBy("other_size", "other"))
         return others.withColumn("rank", rank).where(F.col("rank") <= neighbours + 1).drop("rank")
 
-    def at_rare_hubs(masks: DataFrame, mask: str) -> DataFrame:
-        # Masks with enough hubs in common share one besides their ``min_shared - 1`` widest.
-        held = F.filter(F.sequence(F.lit(0), F.lit(hubs - 1)), lambda n: F.getbit(mask, n) == 1)
-        return masks.withColumn("hub", F.explode(F.slice(held, min_shared, hubs)))
+    def at_rare_hubs(lists: DataFrame, hubs: str) -> DataFrame:
+        # Lists with enough hubs in common share one besides their ``min_shared - 1`` widest.
+        return lists.withColumn("hub", F.explode(F.slice(hubs, min_shared, F.size(hubs))))
 
-    rich = profiles.where(F.bit_count("mask") >= min_shared)
-    delegates = smallest(rich.toDF("other", "other_size", "other_mask"), "other_mask")
+    rich = profiles.where(F.size("hubs") >= min_shared)
+    delegates = smallest(rich.toDF("other", "other_size", "other_hubs"), "other_hubs")
+    asking = at_rare_hubs(rich.select("hubs").distinct(), "hubs")
     offers = (
-        at_rare_hubs(rich.select("mask").distinct(), "mask")
-        .join(at_rare_hubs(delegates, "other_mask"), "hub")
-        .select("mask", "other", "other_size", _shared_hubs().alias("shared"))
-        .where(F.col("shared") >= min_shared)
-        .distinct()
+        join_in_blocks(asking, at_rare_hubs(delegates, "other_hubs"), ["hub"])
+        .where(F.col("hub") == F.get(_shared_hubs(), min_shared - 1))
+        .select("hubs", "other", "other_size", F.size(_shared_hubs()).alias("shared"))
     )
     return (
-        join_summary(rich, smallest(offers, "mask", "shared"), "mask")
+        join_summary(rich, smallest(offers, "hubs", "shared"), "hubs")
         .where(F.col("set") != F.col("other"))
         .select(F.least("set", "other"), F.greatest("set", "other"), F.lit(0))
     )

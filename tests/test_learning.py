@@ -22,7 +22,7 @@ from guildhall.learning import (
 from guildhall.learning.store import ModelStore
 from guildhall.plans import scoring
 from tests.comparison import ask, assert_same_table, connect, run_all, values
-from tests.samples import order, product, write_tables
+from tests.samples import customer, order, product, write_tables
 
 TRAINED = [
     suggestions.recommend_craftsmen,
@@ -210,44 +210,74 @@ def test_every_category_with_a_history_gets_three_forecasts(anything):
     assert all(row.forecast_orders >= 0 and isfinite(row.forecast_orders) for row in rows)
 
 
-def customer_versions(data_dir):
-    """Each distinct (source, id, fields), normalised in plain Python."""
-    tables = ["src1_orders_wide", "src2_orders_customers", "src3_customers", "ext_customers"]
-    versions = set()
-    for source, table in zip(matching.SOURCES, [*tables, "d_customer"]):
-        sql = f"SELECT COLUMNS('customer_') FROM {table} WHERE customer_id IS NOT NULL"
-        for number, name, address, birthday, email in ask(data_dir, sql):
-            given, *others = (name or "").lower().split() or [""]
-            email, address = (email or "").strip(" ").encode(), (address or "").strip(" ")
-            fields = given, "".join(others[-1:]), email.lower(), birthday, address.lower()
-            versions.add((source, number, fields))
-    return versions
+def test_every_month_of_history_shapes_the_market():
+    history = np.tile([100.0] * 11 + [300.0], 3)
+    forecast = demand.market_curve(history, 12)[-12:]
+    assert forecast == pytest.approx(history[:12], rel=0.05)
+    for month in range(len(history)):
+        changed = history + 50 * (np.arange(len(history)) == month)
+        assert demand.market_curve(changed, 12)[-12:] != pytest.approx(forecast, rel=0.005)
+    assert demand.market_curve(history[:12], 12)[-1] > 200
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
-def test_matching_agrees_with_comparing_all_pairs(spark, request, root, tables):
+def test_matching_agrees_with_comparing_all_pairs(spark, request, root, tables, monkeypatch):
+    compared, group = [], matching.shared_groups
+    monkeypatch.setattr(matching, "shared_groups", lambda r: compared.append(r) or group(r))
     data_dir = request.getfixturevalue(tables)
-    matches = matching.customer_match_probabilities(spark, data_dir, root)
-    stored = ModelStore(spark, root).load(matching.MODEL)
-    model = {row.agreeing_fields: row for row in stored.collect()}
-
-    patterns, best = Counter(), defaultdict(float)
-    for (source, number, own), (other, _, theirs) in permutations(customer_versions(data_dir), 2):
-        agreeing = ",".join(f for f, a, b in zip(matching.FIELDS, own, theirs) if a and a == b)
-        if source != other and agreeing:
+    matches = matching.customer_match_probabilities(spark, data_dir, root).collect()
+    versions = [row.asDict() for row in compared[0].collect()]
+    delivered = values(matching.customer_records(spark, data_dir), "source", "customer_id")
+    assert {version["customer"][:2] for version in versions} == set(delivered)
+    model = ModelStore(spark, root).load(matching.MODEL).collect()
+    ranking = [row.agreeing_fields for row in model]
+
+    patterns, offers = Counter(), defaultdict(lambda: defaultdict(set))
+    for own, theirs in permutations(versions, 2):
+        levels = ([n for n in field if own[n] and own[n] == theirs[n]] for field in matching.FIELDS)
+        agreeing = ",".join(reached[-1] for reached in levels if reached)
+        one, other = own["customer"], theirs["customer"]
+        if one.source != other.source and agreeing:
             patterns[agreeing] += 0.5
-            key = source, number, other
-            best[key] = max(best[key], model[agreeing].match_probability)
-    assert {fields: row.pairs for fields, row in model.items() if row.pairs} == patterns
-    found = values(matches, "source", "customer_id", "other_source", "match_probability")
-    assert found == sorted((*key, p) for key, p in best.items() if p >= 0.1)
+            offers[one, other.source][ranking.index(agreeing)].add((*one, *other, agreeing))
+    assert {row.agreeing_fields: row.pairs for row in model if row.pairs} == patterns
+    best = [match for by_rank in offers.values() for match in by_rank[min(by_rank)]]
+    assert Counter(row[:-1] for row in matches) == Counter(best)
 
 
 def test_matching_learns_that_several_agreements_outweigh_a_difference(realistic):
     model = realistic.models.load(matching.MODEL)
     worth = dict(values(model, "agreeing_fields", "match_probability"))
-    assert min(worth["given_name,family_name,birthday"], worth["email,birthday"]) > 0.95
-    assert max(worth["given_name"], worth["family_name"], worth["birthday"]) < 0.05
+    assert min(worth["name,birthday"], worth["email,birthday"]) > 0.95
+    assert max(worth["near_name"], worth["birthday"]) < 0.05
+
+
+def test_planted_duplicates_are_found_despite_typos_and_missing_ids(spark, small_dir, tmp_path):
+    known = connect(small_dir).sql("FROM d_customer").to_arrow_table().to_pylist()
+    # These people are made up for the test.
+    anna = customer(-1, customer_name="Annika Maria Quillfeather")
+    elsewhere = {"customer_email": None, "customer_address": "-1, old street"}
+    planted = [
+        anna | elsewhere | {"customer_id": -2, "customer_name": "Quilfeather  Annika Maria"},
+        anna | elsewhere | {"customer_id": -3, "customer_name": "Annika Olga Quillfeather"},
+        anna | {"customer_id": None, "customer_email": "customer-1@elsewhere.test"},
+    ]
+    data_dir = write_tables(
+        tmp_path,
+        d_customer=[*known, anna, anna | {"customer_id": -9}],
+        ext_customers=known + planted,
+    )
+    matches = matching.customer_match_probabilities(spark, data_dir).where("other_customer_id < 0")
+    found = matches.where("source = 'ext' AND match_probability > 0.9")
+    assert values(found, "customer_id", "other_customer_id", "agreeing_fields") == [
+        (number, other, agreeing)
+        for number, agreeing in [
+            (-3, "birthday,near_address"),
+            (-2, "near_name,birthday,near_address"),
+            (None, "name,near_email,birthday,address"),
+        ]
+        for other in (-9, -1)
+    ]
 
 
 @pytest.mark.parametrize(

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from guildhall.operators import ordering
+from guildhall.operators import ordering, overlap
 from guildhall.operators.components import connected_components
 from guildhall.operators.favourites import most_frequent
 from guildhall.operators.joins import keys_in_common
@@ -117,3 +117,12 @@ def test_nearest_by_overlap_is_exact_whoever_counts_as_a_hub(spark, hub_sets):
     memberships = frame(spark, rows + rows[:50], "set long, member long")
     found = nearest_by_overlap(memberships, neighbours=4, min_shared=3, hub_sets=hub_sets)
     assert values(found) == expected
+
+
+def test_no_hub_is_paired_up_however_many_there_are(spark, monkeypatch):
+    paired, meetings = [], overlap._meetings
+    monkeypatch.setattr(overlap, "_meetings", lambda rows: paired.append(rows) or meetings(rows))
+    rows = [(n, hub) for n in range(12) for hub in range(100) if hub != n] + [(0, -1), (1, -1)]
+    found = nearest_by_overlap(frame(spark, rows, "set long, member long"), 1, 3, hub_sets=10)
+    assert values(found, "set", "other", "shared")[:3] == [(0, 1, 99), (1, 0, 99), (2, 3, 98)]
+    assert values(*paired) == [(0, -1), (1, -1)]
