@@ -80,7 +80,9 @@ def cut_benchmark_passages(
 def _examined(docs: DataFrame, benchmark: DataFrame, text: str, overlap: Overlap) -> DataFrame:
     """Each ``row`` with what was ``found`` in it."""
     items, seen = materialize_measured(
-        benchmark.select(F.col("item_id").cast("string"), whole_text("text").alias("text")).distinct(),
+        benchmark.select(F.col("item_id").cast("string"), whole_text("text"))
+        .toDF("item_id", "text")
+        .distinct(),
         size=F.sum(F.octet_length("text") + F.octet_length(whole_text("item_id"))),
     )
     blocks = (seen["size"] or 0) // overlap.block_bytes + 1

@@ -48,7 +48,8 @@ class InvertedIndex:
         merged = merge_skip(short, weights[long:].tolist(), needed - int(weights[:long].sum()))
         candidates, totals = np.array(list(merged), np.int64).reshape(-1, 2).T.copy()
         for members, weight in zip(lists[: long if len(candidates) else 0], weights.tolist()):
-            totals[members.take(members.searchsorted(candidates), mode="clip") == candidates] += weight
+            nearest = members.take(members.searchsorted(candidates), mode="clip")
+            totals[nearest == candidates] += weight
         return candidates[totals >= needed], totals[totals >= needed]
 
 

@@ -55,7 +55,7 @@ class WaveletTree:
 
 
 class FmIndex:
-    """Finds phrases in a text of symbols from 1 to below ``alphabet``, and doesn't keep the text."""
+    """Finds phrases in a text of symbols from 1 to below ``alphabet``, without keeping the text."""
 
     def __init__(self, text: np.ndarray, alphabet: int):
         ended = np.append(text, 0)

@@ -123,7 +123,8 @@ def _members(docs: DataFrame, text: str, settings: JoinSettings, count_links: bo
         counts = links.groupBy(F.col("left").alias("node")).agg(F.sum("links").alias("links"))
         found = found.join(counts, "node", "left")
     other_texts = F.coalesce("links", F.lit(0)) if count_links else F.lit(None)
-    return rows.join(found.withColumn("salt", F.explode("salts")), ["digest", "salt"], "left").select(
+    salted = found.withColumn("salt", F.explode("salts"))
+    return rows.join(salted, ["digest", "salt"], "left").select(
         "doc_id",
         "digest",
         F.coalesce("size", F.lit(0)).alias("n_shingles"),
@@ -208,7 +209,11 @@ def _all_links(nodes: DataFrame, crowds: DataFrame | None, settings: JoinSetting
 
 
 def _search(
-    indexed: DataFrame, nodes: DataFrame, routes: DataFrame, settings: JoinSettings, larger_too: bool
+    indexed: DataFrame,
+    nodes: DataFrame,
+    routes: DataFrame,
+    settings: JoinSettings,
+    larger_too: bool,
 ) -> DataFrame:
     """Search along ``routes``. A shard with many visitors is copied to several tasks."""
     content = "shard", "part", "node", "size", "copies", "lists.list", "lists.weight"
@@ -233,7 +238,7 @@ def _search(
 
 
 def _search_shard(shard: pa.Table, probes: pa.Table, percent: int, larger_too: bool) -> pa.Table:
-    """A spanning forest of the links, and each node's number of linked rows as an edge to itself."""
+    """A spanning forest of the links, and each node's number of linked rows on a loop."""
     shard = shard.sort_by([("size", "ascending"), ("node", "ascending")])
     nodes, sizes, copies = (shard[name].to_numpy() for name in ("node", "size", "copies"))
     names, offsets = arrays.from_lists(shard["list"])

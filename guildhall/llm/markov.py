@@ -19,7 +19,7 @@ CODE_POINTS = 0x110000
 def log_likelihood_ratios(
     examples: DataFrame, strings: DataFrame, order: int = ORDER, common: int = BROADCAST_GRAMS
 ) -> DataFrame:
-    """For each ``row`` of ``strings``, how much likelier its ``string`` is under the rejected model.
+    """For each ``row`` of ``strings``, how much likelier the rejected model finds its ``string``.
 
     ``examples`` have a ``string`` and a boolean ``rejected``. The ``log_ratio`` is in nats per
     character, the end counting as one. The ``common`` most used grams are broadcast, which takes
@@ -68,7 +68,8 @@ def gram_log_ratios(counts: DataFrame, order: int) -> DataFrame:
         grams = levels.where(F.length("gram") == length)
         grams = grams.withColumn("ending", F.substring("gram", 2, length))
         shorter = model.select(F.col("gram").alias("ending"), "chance")
-        model = interpolated(grams.join(shorter, "ending"), {c: F.col("chance")[c] for c in CLASSES})
+        lower = {name: F.col("chance")[name] for name in CLASSES}
+        model = interpolated(grams.join(shorter, "ending"), lower)
     log_ratio = F.log(F.col("chance.rejected") / F.col("chance.accepted"))
     return model.select("gram", "uses", log_ratio.alias("log_ratio"))
 

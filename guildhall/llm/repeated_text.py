@@ -96,7 +96,7 @@ def remove_repeated_text(docs: DataFrame, text: str = "text", units: Units = Uni
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[pa.RecordBatch]:
-    """Ranges of words: a batch's first of each digest, and without a digest those it has settled."""
+    """Ranges of words: a batch's first of each digest, and without a digest the settled rest."""
     for batch in without_repeats(batches, "doc_id", "version"):
         lowered = pc.utf8_lower(batch["text"])
         words = split_words(lowered, WHITE_SPACE)

@@ -31,6 +31,8 @@ QUERIES_AT_ONCE = 128
 LOOKUPS_AT_ONCE = 8192
 LONG = np.iinfo(np.int64)
 
+Choice = Callable[["ScoreLists"], np.ndarray]
+
 
 def quantize(vector: Column, scale: int) -> Column:
     """``floor(scale * x)`` of each component, or null if one is null, NaN or infinite."""
@@ -52,7 +54,7 @@ def top_k_inner_products(
     queries, query_blocks = _in_blocks(queries, "query_block", block_rows)
     rows, row_blocks = _in_blocks(rows, "row_block", block_rows)
 
-    def ranked(asking: DataFrame, choose: Callable[["ScoreLists"], np.ndarray], most: int) -> DataFrame:
+    def ranked(asking: DataFrame, choose: Choice, most: int) -> DataFrame:
         def tiles(side: DataFrame, other: str, blocks: int):
             everywhere = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
             return side.withColumn(other, everywhere).groupBy("query_block", "row_block")
@@ -68,7 +70,9 @@ def top_k_inner_products(
         best_first = Window.partitionBy("handle").orderBy(F.desc("score"), "vec_id")
         return found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
 
-    nominees = ranked(queries, partial(ScoreLists.heads, depth=k), min(k, 2 * k // row_blocks + 1))
+    unbounded = queries.withColumn("cutoff", F.lit(None).cast("long"))
+    share = min(k, 2 * k // row_blocks + 1)
+    nominees = ranked(unbounded, partial(ScoreLists.heads, depth=k), share)
     cutoffs = nominees.where(F.col("rank") == k).select("handle", F.col("score").alias("cutoff"))
     best = ranked(queries.join(cutoffs, "handle", "left"), ScoreLists.within_reach, k)
     return best.select("query_id", "rank", "vec_id", "score")
@@ -133,12 +137,12 @@ class ScoreLists:
 
 
 def _search_tile(
-    asking: pa.Table, held: pa.Table, lists: int, choose: Callable[[ScoreLists], np.ndarray], most: int
+    asking: pa.Table, held: pa.Table, lists: int, choose: Choice, most: int
 ) -> pa.Table:
     """Of the cells that ``choose`` picks, each query's ``most`` best, with their exact scores."""
     query_ids, row_ids = asking["vec_id"].to_numpy(), held["vec_id"].to_numpy()
     queries, rows, lowest = _matrices(asking["vector"], held["vector"])
-    given = asking["cutoff"].to_pylist() if "cutoff" in asking.column_names else len(asking) * [None]
+    given = asking["cutoff"].to_pylist()
     cutoffs = [lowest if each in (None, LONG.min) else max(each, lowest) for each in given]
     cutoffs = np.array([min(each, 1 - lowest) for each in cutoffs], rows.dtype)
 

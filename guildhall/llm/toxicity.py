@@ -56,7 +56,7 @@ class Ftrl:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The features whose weight isn't zero: ``MAX_FEATURES`` at the very most."""
+    """The features whose weight isn't zero, with those weights."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -73,17 +73,19 @@ def fit_toxicity(
     labels: DataFrame,
     text: str = "text",
     max_examples: int = training.MAX_EXAMPLES,
+    max_features: int = MAX_FEATURES,
     shard_bytes: int = training.SHARD_BYTES,
     optimiser: Ftrl = Ftrl(),
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents that have a ``label``, 1 for toxic.
 
+    The ``max_features`` that tell the classes apart best get a coordinate, which bounds the model.
     ``training.draw_examples`` says how odd rows count. Without examples every score is 0.5.
     """
     examples = training.draw_examples(
         docs, labels, max_examples, shard_bytes, text=whole_text(text)
     )
-    features, strengths = _telling_features(examples)
+    features, strengths = _telling_features(examples, max_features)
     # The last coordinate is the bias, which every example has.
     values, bias, prior = np.append(strengths, 0.25), len(features), examples.prior_log_odds
 
@@ -120,7 +122,7 @@ def score_toxicity(
     return training.with_verdict(docs, score, threshold)
 
 
-def _telling_features(examples: training.Examples) -> tuple[np.ndarray, np.ndarray]:
+def _telling_features(examples: training.Examples, most: int) -> tuple[np.ndarray, np.ndarray]:
     """The features that two or more examples have, and the value that each enters the model with.
 
     That value is how far the feature's smoothed share of toxic texts lies from the usual one (after
@@ -145,7 +147,7 @@ def _telling_features(examples: training.Examples) -> tuple[np.ndarray, np.ndarr
         .agg(F.sum("texts").alias("texts"), F.abs(share - usual).alias("strength"))
         .where(F.col("texts") >= 2)
         .orderBy(F.desc(F.col("texts") * F.col("strength") ** 2), "feature")
-        .limit(MAX_FEATURES)
+        .limit(most)
         .toArrow()
     )
     return telling["feature"].to_numpy().astype(np.uint32), telling["strength"].to_numpy()

@@ -71,7 +71,8 @@ def draw_examples(
     prepare_workers(docs.sparkSession)
     known = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
     votes = known.groupBy("doc_id").agg(F.avg("label").alias("label"))
-    votes, seen = materialize_measured(votes.withColumn("draw", F.xxhash64("doc_id")), n=F.count("*"))
+    votes = votes.withColumn("draw", F.xxhash64("doc_id"))
+    votes, seen = materialize_measured(votes, n=F.count("*"))
     # Thinning to twice the bound first keeps the final pick small, however many labels there are.
     thinned = votes.where((F.col("draw") / 2.0**64 + 0.5) * seen["n"] <= 2 * max_examples)
     drawn = thinned.orderBy("draw").limit(max_examples)

@@ -69,7 +69,10 @@ def test_toxicity_learns_a_skip_gram_across_shards_and_stays_sparse(spark):
 
 @pytest.mark.parametrize(
     "query, label, folds, fold, least_recall",
-    [(queries.toxicity_scores, "toxic", 3, 1, 0.7), (queries.quality_scores, "quality", 4, 2, 0.98)],
+    [
+        (queries.toxicity_scores, "toxic", 3, 1, 0.7),
+        (queries.quality_scores, "quality", 4, 2, 0.98),
+    ],
 )
 def test_held_out_accuracy(spark, medium_dir, query, label, folds, fold, least_recall):
     labels = queries.read_table(spark, medium_dir, "labels")

@@ -51,9 +51,10 @@ def scanned(text, items, window):
 def test_the_index_finds_every_occurrence(part, times, phrases):
     text = part * times
     ended = [*text, 0]
-    assert suffix_array(np.array(ended)).tolist() == sorted(range(len(ended)), key=lambda n: ended[n:])
+    in_order = sorted(range(len(ended)), key=lambda n: ended[n:])
+    assert suffix_array(np.array(ended)).tolist() == in_order
 
-    padded = np.array([each + [NO_SYMBOL] * (4 - len(each)) for each in phrases], int).reshape(-1, 4)
+    padded = np.array([(each + 3 * [NO_SYMBOL])[:4] for each in phrases], int).reshape(-1, 4)
     found = FmIndex(np.array(text, int), 257).find(padded)
     assert sorted(zip(*found)) == [
         (number, at)

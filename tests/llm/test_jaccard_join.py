@@ -16,7 +16,9 @@ from guildhall.llm.divide_skip import InvertedIndex, merge_skip
 from guildhall.llm.jaccard_join import JoinSettings, drop_near_duplicates, similarity_components
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes, words
 
-TINY_TASKS = JoinSettings(shard_nodes=8, probes_per_task=10, crowded_holders=12, bucket_bytes=20_000)
+TINY_TASKS = JoinSettings(
+    shard_nodes=8, probes_per_task=10, crowded_holders=12, bucket_bytes=20_000
+)
 WEIGHED_LISTS = st.lists(
     st.tuples(st.sets(st.integers(0, 30), min_size=1), st.integers(1, 5)), min_size=1, max_size=12
 )

@@ -18,7 +18,9 @@ def test_of_every_line_only_the_earliest_stays(spark, many_tasks):
     lines = [prose(chance.randint(1, 4), seed) for seed in range(150)]
     forms = [str, str.upper, lambda line: line.replace(" ", " \t")]
     texts = [
-        "".join(f"{chance.choice(forms)(line)}\n" for line in [lines[0], *chance.choices(lines, k=5)])
+        "".join(
+            f"{chance.choice(forms)(line)}\n" for line in [lines[0], *chance.choices(lines, k=5)]
+        )
         for _ in range(80)
     ]
     seen, expected = set(), []
@@ -35,7 +37,8 @@ def test_of_every_line_only_the_earliest_stays(spark, many_tasks):
 
 def test_paragraphs_are_compared_whole(spark):
     texts = ["a b\nc\n\nd", "a b\n\nA\nb c\n \ne"]
-    rows = by_id(remove_repeated_text(documents(spark, texts), units=Units("paragraph", min_words=1)))
+    units = Units("paragraph", min_words=1)
+    rows = by_id(remove_repeated_text(documents(spark, texts), units=units))
     assert [row.text for row in rows] == [texts[0], "a b\n\ne"]
 
 

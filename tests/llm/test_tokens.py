@@ -25,7 +25,8 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, plan_of, prose, table,
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 FRAGMENTS = [*"''stdml  \n\t\u00a0\x1c\x00aé1٣½!😀S\u0301", "re", "ve", "ll", "<|endoftext|>"]
-TRICKY_BATCHES = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1)
+TRICKY_TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join)
+TRICKY_BATCHES = st.lists(TRICKY_TEXTS, min_size=1)
 TEXTS = [*ODD_TEXTS, "it's<|endoftext|> they'll", "a" * 30_000, prose(250_000, 1)]
 thorough = settings(max_examples=300, deadline=None, database=None)
 
@@ -158,6 +159,7 @@ def test_the_queries_agree_with_the_libraries(spark, medium_dir, encoding, libra
     counted = by_id(queries.document_token_counts(spark, medium_dir))
     for text, row, count in zip(texts, encoded, counted, strict=True):
         ids = encoding.encode_ordinary(text)
-        digests = (sha256(data).hexdigest() for data in (pack(f"<{len(ids)}I", *ids), text.encode()))
+        packed = pack(f"<{len(ids)}I", *ids)
+        digests = (sha256(data).hexdigest() for data in (packed, text.encode()))
         assert row[1:] == (len(ids), *digests)
         assert count.n_tokens == library_count(text)

@@ -33,7 +33,8 @@ def test_the_result_is_exact_for_ties_and_for_large_values(spark, reach, lists):
     rows = [(n, [chance.randint(-reach, reach) for _ in range(7)]) for n in range(300)]
     rows = [(n, rows[0][1] if n % 3 == 0 else vector) for n, vector in rows]
     queries = rows[::2]
-    assert search(spark, queries, rows, 5, lists=lists, block_rows=70) == all_pairs(queries, rows, 5)
+    found = search(spark, queries, rows, 5, lists=lists, block_rows=70)
+    assert found == all_pairs(queries, rows, 5)
 
 
 def test_odd_rows_and_fewer_rows_than_places(spark):

@@ -68,7 +68,8 @@ def test_the_longest_fitting_rule_decides(spark):
     rows = by_id(judge_urls(pages, queries.URL_RULES), "page_id")
     assert rows[::2] == rows[1::2]
     assert [row[1:4] for row in rows[::2]] == [*expected.values(), ("", "", None)]
-    verdicts = {rule.name: {rule.verdict} for rule in queries.URL_RULES} | {None: {"allow", "block"}}
+    verdicts = {rule.name: {rule.verdict} for rule in queries.URL_RULES}
+    verdicts[None] = {"allow", "block"}
     assert all(row.verdict in verdicts[row.rule] for row in rows)
 
 
@@ -81,7 +82,8 @@ def test_the_models_carry_the_rules_over_to_other_hosts(spark):
     others = [url(topic, "example", n) for topic in ("library", "jackpot") for n in range(500, 550)]
     rules = [Rule("allow", "test", "/"), Rule("block", "invalid", "/")]
     rows = by_id(judge_urls(pages_of(spark, others + ruled), rules), "page_id")[: len(others)]
-    assert [(row.rule, row.verdict) for row in rows] == 50 * [(None, "allow")] + 50 * [(None, "block")]
+    assert {row.rule for row in rows} == {None}
+    assert [row.verdict for row in rows] == 50 * ["allow"] + 50 * ["block"]
 
 
 @pytest.mark.parametrize("urls", [[], ["http://a.example/"]])
