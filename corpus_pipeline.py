@@ -5,6 +5,8 @@ folder with the labelled documents and the benchmark. All but the last return th
 were given. An empty table passes through every stage as an empty table.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from guildhall.llm.jaccard_join import drop_near_duplicates
 from guildhall.llm.personal_data import mask_personal_data
 from guildhall.llm.quality import drop_low_quality
 from guildhall.llm.vocabulary import vocabulary_path
-from guildhall.storage.scratch import materialize
+from guildhall.session import build_session
+from guildhall.storage.scratch import materialize, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,3 +78,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, sf_dir))
     return STAGES[-1][1](spark, docs, sf_dir)
+
+
+def main() -> None:
+    parser = ArgumentParser(description="From raw documents to training tokens.")
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("tokens_dir", help="a new folder for the tokens, as Parquet")
+    options, spark = parser.parse_args(), build_session()
+    with scratch_scope(spark):
+        run(spark, options.data_dir).write.parquet(options.tokens_dir)
+
+
+if __name__ == "__main__":
+    main()
