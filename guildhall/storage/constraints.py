@@ -18,16 +18,17 @@ def require_columns(rows: DataFrame, spec: TableSpec) -> None:
         raise ConstraintError(f"{spec.name} lacks the declared columns {', '.join(missing)}")
 
 
-def conform(rows: DataFrame, spec: TableSpec, *also: str) -> DataFrame:
+def conform(rows: DataFrame, spec: TableSpec, *also: str, exempt: str = "false") -> DataFrame:
     """The declared columns in their order and types, and ``also`` some others.
 
-    A null in a required column fails the job.
+    A null in a required column fails the job, except in rows for which the SQL ``exempt`` holds.
     """
 
     def conformed(column: StructField) -> str:
         value = f"CAST(`{column.name}` AS {column.dataType.simpleString()})"
         if not column.nullable:
-            value = f"coalesce({value}, raise_error('{spec.name}.{column.name} must not be null'))"
+            complaint = f"raise_error('{spec.name}.{column.name} must not be null')"
+            value = f"coalesce({value}, if({exempt}, NULL, {complaint}))"
         return f"{value} AS `{column.name}`"
 
     return rows.selectExpr(*map(conformed, spec.schema), *also)

@@ -258,11 +258,7 @@ class Table:
         its part, and may come only once. Returns the values of the aggregates ``measures``.
         """
         marked = amendments.mark(rows, self._version.number + 1, removed)
-        is_new = F.col(self.spec.id_column) > self.last_id
-        place = F.when(is_new, self.part()).otherwise(amendments.FOLDER)
-        draft = self.draft(
-            marked, place=place, also=amendments.MARKS, old_ids_once=True, **measures
-        )
+        draft = self.draft(marked, amending=True, old_ids_once=True, **measures)
         self.commit(draft, [])
         return draft.measures
 
@@ -270,37 +266,39 @@ class Table:
         self,
         rows: DataFrame,
         *,
-        place: Column | None = None,
-        also: Iterable[str] = (),
+        amending: bool = False,
         file_rows: int = 0,
         old_ids_once: bool = False,
         **measures: Column,
     ) -> Draft:
         """Write ``rows`` and check their constraints, without making them visible.
 
-        Each goes to the subfolder ``place``, by default its part, with the declared columns and
-        ``also`` some others. With a limit of ``file_rows``, the caller has dealt them out to tasks.
+        When ``amending``, the rows are marked ones, and those with old ids are filed apart. With a
+        limit of ``file_rows``, the caller has dealt the rows out to tasks already.
         """
         write = uuid4().hex
         self._own_writes.append(self._path(write))
-        in_subfolders = place is not None or self.spec.month_column or self.spec.bucket_column
+        own_id = F.col(self.spec.id_column) if self.spec.id_column else F.lit(0)
+        is_new, place = own_id > self.last_id, self.part()
+        if amending:
+            place = F.when(is_new, place).otherwise(amendments.FOLDER)
+        in_subfolders = amending or self.spec.month_column or self.spec.bucket_column
         subfolder = ["month" if self.spec.month_column else "part"] if in_subfolders else []
         if subfolder:
-            rows = rows.withColumn(*subfolder, self.part() if place is None else place)
+            rows = rows.withColumn(*subfolder, place)
             # Rebalancing splits a big part over many tasks and gives a small one a single file.
             rows = rows if file_rows else rows.hint("rebalance", *subfolder)
-        own = {"written": F.count("*"), "greatest_id": F.max(self.spec.id_column or F.lit(0))}
-        rows, observation = observed(rows, **measures, **own)
-        writer = conform(rows, self.spec, *also, *subfolder).write.partitionBy(subfolder)
-        writer.option("maxRecordsPerFile", file_rows).parquet(self._path(write))
+        rows, observation = observed(rows, **measures, written=F.count("*"), top_id=F.max(own_id))
+        marks, exempt = (amendments.MARKS, "_removed") if amending else ((), "false")
+        writer = conform(rows, self.spec, *marks, *subfolder, exempt=exempt).write
+        writer.option("maxRecordsPerFile", file_rows).parquet(self._path(write), None, subfolder)
 
         seen, folders = observation.get, [write]
         if subfolder:
             folders = [f"{write}/{name}" for name in Folder(self.spark, self._path(write)).names()]
-        count, greatest_id = seen.pop("written"), seen.pop("greatest_id") or 0
+        count, greatest_id = seen.pop("written"), seen.pop("top_id") or 0
         draft = Draft(folders if count else [], count, greatest_id, seen)
         if self.spec.id_column and count > 1 and (greatest_id > self.last_id or not old_ids_once):
-            is_new = F.col(self.spec.id_column) > self.last_id
             in_doubt = self.drafted(draft).where(is_new | F.lit(not old_ids_once))
             require_unique_ids(in_doubt, self.spec)
         return draft

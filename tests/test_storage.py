@@ -161,12 +161,12 @@ def test_the_months_of_an_adopted_table_are_pushed_to_its_scan(spark, root, tmp_
 
 
 def amend(table, *rows):
-    table.amend(notes(table.spark, *rows), removed=F.col("text") == "gone")
+    table.amend(notes(table.spark, *rows), removed=F.isnull("text"))
 
 
 def test_amendments_change_rows_but_no_file_until_their_part_is_rewritten(spark, root, table):
     files = set(table.read().inputFiles())
-    amend(table, (1, "first", MAY), (2, "gone", JUNE), (6, "new", JUNE))
+    amend(table, (1, "first", MAY), (2, None, JUNE), (6, "new", JUNE))
     amend(table, (1, "second", MAY))
     expected = [(1, "second", MAY), STORED[2], (6, "new", JUNE)]
     assert values(Table(spark, root, NOTES).read()) == expected
@@ -231,7 +231,7 @@ def test_a_catalog_name_shows_the_current_rows_after_every_kind_of_write(spark,
     for write in [
         *2 * [lambda table: table.name_in_catalog("shop.notes")],
         lambda table: table.replace(notes(spark, (6, "new", MAY)), parts=["2024-05-01"]),
-        lambda table: amend(table, (6, "newer", MAY), (2, "gone", JUNE), (7, "added", None)),
+        lambda table: amend(table, (6, "newer", MAY), (2, None, JUNE), (7, "added", None)),
         lambda table: amend(table, (6, "newest", MAY)),
         refused,
         compact,
