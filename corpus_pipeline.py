@@ -54,9 +54,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text has no tokens. Other columns are left behind.
     """
-    ranks = vocabulary_path(queries.RANK_FILE)
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks).select("doc_id", "token_ids"), ranks)
-    return decoded.select("doc_id", *queries.token_digests(spark), "token_ids")
+    tokens = byte_bpe.round_trip(docs, vocabulary_path(queries.RANK_FILE))
+    return tokens.select("doc_id", *queries.token_digests(), "token_ids")
 
 
 STAGES = [

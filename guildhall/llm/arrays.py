@@ -51,9 +51,22 @@ def row_at(positions: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.searchsorted(offsets, positions, "right") - 1
 
 
-def number(values: np.ndarray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers that are equal for equal values, and where each number first occurs."""
-    codes = pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
+def number(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Equal numbers for equal integers, in order of appearance, and where each first occurs.
+
+    Sorting takes a fifth of the memory that a hash table of mostly distinct values would.
+    """
+    order = np.argsort(values)
+    runs = run_offsets(values[order])
+    firsts = reduce_rows(order, runs, np.minimum)
+    codes = np.bincount(firsts, minlength=len(values))
+    codes[order] = np.repeat(np.cumsum(codes)[firsts] - 1, np.diff(runs))
+    return codes, np.sort(firsts)
+
+
+def number_strings(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """``number`` for strings."""
+    codes = strings.dictionary_encode().indices.to_numpy()
     return codes, run_offsets(np.maximum.accumulate(codes))[:-1]
 
 

@@ -11,7 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guildhall.llm import arrays
@@ -55,16 +55,27 @@ def decode(docs: DataFrame, rank_file: str | Path, token_ids: str = "token_ids")
     return docs.withColumn("decoded", decoded(token_ids))
 
 
-def packed_ids(spark: SparkSession, token_ids: str = "token_ids") -> Column:
-    """The ids as little-endian unsigned 32-bit integers, the layout of a training shard."""
-    prepare_workers(spark)
+def round_trip(docs: DataFrame, rank_file: str | Path, text: str = "text") -> DataFrame:
+    """``encode`` and then ``decode`` in one worker, where the two in a row would take one each.
 
-    @F.arrow_udf("binary")
-    def packed(lists: pa.Array) -> pa.Array:
+    Adds or replaces ``token_ids``, ``decoded`` and ``packed_ids``: the ids as little-endian
+    unsigned 32-bit integers, the layout of a training shard.
+    """
+    ranks = broadcast_vocabulary(docs.sparkSession, rank_file)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        codec = _codec(ranks.value)
+        lists = codec.encode(texts).field("token_ids")
         ids, offsets = arrays.from_lists(lists)
-        return arrays.as_slices(ids.to_numpy().astype("<u4").tobytes(), offsets * 4).cast("binary")
+        packed = arrays.as_slices(ids.to_numpy().astype("<u4").tobytes(), offsets * 4)
+        return arrays.as_structs(
+            token_ids=lists, decoded=codec.decode(lists), packed_ids=packed.cast(pa.binary())
+        )
 
-    return packed(token_ids)
+    fields = {"token_ids": "array<int>", "decoded": "binary", "packed_ids": "binary"}
+    layout = ", ".join(map(" ".join, fields.items()))
+    result = over_texts(docs.sparkSession, there_and_back, layout, whole_text(text))
+    return docs.withColumns({name: result[name] for name in fields})
 
 
 class Codec:

@@ -136,7 +136,7 @@ class _Windows:
             filled = column < n_words[owners]
             windows[filled, column] = words.codes[starts[filled] + column]
         bounds = np.arange(len(windows) + 1) * window * windows.itemsize
-        codes, firsts = arrays.number(arrays.as_slices(windows.tobytes(), bounds))
+        codes, firsts = arrays.number_strings(arrays.as_slices(windows.tobytes(), bounds))
         items, _, offsets = arrays.tally_rows(codes, owners, len(firsts))
         item_ids = benchmark["item_id"].combine_chunks()
         return cls(words.distinct, windows[firsts], item_ids, items, offsets)

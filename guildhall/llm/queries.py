@@ -40,8 +40,8 @@ def token_round_trip(
 ) -> DataFrame:
     """Encode every document and decode it again; report the digests of ids and decoded bytes."""
     ranks = vocabulary_path(RANK_FILE, tokenizer_dir)
-    tokens = byte_bpe.encode(read_documents(spark, data_dir), ranks).select("doc_id", "token_ids")
-    return byte_bpe.decode(tokens, ranks).select("doc_id", *token_digests(spark))
+    tokens = byte_bpe.round_trip(read_documents(spark, data_dir), ranks)
+    return tokens.select("doc_id", *token_digests())
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,11 +139,11 @@ def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
     return quality.fit_quality(docs, labels, metadata=QUALITY_METADATA)
 
 
-def token_digests(spark: SparkSession) -> list[Column]:
-    """The count and the digest of ``token_ids``, and the digest of the ``decoded`` bytes."""
+def token_digests() -> list[Column]:
+    """Of a round trip: the number of ids, their digest, and the digest of the decoded bytes."""
     return [
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(byte_bpe.packed_ids(spark), 256).alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     ]
 

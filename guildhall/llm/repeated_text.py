@@ -109,7 +109,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[pa
         view = memoryview(hashes)
         digests = [xxh3_128_digest(view[a:b]) for a, b in zip(firsts.tolist(), stops.tolist())]
         digests = pa.array(digests, pa.binary())
-        _, leading = arrays.number(digests)
+        _, leading = arrays.number_strings(digests)
         beaten = (np.delete(each, leading) for each in (firsts, stops))
         settled_firsts, settled_stops = arrays.merge_ranges(*beaten, words.offsets)
 
