@@ -29,8 +29,8 @@ def market_curve(history: np.ndarray, months: int) -> np.ndarray:
     A Poisson regression on the time and the month of the year, fitted by Newton's method.
     """
     time = np.arange(-len(history), months)
-    # The trend flattens with distance, so that neither a young market nor a stray date runs away.
-    trend = np.arcsinh(time / YEAR)
+    # Growth goes by a power of the market's age, so it slows down rather than compounds.
+    trend = np.log1p(time / (len(history) + YEAR))
     terms = np.column_stack([np.ones(len(time)), trend, np.eye(YEAR)[time % YEAR]])
     known, weights = terms[: len(history)], MARKET_MEMORY ** -time[: len(history)]
     pull = np.diag([1e-6] + [PRIOR_ORDERS] * (1 + YEAR))

@@ -25,9 +25,9 @@ from guildhall.storage.scratch import materialize, materialize_measured
 
 SUGGESTIONS = "craftsman_suggestions"
 SCHOOLS = 16
-ALS_SETTINGS = {"rank": 12, "maxIter": 6, "regParam": 0.1, "alpha": 10.0, "seed": 0}
+ALS_SETTINGS = {"rank": 12, "maxIter": 6, "regParam": 0.3, "alpha": 10.0, "seed": 0}
 # A customer is credited with this many ties that are spread like everybody's.
-PRIOR_TIES = 2
+PRIOR_TIES = 10
 TIES_PER_BLOCK = 5_000_000
 # Nearly every customer needs the first ranks of a list, so those are broadcast, not shuffled.
 BROADCAST_RANKS = 1000
