@@ -23,14 +23,15 @@ from guildhall.llm.words import WHITE_SPACE, gram_hashes, split_words
 from guildhall.llm.workers import prepare_workers, without_repeats
 from guildhall.storage.scratch import materialize
 
-TEXT_BYTES_PER_BUCKET = 8 << 20
+TEXT_BYTES_PER_BUCKET = 6 << 20
+BUCKETS_PER_TASK = 3
 
 _MEMBER = [("group", pa.int64()), ("digest", pa.binary()), ("size", pa.int64())]
 _PACKED = {"shingles": np.uint64, "groups": np.int32, "holders": np.int32}
 # What a batch sends to a bucket. Its groups' members ride along in one of its parcels, which saves
 # a second pass over the texts.
 _PARCEL = pa.schema(
-    [("bucket", pa.int64()), ("first_group", pa.int64())]
+    [("bucket", pa.int32()), ("first_group", pa.int64())]
     + [(name, pa.binary()) for name in _PACKED]
     + [("members", pa.list_(pa.struct(_MEMBER)))]
 )
@@ -38,13 +39,16 @@ _PARCEL = pa.schema(
 _GROUP_FACT = pa.schema(_MEMBER + [(name, pa.int64()) for name in ("list", "holders", "weight")])
 
 
-def shared_lists(texts: DataFrame, width: int, buckets: int) -> DataFrame:
+def shared_lists(texts: DataFrame, width: int, least_buckets: int) -> DataFrame:
     """One row for each ``digest`` whose ``text`` has a word: ``size`` and ``lists``.
 
     The size is the number of distinct shingles. The lists are those that other texts may be on
     too, rarest first, each with a rough count of ``holders``, its name ``list`` and its ``weight``.
     """
     prepare_workers(texts.sparkSession)
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    tasks = max(-(-least_buckets // BUCKETS_PER_TASK), cores)
+    buckets = tasks * BUCKETS_PER_TASK
     # Sorting brings copies together, and makes a repeated task form the same groups again.
     parcels = (
         texts.select("digest", "text")
@@ -52,7 +56,8 @@ def shared_lists(texts: DataFrame, width: int, buckets: int) -> DataFrame:
         .mapInArrow(lambda batches: _send(batches, width, buckets), from_arrow_schema(_PARCEL))
     )
     facts = materialize(
-        parcels.groupBy("bucket")
+        parcels.repartitionById(tasks, "bucket")
+        .groupBy("bucket")
         .applyInArrow(_receive, from_arrow_schema(_GROUP_FACT))
         .groupBy("group", "digest", "size", "list", "holders")
         .agg(F.sum("weight").alias("weight"))
