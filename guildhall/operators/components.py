@@ -1,16 +1,17 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node takes the name of the lowest-ranking node among itself and its neighbours,
-and nodes with the same name fuse. With ranks drawn afresh, each pass removes a constant share of
-the nodes, so even a long chain takes only logarithmically many, on an ever smaller graph. Nothing
-gathers a component or a node's neighbours in one task.
+In each pass every node turns to its lowest-ranking neighbour, and takes the name of the lowest node
+among that one and its neighbours. Nodes with the same name fuse, so a star folds at once. With
+ranks drawn afresh, each pass removes a constant share of the nodes, and even a long chain takes
+only logarithmically many, on an ever smaller graph. Nothing gathers a component in one task.
 """
 
-from itertools import count
+from itertools import count, permutations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from guildhall.operators.joins import join_summary
 from guildhall.storage.scratch import materialize, materialize_measured
 
 
@@ -34,15 +35,19 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _names(links: DataFrame, step: int) -> DataFrame:
-    ends = ("left", "right")
-    choices = [F.struct(F.col(a).alias("node"), F.col(b).alias("name")) for a in ends for b in ends]
-    # Ranking by id at first folds a star around its smallest id, the usual input, in one pass.
-    rank = F.xxhash64("name", F.lit(step)) if step else F.col("name")
-    return (
-        links.select(F.inline(F.array(*choices)))
+    def rank(node: str) -> Column:
+        return F.xxhash64(node, F.lit(step))
+
+    ends = permutations(("left", "right"))
+    both_ways = [F.struct(F.col(a).alias("node"), F.col(b).alias("via")) for a, b in ends]
+    lowest = (
+        links.select(F.inline(F.array(*both_ways)))
         .groupBy("node")
-        .agg(F.min_by("name", rank).alias("component"))
+        .agg(F.min_by("via", rank("via")).alias("via"))
     )
+    name = F.when(rank("node") < rank("via"), F.col("node")).otherwise(F.col("via"))
+    offered = lowest.select(F.col("node").alias("via"), name.alias("component"))
+    return join_summary(lowest, offered, "via").select("node", "component")
 
 
 def _fused(links: DataFrame, naming: DataFrame) -> DataFrame:
