@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from guildhall.storage.scratch import materialize
 
 ORDER = 4
-BROADCAST_GRAMS = 100_000
+BROADCAST_GRAMS = 10_000
 CLASSES = ("accepted", "rejected")
 BEGIN, END = "\x02", "\x03"
 CODE_POINTS = 0x110000
