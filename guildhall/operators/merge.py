@@ -17,7 +17,7 @@ from guildhall.functions.dates import wall_clock
 from guildhall.operators.joins import union_all, whole_rows
 from guildhall.operators.ordering import SERIAL, with_positions, with_serials
 from guildhall.storage.compaction import compact_if_outgrown
-from guildhall.storage.scratch import materialize, materialize_measured
+from guildhall.storage.scratch import materialize_measured
 from guildhall.storage.table import Table
 
 INSERTED = "inserted"
@@ -160,7 +160,7 @@ def replace_months(table: Table, rows: DataFrame, key: list[str], months: Collec
 def _with_ids(table: Table, rows: DataFrame, key: list[str], months: Collection[str]) -> DataFrame:
     id_column = table.spec.id_column
     # An outer join can't broadcast the batch, so the table is narrowed to the batch's keys first.
-    known = materialize(table.read(months).select(*key, id_column).join(rows, key, "semi"))
+    known = table.read(months).select(*key, id_column).join(rows, key, "semi")
     return rows.join(known, key, "left").withColumns(
         {
             id_column: F.coalesce(id_column, F.col(SERIAL) + table.last_id),
