@@ -4,7 +4,6 @@ Both directions work row by row, without a shuffle. A batch is cut into pieces b
 different piece is merged once per worker, and the results are dealt back out by array lookups.
 """
 
-from array import array
 from base64 import b64decode
 from functools import lru_cache
 from pathlib import Path
@@ -83,7 +82,7 @@ class Codec:
 
     def __init__(self, rank_file: bytes):
         lines = filter(None, map(bytes.split, rank_file.splitlines()))
-        self._ranks = ranks = {b64decode(token): int(rank) for token, rank in lines}
+        ranks = {b64decode(token): int(rank) for token, rank in lines}
         rules = [
             (rank, ranks[token[:cut]], ranks[token[cut:]], rank)
             for token, rank in ranks.items()
@@ -97,11 +96,12 @@ class Codec:
         self._unknown = len(tokens) - 1
         self._tokens = pa.array(tokens, pa.large_binary())
         self._widths = np.array([len(token) for token in tokens])
+        self._whole = {token: np.int32(rank).tobytes() for token, rank in ranks.items()}
         self._cache = PieceCache(self._merge)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         pieces = split_pieces(texts)
-        merged = pa.array(list(map(self._cache.__getitem__, pieces.distinct)), pa.large_binary())
+        merged = pa.array(self._cache.look_up(pieces.distinct), pa.large_binary())
         packed, piece_offsets = arrays.bytes_of(merged.take(pieces.codes))
         ids = np.frombuffer(packed, np.int32)
         offsets = piece_offsets[pieces.offsets] // ids.itemsize
@@ -121,10 +121,17 @@ class Codec:
         decoded = arrays.as_slices(data, starts[offsets]).cast(pa.binary())
         return decoded.take(pa.array(np.arange(len(lists)), mask=broken))
 
-    def _merge(self, piece: bytes) -> bytes:
-        """A piece's ids, packed so that the cache holds one small object for them."""
-        symbols = [self._ranks[piece]] if piece in self._ranks else self._merger.merge(piece)[1]
-        return array("i", [symbol for symbol in symbols if symbol != GONE]).tobytes()
+    def _merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Each piece's ids, packed so that the cache holds one small object for them.
+
+        A piece that is a token is that token, even if no merges lead to it.
+        """
+        _, symbols = self._merger.merge(pieces)
+        kept = np.flatnonzero(symbols != GONE)
+        ids = symbols[kept].astype(np.int32)
+        offsets = kept.searchsorted(arrays.offsets_of(np.fromiter(map(len, pieces), np.int64)))
+        packed = arrays.as_slices(ids.tobytes(), offsets * ids.itemsize)
+        return list(map(self._whole.get, pieces, packed.to_numpy(False)))
 
 
 @lru_cache(maxsize=1)

@@ -1,68 +1,167 @@
-"""Byte-pair merging of one piece, and a bounded memory of the pieces merged so far."""
+"""Byte-pair merging of pieces, and a bounded memory of the pieces merged so far.
 
-from collections.abc import Callable
+A piece's symbols are a linked list over its byte positions and its pairs wait in a heap, so n bytes
+take n log n steps. Pieces of about one length take those steps together, on arrays.
+"""
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
+
+import numpy as np
+import pandas as pd
+
+from guildhall.llm import arrays
 
-CACHED_PIECES = 400_000
+CACHED_PIECES = 200_000
 LONGEST_CACHED_PIECE = 64
 GONE = -1
+NO_RANK = (1 << 31) - 1
+# A step on arrays costs as much as this many merges one by one. The other two size its arrays.
+FEWEST_IN_STEP = 32
+LEAST_DEPTH = 4
+POSITIONS_IN_STEP = 1 << 17
 
 
 class PairMerger:
     """Merges pieces by ``(rank, left, right, joined)`` rules over symbols numbered from zero."""
 
     def __init__(self, byte_symbols: list[int], rules: list[tuple[int, int, int, int]]):
-        self._byte_symbols = byte_symbols
-        self._joined = {rank: joined for rank, _, _, joined in rules}
-        # The ranks by left and right symbol. The last entry is that of GONE, and stays empty.
-        highest = max(byte_symbols + [max(rule[1:]) for rule in rules])
-        self._ranks: list[dict[int, int]] = [{} for _ in range(highest + 2)]
-        for rank, left, right, _ in rules:
-            self._ranks[left][right] = rank
-
-    def merge(self, piece: bytes) -> tuple[int, list[int]]:
+        self._byte_symbols = np.array(byte_symbols)
+        self._rank_of = {left << 32 | right: rank for rank, left, right, _ in rules}
+        # The same ranks for arrays of pairs. An unknown pair is found at -1, the last entry.
+        self._pairs = pd.Index(np.fromiter(self._rank_of, np.int64))
+        self._ranks = np.array([*self._rank_of.values(), NO_RANK])
+        ranks, _, _, joined = np.array(rules, np.int64).reshape(-1, 4).T
+        self._joined = np.full(ranks.max(initial=0) + 1, GONE)
+        self._joined[ranks] = joined
+
+    def merge(
+        self, pieces: Sequence[bytes], fewest_in_step: int = FEWEST_IN_STEP
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Join the adjacent symbols of lowest rank, leftmost first, until no pair has a rank.
 
-        The symbols are a linked list over the byte positions and the pairs wait in a heap, so n
-        bytes take n log n steps. Returns the number of merges, and the symbol that starts at each
-        position or ``GONE``.
+        Returns each piece's number of merges, and for every byte of every piece the symbol that
+        starts there or ``GONE``.
         """
-        ranks, size, merges = self._ranks, len(piece), 0
-        symbols = [*map(self._byte_symbols.__getitem__, piece), GONE]
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        starts, merges = arrays.offsets_of(lengths), np.zeros_like(lengths)
+        symbols = self._byte_symbols.take(np.frombuffer(b"".join(pieces), np.uint8))
+        for depth, alike in _of_like_length(lengths):
+            if len(alike) >= fewest_in_step:
+                own = arrays.ranges(starts[alike], lengths[alike])
+                merges[alike], symbols[own] = self._in_step(symbols[own], lengths[alike], depth)
+            else:
+                for piece in alike:
+                    own = slice(starts[piece], starts[piece + 1])
+                    merges[piece], symbols[own] = self._alone(symbols[own].tolist())
+        return merges, symbols
+
+    def _alone(self, first_symbols: list[int]) -> tuple[int, list[int]]:
+        rank_of, size, merges = self._rank_of.get, len(first_symbols), 0
+        symbols = [*first_symbols, GONE]
         after, before = list(range(1, size + 2)), list(range(-1, size))
         waiting = [
             (rank, at)
             for at in range(size - 1)
-            if (rank := ranks[symbols[at]].get(symbols[at + 1])) is not None
+            if (rank := rank_of(symbols[at] << 32 | symbols[at + 1])) is not None
         ]
         heapify(waiting)
         while waiting:
             rank, at = heappop(waiting)
             right = after[at]
-            if ranks[symbols[at]].get(symbols[right]) != rank:
+            if rank_of(symbols[at] << 32 | symbols[right]) != rank:
                 continue
-            joined, previous, following = self._joined[rank], before[at], after[right]
+            joined, previous, following = self._joined.item(rank), before[at], after[right]
             symbols[at], symbols[right] = joined, GONE
             after[at], before[following] = following, at
             merges += 1
-            if (rank := ranks[symbols[previous]].get(joined)) is not None:
+            if (rank := rank_of(symbols[previous] << 32 | joined)) is not None:
                 heappush(waiting, (rank, previous))
-            if (rank := ranks[joined].get(symbols[following])) is not None:
+            if (rank := rank_of(joined << 32 | symbols[following])) is not None:
                 heappush(waiting, (rank, at))
-        return merges, symbols
+        return merges, symbols[:-1]
+
+    def _in_step(
+        self, first_symbols: np.ndarray, lengths: np.ndarray, depth: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each piece gets ``2 ** depth`` positions, of which at least the last stays ``GONE``."""
+        unfinished, merges = np.arange(len(lengths)), np.zeros_like(lengths)
+        positions = np.arange(len(lengths) << depth)
+        after, before = np.roll(positions, -1), np.roll(positions, 1)
+        filled = arrays.ranges(unfinished << depth, lengths)
+        symbols = np.full(len(positions), GONE)
+        symbols[filled] = first_symbols
+
+        def ranks_at(at: np.ndarray) -> np.ndarray:
+            return self._ranks[self._pairs.get_indexer(symbols[at] << 32 | symbols[after[at]])]
+
+        ranks = np.full(len(positions), NO_RANK)
+        ranks[filled] = ranks_at(filled)
+        waiting = _Heaps(ranks, depth)
+        while len(unfinished):
+            rank, at = waiting.tops(unfinished)
+            unfinished, rank, at = (each[rank != NO_RANK] for each in (unfinished, rank, at))
+            right = after[at]
+            symbols[at], symbols[right] = self._joined[rank], GONE
+            after[at], before[after[right]] = after[right], at
+            merges[unfinished] += 1
+            renewed = np.append(before[at], at)
+            ranks = np.append(ranks_at(renewed), np.full(len(right), NO_RANK))
+            waiting.rerank(np.append(renewed, right), ranks)
+        return merges, symbols[filled]
+
+
+class _Heaps:
+    """A tournament heap over every ``2 ** depth`` ranks: each node repeats its lesser child.
+
+    Its shape is fixed, so an entry is changed where it is, and all heaps sift in the same passes.
+    """
+
+    def __init__(self, ranks: np.ndarray, depth: int):
+        self._levels = [ranks << 32 | np.arange(len(ranks))]
+        for _ in range(depth):
+            self._levels.append(np.minimum(self._levels[-1][::2], self._levels[-1][1::2]))
+
+    def tops(self, heaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lowest rank in each of these heaps, and its leftmost position."""
+        entries = self._levels[-1][heaps]
+        return entries >> 32, entries & 0xFFFFFFFF
+
+    def rerank(self, at: np.ndarray, ranks: np.ndarray) -> None:
+        self._levels[0][at] = entries = ranks << 32 | at
+        for children, parents in pairwise(self._levels):
+            entries, at = np.minimum(entries, children[at ^ 1]), at >> 1
+            parents[at] = entries
+
+
+def _of_like_length(lengths: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Bounded groups of pieces, each with the depth of a heap that has room to spare for them."""
+    depths = np.maximum(np.frexp(lengths)[1], LEAST_DEPTH)
+    for depth in np.flatnonzero(np.bincount(depths)).tolist():
+        alike, most = np.flatnonzero(depths == depth), max(POSITIONS_IN_STEP >> depth, 1)
+        for group in np.array_split(alike, -(-len(alike) // most)):
+            yield depth, group
 
 
 class PieceCache[T](dict[bytes, T]):
     """Computes what it lacks. It keeps only short pieces, and starts afresh when it is full."""
 
-    def __init__(self, compute: Callable[[bytes], T], capacity: int = CACHED_PIECES):
+    def __init__(
+        self, compute: Callable[[list[bytes]], Iterable[T]], capacity: int = CACHED_PIECES
+    ):
         super().__init__()
         self._compute, self._capacity = compute, capacity
 
-    def __missing__(self, piece: bytes) -> T:
-        value = self._compute(piece)
-        if len(piece) <= LONGEST_CACHED_PIECE:
-            if len(self) >= self._capacity:
-                self.clear()
-            self[piece] = value
-        return value
+    def look_up(self, pieces: Sequence[bytes]) -> list[T]:
+        """Each piece's value. Those that are lacking are computed together."""
+        values = list(map(self.get, pieces))
+        lacking = [at for at, value in enumerate(values) if value is None]
+        unknown = [pieces[at] for at in lacking]
+        for at, piece, value in zip(lacking, unknown, self._compute(unknown), strict=True):
+            values[at] = value
+            if len(piece) <= LONGEST_CACHED_PIECE:
+                if len(self) >= self._capacity:
+                    self.clear()
+                self[piece] = value
+        return values

@@ -58,8 +58,8 @@ class TokenCounter:
             (rank, symbols[left], symbols[right], symbols[left + right])
             for rank, (left, right) in enumerate(pairs)
         ]
-        merger = PairMerger([symbols[letter] for letter in letters], rules)
-        self._cache = PieceCache(lambda piece: len(piece) - merger.merge(piece)[0])
+        self._merger = PairMerger([symbols[letter] for letter in letters], rules)
+        self._cache = PieceCache(self._count_pieces)
         specials = sorted((token["content"] for token in spec["added_tokens"]), key=len)
         self._specials = "|".join(map(re.escape, reversed(specials)))
 
@@ -71,9 +71,13 @@ class TokenCounter:
 
     def _count_ordinary(self, texts: pa.Array) -> np.ndarray:
         pieces = split_pieces(texts)
-        counts = np.fromiter(map(self._cache.__getitem__, pieces.distinct), np.int64)
+        counts = np.array(self._cache.look_up(pieces.distinct), np.int64)
         return reduce_rows(counts.take(pieces.codes), pieces.offsets)
 
+    def _count_pieces(self, pieces: list[bytes]) -> list[int]:
+        merges, _ = self._merger.merge(pieces)
+        return (np.fromiter(map(len, pieces), np.int64) - merges).tolist()
+
 
 def _require_byte_level_bpe(spec: dict) -> None:
     model, splitter = spec["model"], spec.get("pre_tokenizer") or {}

@@ -1,9 +1,10 @@
 """Encoding, decoding and counting, against the tiktoken and tokenizers libraries."""
 
 import json
-from base64 import b64decode
+from base64 import b64decode, b64encode
 from hashlib import sha256
-from itertools import accumulate
+from itertools import accumulate, pairwise
+from random import Random
 from struct import pack
 
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from guildhall.llm import byte_bpe, queries
-from guildhall.llm.pair_merging import PieceCache
+from guildhall.llm.pair_merging import GONE, PairMerger, PieceCache
 from guildhall.llm.pretokenizer import split_pieces
 from guildhall.llm.token_counts import TokenCounter, count_tokens
 from guildhall.llm.vocabulary import vocabulary_path
@@ -84,6 +85,49 @@ def test_any_batch_encodes_and_counts_like_the_libraries(
     assert counter.count(pa.array(texts)).to_pylist() == list(map(library_count, texts))
 
 
+@thorough
+@given(
+    pieces=st.lists(st.lists(st.integers(0, 1), max_size=70).map(bytes)),
+    ranks=st.permutations(range(7)),
+    fewest_in_step=st.sampled_from([1, 10**6]),
+)
+def test_merging_alone_and_in_step_agree_with_a_search_of_all_pairs(pieces, ranks, fewest_in_step):
+    pairs = [(0, 0), (0, 1), (1, 0), (2, 2), (3, 0), (1, 4), (2, 3)]
+    rules = {pair: (rank, joined) for joined, (pair, rank) in enumerate(zip(pairs, ranks), 2)}
+
+    def searched(symbols):
+        while ranked := [(*rules[p], at) for at, p in enumerate(pairwise(symbols)) if p in rules]:
+            _, joined, at = min(ranked)
+            symbols[at : at + 2] = [joined]
+        return symbols
+
+    merger = PairMerger([0, 1], [(rank, *pair, joined) for pair, (rank, joined) in rules.items()])
+    merges, symbols = merger.merge(pieces, fewest_in_step)
+    expected = [searched(list(piece)) for piece in pieces]
+    assert symbols[symbols != GONE].tolist() == sum(expected, [])
+    assert merges.tolist() == [len(piece) - len(left) for piece, left in zip(pieces, expected)]
+
+
+def test_many_pieces_of_every_length_agree_with_the_libraries(
+    codec, counter, encoding, library_count
+):
+    chance = Random(1)
+    texts = [
+        " ".join("".join(chance.choices("aaeetnsé語", k=size)) for _ in range(40))
+        for size in range(1, 140)
+    ]
+    ids = codec.encode(pa.array(texts)).field("token_ids")
+    assert ids.to_pylist() == [encoding.encode_ordinary(text) for text in texts]
+    assert counter.count(pa.array(texts)).to_pylist() == list(map(library_count, texts))
+
+
+def test_a_piece_that_is_a_token_needs_no_merges_that_lead_to_it():
+    tokens = [*(bytes([byte]) for byte in range(256)), b"abc"]
+    lines = (b"%s %d" % (b64encode(token), rank) for rank, token in enumerate(tokens))
+    ids = byte_bpe.Codec(b"\n".join(lines)).encode(pa.array(["abc", "abcd"])).field("token_ids")
+    assert ids.to_pylist() == [[256], list(b"abcd")]
+
+
 @pytest.mark.parametrize("sample, group", [("a", r"\p{L}"), ("1", r"\p{N}"), ("\n", r"\s")])
 def test_every_code_point_has_the_class_that_tiktoken_gives_it(sample, group):
     characters = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
@@ -148,9 +192,10 @@ def test_other_kinds_of_tokenizer_are_refused(spark, tokenizer_file, tmp_path):
 
 
 def test_the_cache_stays_bounded():
-    cache = PieceCache(len, capacity=3)
-    assert [cache[b"x" * size] for size in range(100)] == list(range(100))
-    assert len(cache) <= 3
+    cache = PieceCache(lambda pieces: map(len, pieces), capacity=3)
+    for _ in range(2):
+        assert cache.look_up([b"x" * size for size in range(100)]) == list(range(100))
+        assert len(cache) <= 3
 
 
 def test_the_queries_agree_with_the_libraries(spark, medium_dir, encoding, library_count):
