@@ -6,14 +6,12 @@ finds them decides only which task gets a row, never whether it is joined.
 """
 
 from functools import cached_property
-from itertools import accumulate
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guildhall.operators.joins import SALTS
-from guildhall.storage.files import Folder
+from guildhall.storage.files import input_bytes
 
 SAMPLE = 0.01
 MOST_KEYS = 32
@@ -61,5 +59,4 @@ def _is_broadcast(table: DataFrame) -> bool:
     if setting.startswith("-"):
         return False
     limit = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(setting)
-    sizes = (Folder(spark, unquote(file)).size() for file in table.inputFiles())
-    return all(total <= limit for total in accumulate(sizes))
+    return input_bytes(table, at_most=limit) is not None

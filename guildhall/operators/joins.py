@@ -6,8 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from guildhall.storage.files import input_bytes
+
 SALTS = 1024
 BLOCK_ROWS = 256
+# Spark cuts files no finer than the first. For a costly step, the second is worth a task.
+SMALLEST_SPLIT_BYTES = 4 << 20
+SMALLEST_TASK_BYTES = 512 << 10
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -90,3 +95,14 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, F.xxhash64(*rows.columns))
+
+
+def spread_if_small(rows: DataFrame, *key: Column | str) -> DataFrame:
+    """Deal rows out by ``key`` before a costly step, if their files would leave cores idle.
+
+    Files that give every core a split are left as they are, so this never shuffles much.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = input_bytes(rows, at_most=cores * SMALLEST_SPLIT_BYTES) or 0
+    tasks = min(cores, size // SMALLEST_TASK_BYTES)
+    return rows.repartition(tasks, *key) if tasks > 1 else rows

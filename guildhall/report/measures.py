@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from guildhall.functions import money
 from guildhall.functions.orders import STATUSES, is_done, lead_days, report_period
+from guildhall.operators.joins import spread_if_small
 from guildhall.schemas import CRAFTSMAN, CUSTOMER, REPORT, Dimension
 from guildhall.storage.scratch import materialize
 from guildhall.warehouse.star import LOAD_DAYS, Star, load_day
@@ -63,9 +64,15 @@ def lifetime_figures(orders: DataFrame) -> DataFrame:
     )
 
 
+def on_all_cores(orders: DataFrame) -> DataFrame:
+    """Keep the medians and modes of a small warehouse from being computed in a single task."""
+    return spread_if_small(orders, "customer_id", report_period())
+
+
 def counted_orders(star: Star, known_in: Dimension) -> DataFrame:
     """Priced orders that feed two groupings and yet go through their joins only once."""
-    return materialize(star.priced_orders(known_in).drop("order_id", "product_id", "load_dttm"))
+    orders = star.priced_orders(known_in).drop("order_id", "product_id", "load_dttm")
+    return materialize(on_all_cores(orders))
 
 
 def report_rows(star: Star) -> DataFrame:
@@ -76,5 +83,6 @@ def report_rows(star: Star) -> DataFrame:
     """
     orders = counted_orders(star, CRAFTSMAN)
     members = star.customers.select("*", load_day(CUSTOMER))
-    customers = lifetime_figures(orders).join(members, "customer_id")
+    # Broadcasting the months would leave the whole report to the few tasks that read customers.
+    customers = lifetime_figures(orders).join(members, "customer_id").hint("merge")
     return monthly_figures(orders).join(customers, "customer_id").select(*REPORT_VALUES, *LOAD_DAYS)

@@ -38,7 +38,8 @@ def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_month_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's monthly income, order count, mean price, median lead time and statuses."""
     star = Star.read(spark, data_dir)
-    figures = measures.monthly_figures(star.priced_orders(CRAFTSMAN).where(is_dated()))
+    orders = star.priced_orders(CRAFTSMAN).where(is_dated())
+    figures = measures.monthly_figures(measures.on_all_cores(orders))
     return figures.drop("top_month_product_category").join(star.customers, "customer_id", "semi")
 
 

@@ -1,9 +1,10 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
 from contextlib import closing
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -53,3 +54,13 @@ class Folder:
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
+
+
+def input_bytes(rows: DataFrame, at_most: int) -> int | None:
+    """The size of the files that ``rows`` come from, or None as soon as it exceeds ``at_most``."""
+    total = 0
+    for file in rows.inputFiles():
+        total += Folder(rows.sparkSession, unquote(file)).size()
+        if total > at_most:
+            return None
+    return total

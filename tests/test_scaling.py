@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from guildhall.analytics import customers, sales
+from guildhall.operators import joins
 from guildhall.operators.joins import join_summary, keys_in_common, whole_rows, with_totals
 from guildhall.quality import identity
-from guildhall.report import delta, measures
+from guildhall.report import delta, measures, views
 from guildhall.schemas import CUSTOMER
 from guildhall.sources.staging import delivered_orders, read_extracts
 from guildhall.storage.scratch import materialize
@@ -73,6 +74,31 @@ def test_the_report_reduces_before_it_shuffles_and_needs_no_window(spark, small_
     assert not re.search("Window|Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_only_files_that_would_leave_cores_idle_are_dealt_out(spark, small_dir, monkeypatch):
+    orders = Star.read(spark, small_dir).orders
+    assert joins.spread_if_small(orders, "order_id") is orders
+    monkeypatch.setattr(joins, "SMALLEST_TASK_BYTES", 1)
+    tasks = joins.spread_if_small(orders, "order_id").select(F.spark_partition_id()).distinct()
+    assert tasks.count() == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(joins, "SMALLEST_SPLIT_BYTES", 1)
+    assert joins.spread_if_small(orders, "order_id") is orders
+
+
+def test_dealing_the_orders_out_changes_no_measure(spark, awkward_dir, monkeypatch):
+    def results():
+        tables = (
+            measures.report_rows(Star.read(spark, awkward_dir)),
+            views.customer_month_metrics(spark, awkward_dir),
+            views.report_with_idle_months(spark, awkward_dir),
+            sales.craftsman_report(spark, awkward_dir),
+        )
+        return [Counter(rows.collect()) for rows in tables]
+
+    in_one_task = results()
+    monkeypatch.setattr(joins, "SMALLEST_TASK_BYTES", 1)
+    assert all(in_one_task) and results() == in_one_task
+
+
 def test_the_corporate_customer_is_split_in_the_real_joins(spark, tmp_path, many_tasks, configure):
     configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
     members = [customer(n) for n in range(2000)]
