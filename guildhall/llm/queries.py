@@ -100,16 +100,26 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines and passages that an earlier one has, and where they were."""
-    spans = F.col("removed")
-    length = F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
-    listed = F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.start, s.end)), ",")
+    """Each document without the lines and passages that an earlier one has, and where they were.
+
+    Copied passages and short lines are also reported apart, since clean documents share such lines.
+    """
+
+    def report(spans: str, name: str) -> list[Column]:
+        length = F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
+        listed = F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.start, s.end)), ",")
+        return [
+            F.size(spans).cast("long").alias(f"n_{name}_spans"),
+            length.alias(f"n_{name}_chars"),
+            listed.alias(f"{name}_spans"),
+        ]
+
     return remove_repeated_text(read_documents(spark, data_dir)).select(
         "doc_id",
         "text",
-        F.size(spans).cast("long").alias("n_removed_spans"),
-        length.alias("n_removed_chars"),
-        listed.alias("removed_spans"),
+        *report("removed", "removed"),
+        *report("passages", "passage"),
+        *report("lines", "line"),
     )
 
 

@@ -27,26 +27,29 @@ from guildhall.llm.workers import over_texts, prepare_workers, without_repeats
 from guildhall.operators.joins import join_summary
 
 LINE_FEEDS = {"line": 1, "paragraph": 2}
+SPANS = "array<struct<start: int, end: int>>"
 
 
 @dataclass(frozen=True)
 class Units:
     """What is compared, and how much must repeat in one stretch to be removed.
 
-    Every repeated passage of ``window_words + window_gap - 1`` words holds a window. Stretches of
-    fewer than ``min_words`` stay, as headings and stock phrases recur by nature; with 1, every
-    repeated line goes.
+    Every repeated passage of ``window_words + window_gap - 1`` words holds a window. Every repeated
+    line goes, however short, unless ``min_words`` is raised to spare headings and stock phrases.
     """
 
     unit: Literal["line", "paragraph"] = "line"
     window_words: int = 32
     window_gap: int = 19
-    min_words: int = 32
+    min_words: int = 1
 
 
 def remove_repeated_text(docs: DataFrame, text: str = "text", units: Units = Units()) -> DataFrame:
     """Each row's ``doc_id``, its ``text`` without the repeats, and the ``removed`` spans.
 
+    Each span is also in one of two lists: ``passages`` if it holds a repeat of ``window_words``
+    words or more, and ``lines`` if it is made of shorter lines or paragraphs alone.
+
     The spans are offsets in the original text, and take the white space after them along unless
     that would join two lines. Units are equal if their words are, ignoring case. Occurrences rank
     by ``doc_id``, null last, and then by position, so repeats within a document go too. Rows that
@@ -68,7 +71,7 @@ def remove_repeated_text(docs: DataFrame, text: str = "text", units: Units = Uni
         .sortWithinPartitions(*earliest_first)
         .mapInArrow(
             lambda batches: _occurrences(batches, units),
-            "doc_id long, version long, first int, stop int, digest binary",
+            "doc_id long, version long, first int, stop int, passage boolean, digest binary",
         )
     )
     settled = F.col("digest").isNull()
@@ -78,21 +81,21 @@ def remove_repeated_text(docs: DataFrame, text: str = "text", units: Units = Uni
         occurrences.withColumn("rank", F.rank().over(rivals.orderBy(*earliest_first)))
         .where(settled | (F.col("rank") > 1))
         .groupBy(document)
-        .agg(F.collect_set(F.struct("first", "stop")).alias("repeats"))
+        .agg(F.collect_set(F.struct("first", "stop", "passage")).alias("repeats"))
     )
 
     joined = join_summary(rows.withColumn("document", document), repeats, "document", "left")
     repeated_words = F.aggregate("repeats", F.lit(0), lambda n, each: n + each.stop - each.first)
     affected = repeated_words >= units.min_words
-    removed = over_texts(
+    spans = over_texts(
         spark,
         lambda texts, found: _removed_spans(texts, found, units),
-        "array<struct<start: int, end: int>>",
+        f"struct<removed: {SPANS}, passages: {SPANS}, lines: {SPANS}>",
         F.when(affected, F.col("text")).otherwise(""),
         F.when(affected, F.col("repeats")),
     )
-    rest = F.when(~F.col("no_text"), replace_spans(F.col("text"), F.col("removed")))
-    return joined.withColumn("removed", removed).select("doc_id", rest.alias("text"), "removed")
+    rest = F.when(~F.col("no_text"), replace_spans(F.col("text"), F.col("spans.removed")))
+    return joined.withColumn("spans", spans).select("doc_id", rest.alias("text"), "spans.*")
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[pa.RecordBatch]:
@@ -110,8 +113,9 @@ def _occurrences(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[pa
         digests = [xxh3_128_digest(view[a:b]) for a, b in zip(firsts.tolist(), stops.tolist())]
         digests = pa.array(digests, pa.binary())
         _, leading = arrays.number_strings(digests)
-        beaten = (np.delete(each, leading) for each in (firsts, stops))
-        settled_firsts, settled_stops = arrays.merge_ranges(*beaten, words.offsets)
+        passages = stops - firsts >= units.window_words
+        beaten = (np.delete(each, leading) for each in (firsts, stops, passages))
+        settled_firsts, settled_stops, settled_passages = _stretches(*beaten, words.offsets)
 
         firsts = np.append(firsts[leading], settled_firsts)
         stops = np.append(stops[leading], settled_stops)
@@ -122,6 +126,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[pa
                 "version": batch["version"].take(owners),
                 "first": (firsts - words.offsets[owners]).astype(np.int32),
                 "stop": (stops - words.offsets[owners]).astype(np.int32),
+                "passage": np.append(passages[leading], settled_passages),
                 "digest": pa.concat_arrays(
                     [digests.take(leading), pa.nulls(len(settled_firsts), pa.binary())]
                 ),
@@ -129,6 +134,15 @@ def _occurrences(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[pa
         )
 
 
+def _stretches(
+    firsts: np.ndarray, stops: np.ndarray, passages: np.ndarray, offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ranges of words, united where they touch, and whether each holds one of the ``passages``."""
+    starts, ends = arrays.merge_ranges(firsts, stops, offsets)
+    held = np.bincount(arrays.row_at(firsts[passages], starts), minlength=len(starts))
+    return starts, ends, held > 0
+
+
 def _after_break(texts: pa.Array, words: Words, line_feeds: int) -> np.ndarray:
     """Whether each word opens a text or follows so many line feeds; true after the last word."""
     data, _ = arrays.bytes_of(texts)
@@ -157,9 +171,10 @@ def _removed_spans(texts: pa.Array, repeats: pa.Array, units: Units) -> pa.Array
     found, offsets = arrays.from_lists(repeats)
     origins = words.offsets[arrays.rows_of(offsets)]
     bounds = (origins + found.field(name).to_numpy() for name in ("first", "stop"))
-    firsts, stops = arrays.merge_ranges(*bounds, words.offsets)
+    passages = found.field("passage").to_numpy(False)
+    firsts, stops, passages = _stretches(*bounds, passages, words.offsets)
     long_enough = stops - firsts >= units.min_words
-    firsts, stops = firsts[long_enough], stops[long_enough]
+    firsts, stops, passages = firsts[long_enough], stops[long_enough], passages[long_enough]
 
     data, text_bounds = arrays.bytes_of(texts)
     text_ends = text_bounds[arrays.row_at(firsts, words.offsets) + 1]
@@ -167,4 +182,10 @@ def _removed_spans(texts: pa.Array, repeats: pa.Array, units: Units) -> pa.Array
     opens_line = _after_break(texts, words, 1)
     ends = np.where(opens_line[stops] & ~opens_line[firsts], words.ends[stops - 1], with_blanks)
     spans = arrays.as_structs(**in_code_points(texts, words.starts[firsts], ends))
-    return arrays.as_lists(spans, firsts.searchsorted(words.offsets))
+
+    def listed(chosen: np.ndarray) -> pa.Array:
+        return arrays.as_lists(spans.filter(chosen), firsts[chosen].searchsorted(words.offsets))
+
+    return arrays.as_structs(
+        removed=listed(np.ones_like(passages)), passages=listed(passages), lines=listed(~passages)
+    )

@@ -55,11 +55,26 @@ def test_every_passage_of_fifty_words_is_caught_inside_a_line(spark):
         assert len(texts[n][start:end].split()) >= 32 and row.text == cut(texts[n], row.removed)
 
 
-def test_copies_are_emptied_and_stock_phrases_stay(spark):
+def test_copies_are_emptied_and_stock_phrases_stay_only_on_request(spark):
     long = "\n".join(prose(10, seed) for seed in range(20_000))
     texts = [*ODD_TEXTS, *(f"All rights reserved.\n{prose(60, -n)}" for n in (10**6, 10**7)), long]
     docs = with_clashes(documents(spark, [*texts, long]), "removed", "version", "repeats")
-    assert [row.text for row in by_id(remove_repeated_text(docs))] == [*texts, ""]
+    sparing = remove_repeated_text(docs, units=Units(min_words=32))
+    assert [row.text for row in by_id(sparing)] == [*texts, ""]
+    expected = [*ODD_TEXTS[:-1], "", texts[-3], prose(60, -(10**7)), long, ""]
+    assert [row.text for row in by_id(remove_repeated_text(docs))] == expected
+
+
+def test_the_query_removes_short_lines_and_reports_them_apart_from_passages(spark, root):
+    line, passage, own = "All rights reserved.\n", prose(60, 1), prose(9, 2)
+    one, other = (f"{prose(20, seed)}\n" for seed in (3, 4))
+    texts = [line + passage, f"{line}{own}\n{passage}", one, other, one, other + one]
+    documents(spark, texts).write.parquet(f"{root}/documents.parquet")
+    rows = by_id(queries.texts_without_repeats(spark, root))
+    assert [row.text for row in rows] == [texts[0], f"{own}\n", one, other, "", ""]
+    assert [row.n_passage_chars for row in rows] == [0, len(passage), 0, 0, 0, 0]
+    assert [row.n_line_chars for row in rows] == [0, len(line), 0, 0, len(one), len(other + one)]
+    assert rows[1].removed_spans == f"{rows[1].line_spans},{rows[1].passage_spans}"
 
 
 def test_repeated_rows_are_one_document_and_null_ids_rank_last(spark):
