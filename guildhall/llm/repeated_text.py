@@ -2,14 +2,18 @@
 
 Each unit is normalised and hashed, the digests are grouped over the whole corpus, and every
 occurrence but the earliest is removed. A passage that was pasted into the middle of a line changes
-that line's digest, so windows of words are units too. They are chosen by winnowing (Schleimer,
-Wilkerson and Aiken, SIGMOD 2003), which picks the same ones in every copy of a passage.
+that line's digest, so every window of words is a unit too.
+
+Few windows need a digest of their own. Winnowing (Schleimer, Wilkerson and Aiken, SIGMOD 2003)
+picks a seed in each, the same in every copy, and the neighbours that share a seed are hashed as one
+run. Where all runs of a seed are equal, the later ones go whole. Where they differ, as at the ends
+of a pasted passage, a second pass compares their windows one by one.
 
 Only digests and positions are grouped. A batch settles its own repeats before the shuffle, so a
 line that every document has costs one row per batch.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Literal
 
@@ -25,17 +29,25 @@ from guildhall.llm.columns import replace_spans, whole_text
 from guildhall.llm.words import WHITE_SPACE, Words, gram_hashes, in_code_points, split_words
 from guildhall.llm.workers import over_texts, prepare_workers, without_repeats
 from guildhall.operators.joins import join_summary
+from guildhall.storage.scratch import materialize
 
 LINE_FEEDS = {"line": 1, "paragraph": 2}
 SPANS = "array<struct<start: int, end: int>>"
+OCCURRENCES = (
+    "doc_id long, version long, first int, stop int, "
+    "passage boolean, unsure boolean, seed long, digest binary"
+)
+
+Batches = Iterator[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
 class Units:
     """What is compared, and how much must repeat in one stretch to be removed.
 
-    Every repeated passage of ``window_words + window_gap - 1`` words holds a window. Every repeated
-    line goes, however short, unless ``min_words`` is raised to spare headings and stock phrases.
+    Every repeated passage of ``window_words`` words or more goes from end to end. So does every
+    repeated line, however short, unless ``min_words`` is raised to spare headings and stock
+    phrases. ``window_gap``, the most windows in a run, only shapes the work.
     """
 
     unit: Literal["line", "paragraph"] = "line"
@@ -65,26 +77,11 @@ def remove_repeated_text(docs: DataFrame, text: str = "text", units: Units = Uni
         whole.alias("text"),
         F.col(text).isNull().alias("no_text"),
     )
-    earliest_first = F.asc_nulls_last("doc_id"), "version"
-    occurrences = (
-        rows.drop("no_text")
-        .sortWithinPartitions(*earliest_first)
-        .mapInArrow(
-            lambda batches: _occurrences(batches, units),
-            "doc_id long, version long, first int, stop int, passage boolean, digest binary",
-        )
-    )
-    settled = F.col("digest").isNull()
-    rivals = Window.partitionBy("digest", F.when(settled, F.hash("doc_id", "version")))
-    document = F.struct("doc_id", "version").alias("document")
-    repeats = (
-        occurrences.withColumn("rank", F.rank().over(rivals.orderBy(*earliest_first)))
-        .where(settled | (F.col("rank") > 1))
-        .groupBy(document)
-        .agg(F.collect_set(F.struct("first", "stop", "passage")).alias("repeats"))
-    )
+    found = materialize(_repeats(rows, lambda batches: _lines_and_runs(batches, units)))
+    doubted = _with_repeats(rows, found.where("unsure"), "inner")
+    windows = _repeats(doubted, lambda batches: _single_windows(batches, units))
 
-    joined = join_summary(rows.withColumn("document", document), repeats, "document", "left")
+    joined = _with_repeats(rows, found.where(~F.col("unsure")).unionByName(windows), "left")
     repeated_words = F.aggregate("repeats", F.lit(0), lambda n, each: n + each.stop - each.first)
     affected = repeated_words >= units.min_words
     spans = over_texts(
@@ -98,40 +95,105 @@ def remove_repeated_text(docs: DataFrame, text: str = "text", units: Units = Uni
     return joined.withColumn("spans", spans).select("doc_id", rest.alias("text"), "spans.*")
 
 
-def _occurrences(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[pa.RecordBatch]:
-    """Ranges of words: a batch's first of each digest, and without a digest the settled rest."""
+def _repeats(rows: DataFrame, hashed: Callable[[Batches], Batches]) -> DataFrame:
+    """Of the ranges that are ``hashed``, those that occur earlier, and the ``unsure`` runs."""
+    earliest_first = F.asc_nulls_last("doc_id"), "version"
+    occurrences = rows.sortWithinPartitions(*earliest_first).mapInArrow(hashed, OCCURRENCES)
+    seed, digest, unsure = F.col("seed"), F.col("digest"), F.col("unsure")
+    settled = digest.isNull()
+    rivals = Window.partitionBy(
+        seed, F.when(seed.isNull(), digest), F.when(settled, F.hash("doc_id", "version"))
+    ).orderBy(*earliest_first)
+    everyone = rivals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    differ = F.min(digest).over(everyone) != F.max(digest).over(everyone)
+    contested = seed.isNotNull() & (differ | F.max(unsure).over(everyone))
+    return (
+        occurrences.withColumns({"rank": F.rank().over(rivals), "unsure": unsure | contested})
+        .where(unsure | settled | (F.col("rank") > 1))
+        .select("doc_id", "version", "first", "stop", "passage", "unsure")
+    )
+
+
+def _with_repeats(rows: DataFrame, ranges: DataFrame, how: str) -> DataFrame:
+    """Add each document's ``ranges`` to its rows, as a list of ``repeats``."""
+    document = F.struct("doc_id", "version").alias("document")
+    listed = F.collect_set(F.struct("first", "stop", "passage")).alias("repeats")
+    repeats = ranges.groupBy(document).agg(listed)
+    joined = join_summary(rows.withColumn("document", document), repeats, "document", how)
+    # Taking id and version from the key gives every such join the same shuffle of the texts.
+    return joined.select("document.*", "text", "no_text", "repeats")
+
+
+def _lines_and_runs(batches: Batches, units: Units) -> Batches:
     for batch in without_repeats(batches, "doc_id", "version"):
         lowered = pc.utf8_lower(batch["text"])
         words = split_words(lowered, WHITE_SPACE)
         hashes = words.hashes()
         cuts = np.flatnonzero(_after_break(lowered, words, LINE_FEEDS[units.unit]))
-        windows = _winnow(hashes, words.offsets, units)
-        both = np.append(cuts[:-1] << 32 | cuts[1:], windows << 32 | windows + units.window_words)
-        firsts, stops = np.divmod(arrays.tally(both)[0], 1 << 32)
-
-        view = memoryview(hashes)
-        digests = [xxh3_128_digest(view[a:b]) for a, b in zip(firsts.tolist(), stops.tolist())]
-        digests = pa.array(digests, pa.binary())
-        _, leading = arrays.number_strings(digests)
-        passages = stops - firsts >= units.window_words
-        beaten = (np.delete(each, leading) for each in (firsts, stops, passages))
-        settled_firsts, settled_stops, settled_passages = _stretches(*beaten, words.offsets)
-
-        firsts = np.append(firsts[leading], settled_firsts)
-        stops = np.append(stops[leading], settled_stops)
-        owners = arrays.row_at(firsts, words.offsets)
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(owners),
-                "version": batch["version"].take(owners),
-                "first": (firsts - words.offsets[owners]).astype(np.int32),
-                "stop": (stops - words.offsets[owners]).astype(np.int32),
-                "passage": np.append(passages[leading], settled_passages),
-                "digest": pa.concat_arrays(
-                    [digests.take(leading), pa.nulls(len(settled_firsts), pa.binary())]
-                ),
-            }
-        )
+        for ranges in ((cuts[:-1], cuts[1:]), _winnow(hashes, words.offsets, units)):
+            yield _occurrences(batch, hashes, words.offsets, units, *ranges)
+
+
+def _single_windows(batches: Batches, units: Units) -> Batches:
+    for batch in without_repeats(batches, "doc_id", "version"):
+        words = split_words(pc.utf8_lower(batch["text"]), WHITE_SPACE)
+        firsts, stops, _ = _in_batch(batch["repeats"], words.offsets)
+        firsts = np.sort(arrays.ranges(firsts, stops - firsts - units.window_words + 1))
+        stops = firsts + units.window_words
+        yield _occurrences(batch, words.hashes(), words.offsets, units, firsts, stops)
+
+
+def _occurrences(
+    batch: pa.RecordBatch,
+    hashes: np.ndarray,
+    offsets: np.ndarray,
+    units: Units,
+    firsts: np.ndarray,
+    stops: np.ndarray,
+    seeds: np.ndarray | None = None,
+) -> pa.RecordBatch:
+    """Ranges of words: a batch's first of each digest, and without a digest the settled rest.
+
+    Runs that differ and have one seed are ``unsure``, and only the first keeps seed and digest.
+    """
+    view = memoryview(hashes)
+    digests = [xxh3_128_digest(view[a:b]) for a, b in zip(firsts.tolist(), stops.tolist())]
+    digests = pa.array(digests, pa.binary())
+    _, leading = arrays.number_strings(digests)
+    passages = stops - firsts >= units.window_words
+    ranges = firsts, stops, passages
+    settled = _stretches(*(np.delete(each, leading) for each in ranges), offsets)
+    firsts, stops, passages = (np.append(a[leading], b) for a, b in zip(ranges, settled))
+
+    heads, unsure = np.arange(len(leading)), np.zeros(len(firsts), bool)
+    if seeds is not None:
+        codes, heads = arrays.number(seeds[leading])
+        unsure[: len(leading)] = np.bincount(codes)[codes] > 1
+    sent = np.full(len(firsts), -1)
+    sent[heads] = leading[heads]
+    sent = pa.array(sent, mask=sent < 0)
+    seeds = pa.nulls(len(digests), pa.int64()) if seeds is None else pa.array(seeds)
+    owners = arrays.row_at(firsts, offsets)
+    return pa.record_batch(
+        {
+            "doc_id": batch["doc_id"].take(owners),
+            "version": batch["version"].take(owners),
+            "first": (firsts - offsets[owners]).astype(np.int32),
+            "stop": (stops - offsets[owners]).astype(np.int32),
+            "passage": passages,
+            "unsure": unsure,
+            "seed": seeds.take(sent),
+            "digest": digests.take(sent),
+        }
+    )
+
+
+def _in_batch(repeats: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The fields of each text's ``repeats``, with the words counted through all the texts."""
+    found, list_offsets = arrays.from_lists(repeats)
+    origins = offsets[arrays.rows_of(list_offsets)]
+    firsts, stops = (origins + found.field(name).to_numpy() for name in ("first", "stop"))
+    return firsts, stops, found.field("passage").to_numpy(False)
 
 
 def _stretches(
@@ -152,27 +214,34 @@ def _after_break(texts: pa.Array, words: Words, line_feeds: int) -> np.ndarray:
     return before_word >= line_feeds
 
 
-def _winnow(hashes: np.ndarray, offsets: np.ndarray, units: Units) -> np.ndarray:
-    """Of every ``window_gap`` consecutive windows in a text, that whose opening hashes lowest."""
-    lowest = gram_hashes(hashes, min(3, units.window_words)) << np.uint64(32)
+def _winnow(
+    hashes: np.ndarray, offsets: np.ndarray, units: Units
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The runs of windows that share a seed, as ranges of words, and the hash of each seed.
+
+    Of a window's first ``window_gap`` words, its seed starts at that whose opening hashes lowest.
+    """
+    gap = min(units.window_gap, units.window_words)
+    seed_words = units.window_words - gap + 1
+    lowest = gram_hashes(hashes, min(3, seed_words)) << np.uint64(32)
     lowest |= np.arange(len(hashes), dtype=np.uint64)
     reach = 1
-    while reach < units.window_gap:
-        step = min(reach, units.window_gap - reach)
+    while reach < gap:
+        step = min(reach, gap - reach)
         lowest = np.minimum(lowest[:-step], lowest[step:])
         reach += step
-    choices = np.maximum(np.diff(offsets) - units.window_words - units.window_gap + 2, 0)
-    chosen = lowest[arrays.ranges(offsets[:-1], choices)].astype(np.uint32).astype(np.int64)
-    return chosen[arrays.run_offsets(chosen)[:-1]]
+    windows = arrays.ranges(offsets[:-1], np.maximum(np.diff(offsets) - units.window_words + 1, 0))
+    chosen = lowest[windows].astype(np.uint32).astype(np.int64)
+    runs = arrays.run_offsets(chosen)
+    starts, seeds = chosen[runs[:-1]], np.zeros(len(runs) - 1, np.uint64)
+    for ahead in range(seed_words):
+        seeds = arrays.scramble(seeds) + hashes[starts + ahead]
+    return windows[runs[:-1]], windows[runs[1:] - 1] + units.window_words, seeds.view(np.int64)
 
 
 def _removed_spans(texts: pa.Array, repeats: pa.Array, units: Units) -> pa.Array:
     words = split_words(texts, WHITE_SPACE)
-    found, offsets = arrays.from_lists(repeats)
-    origins = words.offsets[arrays.rows_of(offsets)]
-    bounds = (origins + found.field(name).to_numpy() for name in ("first", "stop"))
-    passages = found.field("passage").to_numpy(False)
-    firsts, stops, passages = _stretches(*bounds, passages, words.offsets)
+    firsts, stops, passages = _stretches(*_in_batch(repeats, words.offsets), words.offsets)
     long_enough = stops - firsts >= units.min_words
     firsts, stops, passages = firsts[long_enough], stops[long_enough], passages[long_enough]
 

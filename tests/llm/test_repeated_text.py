@@ -2,6 +2,8 @@
 
 from random import Random
 
+import pytest
+
 from guildhall.llm import queries
 from guildhall.llm.repeated_text import Units, remove_repeated_text
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
@@ -55,6 +57,33 @@ def test_every_passage_of_fifty_words_is_caught_inside_a_line(spark):
         assert len(texts[n][start:end].split()) >= 32 and row.text == cut(texts[n], row.removed)
 
 
+def test_a_passage_goes_from_end_to_end_once_it_fills_a_window(spark):
+    passages = [prose(length, length) for length in range(28, 90)]
+    texts = [f"<{n}> {passage} </{n}>" for n, passage in enumerate(3 * passages)]
+    expected = [
+        f"<{n}> </{n}>" if n >= len(passages) and len(passage.split()) >= 32 else texts[n]
+        for n, passage in enumerate(3 * passages)
+    ]
+    assert [row.text for row in by_id(remove_repeated_text(documents(spark, texts)))] == expected
+
+
+@pytest.mark.parametrize("gap", [1, 5, 19])
+def test_what_goes_is_what_comparing_all_windows_finds(spark, many_tasks, gap):
+    chance, width = Random(gap), 12
+    texts = [[f"<{n}>", *chance.choices("aab", k=chance.randint(0, 80))] for n in range(100)]
+    seen, expected = set(), []
+    for split in texts:
+        gone = set()
+        for at in range(len(split) - width + 1):
+            if (window := tuple(split[at : at + width])) in seen:
+                gone.update(range(at, at + width))
+            seen.add(window)
+        expected.append([word for at, word in enumerate(split) if at not in gone])
+    docs = documents(spark, [" ".join(split) for split in texts])
+    rows = by_id(remove_repeated_text(docs, units=Units(window_words=width, window_gap=gap)))
+    assert [row.text.split() for row in rows] == expected
+
+
 def test_copies_are_emptied_and_stock_phrases_stay_only_on_request(spark):
     long = "\n".join(prose(10, seed) for seed in range(20_000))
     texts = [*ODD_TEXTS, *(f"All rights reserved.\n{prose(60, -n)}" for n in (10**6, 10**7)), long]
