@@ -19,6 +19,7 @@ from guildhall.storage.scratch import materialize, materialize_measured
 
 CALIBRATION_FOLDS = 5
 LEAST_VARIANCE = 1e-4
+URL_PARTS = "(?s)^(.*?://)([^/?#]*)([^?#]*)(.*)"
 
 
 @dataclass(frozen=True)
@@ -45,20 +46,25 @@ def judge_urls(
     rules have given the models an example of either kind.
 
     The host follows the first ``://``, with A-Z in lower case, and the path ends at ``?`` or ``#``.
-    Both are empty for a URL that is null or has no ``://``. Repeated rows are each returned, but
-    teach the models once. Other columns are ignored.
+    Both are empty for a URL that is null or has no ``://``. The rules see only these two, and the
+    models the whole URL, with its host in lower case. Repeated rows are each returned, but teach
+    the models once. Other columns are ignored.
     """
-    host, path = (F.regexp_extract(whole_text("url"), "://([^/?#]*)([^?#]*)", at) for at in (1, 2))
+    url = whole_text("url")
+    scheme, host, path, rest = (F.regexp_extract(url, URL_PARTS, at) for at in (1, 2, 3, 4))
     host = F.translate(host, ascii_uppercase, ascii_lowercase)
-    ruled = pages.select("page_id", host.alias("host"), path.alias("path")).withColumns(
-        {"ruling": _ruling(rules), "string": F.concat("host", "path")}
-    )
+    whole = F.when(url.contains("://"), F.concat(scheme, host, path, rest)).otherwise(url)
+    ruled = pages.select(
+        "page_id", host.alias("host"), path.alias("path"), whole.alias("string")
+    ).withColumn("ruling", _ruling(rules))
+    # All URLs of one page share a fold, so that none calibrates what another has taught.
+    fold = F.pmod(F.xxhash64(F.concat("host", "path")), F.lit(CALIBRATION_FOLDS))
     teaches = F.col("rejected").isNotNull() & ~F.col("held_out")
     urls, seen = materialize_measured(
         ruled.withColumns(
             {
                 "rejected": F.col("ruling.verdict") == "block",
-                "held_out": F.pmod(F.xxhash64("string"), F.lit(CALIBRATION_FOLDS)) == 0,
+                "held_out": fold == 0,
                 "row": F.monotonically_increasing_id(),
             }
         ),

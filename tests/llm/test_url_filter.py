@@ -86,6 +86,17 @@ def test_the_models_carry_the_rules_over_to_other_hosts(spark):
     assert [row.verdict for row in rows] == 50 * ["allow"] + 50 * ["block"]
 
 
+def test_the_models_read_query_and_fragment(spark):
+    good, bad = ["?topic=library", "#reading-room"], ["?topic=jackpot", "#free-spins"]
+    ruled = [f"https://a.test/{n}{good[n % 2]}" for n in range(200)]
+    ruled += [f"https://b.test/{n}{bad[n % 2]}" for n in range(200)]
+    others = [f"{page}{tail}" for page in ("https://c.test/7", "c.test/7") for tail in good + bad]
+    rules = [Rule("allow", "a.test", "/"), Rule("block", "b.test", "/")]
+    rows = by_id(judge_urls(pages_of(spark, others + ruled), rules), "page_id")[: len(others)]
+    assert [row[1:4] for row in rows] == 4 * [("c.test", "/7", None)] + 4 * [("", "", None)]
+    assert [row.verdict for row in rows] == 2 * ["allow", "allow", "block", "block"]
+
+
 @pytest.mark.parametrize("urls", [[], ["http://a.example/"]])
 def test_without_examples_everything_is_allowed(spark, urls):
     rows = judge_urls(pages_of(spark, urls), []).collect()
