@@ -1,11 +1,13 @@
 """Toxicity by FTRL-proximal logistic regression (McMahan et al., KDD 2013).
 
 A text's features are the hashes of its words, whole and cut to their stems, of its word pairs, and
-of the pairs that skip a word. Every coordinate has a learning rate of its own, and the L1 penalty
-leaves most weights at exactly zero, so the model that is broadcast has a few thousand entries.
+of the pairs that skip a word. All of them are hashed into a fixed number of coordinates. Each
+coordinate has a learning rate of its own, and the L1 penalty leaves most weights at exactly zero,
+so the model that is broadcast is small.
 """
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -21,7 +23,7 @@ from guildhall.llm.workers import over_texts
 
 STEM_BYTES = (5, 7)
 PAIR_DISTANCES = (1, 2)
-MAX_FEATURES = 1 << 17
+COORDINATES = 1 << 22
 PRIOR_TEXTS = 4
 ROUNDS, EPOCHS = 3, 3
 
@@ -56,14 +58,15 @@ class Ftrl:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The features whose weight isn't zero, with those weights."""
+    """Of so many ``coordinates``, the ``features`` whose weight isn't zero, with those weights."""
 
     features: np.ndarray
     weights: np.ndarray
     bias: float
+    coordinates: int
 
     def scores(self, texts: pa.Array) -> pa.Array:
-        places, offsets = _places_in(self.features, texts)
+        places, offsets = _places_in(self.features, texts, self.coordinates)
         evidence = arrays.reduce_rows(self.weights[places], offsets)
         return pa.array(training.sigmoid(self.bias + evidence))
 
@@ -73,39 +76,42 @@ def fit_toxicity(
     labels: DataFrame,
     text: str = "text",
     max_examples: int = training.MAX_EXAMPLES,
-    max_features: int = MAX_FEATURES,
+    coordinates: int = COORDINATES,
     shard_bytes: int = training.SHARD_BYTES,
     optimiser: Ftrl = Ftrl(),
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents that have a ``label``, 1 for toxic.
 
-    The ``max_features`` that tell the classes apart best get a coordinate, which bounds the model.
+    Every feature, however rare, is hashed to one of the ``coordinates``, which bound the model.
     ``training.draw_examples`` says how odd rows count. Without examples every score is 0.5.
     """
     examples = training.draw_examples(
         docs, labels, max_examples, shard_bytes, text=whole_text(text)
     )
-    features, strengths = _telling_features(examples, max_features)
     # The last coordinate is the bias, which every example has.
-    values, bias, prior = np.append(strengths, 0.25), len(features), examples.prior_log_odds
+    values = np.append(_strengths(examples, coordinates), np.float32(0.25))
+    shared = docs.sparkSession.sparkContext.broadcast(values)
+    bias, prior = coordinates, examples.prior_log_odds
 
     def train(state: np.ndarray, shard: pa.Table, seed: int) -> None:
         held = []
         for batch in training.batches_of(shard):
-            places, offsets = _places_in(features, batch["text"])
+            places, offsets = _places(batch["text"], coordinates)
             held += [places[start:end] for start, end in pairwise(offsets)]
         # Hiding features at random gives weight to insults that mostly come along with others.
         chance = np.random.default_rng(seed)
         for places, label in EPOCHS * list(zip(held, shard["label"].to_pylist())):
             shown = np.append(places[chance.random(len(places)) >= optimiser.dropout], bias)
-            optimiser.learn(state, shown, values[shown], prior, label)
+            optimiser.learn(state, shown, shared.value[shown], prior, label)
 
     state = np.zeros((2, len(values)), np.float32)
     for seed in range(ROUNDS):
-        state = examples.improve(state, lambda own, shard, seed=seed: train(own, shard, seed))
+        state += examples.total_change(state, partial(train, seed=seed)) / examples.shards
+    shared.destroy()
     weights = optimiser.weights(state) * values
-    used = np.flatnonzero(weights[:bias])
-    return ToxicityModel(features[used], weights[used], prior + float(weights[bias]))
+    used = np.flatnonzero(weights[:bias]).astype(np.uint32)
+    intercept = prior + float(weights[bias])
+    return ToxicityModel(used, weights[used].astype(np.float64), intercept, coordinates)
 
 
 def score_toxicity(
@@ -122,39 +128,27 @@ def score_toxicity(
     return training.with_verdict(docs, score, threshold)
 
 
-def _telling_features(examples: training.Examples, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features that two or more examples have, and the value that each enters the model with.
+def _strengths(examples: training.Examples, coordinates: int) -> np.ndarray:
+    """The value that each coordinate enters the model with.
 
-    That value is how far the feature's smoothed share of toxic texts lies from the usual one (after
-    Wang and Manning, ACL 2012). It keeps a long text's many idle words from drowning one insult.
+    That value is how far its smoothed share of toxic texts lies from the usual one (after Wang and
+    Manning, ACL 2012). It keeps a long text's many idle words from drowning one insult.
     """
 
-    def count(shard: pa.Table) -> pa.Table:
-        parts = []
+    def count(counts: np.ndarray, shard: pa.Table) -> None:
         for batch in training.batches_of(shard):
-            found, _, offsets = arrays.tally_rows(*_features(batch["text"]), len(batch))
+            places, offsets = _places(batch["text"], coordinates)
             labels = np.repeat(batch["label"].to_numpy(), np.diff(offsets))
-            codes, firsts = arrays.number(found)
-            counts = {"texts": np.bincount(codes), "toxic": np.bincount(codes, labels) * 1.0}
-            parts.append(pa.table({"feature": found[firsts], **counts}))
-        return pa.concat_tables(parts)
+            np.add.at(counts[0], places, np.float32(1))
+            np.add.at(counts[1], places, labels.astype(np.float32))
 
+    texts, toxic = examples.total_change(np.zeros((2, coordinates), np.float32), count)
     usual = float(training.sigmoid(examples.prior_log_odds))
-    share = (F.sum("toxic") + PRIOR_TEXTS * usual) / (F.sum("texts") + PRIOR_TEXTS)
-    telling = (
-        examples.per_shard(count, "feature long, texts long, toxic double")
-        .groupBy("feature")
-        .agg(F.sum("texts").alias("texts"), F.abs(share - usual).alias("strength"))
-        .where(F.col("texts") >= 2)
-        .orderBy(F.desc(F.col("texts") * F.col("strength") ** 2), "feature")
-        .limit(most)
-        .toArrow()
-    )
-    return telling["feature"].to_numpy().astype(np.uint32), telling["strength"].to_numpy()
+    return np.abs(toxic - usual * texts) / (texts + PRIOR_TEXTS)
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the 32-bit hash of every occurrence of a feature."""
+def _features(texts: pa.Array, coordinates: int) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the coordinate of every occurrence of a feature."""
     words = plain_words(texts)
     hashes, owners = words.hashes(), arrays.rows_of(words.offsets).astype(np.int32)
     found = [(owners, hashes.astype(np.uint32))]
@@ -166,12 +160,21 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         pairs = arrays.scramble(hashes[:-distance] + np.uint64(distance)) + hashes[distance:]
         in_one_text = owners[:-distance] == owners[distance:]
         found.append((owners[distance:][in_one_text], pairs[in_one_text].astype(np.uint32)))
-    return tuple(np.concatenate(column) for column in zip(*found))
+    owners, features = (np.concatenate(column) for column in zip(*found))
+    return owners, features % np.uint32(coordinates)
+
+
+def _places(texts: pa.Array, coordinates: int) -> tuple[np.ndarray, np.ndarray]:
+    """The coordinates of each text, as a ragged array."""
+    places, _, offsets = arrays.tally_rows(*_features(texts, coordinates), len(texts))
+    return places, offsets
 
 
-def _places_in(known: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the ``known`` features each text has, as a ragged array."""
-    owners, features = _features(texts)
+def _places_in(
+    known: np.ndarray, texts: pa.Array, coordinates: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the ``known`` coordinates each text has, as a ragged array."""
+    owners, features = _features(texts, coordinates)
     places = pc.index_in(features, value_set=pa.array(known)).fill_null(-1).to_numpy()
     hits = np.flatnonzero(places >= 0)
     places, _, offsets = arrays.tally_rows(owners[hits], places[hits], len(texts))

@@ -5,11 +5,12 @@ changes (McDonald, Hall and Mann, NAACL 2010). Only the model itself is ever col
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildhall.llm.workers import prepare_workers, slices_of
@@ -17,7 +18,9 @@ from guildhall.storage.scratch import materialize_measured
 
 MAX_EXAMPLES = 20_000
 SHARD_BYTES = 8 << 20
+PIECE_VALUES = 1 << 14
 THRESHOLD = 0.7
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -53,6 +56,59 @@ class Examples:
         mixed.ravel()[total["place"].to_numpy()] += total["change"].to_numpy() / self.shards
         return mixed
 
+    def total_change(
+        self, start: np.ndarray, work: Callable[[np.ndarray, pa.Table], None]
+    ) -> np.ndarray:
+        """The sum over the shards of what ``work``, which works in place, adds to ``start``.
+
+        This suits arrays of which a shard changes millions of values. They travel in pieces, as a
+        bitmap and the values that aren't zero, where ``improve`` has a row for each.
+        """
+        shared, kind = self.rows.sparkSession.sparkContext.broadcast(start), start.dtype
+        layout = "piece long, changed binary, amounts binary"
+
+        def packed(numbers: list[int], pieces: np.ndarray) -> pa.Table:
+            changed = [np.packbits(piece != 0).tobytes() for piece in pieces]
+            amounts = [piece[piece != 0].tobytes() for piece in pieces]
+            return pa.table({"piece": numbers, "changed": changed, "amounts": amounts})
+
+        def unpacked(rows: pa.Table) -> Iterator[np.ndarray]:
+            for changed, amounts in zip(rows["changed"], rows["amounts"]):
+                piece = np.zeros(PIECE_VALUES, kind)
+                places = np.unpackbits(np.frombuffer(changed.as_py(), np.uint8)).view(bool)
+                piece[places] = np.frombuffer(amounts.as_py(), kind)
+                yield piece
+
+        def changes(shard: pa.Table) -> pa.Table:
+            own = shared.value.copy()
+            work(own, shard)
+            own -= shared.value
+            pieces = np.pad(own.ravel(), (0, -own.size % PIECE_VALUES)).reshape(-1, PIECE_VALUES)
+            return packed(list(range(len(pieces))), pieces)
+
+        def added(rows: pa.Table) -> pa.Table:
+            total = np.sum(list(unpacked(rows)), axis=0, dtype=np.float64, keepdims=True)
+            return packed([rows["piece"][0].as_py()], total.astype(kind))
+
+        with _releasing_shuffles(self.rows.sparkSession):
+            by_piece = self.per_shard(changes, layout).groupBy("piece")
+            total = by_piece.applyInArrow(added, layout).toArrow().sort_by("piece")
+        shared.destroy()
+        if not len(total):
+            return np.zeros_like(start)
+        return np.concatenate(list(unpacked(total)))[: start.size].reshape(start.shape)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark frees the shuffles of the block's queries as they end, so that passes don't pile up."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
 
 def draw_examples(
     docs: DataFrame,

@@ -67,6 +67,26 @@ def test_toxicity_learns_a_skip_gram_across_shards_and_stays_sparse(spark):
     assert len(model.features) < 1000
 
 
+def test_only_the_penalty_keeps_features_out_of_the_toxicity_model(spark):
+    texts = [" ".join(f"w{n}x{at}" for at in range(2000)) for n in range(40)]
+    docs, labels = documents(spark, texts), labels_of(spark, ((n, n % 2) for n in range(40)))
+    model = fit_toxicity(docs, labels, shard_bytes=300_000, optimiser=Ftrl(l1=0))
+    assert len(model.features) > 200_000
+    assert [round(score) for score in model.scores(pa.array(texts)).to_pylist()] == 20 * [0, 1]
+
+
+def test_the_changes_of_all_shards_add_up(spark):
+    docs, labels = documents(spark, 30 * ["text"]), labels_of(spark, ((n, 1) for n in range(30)))
+    examples = training.draw_examples(docs, labels, 30, 40, text=F.col("text"))
+    step = np.arange(2 * (training.PIECE_VALUES + 1), dtype=np.float32).reshape(2, -1) % 7
+
+    def work(own, shard):
+        own += len(shard) * step
+
+    assert examples.shards > 1
+    assert np.array_equal(examples.total_change(np.ones_like(step), work), 30 * step)
+
+
 @pytest.mark.parametrize(
     "query, label, folds, fold, least_recall",
     [
