@@ -17,11 +17,15 @@ from guildhall.llm import arrays
 from guildhall.llm.columns import replace_spans, whole_text
 from guildhall.llm.fm_index import NO_SYMBOL, FmIndex
 from guildhall.llm.words import ALL_BUT_LETTERS_AND_DIGITS, in_code_points, split_words
-from guildhall.llm.workers import over_texts
+from guildhall.llm.workers import over_texts, prepare_workers
 from guildhall.storage.scratch import materialize, materialize_measured
 
 SPANS = "array<struct<start: int, end: int, first_word: int, n_words: int>>"
 FINDINGS = f"struct<n_words: long, n_hit: long, item_ids: array<string>, spans: {SPANS}>"
+BLOCK = (
+    "block int, vocabulary array<binary>, words binary, item_ids array<string>, "
+    "items binary, item_offsets binary"
+)
 END_OF_TEXT, UNKNOWN_WORD, FIRST_WORD = 1, 2, 3
 
 
@@ -29,8 +33,8 @@ END_OF_TEXT, UNKNOWN_WORD, FIRST_WORD = 1, 2, 3
 class Overlap:
     """``window`` and ``percent`` say what is contaminated; the others only shape the work.
 
-    The benchmark is broadcast in blocks of about ``block_bytes``. Each further block takes another
-    pass over the corpus.
+    Tasks build the benchmark's windows in blocks of about ``block_bytes`` of text, and the finished
+    blocks are broadcast. Each further block takes another pass over the corpus.
     """
 
     window: int = 13
@@ -86,17 +90,29 @@ def _examined(docs: DataFrame, benchmark: DataFrame, text: str, overlap: Overlap
         size=F.sum(F.octet_length("text") + F.octet_length(whole_text("item_id"))),
     )
     blocks = (seen["size"] or 0) // overlap.block_bytes + 1
-    block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    built = _built_blocks(items, blocks, overlap.window)
 
     rows = docs.select(F.struct("*").alias("row"), F.lit(None).cast(FINDINGS).alias("found"))
     for block in range(blocks):
-        windows = _Windows.of(items.where(block_of == block).toArrow(), overlap.window)
+        windows = _Windows.from_row(built.where(F.col("block") == block).toArrow(), overlap.window)
         rows = _searched(materialize(rows) if block else rows, text, windows, overlap.shard_bytes)
     n_hit, n_words = F.col("found.n_hit"), F.col("found.n_words")
     contaminated = (n_hit > 0) & (100 * n_hit >= overlap.percent * n_words)
     return rows.withColumn("found", F.col("found").withField("contaminated", contaminated))
 
 
+def _built_blocks(items: DataFrame, blocks: int, window: int) -> DataFrame:
+    """A scratch table with a row of windows for each block that has items, each by its own task."""
+    prepare_workers(items.sparkSession)
+
+    def build(block: pa.Table) -> pa.Table:
+        return _Windows.of(block, window).as_row(block["block"][0].as_py())
+
+    block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)).cast("int")
+    dealt = items.withColumn("block", block_of).repartitionById(blocks, "block")
+    return materialize(dealt.groupBy("block").applyInArrow(build, BLOCK))
+
+
 def _searched(rows: DataFrame, text: str, windows: "_Windows", shard_bytes: int) -> DataFrame:
     """Add one block's findings to the earlier ones."""
     shared = rows.sparkSession.sparkContext.broadcast(windows)
@@ -141,6 +157,33 @@ class _Windows:
         item_ids = benchmark["item_id"].combine_chunks()
         return cls(words.distinct, windows[firsts], item_ids, items, offsets)
 
+    def as_row(self, block: int) -> pa.Table:
+        return pa.table(
+            {
+                "block": pa.array([block], pa.int32()),
+                "vocabulary": pa.array([self.vocabulary.to_pylist()], pa.list_(pa.binary())),
+                "words": [self.words.tobytes()],
+                "item_ids": pa.array([self.item_ids.to_pylist()], pa.list_(pa.string())),
+                "items": [self.items.tobytes()],
+                "item_offsets": [self.item_offsets.tobytes()],
+            }
+        )
+
+    @classmethod
+    def from_row(cls, row: pa.Table, window: int) -> "_Windows":
+        """The inverse of ``as_row``; an empty table has no windows."""
+
+        def numbers(name: str, kind: type) -> np.ndarray:
+            return np.frombuffer(b"".join(row[name].to_pylist()), kind)
+
+        return cls(
+            arrays.from_lists(row["vocabulary"])[0].cast(pa.large_binary()),
+            numbers("words", np.int32).reshape(-1, window),
+            arrays.from_lists(row["item_ids"])[0],
+            numbers("items", np.int64),
+            numbers("item_offsets", np.int64),
+        )
+
 
 def _search_shard(texts: pa.Array, earlier_spans: pa.Array, windows: _Windows) -> pa.Array:
     words = split_words(texts, ALL_BUT_LETTERS_AND_DIGITS)

@@ -98,6 +98,15 @@ def test_a_twentieth_of_the_words_contaminates(spark):
     assert by_id(find_contamination(docs, benchmark))[-1].n_hit == 300_000
 
 
+def test_only_tasks_split_the_benchmark_into_words(spark, monkeypatch):
+    # The workers import the library afresh, so only this process loses the function.
+    monkeypatch.delattr("guildhall.llm.decontamination.split_words")
+    items = [(n, prose(20, n)) for n in range(4)]
+    docs, benchmark = documents(spark, [text for _, text in items]), benchmark_of(spark, items)
+    rows = by_id(find_contamination(docs, benchmark, overlap=Overlap(block_bytes=80)))
+    assert [(row.n_hit, row.item_ids) for row in rows] == [(20, [str(n)]) for n in range(4)]
+
+
 def test_passages_can_be_cut_out(spark):
     docs = documents(spark, ["😀 Two, three! four", None, "two"])
     rows = by_id(cut_benchmark_passages(docs, benchmark_of(spark, [(1, "two three")])))
