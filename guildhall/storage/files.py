@@ -6,6 +6,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+# From this size on, moving rows costs more than the few extra jobs or files that avoid it.
+LARGE_BYTES = 64 << 20
+
 
 class Folder:
     """A folder addressed by a path or URI; it need not exist."""
@@ -64,3 +67,8 @@ def input_bytes(rows: DataFrame, at_most: int) -> int | None:
         if total > at_most:
             return None
     return total
+
+
+def is_large(rows: DataFrame) -> bool:
+    """Whether ``rows`` come from more than ``LARGE_BYTES`` of files."""
+    return input_bytes(rows, at_most=LARGE_BYTES) is None

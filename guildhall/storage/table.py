@@ -30,10 +30,10 @@ from guildhall.storage.constraints import (
     require_ids_above,
     require_unique_ids,
 )
-from guildhall.storage.files import Folder
+from guildhall.storage.files import Folder, is_large
 from guildhall.storage.literals import literal_rows
 from guildhall.storage.parts import UNDATED, in_months, outside_months, part_of
-from guildhall.storage.scratch import fresh_folder, observed
+from guildhall.storage.scratch import CODEC, fresh_folder, observed
 
 log = logging.getLogger(__name__)
 
@@ -287,11 +287,13 @@ class Table:
         if subfolder:
             rows = rows.withColumn(*subfolder, place)
             # Rebalancing splits a big part over many tasks and gives a small one a single file.
-            rows = rows if file_rows else rows.hint("rebalance", *subfolder)
+            # Much input isn't worth that shuffle: each task writes its own file of each part.
+            rows = rows if file_rows or is_large(rows) else rows.hint("rebalance", *subfolder)
         rows, observation = observed(rows, **measures, written=F.count("*"), top_id=F.max(own_id))
         marks, exempt = (amendments.MARKS, "_removed") if amending else ((), "false")
         writer = conform(rows, self.spec, *marks, *subfolder, exempt=exempt).write
-        writer.option("maxRecordsPerFile", file_rows).parquet(self._path(write), None, subfolder)
+        writer = writer.option("maxRecordsPerFile", file_rows)
+        writer.parquet(self._path(write), partitionBy=subfolder, compression=CODEC)
 
         seen, folders = observation.get, [write]
         if subfolder:
