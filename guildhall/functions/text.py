@@ -19,3 +19,10 @@ def email_key(email: Column | str) -> Column:
 def fingerprint(columns: list[str]) -> Column:
     """The SHA-256 of some columns' values: 32 bytes that can stand in for them as a key."""
     return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+
+
+def key_digest(columns: list[str]) -> Column:
+    """16 bytes of SHA-256 that stand in for a key in a join; null if any part of the key is."""
+    texts = [F.col(column).cast("string") for column in columns]
+    whole = F.concat(*(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t) for t in texts))
+    return F.unhex(F.substring(F.sha2(whole, 256), 1, 32))

@@ -10,7 +10,7 @@ from guildhall import defaults
 from guildhall.functions.dates import wall_clock
 from guildhall.functions.nulls import complete, names_where
 from guildhall.functions.orders import is_dated, status_progress
-from guildhall.functions.text import fingerprint
+from guildhall.functions.text import fingerprint, key_digest
 from guildhall.operators import merge
 from guildhall.operators.hot_keys import HotKeys
 from guildhall.operators.merge import INSERTED, Merged
@@ -40,7 +40,6 @@ HELD_BACK = TableSpec(
     "held_back_orders",
     StructType(STAGING.schema.fields + required(reasons=TEXT, held_at=TIMESTAMP)),
 )
-# Products go first, so that their long descriptions don't ride through the other shuffles.
 _JOIN_ORDER = (PRODUCT, CRAFTSMAN, CUSTOMER)
 
 
@@ -55,10 +54,14 @@ def resolve_keys(staged: DataFrame, star: Star, *also: str) -> DataFrame:
 
 
 def _with_warehouse_ids(staged: DataFrame, star: Star, how: str) -> DataFrame:
-    hot_keys = HotKeys(staged, *(dimension.key for dimension in DIMENSIONS))
+    """Join by digests, so that names, e-mails and descriptions stay out of the shuffles."""
+    digests = {dimension.name: key_digest(dimension.key) for dimension in DIMENSIONS}
+    staged = staged.withColumns(digests)
+    hot_keys = HotKeys(staged, *([name] for name in digests))
     for dimension in _JOIN_ORDER:
-        ids = star.members(dimension).select(*dimension.key, dimension.id)
-        staged = hot_keys.join(staged.drop(dimension.id), ids, dimension.key, how)
+        name = dimension.name
+        ids = star.members(dimension).select(digests[name].alias(name), dimension.id)
+        staged = hot_keys.join(staged.drop(dimension.id), ids, [name], how).drop(name)
     return staged
 
 

@@ -10,9 +10,14 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
+from guildhall.functions.text import key_digest
+from guildhall.plans import load
 from guildhall.storage import files
 from guildhall.storage.table import publish
+from guildhall.warehouse import facts
+from guildhall.warehouse.star import Star
 from tests.comparison import values
+from tests.samples import customer, one_of_each, wide_order, write_tables
 
 
 @pytest.fixture
@@ -55,3 +60,25 @@ def test_a_large_table_is_filed_by_month_without_a_shuffle(spark, root, large, s
     assert values(stored) == rows and moved == 0
     assert stored.select("day", F.input_file_name()).distinct().count() == len(stored.inputFiles())
     assert all(name.endswith(".zstd.parquet") for name in stored.inputFiles())
+
+
+@pytest.fixture
+def long_names(tmp_path):
+    """200 orders, each sent twice, whose customers have long names; all but the last are known."""
+    members = [customer(n, customer_name=filler(n)) for n in range(200)]
+    orders = [wide_order(n) | member for n, member in enumerate(members)]
+    tables = one_of_each() | {"d_customer": members[:-1], "src1_orders_wide": orders * 2}
+    return write_tables(tmp_path, **tables)
+
+
+def test_natural_keys_are_resolved_without_shuffling_them(spark, long_names, large, shuffled):
+    staged, star = load.stage(spark, long_names), Star.read(spark, long_names)
+    ids, moved = shuffled(lambda: values(facts.resolve_keys(staged, star), "customer_id"))
+    assert ids == [(n // 2,) for n in range(398)] and moved < 200_000
+
+
+def test_a_digest_tells_all_keys_apart_and_is_null_for_an_incomplete_one(spark):
+    keys = [("ab", "c"), ("a", "bc"), ("A", "bc"), ("a ", "bc"), ("", "1:a"), ("1:a", ""), ("", "")]
+    rows = spark.createDataFrame([*keys, ("a", None), (None, None)], "name string, email string")
+    digests = [digest for [digest] in rows.select(key_digest(rows.columns)).collect()]
+    assert len(set(map(bytes, digests[:-2]))) == len(keys) and digests[-2:] == [None, None]
