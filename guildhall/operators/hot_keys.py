@@ -39,6 +39,10 @@ class HotKeys:
         copied = table.withColumn("salt", F.explode(F.sequence(F.lit(0), copies - 1)))
         return salted.join(copied, [*key, "salt"], how).drop("salt")
 
+    def is_hot(self, key: list[str]) -> Column:
+        """Whether a row has one of the hottest values of ``key``."""
+        return _hash(key).isin([value for value, _ in self._copies])
+
     @cached_property
     def _copies(self) -> list[tuple[int, int]]:
         """The hashes of the hottest keys, each with a number of copies in step with its rows."""

@@ -1,6 +1,6 @@
 """The report's measures.
 
-Everything is an aggregate that Spark reduces before the shuffle, the exact median and the top
+Everything is an aggregate that Spark can reduce before the shuffle, the exact median and the top
 category included: their state is a count per distinct number of days or per category. So a
 customer with a third of all orders costs no task more than any other.
 """
@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from guildhall.functions import money
 from guildhall.functions.orders import STATUSES, is_done, lead_days, report_period
+from guildhall.operators.hot_keys import HotKeys
 from guildhall.operators.joins import spread_if_small
 from guildhall.schemas import CRAFTSMAN, CUSTOMER, REPORT, Dimension
+from guildhall.storage.files import is_large
 from guildhall.storage.scratch import materialize
 from guildhall.warehouse.star import LOAD_DAYS, Star, load_day
 
@@ -83,6 +85,16 @@ def report_rows(star: Star) -> DataFrame:
     """
     orders = counted_orders(star, CRAFTSMAN)
     members = star.customers.select("*", load_day(CUSTOMER))
+    if not is_large(orders):
+        return _measured(orders, members)
+    # An ordinary customer's few orders take less room than their aggregates' state. They go to one
+    # task as they are, where neither the groupings nor the joins need a further shuffle.
+    hot = HotKeys(orders, [CUSTOMER.id]).is_hot([CUSTOMER.id])
+    ordinary = _measured(orders.where(~hot).repartition(CUSTOMER.id), members)
+    return ordinary.union(_measured(orders.where(hot), members.where(hot)))
+
+
+def _measured(orders: DataFrame, members: DataFrame) -> DataFrame:
     # Broadcasting the months would leave the whole report to the few tasks that read customers.
     customers = lifetime_figures(orders).join(members, "customer_id").hint("merge")
     return monthly_figures(orders).join(customers, "customer_id").select(*REPORT_VALUES, *LOAD_DAYS)

@@ -3,6 +3,7 @@
 All people, products and orders here are made up for the tests.
 """
 
+from collections import Counter
 from datetime import date
 from random import Random
 from uuid import uuid4
@@ -12,12 +13,13 @@ from pyspark.sql import functions as F
 
 from guildhall.functions.text import key_digest
 from guildhall.plans import load
+from guildhall.report import measures
 from guildhall.storage import files
 from guildhall.storage.table import publish
 from guildhall.warehouse import facts
 from guildhall.warehouse.star import Star
 from tests.comparison import values
-from tests.samples import customer, one_of_each, wide_order, write_tables
+from tests.samples import customer, one_of_each, order, wide_order, write_tables
 
 
 @pytest.fixture
@@ -82,3 +84,17 @@ def test_a_digest_tells_all_keys_apart_and_is_null_for_an_incomplete_one(spark):
     rows = spark.createDataFrame([*keys, ("a", None), (None, None)], "name string, email string")
     digests = [digest for [digest] in rows.select(key_digest(rows.columns)).collect()]
     assert len(set(map(bytes, digests[:-2]))) == len(keys) and digests[-2:] == [None, None]
+
+
+def test_a_large_report_has_the_same_rows_for_less_shuffling(spark, tmp_path, request, shuffled):
+    orders = [
+        order(n, customer_id=n % 499 if n % 3 else 0, order_created_date=date(2024, n % 11 + 1, 1))
+        for n in range(6000)
+    ]
+    tables = one_of_each() | {"d_customer": list(map(customer, range(490))), "f_order": orders}
+    star = Star.read(spark, write_tables(tmp_path, **tables))
+    request.getfixturevalue("many_tasks")
+    expected, plainly = shuffled(lambda: Counter(measures.report_rows(star).collect()))
+    request.getfixturevalue("large")
+    rows, moved = shuffled(lambda: Counter(measures.report_rows(star).collect()))
+    assert rows and rows == expected and moved < 0.8 * plainly
