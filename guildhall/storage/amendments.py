@@ -26,8 +26,11 @@ def apply(filed: DataFrame, amendments: DataFrame, spec: TableSpec, several: boo
     """The current rows. Only among ``several`` writes can an id have more than one amendment."""
     kept = filed.join(amendments.select(spec.id_column), spec.id_column, "anti")
     if several:
-        latest = F.max_by(F.struct("*"), "_version").alias("latest")
-        amendments = amendments.groupBy(spec.id_column).agg(latest).select("latest.*")
+        # Unlike an aggregate of whole rows, a join shuffles only the columns that the reader wants.
+        later = amendments.select(spec.id_column, "_version").toDF("_later_id", "_later_version")
+        same_row = F.col(spec.id_column) == F.col("_later_id")
+        outdated = same_row & (F.col("_version") < F.col("_later_version"))
+        amendments = amendments.join(later, outdated, "anti")
     return kept.select(spec.columns).union(amendments.where("NOT _removed").select(spec.columns))
 
 

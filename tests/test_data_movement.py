@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from guildhall.functions.text import key_digest
 from guildhall.plans import load
 from guildhall.report import measures
+from guildhall.schemas import TableSpec
 from guildhall.storage import files
-from guildhall.storage.table import publish
+from guildhall.storage.table import Table, publish
 from guildhall.warehouse import facts
 from guildhall.warehouse.star import Star
 from tests.comparison import values
@@ -98,3 +99,21 @@ def test_a_large_report_has_the_same_rows_for_less_shuffling(spark, tmp_path, re
     request.getfixturevalue("large")
     rows, moved = shuffled(lambda: Counter(measures.report_rows(star).collect()))
     assert rows and rows == expected and moved < 0.8 * plainly
+
+
+@pytest.fixture
+def notes(spark, root):
+    """A stored table of 200 long rows, whose ``key`` is the negative of their id."""
+    rows = [(n, -n, 0, filler(n)) for n in range(1, 201)]
+    rows = spark.createDataFrame(rows, "id long, key long, edition int, text string")
+    table = Table(spark, root, TableSpec("notes", rows.schema, id_column="id"))
+    table.replace(rows)
+    return table
+
+
+def test_reading_an_amended_table_shuffles_only_the_wanted_columns(notes, large, shuffled):
+    first = notes.read()
+    notes.amend(first.withColumn("edition", F.lit(1)), removed=F.col("id") == 1)
+    notes.amend(first.where("id > 100").withColumn("edition", F.lit(2)), F.col("id") == 200)
+    rows, moved = shuffled(lambda: values(notes.read(), "id", "edition"))
+    assert rows == [(n, 1 + (n > 100)) for n in range(2, 200)] and moved < 100_000
