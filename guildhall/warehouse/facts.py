@@ -12,8 +12,10 @@ from guildhall.functions.nulls import complete, names_where
 from guildhall.functions.orders import is_dated, status_progress
 from guildhall.functions.text import fingerprint, key_digest
 from guildhall.operators import merge
+from guildhall.operators.bitmaps import sift
 from guildhall.operators.hot_keys import HotKeys
 from guildhall.operators.merge import INSERTED, Merged
+from guildhall.operators.ordering import SERIAL, with_serials
 from guildhall.schemas import (
     CRAFTSMAN,
     CUSTOMER,
@@ -110,36 +112,33 @@ def merge_resolved(warehouse: Warehouse, orders: DataFrame, run_time: datetime)
     return merge.upsert(warehouse.table(FACT), states, FACT_KEY, run_time)
 
 
-def _looked_up(staged: DataFrame, star: Star, *also: str) -> DataFrame:
-    """Every staged row, as ``resolve_keys`` gives it or, with its reasons, as ``unresolved``."""
-    rows = staged.withColumn("sent_ids", F.struct(*(dimension.id for dimension in DIMENSIONS)))
-    rows = _with_warehouse_ids(rows, star, "left")
-    unknown = {f"unknown_{dimension.name}": F.isnull(dimension.id) for dimension in DIMENSIONS}
-    reasons = names_where({"undated": ~is_dated()} | unknown)
-    sent_ids = {dimension.id: f"sent_ids.{dimension.id}" for dimension in DIMENSIONS}
-    as_sent = F.struct(*(sent_ids.get(c, c) for c in STAGING.columns), reasons.alias("reasons"))
-    unresolved = F.when(reasons != "", as_sent).alias("unresolved")
-    return rows.select(*FACT_KEY, *ORDER_STATE, *also, unresolved)
-
-
-def _resolved(looked_up: DataFrame) -> DataFrame:
-    return looked_up.where(F.isnull("unresolved.reasons"))
+def _looked_up(
+    spark: SparkSession, staged: DataFrame, star: Star, *also: str
+) -> tuple[DataFrame, DataFrame]:
+    """The dated rows as ``resolve_keys`` gives them, and all others as sent, with ``reasons``.
 
-
-def _unresolved(looked_up: DataFrame, *also: str) -> DataFrame:
-    return looked_up.where(F.isnotnull("unresolved.reasons")).select("unresolved.*", *also)
+    Only a row's serial goes through the joins; the few unresolved rows are fetched by it.
+    """
+    staged, _ = with_serials(staged.select(*STAGING.columns, *also), spark)
+    unknown = {f"unknown_{dimension.name}": F.isnull(dimension.id) for dimension in DIMENSIONS}
+    reasons = names_where({"undated": ~is_dated()} | unknown).alias("reasons")
+    rows = _with_warehouse_ids(staged, star, "left")
+    rows = materialize(rows.select(*FACT_KEY, *ORDER_STATE, *also, SERIAL, reasons))
+    failed = rows.where(F.col("reasons") != "").select(SERIAL, "reasons")
+    unresolved = sift(staged, failed, [SERIAL]).join(failed, SERIAL).drop(SERIAL)
+    return rows.where(F.col("reasons") == "").drop(SERIAL, "reasons"), unresolved
 
 
-def _hold_back(warehouse: Warehouse, looked_up: DataFrame, run_time: datetime) -> None:
-    side_table = warehouse.table(HELD_BACK)
-    merge.append_unseen(side_table, _unresolved(looked_up), held_at=wall_clock(run_time))
+def _hold_back(warehouse: Warehouse, unresolved: DataFrame, run_time: datetime) -> None:
+    merge.append_unseen(warehouse.table(HELD_BACK), unresolved, held_at=wall_clock(run_time))
 
 
 def hold_back_unresolved(
     warehouse: Warehouse, staged: DataFrame, star: Star, run_time: datetime
 ) -> None:
     """Keep the staged rows that can't become facts yet in a side table, once each."""
-    _hold_back(warehouse, _looked_up(staged, star), run_time)
+    _, unresolved = _looked_up(warehouse.spark, staged, star)
+    _hold_back(warehouse, unresolved, run_time)
 
 
 def release_held_back(warehouse: Warehouse, run_time: datetime) -> Merged:
@@ -147,11 +146,11 @@ def release_held_back(warehouse: Warehouse, run_time: datetime) -> Merged:
 
     A fact row that has been loaded since its order was held back is newer, and stays as it is.
     """
-    side_table = warehouse.table(HELD_BACK)
-    looked_up = materialize(_looked_up(side_table.read(), warehouse.star(), "held_at"))
-    states = furthest_states(_resolved(looked_up), FACT_KEY, held_at=F.max("held_at"))
+    side_table, star = warehouse.table(HELD_BACK), warehouse.star()
+    resolved, unresolved = _looked_up(warehouse.spark, side_table.read(), star, "held_at")
+    states = furthest_states(resolved, FACT_KEY, held_at=F.max("held_at"))
     merged = merge.upsert(warehouse.table(FACT), states, FACT_KEY, run_time, known_since="held_at")
-    side_table.replace(_unresolved(looked_up, "held_at").distinct())
+    side_table.replace(unresolved.distinct())
     return merged
 
 
@@ -172,11 +171,11 @@ def upsert_orders(
         lambda: Warehouse.trial(spark, data_dir, [FACT]),
         lambda: delivered_orders(read_extracts(spark, data_dir)),
     )
-    looked_up = materialize(_looked_up(staged, Star.read(spark, data_dir)))
+    resolved, unresolved = _looked_up(spark, staged, Star.read(spark, data_dir))
     merged, _ = in_parallel(
         spark,
-        lambda: merge_resolved(warehouse, _resolved(looked_up), run_time),
-        lambda: _hold_back(warehouse, looked_up, run_time),
+        lambda: merge_resolved(warehouse, resolved, run_time),
+        lambda: _hold_back(warehouse, unresolved, run_time),
     )
     is_new = F.col("outcome") == INSERTED
     return merged.rows.select(

@@ -117,3 +117,9 @@ def test_reading_an_amended_table_shuffles_only_the_wanted_columns(notes, large,
     notes.amend(first.where("id > 100").withColumn("edition", F.lit(2)), F.col("id") == 200)
     rows, moved = shuffled(lambda: values(notes.read(), "id", "edition"))
     assert rows == [(n, 1 + (n > 100)) for n in range(2, 200)] and moved < 100_000
+
+
+def test_merging_orders_shuffles_only_the_unresolved_ones_whole(spark, long_names, large, shuffled):
+    merged, moved = shuffled(lambda: facts.upsert_orders(spark, long_names))
+    assert values(merged, "customer_id", "action") == [(n, "inserted") for n in range(199)]
+    assert moved < 300_000
