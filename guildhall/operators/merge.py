@@ -2,7 +2,8 @@
 
 The incoming rows are set down first, so that their size and the months they touch are known, and
 only those months are read. Spark broadcasts a small batch to the stored rows. A large one is
-shuffled, and adaptive execution can split a key that the table holds very often.
+shuffled, together with those stored rows that a bitmap of its keys lets through, and adaptive
+execution can split a key that the table holds very often.
 """
 
 from collections.abc import Collection
@@ -14,9 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guildhall.functions.dates import wall_clock
+from guildhall.operators.bitmaps import sift
 from guildhall.operators.joins import union_all, whole_rows
 from guildhall.operators.ordering import SERIAL, with_positions, with_serials
 from guildhall.storage.compaction import compact_if_outgrown
+from guildhall.storage.files import is_large
 from guildhall.storage.scratch import materialize_measured
 from guildhall.storage.table import Table
 
@@ -86,8 +89,10 @@ def upsert(
         compact_if_outgrown(table)
     arrivals, id_column = receive(table, incoming), table.spec.id_column
     overwritten = F.isnotnull("outcome")
+    stored = table.read(arrivals.months)
+    candidates = sift(stored, arrivals.rows, key) if is_large(stored) else stored
     matches, seen = materialize_measured(
-        _matches(table.read(arrivals.months), arrivals.rows, key, load_time, restamp, known_since),
+        _matches(candidates, arrivals.rows, key, load_time, restamp, known_since),
         months=F.collect_set(F.when(overwritten, table.part())),
     )
     unknown = arrivals.rows.join(matches.select(key).distinct(), key, "anti")

@@ -11,14 +11,17 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
+from guildhall.defaults import RUN_TIME
 from guildhall.functions.text import key_digest
+from guildhall.operators import bitmaps, merge
 from guildhall.plans import load
 from guildhall.report import measures
-from guildhall.schemas import TableSpec
+from guildhall.schemas import FACT, FACT_KEY, TableSpec
 from guildhall.storage import files
 from guildhall.storage.table import Table, publish
 from guildhall.warehouse import facts
 from guildhall.warehouse.star import Star
+from guildhall.warehouse.store import Warehouse
 from tests.comparison import values
 from tests.samples import customer, one_of_each, order, wide_order, write_tables
 
@@ -123,3 +126,21 @@ def test_merging_orders_shuffles_only_the_unresolved_ones_whole(spark, long_name
     merged, moved = shuffled(lambda: facts.upsert_orders(spark, long_names))
     assert values(merged, "customer_id", "action") == [(n, "inserted") for n in range(199)]
     assert moved < 300_000
+
+
+def test_a_merge_shuffles_only_stored_rows_that_may_match(spark, tmp_path, large, shuffled):
+    orders = [order(n, customer_id=n, order_status=filler(n)) for n in range(200)]
+    fact = Warehouse.trial(spark, write_tables(tmp_path, f_order=orders), [FACT]).table(FACT)
+    new = fact.read().where("order_id = 7").withColumn("customer_id", F.lit(-1))
+    new = new.select(*FACT_KEY, *facts.ORDER_STATE)
+    merged, moved = shuffled(lambda: merge.upsert(fact, new, FACT_KEY, RUN_TIME))
+    assert (merged.inserted, merged.matched) == (1, 0) and moved < 100_000
+    again = merge.upsert(fact, new, FACT_KEY, RUN_TIME)
+    assert (again.inserted, again.matched, fact.read().count()) == (0, 1, 201)
+
+
+def test_even_a_tiny_bitmap_lets_every_wanted_row_through(spark, monkeypatch):
+    monkeypatch.setattr(bitmaps, "MOST_WORDS", 2)
+    wanted = spark.range(-500, 500, 25)
+    sifted = values(bitmaps.sift(spark.range(-500, 500), wanted, ["id"]))
+    assert set(values(wanted)) <= set(sifted) and len(set(sifted)) == len(sifted) < 500
