@@ -6,6 +6,9 @@ The keys travel to the rows instead, as a bitmap: one row of ``bits`` for each `
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from guildhall.operators.hot_keys import HotKeys
+from guildhall.storage.scratch import materialize_measured
+
 # The largest bitmap that is sent to every executor: some tens of megabytes, for 67 million bits.
 MOST_WORDS = 1 << 20
 
@@ -22,6 +25,30 @@ def sift(rows: DataFrame, wanted: DataFrame, key: list[str]) -> DataFrame:
     return rows.join(F.broadcast(bitmap), found, "semi")
 
 
+def with_flags(rows: DataFrame, table: DataFrame, id_column: str, **tests: Column) -> DataFrame:
+    """Add, for each test, whether any row of ``table`` with the same integer id passes it.
+
+    This is exact, as every id has a bit of its own. Ids that lie too far apart for a bitmap of
+    ``MOST_WORDS`` are joined by a shuffle, with hot ones split.
+    """
+    own = F.col(id_column).cast("long")
+    passed = (F.bit_or(F.when(test, _bit(own))).alias(name) for name, test in tests.items())
+    bitmap, seen = materialize_measured(
+        table.groupBy(_word(own).alias("_word")).agg(*passed), words=F.count("*")
+    )
+    rows = rows.withColumn("_word", _word(own))
+    if seen["words"] <= MOST_WORDS:
+        joined = rows.join(F.broadcast(bitmap), "_word", "left")
+    else:
+        joined = HotKeys(rows, ["_word"]).join(rows, bitmap, ["_word"], "left")
+    return joined.withColumns({name: _is_set(name, own) for name in tests}).drop("_word")
+
+
+def among(rows: DataFrame, table: DataFrame, id_column: str) -> DataFrame:
+    """Exactly the rows whose integer id occurs in ``table``."""
+    return with_flags(rows, table, id_column, _found=F.lit(True)).where("_found").drop("_found")
+
+
 def _word(place: Column) -> Column:
     return F.shiftright(place, 6)
 

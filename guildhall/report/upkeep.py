@@ -69,7 +69,7 @@ def recompute_customers(
     Only their rows are written. A stored row whose successor is refused stays as it is, unless
     ``remove_faulty``.
     """
-    history = star.with_orders(star.look_up(star.orders, customers, CUSTOMER, "semi"))
+    history = star.with_orders(star.orders_of(customers, CUSTOMER))
     arrivals = merge.receive(store.report, screened_rows(history), refused=F.count_if(is_faulty()))
     screened = arrivals.rows
     successors = arrivals if remove_faulty else replace(arrivals, rows=screened.where(~is_faulty()))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildhall.functions.orders import lead_days, report_period
+from guildhall.operators.bitmaps import among
 from guildhall.operators.hot_keys import HotKeys
 from guildhall.operators.joins import union_all
 from guildhall.schemas import (
@@ -21,6 +22,7 @@ from guildhall.schemas import (
     TableSpec,
 )
 from guildhall.sources.parquet import read_table
+from guildhall.storage.files import is_large
 from guildhall.storage.table import publish
 
 ORDER_DETAILS = "order_details"
@@ -81,6 +83,12 @@ class Star:
         """Join rows that come from the fact to rows that come from a dimension, by its id."""
         return self._hot_keys.join(orders, members, [dimension.id], how)
 
+    def orders_of(self, members: DataFrame, dimension: Dimension) -> DataFrame:
+        """The fact rows of some members of a dimension."""
+        if is_large(self.orders):
+            return among(self.orders, members, dimension.id)
+        return self.look_up(self.orders, members, dimension, "semi")
+
     def priced_orders(self, *known_in: Dimension) -> DataFrame:
         """Orders with their product's type and price, if they also find a row in ``known_in``.
 

@@ -16,7 +16,7 @@ from guildhall.functions.text import key_digest
 from guildhall.operators import bitmaps, merge
 from guildhall.plans import load
 from guildhall.report import measures
-from guildhall.schemas import FACT, FACT_KEY, TableSpec
+from guildhall.schemas import CUSTOMER, FACT, FACT_KEY, TableSpec
 from guildhall.storage import files
 from guildhall.storage.table import Table, publish
 from guildhall.warehouse import facts
@@ -144,3 +144,25 @@ def test_even_a_tiny_bitmap_lets_every_wanted_row_through(spark, monkeypatch):
     wanted = spark.range(-500, 500, 25)
     sifted = values(bitmaps.sift(spark.range(-500, 500), wanted, ["id"]))
     assert set(values(wanted)) <= set(sifted) and len(set(sifted)) == len(sifted) < 500
+
+
+def test_the_history_of_customers_is_found_without_shuffling_it(spark, tmp_path, large, shuffled):
+    orders = [order(n, customer_id=n // 2, order_status=filler(n)) for n in range(200)]
+    star = Star.read(spark, write_tables(tmp_path, f_order=orders))
+    customers = spark.range(50).toDF("customer_id")
+    history, moved = shuffled(lambda: star.orders_of(customers, CUSTOMER).collect())
+    assert sorted(row.order_id for row in history) == list(range(100)) and moved < 10_000
+
+
+@pytest.mark.parametrize("most_words", [1, bitmaps.MOST_WORDS])
+def test_flags_are_exact_for_any_ids(spark, many_tasks, monkeypatch, most_words):
+    monkeypatch.setattr(bitmaps, "MOST_WORDS", most_words)
+    known = [-(2**63), -64, -1, 0, 63, 63, 2**40, 2**63 - 1, None]
+    asked = [*known, -65, -2, 1, 64, 127, 2**40 + 64]
+    rows, table = (
+        spark.createDataFrame(list(enumerate(ids)), "n int, id long") for ids in (asked, known)
+    )
+    flagged = bitmaps.with_flags(rows, table, "id", known=F.lit(True), fifth=F.col("n") == 4)
+    assert values(flagged) == [
+        (n, own, own is not None and own in known, own == 63) for n, own in enumerate(asked)
+    ]
