@@ -11,7 +11,10 @@ from guildhall import defaults
 from guildhall.functions.dates import wall_clock
 from guildhall.functions.nulls import any_of
 from guildhall.functions.orders import report_period
-from guildhall.schemas import CRAFTSMAN, DIMENSIONS, FACT, PRODUCT
+from guildhall.operators.bitmaps import among, with_flags
+from guildhall.schemas import CRAFTSMAN, CUSTOMER, DIMENSIONS, FACT, PRODUCT
+from guildhall.storage.files import is_large
+from guildhall.storage.scratch import materialize_measured
 from guildhall.warehouse.star import LOAD_DAYS, Star, load_day
 
 # The size of the bitmap of a dimension's changed ids that is sent to every executor: at most this
@@ -73,6 +76,41 @@ def delta_by(changed: DataFrame, *key: str) -> DataFrame:
     )
 
 
+def customers_changed_since(star: Star, watermark: date) -> tuple[DataFrame, dict[str, Any]]:
+    """The ids of the customers with changed orders, and the totals of that delta.
+
+    Those are its numbers of ``customers`` and ``orders``, and its last load day in each table.
+    """
+    if is_large(star.orders):
+        return _delta_by_bitmaps(star, watermark)
+    customers, seen = materialize_measured(
+        delta_by(orders_changed_since(star, watermark), CUSTOMER.id),
+        customers=F.count("*"),
+        orders=F.coalesce(F.sum("changed_orders"), F.lit(0)),
+        **{day: F.max(day) for day in (*LOAD_DAYS, ORDER_LOAD_DAY)},
+    )
+    return customers.select(CUSTOMER.id), seen
+
+
+def _delta_by_bitmaps(star: Star, watermark: date) -> tuple[DataFrame, dict[str, Any]]:
+    """An order needs only two bits of each dimension row: that it exists, and that it changed."""
+    is_recent = _loaded_after(watermark)
+    orders = star.orders.withColumn("changed", is_recent)
+    for dimension in DIMENSIONS:
+        members = star.members(dimension)
+        orders = with_flags(orders, members, dimension.id, known=F.lit(True), recent=is_recent)
+        orders = orders.where("known").withColumn("changed", F.col("changed") | F.col("recent"))
+        orders = orders.drop("known", "recent")
+    changed, last_load = orders.where("changed"), F.max("load_dttm").cast("date")
+    totals = changed.agg(F.count("*").alias("orders"), last_load.alias(ORDER_LOAD_DAY))
+    seen = totals.first().asDict()
+    used = {d.name: among(star.members(d), changed, d.id) for d in DIMENSIONS}
+    counts = {}
+    for day, (name, members) in zip(LOAD_DAYS, used.items()):
+        counts[name], seen[day] = members.agg(F.count("*"), last_load).first()
+    return used[CUSTOMER.name].select(CUSTOMER.id), seen | {"customers": counts[CUSTOMER.name]}
+
+
 def next_watermark(
     last_loads: Mapping[str, Any], run_time: datetime, follow_orders: bool = False
 ) -> date:

@@ -20,7 +20,7 @@ from guildhall.report.store import QUARANTINE, RUN_LOG, ReportStore
 from guildhall.schemas import CUSTOMER, FACT, REPORT, REPORT_KEY
 from guildhall.session import in_parallel
 from guildhall.storage.literals import literal_rows
-from guildhall.storage.scratch import materialize, materialize_measured
+from guildhall.storage.scratch import materialize
 from guildhall.warehouse.star import LOAD_DAYS, Star
 
 
@@ -87,17 +87,12 @@ def merge_delta(
 ) -> tuple[RefreshStatus, Merged]:
     """The first half of a refresh: recompute the customers changed since the watermark."""
     watermark = store.watermark()
-    customers, seen = materialize_measured(
-        delta.delta_by(delta.orders_changed_since(star, watermark), "customer_id"),
-        customers=F.count("*"),
-        orders=F.sum("changed_orders"),
-        **{day: F.max(day) for day in (*LOAD_DAYS, delta.ORDER_LOAD_DAY)},
-    )
-    merged, refused = recompute_customers(store, star, customers.select("customer_id"))
+    customers, seen = delta.customers_changed_since(star, watermark)
+    merged, refused = recompute_customers(store, star, customers)
     status = RefreshStatus(
         run_date=run_time.date(),
         watermark_used=watermark,
-        changed_orders=seen["orders"] or 0,
+        changed_orders=seen["orders"],
         changed_customers=seen["customers"],
         rows_inserted=merged.inserted,
         rows_updated=merged.matched,

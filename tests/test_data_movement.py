@@ -15,7 +15,7 @@ from guildhall.defaults import RUN_TIME
 from guildhall.functions.text import key_digest
 from guildhall.operators import bitmaps, merge
 from guildhall.plans import load
-from guildhall.report import measures
+from guildhall.report import delta, measures
 from guildhall.schemas import CUSTOMER, FACT, FACT_KEY, TableSpec
 from guildhall.storage import files
 from guildhall.storage.table import Table, publish
@@ -166,3 +166,15 @@ def test_flags_are_exact_for_any_ids(spark, many_tasks, monkeypatch, most_words)
     assert values(flagged) == [
         (n, own, own is not None and own in known, own == 63) for n, own in enumerate(asked)
     ]
+
+
+@pytest.mark.parametrize("watermark", [date(1900, 1, 1), date(2024, 12, 1), date(2030, 1, 1)])
+def test_a_large_delta_is_the_same_without_joining_the_fact(
+    spark, awkward_dir, request, monkeypatch, watermark
+):
+    star = Star.read(spark, awkward_dir)
+    expected, totals = delta.customers_changed_since(star, watermark)
+    request.getfixturevalue("large")
+    monkeypatch.delattr(Star, "look_up")
+    customers, seen = delta.customers_changed_since(star, watermark)
+    assert values(customers) == values(expected) and seen == totals
