@@ -43,7 +43,8 @@ class Merged:
     """What a merge of some ``keys`` did.
 
     ``rows`` are those that it matched or inserted, with their ``outcome``; reading them doesn't
-    touch the table again. The ids of the inserted ones lie above ``last_old_id``.
+    touch the table again. The ids of the inserted ones lie above ``last_old_id``. If it is known
+    that the matched rows are just those ``amended_in`` a version of the table, that is given.
     """
 
     keys: DataFrame
@@ -52,6 +53,7 @@ class Merged:
     inserted: int
     changed: int
     unchanged: int
+    amended_in: int | None = None
 
     @property
     def matched(self) -> int:
@@ -154,7 +156,7 @@ def supersede(table: Table, arrivals: Arrivals, key: list[str], removed: Column)
     rows = rows.withColumn("outcome", F.when(~removed, outcome))
     counts = table.amend(rows, removed, **_outcome_counts())
     keys = arrivals.rows.where(~removed).select(key)
-    return Merged(keys, rows.where(~removed), last_old_id, **counts)
+    return Merged(keys, rows.where(~removed), last_old_id, **counts, amended_in=table.version)
 
 
 def replace_months(table: Table, rows: DataFrame, key: list[str], months: Collection[str]) -> None:
@@ -180,13 +182,16 @@ def _outcome_counts() -> dict[str, Column]:
 
 def with_actions(table: Table, merged: Merged) -> DataFrame:
     """The table after a merge, each row's ``action`` being 'inserted', 'updated' or 'kept'."""
-    sent = merged.keys.withColumn("sent", F.lit(True))
+    if merged.amended_in == table.version:
+        labelled = table.read_flagged("sent")
+    else:
+        sent = merged.keys.withColumn("sent", F.lit(True))
+        labelled = table.read().join(sent, merged.keys.columns, "left")
     action = (
         F.when(F.col(table.spec.id_column) > merged.last_old_id, "inserted")
         .when(F.col("sent"), "updated")
         .otherwise("kept")
     )
-    labelled = table.read().join(sent, merged.keys.columns, "left")
     return labelled.select(*table.spec.columns, action.alias("action"))
 
 

@@ -23,7 +23,10 @@ def read(spark: SparkSession, folders: list[str], spec: TableSpec) -> DataFrame:
 
 
 def apply(filed: DataFrame, amendments: DataFrame, spec: TableSpec, several: bool) -> DataFrame:
-    """The current rows. Only among ``several`` writes can an id have more than one amendment."""
+    """The current rows, with the ``_version`` that last amended each, if any.
+
+    Only among ``several`` writes can an id have more than one amendment.
+    """
     kept = filed.join(amendments.select(spec.id_column), spec.id_column, "anti")
     if several:
         # Unlike an aggregate of whole rows, a join shuffles only the columns that the reader wants.
@@ -31,7 +34,8 @@ def apply(filed: DataFrame, amendments: DataFrame, spec: TableSpec, several: boo
         same_row = F.col(spec.id_column) == F.col("_later_id")
         outdated = same_row & (F.col("_version") < F.col("_later_version"))
         amendments = amendments.join(later, outdated, "anti")
-    return kept.select(spec.columns).union(amendments.where("NOT _removed").select(spec.columns))
+    amended = amendments.where("NOT _removed").select(*spec.columns, "_version")
+    return kept.select(spec.columns).unionByName(amended, allowMissingColumns=True)
 
 
 def apply_in_sql(filed: str, amendments: str, spec: TableSpec) -> str:

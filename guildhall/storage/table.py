@@ -118,6 +118,11 @@ class Table:
     def exists(self) -> bool:
         return self._version.number > 0
 
+    @property
+    def version(self) -> int:
+        """The number of the last write."""
+        return self._version.number
+
     @property
     def last_id(self) -> int:
         """The greatest id that the table has held, so that no id is ever given twice."""
@@ -167,7 +172,15 @@ class Table:
         several = len(self._version.amendments) > 1
         pending = self._amendments()
         pending = pending if parts is None else pending.where(self.part().isin(*parts))
-        return amendments.apply(self.filed(parts), pending, self.spec, several)
+        return amendments.apply(self.filed(parts), pending, self.spec, several).drop("_version")
+
+    def read_flagged(self, name: str) -> DataFrame:
+        """``read``, with a column that is true for the rows which the last write amended."""
+        if not self._version.amendments:
+            return self.filed().withColumn(name, F.lit(False))
+        several = len(self._version.amendments) > 1
+        rows = amendments.apply(self.filed(), self._amendments(), self.spec, several)
+        return rows.withColumn(name, F.col("_version").eqNullSafe(self.version)).drop("_version")
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
         """``read`` the parts into which some other rows would fall."""

@@ -178,3 +178,14 @@ def test_a_large_delta_is_the_same_without_joining_the_fact(
     monkeypatch.delattr(Star, "look_up")
     customers, seen = delta.customers_changed_since(star, watermark)
     assert values(customers) == values(expected) and seen == totals
+
+
+def test_superseded_rows_are_labelled_without_a_further_shuffle(notes, large, shuffled):
+    successors = notes.read().drop("id").withColumn("key", F.col("key") - 1)
+    merged = merge.supersede(notes, merge.receive(notes, successors), ["key"], F.col("key") == -2)
+    _, reading = shuffled(lambda: notes.read().collect())
+    rows, moved = shuffled(lambda: merge.with_actions(notes, merged).collect())
+    actions = [(-201, "inserted"), *((key, "updated") for key in range(-200, -2)), (-1, "kept")]
+    assert sorted((row.key, row.action) for row in rows) == actions and moved < 1.1 * reading
+    notes.replace(notes.read())
+    assert values(merge.with_actions(notes, merged), "key", "action") == actions
