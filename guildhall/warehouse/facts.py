@@ -10,7 +10,7 @@ from guildhall import defaults
 from guildhall.functions.dates import wall_clock
 from guildhall.functions.nulls import complete, names_where
 from guildhall.functions.orders import is_dated, status_progress
-from guildhall.functions.text import fingerprint, key_digest
+from guildhall.functions.text import fingerprint, key_digest, row_digest
 from guildhall.operators import merge
 from guildhall.operators.bitmaps import sift
 from guildhall.operators.hot_keys import HotKeys
@@ -156,9 +156,11 @@ def release_held_back(warehouse: Warehouse, run_time: datetime) -> Merged:
 
 def resolve_order_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct staged orders under the ids of the dimensions as they stand."""
-    # Repeats are dropped last, when three ids stand in for the long natural keys.
-    rest = F.struct(*(column for column in STAGING.columns if column not in ORDER_NATURAL_KEY))
-    staged = delivered_orders(read_extracts(spark, data_dir)).withColumn("rest", rest)
+    # Repeats are dropped last, when three ids and a digest stand in for the long columns.
+    others = [column for column in STAGING.columns if column not in ORDER_NATURAL_KEY]
+    delivered = delivered_orders(read_extracts(spark, data_dir))
+    rest = row_digest(others).alias("rest")
+    staged = materialize(delivered.select("order_id", *ORDER_NATURAL_KEY, *ORDER_STATE, rest))
     return resolve_keys(staged, Star.read(spark, data_dir), "rest").distinct().drop("rest")
 
 

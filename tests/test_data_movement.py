@@ -189,3 +189,11 @@ def test_superseded_rows_are_labelled_without_a_further_shuffle(notes, large, sh
     assert sorted((row.key, row.action) for row in rows) == actions and moved < 1.1 * reading
     notes.replace(notes.read())
     assert values(merge.with_actions(notes, merged), "key", "action") == actions
+
+
+def test_repeats_are_told_apart_without_shuffling_their_details(spark, tmp_path, large, shuffled):
+    addresses = [None, "", *map(filler, range(200))]
+    orders = [wide_order(1) | {"customer_address": address} for address in addresses * 2]
+    data_dir = write_tables(tmp_path, **one_of_each(), src1_orders_wide=orders)
+    rows, moved = shuffled(lambda: facts.resolve_order_keys(spark, data_dir).collect())
+    assert len(rows) == len(addresses) and len(set(rows)) == 1 and moved < 200_000
