@@ -49,6 +49,11 @@ def among(rows: DataFrame, table: DataFrame, id_column: str) -> DataFrame:
     return with_flags(rows, table, id_column, _found=F.lit(True)).where("_found").drop("_found")
 
 
+def not_among(rows: DataFrame, table: DataFrame, id_column: str) -> DataFrame:
+    """Exactly the rows that ``among`` leaves out."""
+    return with_flags(rows, table, id_column, _found=F.lit(True)).where("NOT _found").drop("_found")
+
+
 def _word(place: Column) -> Column:
     return F.shiftright(place, 6)
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guildhall.functions.dates import wall_clock
-from guildhall.operators.bitmaps import sift
+from guildhall.operators.bitmaps import not_among, sift
 from guildhall.operators.joins import union_all, whole_rows
 from guildhall.operators.ordering import SERIAL, with_positions, with_serials
 from guildhall.storage.compaction import compact_if_outgrown
@@ -110,13 +110,19 @@ def upsert(
     if amend:
         counts = table.amend(rows, removed=F.lit(False), **_outcome_counts())
     else:
-        others = table.read(seen["months"]).join(updated.select(id_column), id_column, "anti")
+        others = _without(table.read(seen["months"]), updated, id_column)
         counts = table.replace(
             union_all([others, rows]), seen["months"], old_ids_once=True, **_outcome_counts()
         )
     return Merged(arrivals.rows.select(key), rows, last_old_id, **counts)
 
 
+def _without(stored: DataFrame, updated: DataFrame, id_column: str) -> DataFrame:
+    if is_large(stored):
+        return not_among(stored, updated, id_column)
+    return stored.join(updated.select(id_column), id_column, "anti")
+
+
 def _matches(
     stored: DataFrame,
     incoming: DataFrame,

@@ -197,3 +197,14 @@ def test_repeats_are_told_apart_without_shuffling_their_details(spark, tmp_path,
     data_dir = write_tables(tmp_path, **one_of_each(), src1_orders_wide=orders)
     rows, moved = shuffled(lambda: facts.resolve_order_keys(spark, data_dir).collect())
     assert len(rows) == len(addresses) and len(set(rows)) == 1 and moved < 200_000
+
+
+def test_a_merge_rewrites_untouched_rows_without_shuffling_them(spark, tmp_path, large, shuffled):
+    orders = [order(n, customer_id=n, order_status=filler(n)) for n in range(200)]
+    fact = Warehouse.trial(spark, write_tables(tmp_path, f_order=orders), [FACT]).table(FACT)
+    done = fact.read().where("order_id = 7").withColumn("order_status", F.lit("done"))
+    done = done.select(*FACT_KEY, *facts.ORDER_STATE)
+    merged, moved = shuffled(lambda: merge.upsert(fact, done, FACT_KEY, RUN_TIME))
+    expected = [(n, "done" if n == 7 else filler(n)) for n in range(200)]
+    assert values(fact.read(), "order_id", "order_status") == expected
+    assert merged.changed == 1 and moved < 100_000
