@@ -208,3 +208,12 @@ def test_a_merge_rewrites_untouched_rows_without_shuffling_them(spark, tmp_path,
     expected = [(n, "done" if n == 7 else filler(n)) for n in range(200)]
     assert values(fact.read(), "order_id", "order_status") == expected
     assert merged.changed == 1 and moved < 100_000
+
+
+def test_orders_are_held_back_whole_without_shuffling_the_rest(spark, long_names, large, shuffled):
+    warehouse, staged = Warehouse.trial(spark, long_names), load.stage(spark, long_names)
+    star = warehouse.star()
+    _, moved = shuffled(lambda: facts.hold_back_unresolved(warehouse, staged, star, RUN_TIME))
+    assert moved < 300_000 and facts.release_held_back(warehouse, RUN_TIME).inserted == 0
+    held = values(warehouse.table(facts.HELD_BACK).read(), *staged.columns, "reasons")
+    assert held == [(*staged.where("order_id = 199").first(), "unknown_customer")]
