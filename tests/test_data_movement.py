@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from guildhall.defaults import RUN_TIME
 from guildhall.functions.text import key_digest
 from guildhall.operators import bitmaps, merge
-from guildhall.plans import load
+from guildhall.plans import load, streams
 from guildhall.report import delta, measures
-from guildhall.schemas import CUSTOMER, FACT, FACT_KEY, TableSpec
+from guildhall.schemas import CUSTOMER, FACT, FACT_KEY, SRC1_ORDERS, TableSpec
+from guildhall.sources.parquet import read_table
 from guildhall.storage import files
 from guildhall.storage.table import Table, publish
 from guildhall.warehouse import facts
@@ -217,3 +218,19 @@ def test_orders_are_held_back_whole_without_shuffling_the_rest(spark, long_names
     assert moved < 300_000 and facts.release_held_back(warehouse, RUN_TIME).inserted == 0
     held = values(warehouse.table(facts.HELD_BACK).read(), *staged.columns, "reasons")
     assert held == [(*staged.where("order_id = 199").first(), "unknown_customer")]
+
+
+def test_streamed_orders_are_checked_without_shuffling_them_whole(
+    spark, long_names, root, large, shuffled, monkeypatch
+):
+    read_table(spark, long_names, SRC1_ORDERS).write.parquet(f"{root}/{SRC1_ORDERS.name}")
+    moved, hold_back = [], facts.hold_back_unresolved
+
+    def measured(*arguments):
+        moved.append(shuffled(lambda: hold_back(*arguments))[1])
+
+    monkeypatch.setattr(facts, "hold_back_unresolved", measured)
+    stored = Warehouse.trial(spark, long_names).root
+    streams.stream_orders(spark, warehouse_dir=stored, arrivals_dir=root)
+    assert values(Table(spark, stored, FACT).read(), "customer_id") == [(n,) for n in range(199)]
+    assert 0 < sum(moved) < 300_000
