@@ -21,7 +21,7 @@ from guildhall.sources.parquet import read_table
 from guildhall.storage import files
 from guildhall.storage.table import Table, publish
 from guildhall.warehouse import facts
-from guildhall.warehouse.star import Star
+from guildhall.warehouse.star import Star, order_details
 from guildhall.warehouse.store import Warehouse
 from tests.comparison import values
 from tests.samples import customer, one_of_each, order, wide_order, write_tables
@@ -234,3 +234,23 @@ def test_streamed_orders_are_checked_without_shuffling_them_whole(
     streams.stream_orders(spark, warehouse_dir=stored, arrivals_dir=root)
     assert values(Table(spark, stored, FACT).read(), "customer_id") == [(n,) for n in range(199)]
     assert 0 < sum(moved) < 300_000
+
+
+@pytest.fixture
+def small_and_large(tmp_path, request, many_tasks, shuffled):
+    """Runs a job over a warehouse with long names, taken first as small and then as large."""
+    members = [customer(n, customer_name=filler(n)) for n in range(200)]
+    orders = [order(n, customer_id=n) for n in range(200)]
+    data_dir = write_tables(tmp_path, **one_of_each() | {"d_customer": members, "f_order": orders})
+
+    def run(job):
+        as_small = shuffled(lambda: job(data_dir))
+        request.getfixturevalue("large")
+        return as_small, shuffled(lambda: job(data_dir))
+
+    return run
+
+
+def test_large_order_details_are_written_from_their_last_join(spark, small_and_large):
+    (expected, plainly), (rows, moved) = small_and_large(lambda d: values(order_details(spark, d)))
+    assert len(rows) == 200 and rows == expected and moved < 0.8 * plainly
