@@ -8,11 +8,16 @@ That misses only pairs which share nothing but hubs. Among those, at a given ove
 set is always the more similar one, so a few smallest sets per list of hubs are all that can matter.
 """
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from guildhall.operators.joins import join_in_blocks, join_summary, spread, with_totals
-from guildhall.storage.scratch import materialize, materialize_measured
+from guildhall.storage.scratch import materialize_measured
+
+# The meetings that one task forms or counts, which take it a few hundred megabytes.
+TASK_MEETINGS = 3_000_000
 
 
 def nearest_by_overlap(
@@ -25,8 +30,11 @@ def nearest_by_overlap(
     sets are treated as hubs, which changes the cost but never the result.
     """
     distinct = memberships.select("set", "member").distinct()
-    memberships = materialize(spread(with_totals(distinct, "member", "set", width=F.count("*"))))
     is_hub = F.col("width") > hub_sets
+    memberships, work = materialize_measured(
+        spread(with_totals(distinct, "member", "set", width=F.count("*"))),
+        meetings=F.sum(F.when(~is_hub, (F.col("width") - 1) / 2)),
+    )
     widest_first = F.sort_array(F.collect_list(F.when(is_hub, F.struct("width", "member"))), False)
     hubs = widest_first.member.alias("hubs")
     profiles, seen = materialize_measured(
@@ -35,11 +43,17 @@ def nearest_by_overlap(
     )
     most_hubs = seen["most_hubs"] or 0
 
-    meetings = _meetings(memberships.where(~is_hub).select("set", "member"))
+    # Spark sizes tasks by the memberships that they read, not by the far more numerous meetings.
+    # Few of those repeat within a task, so they are dealt out before any counting.
+    cores = memberships.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * ceil((work["meetings"] or 1) / (cores * TASK_MEETINGS))
+    ordinary = memberships.where(~is_hub).select("set", "member")
+    meetings = _meetings(ordinary.repartition(tasks, "member"))
     if most_hubs >= min_shared:
         meetings = meetings.union(_hub_only_pairs(profiles, neighbours, min_shared))
     pairs = (
-        meetings.groupBy("set", "other")
+        meetings.repartition(tasks, "set", "other")
+        .groupBy("set", "other")
         .agg(F.sum("met").alias("met"))
         .where(F.col("met") + most_hubs >= min_shared)
         .join(profiles, "set")

@@ -3,6 +3,7 @@
 All people, products and orders here are made up for the tests.
 """
 
+import re
 from collections import Counter
 from datetime import date
 from random import Random
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from guildhall.defaults import RUN_TIME
 from guildhall.functions.text import key_digest
-from guildhall.operators import bitmaps, merge
+from guildhall.operators import bitmaps, merge, overlap
 from guildhall.plans import load, streams
 from guildhall.report import delta, measures
 from guildhall.schemas import CUSTOMER, FACT, FACT_KEY, SRC1_ORDERS, TableSpec
@@ -254,3 +255,15 @@ def small_and_large(tmp_path, request, many_tasks, shuffled):
 def test_large_order_details_are_written_from_their_last_join(spark, small_and_large):
     (expected, plainly), (rows, moved) = small_and_large(lambda d: values(order_details(spark, d)))
     assert len(rows) == 200 and rows == expected and moved < 0.8 * plainly
+
+
+def test_more_meetings_make_more_tasks_rather_than_larger_ones(spark, monkeypatch, capsys):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(overlap, "TASK_MEETINGS", 30, raising=False)
+    for members in (20 * cores, 40 * cores):
+        memberships = spark.range(3).crossJoin(spark.range(members)).toDF("set", "member")
+        nearest = overlap.nearest_by_overlap(memberships, neighbours=1, min_shared=3)
+        nearest.explain()
+        dealt = re.findall(r"partitioning\(set#\w+, other#\w+, (\d+)", capsys.readouterr().out)
+        assert dealt == [str(3 * members // 30)]
+        assert values(nearest) == [(n, 1, int(n == 0), members, 1.0) for n in range(3)]
