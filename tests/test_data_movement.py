@@ -16,7 +16,9 @@ from guildhall.defaults import RUN_TIME
 from guildhall.functions.text import key_digest
 from guildhall.operators import bitmaps, merge, overlap
 from guildhall.plans import load, streams
+from guildhall.plans.report import refresh_report, reset_report
 from guildhall.report import delta, measures
+from guildhall.report.store import ReportStore
 from guildhall.schemas import CUSTOMER, FACT, FACT_KEY, SRC1_ORDERS, TableSpec
 from guildhall.sources.parquet import read_table
 from guildhall.storage import files
@@ -267,3 +269,13 @@ def test_more_meetings_make_more_tasks_rather_than_larger_ones(spark, monkeypatc
         dealt = re.findall(r"partitioning\(set#\w+, other#\w+, (\d+)", capsys.readouterr().out)
         assert dealt == [str(3 * members // 30)]
         assert values(nearest) == [(n, 1, int(n == 0), members, 1.0) for n in range(3)]
+
+
+def test_a_large_report_is_refilled_alike_for_less_shuffling(spark, root, small_and_large):
+    def refill(data_dir):
+        reset_report(spark, root)
+        status = refresh_report(spark, data_dir, root, RUN_TIME)
+        return status, values(ReportStore(spark, root).report.read().drop("id"))
+
+    (expected, plainly), (refilled, moved) = small_and_large(refill)
+    assert refilled[0].rows_inserted == 200 and refilled == expected and moved < 0.8 * plainly
