@@ -13,11 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BinaryType, StructType
 
 from guildhall.functions.text import fingerprint
+from guildhall.operators.bitmaps import not_among
 from guildhall.operators.joins import keys_in_common
+from guildhall.operators.ordering import SERIAL, with_serials
 from guildhall.schemas import SRC2_CATALOGUE, SRC2_ORDERS, STAGING, TableSpec, required
 from guildhall.session import in_parallel
 from guildhall.sources.staging import SRC2, SYSTEMS, consolidate, read_extracts
-from guildhall.storage.scratch import materialize, materialize_measured
+from guildhall.storage.scratch import materialize
 from guildhall.storage.table import Batch, Table
 from guildhall.streaming.batches import each_batch, interleave, rows_of
 
@@ -71,9 +73,11 @@ def stage_order_streams(
         arrived = {system.orders.name: rows_of(rows, system.orders) for system in SYSTEMS}
         staged = consolidate(prepared | arrived)
         staged = staged.withColumn(FINGERPRINT, fingerprint(STAGING.columns))
-        staged, seen = materialize_measured(staged, spark, months=F.collect_set(table.part()))
+        staged, seen = with_serials(staged, spark, months=F.collect_set(table.part()))
         known = keys_in_common(table.read(seen["months"]), staged, [FINGERPRINT])
-        table.append(staged.join(known, FINGERPRINT, "anti"))
+        # Repeats are struck out by their serials, so that the rows themselves stay where they are.
+        repeats = staged.join(known, FINGERPRINT, "semi")
+        table.append(not_among(staged, repeats, SERIAL))
 
     return [each_batch(stream, stage, root, STREAMED_STAGING.name, every)]
 

@@ -21,8 +21,10 @@ from guildhall.report import delta, measures
 from guildhall.report.store import ReportStore
 from guildhall.schemas import CUSTOMER, FACT, FACT_KEY, SRC1_ORDERS, TableSpec
 from guildhall.sources.parquet import read_table
+from guildhall.sources.staging import SYSTEMS
 from guildhall.storage import files
 from guildhall.storage.table import Table, publish
+from guildhall.streaming.staging import STREAMED_STAGING
 from guildhall.warehouse import facts
 from guildhall.warehouse.star import Star, order_details
 from guildhall.warehouse.store import Warehouse
@@ -279,3 +281,17 @@ def test_a_large_report_is_refilled_alike_for_less_shuffling(spark, root, small_
 
     (expected, plainly), (refilled, moved) = small_and_large(refill)
     assert refilled[0].rows_inserted == 200 and refilled == expected and moved < 0.8 * plainly
+
+
+def test_streamed_rows_are_staged_once_without_a_second_shuffle(
+    spark, long_names, root, large, shuffled, monkeypatch
+):
+    for spec in [system.orders for system in SYSTEMS] * 2:
+        rows = read_table(spark, long_names, spec)
+        rows.coalesce(1).write.parquet(f"{root}/arrivals/{spec.name}", "append")
+    moved, append = [], Table.append
+    monkeypatch.setattr(Table, "append", lambda *a: moved.append(shuffled(lambda: append(*a))[1]))
+    arrivals = {"arrivals_dir": f"{root}/arrivals", "files_per_batch": 1}
+    streams.stream_staging(spark, sources_dir=long_names, output_dir=root, **arrivals)
+    staged = Table(spark, root, STREAMED_STAGING).read()
+    assert values(staged, "order_id") == [(n,) for n in range(200)] and moved == [0, 0]
