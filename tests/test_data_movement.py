@@ -17,7 +17,7 @@ from guildhall.functions.text import key_digest
 from guildhall.operators import bitmaps, merge, overlap
 from guildhall.plans import load, streams
 from guildhall.plans.report import refresh_report, reset_report
-from guildhall.report import delta, measures
+from guildhall.report import checks, delta, measures
 from guildhall.report.store import ReportStore
 from guildhall.schemas import CUSTOMER, FACT, FACT_KEY, SRC1_ORDERS, TableSpec
 from guildhall.sources.parquet import read_table
@@ -295,3 +295,11 @@ def test_streamed_rows_are_staged_once_without_a_second_shuffle(
     streams.stream_staging(spark, sources_dir=long_names, output_dir=root, **arrivals)
     staged = Table(spark, root, STREAMED_STAGING).read()
     assert values(staged, "order_id") == [(n,) for n in range(200)] and moved == [0, 0]
+
+
+def test_a_large_report_is_checked_customer_by_customer(spark, small_dir, root, large, capsys):
+    report, star = ReportStore(spark, root).report.read(), Star.read(spark, small_dir)
+    stale = checks.stale_rows(report, star)
+    stale.explain()
+    assert re.search(r"\(customer_id#\w+, \d+\), REPARTITION_BY_COL", capsys.readouterr().out)
+    assert set(values(stale, "finding")) == {("missing",)}
