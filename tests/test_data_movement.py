@@ -10,6 +10,7 @@ from random import Random
 from uuid import uuid4
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from guildhall.defaults import RUN_TIME
@@ -43,6 +44,14 @@ def shuffled(spark):
     """Runs a step and gives its result with the bytes that it shuffled."""
     context = spark.sparkContext._jsc.sc()
 
+    def written(stage):
+        try:
+            return context.statusStore().lastStageAttempt(stage).shuffleWriteBytes()
+        except Py4JJavaError as error:
+            # A long session soon forgets the stages that it skipped, which wrote nothing.
+            assert "No stage with id" in str(error)
+            return 0
+
     def run(step):
         tag = uuid4().hex
         context.addJobTag(tag)
@@ -51,11 +60,11 @@ def shuffled(spark):
         finally:
             context.removeJobTag(tag)
         context.listenerBus().waitUntilEmpty()
-        tracker, store = spark.sparkContext.statusTracker(), context.statusStore()
+        tracker = spark.sparkContext.statusTracker()
         jobs = map(tracker.getJobInfo, context.statusTracker().getJobIdsForTag(tag))
         stages = {stage for job in jobs for stage in job.stageIds}
         assert stages
-        return result, sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+        return result, sum(map(written, stages))
 
     return run
 
@@ -303,3 +312,21 @@ def test_a_large_report_is_checked_customer_by_customer(spark, small_dir, root,
     stale.explain()
     assert re.search(r"\(customer_id#\w+, \d+\), REPARTITION_BY_COL", capsys.readouterr().out)
     assert set(values(stale, "finding")) == {("missing",)}
+
+
+def test_the_first_fact_is_made_without_shuffling_names(spark, long_names, root, large, shuffled):
+    warehouse, staged = Warehouse(spark, root), load.stage(spark, long_names)
+    warehouse.create()
+    load.load_dimensions(warehouse, staged, RUN_TIME)
+    star = warehouse.star()
+    merged, moved = shuffled(lambda: facts.merge_orders(warehouse, staged, star, RUN_TIME))
+    assert merged.inserted == 200 and moved < 300_000
+
+
+def test_the_first_fact_is_made_without_shuffling_names(spark, long_names, root, large, shuffled):
+    warehouse, staged = Warehouse(spark, root), load.stage(spark, long_names)
+    warehouse.create()
+    load.load_dimensions(warehouse, staged, RUN_TIME)
+    star = warehouse.star()
+    merged, moved = shuffled(lambda: facts.merge_orders(warehouse, staged, star, RUN_TIME))
+    assert merged.inserted == 200 and moved < 300_000
