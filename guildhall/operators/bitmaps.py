@@ -18,11 +18,25 @@ def sift(rows: DataFrame, wanted: DataFrame, key: list[str]) -> DataFrame:
 
     Keys that come to share a bit only let more rows through.
     """
-    typed = (F.col(name).try_cast(rows.schema[name].dataType) for name in key)
-    place = F.pmod(F.xxhash64(*typed), F.lit(64 * MOST_WORDS))
-    bitmap = wanted.groupBy(_word(place).alias("_word")).agg(F.bit_or(_bit(place)).alias("_bits"))
+    place = _hashed(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))
     found = (_word(place) == F.col("_word")) & _is_set("_bits", place)
-    return rows.join(F.broadcast(bitmap), found, "semi")
+    return rows.join(F.broadcast(_bitmap(wanted, place)), found, "semi")
+
+
+def sift_by_any(
+    rows: DataFrame, wanted: DataFrame, *values: Column, or_else: Column | bool = False
+) -> DataFrame:
+    """``sift`` for the rows of which any of the ``values`` is in the one column of ``wanted``.
+
+    The values must have that column's type. Rows that meet ``or_else`` pass in any case.
+    """
+    bitmap = F.broadcast(_bitmap(wanted, _hashed(*wanted.columns)))
+    rows = rows.withColumn("_passed", F.lit(or_else))
+    for place in map(_hashed, values):
+        rows = rows.withColumn("_word", _word(place)).join(bitmap, "_word", "left")
+        passed = F.col("_passed") | _is_set("_bits", place)
+        rows = rows.withColumn("_passed", passed).drop("_word", "_bits")
+    return rows.where("_passed").drop("_passed")
 
 
 def with_flags(rows: DataFrame, table: DataFrame, id_column: str, **tests: Column) -> DataFrame:
@@ -54,6 +68,14 @@ def not_among(rows: DataFrame, table: DataFrame, id_column: str) -> DataFrame:
     return with_flags(rows, table, id_column, _found=F.lit(True)).where("NOT _found").drop("_found")
 
 
+def _hashed(*key: Column | str) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(64 * MOST_WORDS))
+
+
+def _bitmap(rows: DataFrame, place: Column) -> DataFrame:
+    return rows.groupBy(_word(place).alias("_word")).agg(F.bit_or(_bit(place)).alias("_bits"))
+
+
 def _word(place: Column) -> Column:
     return F.shiftright(place, 6)
 

@@ -30,7 +30,7 @@ class HotKeys:
         self, rows: DataFrame, table: DataFrame, key: list[str], how: str = "inner"
     ) -> DataFrame:
         """An inner, left or semi join. A hot key meets several copies of its rows in ``table``."""
-        if _is_broadcast(table) or not self._copies:
+        if is_broadcast(table) or not self._copies:
             return rows.join(table, key, how)
         hashes, counts = (F.lit(list(side)).cast("array<long>") for side in zip(*self._copies))
         if_hot = F.try_element_at(F.map_from_arrays(hashes, counts), _hash(key))
@@ -56,7 +56,7 @@ def _hash(key: list[str]) -> Column:
     return F.xxhash64(F.lit(",".join(key)), *key)
 
 
-def _is_broadcast(table: DataFrame) -> bool:
+def is_broadcast(table: DataFrame) -> bool:
     """Whether a table's files are so small that Spark will send it to the rows."""
     spark = table.sparkSession
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")

@@ -8,12 +8,13 @@ from pyspark.sql.types import StructType
 
 from guildhall import defaults
 from guildhall.functions.dates import wall_clock
-from guildhall.functions.nulls import complete, names_where
+from guildhall.functions.nulls import any_null, complete, names_where
 from guildhall.functions.orders import is_dated, status_progress
 from guildhall.functions.text import fingerprint, key_digest, row_digest
 from guildhall.operators import merge
-from guildhall.operators.bitmaps import sift
-from guildhall.operators.hot_keys import HotKeys
+from guildhall.operators.bitmaps import sift, sift_by_any
+from guildhall.operators.hot_keys import HotKeys, is_broadcast
+from guildhall.operators.joins import union_all
 from guildhall.operators.merge import INSERTED, Merged
 from guildhall.operators.ordering import SERIAL, with_serials
 from guildhall.schemas import (
@@ -122,13 +123,45 @@ def _looked_up(
     staged, _ = with_serials(staged.select(*STAGING.columns, *also), spark)
     unknown = {f"unknown_{dimension.name}": F.isnull(dimension.id) for dimension in DIMENSIONS}
     reasons = names_where({"undated": ~is_dated()} | unknown).alias("reasons")
-    rows = _with_warehouse_ids(staged, star, "left")
+    rows = _with_warehouse_ids(staged, _named_by(staged, star), "left")
     rows = materialize(rows.select(*FACT_KEY, *ORDER_STATE, *also, SERIAL, reasons))
     failed = rows.where(F.col("reasons") != "").select(SERIAL, "reasons")
     unresolved = sift(staged, failed, [SERIAL]).join(failed, SERIAL).drop(SERIAL)
     return rows.where(F.col("reasons") == "").drop(SERIAL, "reasons"), unresolved
 
 
+def _named_by(staged: DataFrame, star: Star) -> Star:
+    """The dimensions, those that would be shuffled sifted by the keys of some stored rows."""
+    keys = {dimension.table.name: dimension.key for dimension in DIMENSIONS}
+
+    def sifted(spec: TableSpec) -> DataFrame:
+        members = star.table(spec)
+        return members if is_broadcast(members) else sift(members, staged, keys[spec.name])
+
+    return Star(sifted)
+
+
+def _in_doubt(staged: DataFrame, star: Star) -> DataFrame:
+    """All staged rows that don't resolve, and a few that do.
+
+    Only the distinct keys meet the dimensions, all in one join. The orders stay where they are and
+    are sifted by a quick hash of the keys that found no member.
+    """
+
+    def key_of(dimension: Dimension) -> Column:
+        return F.struct(
+            F.lit(dimension.name).alias("dimension"),
+            key_digest(dimension.key).alias("digest"),
+            F.hash(*dimension.key).alias("hash"),
+        )
+
+    incomplete = any_null(ORDER_NATURAL_KEY)
+    sent = staged.where(~incomplete).select(F.inline(F.array(*map(key_of, DIMENSIONS)))).distinct()
+    known = union_all(star.members(d).select(key_of(d).alias("key")) for d in DIMENSIONS)
+    unknown = materialize(sent.join(known.select("key.*"), sent.columns, "anti").select("hash"))
+    return sift_by_any(staged, unknown, *(F.hash(*d.key) for d in DIMENSIONS), or_else=incomplete)
+
+
 def _hold_back(warehouse: Warehouse, unresolved: DataFrame, run_time: datetime) -> None:
     merge.append_unseen(warehouse.table(HELD_BACK), unresolved, held_at=wall_clock(run_time))
 
@@ -137,6 +170,8 @@ def hold_back_unresolved(
     warehouse: Warehouse, staged: DataFrame, star: Star, run_time: datetime
 ) -> None:
     """Keep the staged rows that can't become facts yet in a side table, once each."""
+    if not all(is_broadcast(star.members(dimension)) for dimension in DIMENSIONS):
+        staged = _in_doubt(staged, star)
     _, unresolved = _looked_up(warehouse.spark, staged, star)
     _hold_back(warehouse, unresolved, run_time)
 

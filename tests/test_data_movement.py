@@ -330,3 +330,31 @@ def test_the_first_fact_is_made_without_shuffling_names(spark, long_names, root,
     star = warehouse.star()
     merged, moved = shuffled(lambda: facts.merge_orders(warehouse, staged, star, RUN_TIME))
     assert merged.inserted == 200 and moved < 300_000
+
+
+def test_holding_back_moves_keys_rather_than_orders(spark, tmp_path, large, shuffled):
+    members = [customer(n) for n in range(200)]
+    orders = [wide_order(n) | members[n % 200] for n in range(20_000)]
+    tables = one_of_each() | {"d_customer": members[1:], "src1_orders_wide": orders}
+    data_dir = write_tables(tmp_path, **tables)
+    warehouse, staged = Warehouse.trial(spark, data_dir), load.stage(spark, data_dir)
+    star = warehouse.star()
+    _, moved = shuffled(lambda: facts.hold_back_unresolved(warehouse, staged, star, RUN_TIME))
+    held = values(warehouse.table(facts.HELD_BACK).read(), "order_id", "reasons")
+    assert held == [(n, "unknown_customer") for n in range(0, 20_000, 200)] and moved < 100_000
+
+
+@pytest.mark.parametrize("most_words", [1, bitmaps.MOST_WORDS])
+def test_large_dimensions_hold_back_the_same_orders(
+    spark, awkward_dir, request, monkeypatch, most_words
+):
+    def held_back():
+        warehouse = Warehouse.trial(spark, awkward_dir)
+        facts.hold_back_unresolved(warehouse, staged, warehouse.star(), RUN_TIME)
+        return Counter(warehouse.table(facts.HELD_BACK).read().collect())
+
+    staged = load.stage(spark, awkward_dir)
+    expected = held_back()
+    request.getfixturevalue("large")
+    monkeypatch.setattr(bitmaps, "MOST_WORDS", most_words)
+    assert expected and held_back() == expected
