@@ -3,7 +3,7 @@
 The keys travel to the rows instead, as a bitmap: one row of ``bits`` for each ``word`` of 64.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildhall.operators.hot_keys import HotKeys
@@ -11,6 +11,9 @@ from guildhall.storage.scratch import materialize_measured
 
 # The largest bitmap that is sent to every executor: some tens of megabytes, for 67 million bits.
 MOST_WORDS = 1 << 20
+# The largest packed table that is sent to every executor, and the most that it may take of a heap.
+MOST_PACKED_BYTES = 256 << 20
+HEAP_SHARE = 1 / 16
 
 
 def sift(rows: DataFrame, wanted: DataFrame, key: list[str]) -> DataFrame:
@@ -68,12 +71,83 @@ def not_among(rows: DataFrame, table: DataFrame, id_column: str) -> DataFrame:
     return with_flags(rows, table, id_column, _found=F.lit(True)).where("NOT _found").drop("_found")
 
 
+def pack(table: DataFrame, id_column: str) -> DataFrame | None:
+    """A bitmap of a table's integer ids, each word with its rows' other columns as arrays.
+
+    That takes a fraction of the memory of a hash table of the rows. Gives None if it is still too
+    large to broadcast, or if an id repeats.
+    """
+    names = [name for name in table.columns if name != id_column]
+    in_order = F.sort_array(F.collect_list(F.struct(id_column, *names))).alias("_rows")
+    words = _bitmap(table.where(F.isnotnull(id_column)), F.col(id_column).cast("long"), in_order)
+    count = F.size("_rows").cast("long")
+    columns, size = [], F.lit(48)
+    for name, kind in table.select(names).dtypes:
+        column, column_size = _packed_column(F.col("_rows")[name], is_text=kind == "string")
+        columns.append(column.alias(name))
+        size += column_size
+    repeats = count - F.bit_count("_bits")
+    packed, seen = materialize_measured(
+        words.select("_word", "_bits", *columns, size.alias("_size"), repeats.alias("_repeats")),
+        size=F.sum("_size"),
+        repeats=F.sum("_repeats"),
+    )
+    fits = (seen["size"] or 0) <= _room(table.sparkSession)
+    return packed.drop("_size", "_repeats") if fits and not seen["repeats"] else None
+
+
+def join_packed(
+    rows: DataFrame, packed: DataFrame, id_column: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join to the table that was given to ``pack``, without a shuffle."""
+    own = F.col(id_column).cast("long")
+    found = _is_set("_bits", own)
+    from_own_on = F.call_function("shiftleft", F.lit(-1).cast("long"), own.bitwiseAND(63))
+    place = F.bit_count(F.col("_bits").bitwiseAND(F.bitwise_not(from_own_on)))
+
+    def value(name: str) -> Column:
+        column, index = F.col(name), place
+        if "codes" in packed.schema[name].dataType.names:
+            index = F.get(column["codes"], place).cast("int")
+        return F.when(found, F.get(column["values"], index)).alias(name)
+
+    joined = rows.withColumn("_word", _word(own)).join(F.broadcast(packed), "_word", how)
+    joined = joined if how == "left" else joined.where(found)
+    added = map(value, packed.drop("_word", "_bits").columns)
+    return joined.select(id_column, *rows.drop(id_column).columns, *added)
+
+
+def _packed_column(values: Column, is_text: bool) -> tuple[Column, Column]:
+    """A word's values of one column, with equal texts kept once, and about their size in bytes."""
+    if not is_text:
+        return F.struct(values.alias("values")), 40 + 8 * F.size(values)
+    texts = F.array_distinct(values)
+    # Named inside the lambda, the distinct texts would be worked out again for every value.
+    codes = F.zip_with(
+        F.array_repeat(texts, F.size(values)),
+        values,
+        lambda listed, text: (F.array_position(listed, text) - 1).cast("byte"),
+    )
+    size = 64 + F.size(values) + 12 * F.size(texts) + F.octet_length(F.array_join(texts, ""))
+    return F.struct(texts.alias("values"), codes.alias("codes")), size
+
+
+def _room(spark: SparkSession) -> float:
+    """The bytes that a packed table may take; the driver and every executor have to hold it."""
+    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    context = spark.sparkContext._jsc.sc()
+    if not context.isLocal():
+        heap = min(heap, context.executorMemory() << 20)
+    return min(MOST_PACKED_BYTES, heap * HEAP_SHARE)
+
+
 def _hashed(*key: Column | str) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(64 * MOST_WORDS))
 
 
-def _bitmap(rows: DataFrame, place: Column) -> DataFrame:
-    return rows.groupBy(_word(place).alias("_word")).agg(F.bit_or(_bit(place)).alias("_bits"))
+def _bitmap(rows: DataFrame, place: Column, *also: Column) -> DataFrame:
+    bits = F.bit_or(_bit(place)).alias("_bits")
+    return rows.groupBy(_word(place).alias("_word")).agg(bits, *also)
 
 
 def _word(place: Column) -> Column:

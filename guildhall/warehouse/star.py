@@ -1,15 +1,16 @@
 """Reading the order fact together with its dimensions."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from functools import cache, cached_property, partial
+from math import ceil
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildhall.functions.orders import lead_days, report_period
-from guildhall.operators.bitmaps import among
-from guildhall.operators.hot_keys import HotKeys
+from guildhall.operators.bitmaps import among, join_packed, pack
+from guildhall.operators.hot_keys import HotKeys, is_broadcast
 from guildhall.operators.joins import union_all
 from guildhall.schemas import (
     CRAFTSMAN,
@@ -27,6 +28,8 @@ from guildhall.storage.table import publish
 
 ORDER_DETAILS = "order_details"
 LOAD_DAYS = [f"{dimension.name}_load_day" for dimension in DIMENSIONS]
+# So many orders with their dimensions' texts take a few hundred megabytes to sort.
+TASK_ORDERS = 1 << 20
 
 
 def load_day(dimension: Dimension, load_time: Column | None = None) -> Column:
@@ -38,8 +41,8 @@ def load_day(dimension: Dimension, load_time: Column | None = None) -> Column:
 class Star:
     """The four warehouse tables, each opened when it is first used.
 
-    All dimensions grow with the business, so no join forces a broadcast: Spark broadcasts a side
-    while it measures it as small, and otherwise the join is shuffled with its hot keys split.
+    All dimensions grow with the business, so one is broadcast only while it measures as small,
+    as it is or packed. Otherwise the join is shuffled with its hot keys split.
     """
 
     def __init__(self, open_table: Callable[[TableSpec], DataFrame]):
@@ -83,6 +86,31 @@ class Star:
         """Join rows that come from the fact to rows that come from a dimension, by its id."""
         return self._hot_keys.join(orders, members, [dimension.id], how)
 
+    def _look_up_all(
+        self, lookups: Iterable[tuple[Dimension, DataFrame]], how: str, by_date: bool = False
+    ) -> DataFrame:
+        """The orders with some columns of several dimensions.
+
+        Those that can be broadcast are joined last, so that their columns go through no shuffle.
+        """
+        orders, small, packed = self.orders, [], {}
+        few_orders = is_broadcast(orders)
+        for dimension, members in lookups:
+            if few_orders or is_broadcast(members):
+                small.append((dimension, members))
+            elif (words := pack(members, dimension.id)) is not None:
+                packed[dimension.id] = words
+            else:
+                orders = self.look_up(orders, members, dimension, how)
+        if by_date and orders is self.orders and is_large(orders):
+            tasks = max(ceil(orders.count() / TASK_ORDERS), 1)
+            orders = orders.repartitionByRange(tasks, FACT.month_column, FACT.id_column)
+        for dimension, members in small:
+            orders = self.look_up(orders, members, dimension, how)
+        for id_column, words in packed.items():
+            orders = join_packed(orders, words, id_column, how)
+        return orders
+
     def orders_of(self, members: DataFrame, dimension: Dimension) -> DataFrame:
         """The fact rows of some members of a dimension."""
         if is_large(self.orders):
@@ -103,14 +131,30 @@ class Star:
         columns = PRODUCT.id, "product_type", "product_price", load_day(PRODUCT)
         return self.look_up(orders, self.products.select(*columns), PRODUCT)
 
-    def flat_orders(self, how: str = "inner") -> DataFrame:
-        """Orders with all their dimensions' columns; load times become ``<name>_load_dttm``."""
+    def flat_orders(
+        self, how: str = "inner", columns: Sequence[str] = (), by_date: bool = False
+    ) -> DataFrame:
+        """Orders with all their dimensions' columns; load times become ``<name>_load_dttm``.
+
+        Naming the ``columns`` that are wanted spares a large fact most of its shuffles. If that
+        leaves none, a caller who files the rows by month should have them dealt out ``by_date``
+        while they are narrow: the orders of a whole file split would be too wide to sort in memory.
+        """
+
+        def wanted(dimension: Dimension) -> DataFrame:
+            members = self.members(dimension)
+            renamed = members.withColumnRenamed("load_dttm", f"{dimension.name}_load_dttm")
+            unwanted = set(renamed.columns) - {dimension.id, *columns} if columns else ()
+            return renamed.drop(*unwanted)
+
+        if columns:
+            # Customers go last: they are the least likely to fit, and their texts compress worst.
+            lookups = ((d, wanted(d)) for d in (CRAFTSMAN, PRODUCT, CUSTOMER))
+            return self._look_up_all(lookups, how, by_date).select(*columns)
         orders = self.orders
         # Customers go first: a grouping by customer right after their join would pin its hot key.
         for dimension in (CUSTOMER, CRAFTSMAN, PRODUCT):
-            members = self.members(dimension)
-            renamed = members.withColumnRenamed("load_dttm", f"{dimension.name}_load_dttm")
-            orders = self.look_up(orders, renamed, dimension, how)
+            orders = self.look_up(orders, wanted(dimension), dimension, how)
         return orders
 
     def row_counts(self, where: Column | None = None) -> dict[str, int]:
@@ -125,7 +169,7 @@ class Star:
 
 def order_details(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish a flat order table for analysts, filed by reporting month."""
-    details = Star.read(spark, data_dir).flat_orders().select(
+    columns = [
         "order_id",
         "customer_id",
         "customer_name",
@@ -139,7 +183,7 @@ def order_details(spark: SparkSession, data_dir: str, output_dir: str | None = N
         "order_created_date",
         "order_completion_date",
         "order_status",
-        lead_days(),
-        report_period(),
-    )
+    ]
+    orders = Star.read(spark, data_dir).flat_orders(columns=columns, by_date=True)
+    details = orders.select("*", lead_days(), report_period())
     return publish(details, ORDER_DETAILS, output_dir, month_column="report_period")

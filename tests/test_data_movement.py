@@ -16,21 +16,23 @@ from pyspark.sql import functions as F
 from guildhall.defaults import RUN_TIME
 from guildhall.functions.text import key_digest
 from guildhall.operators import bitmaps, merge, overlap
-from guildhall.plans import load, streams
+from guildhall.plans import load, streams, trials
 from guildhall.plans.report import refresh_report, reset_report
+from guildhall.quality.warehouse import require_dimension_rows
 from guildhall.report import checks, delta, measures
 from guildhall.report.store import ReportStore
-from guildhall.schemas import CUSTOMER, FACT, FACT_KEY, SRC1_ORDERS, TableSpec
+from guildhall.schemas import CRAFTSMAN, CUSTOMER, FACT, FACT_KEY, SRC1_ORDERS, TableSpec
 from guildhall.sources.parquet import read_table
 from guildhall.sources.staging import SYSTEMS
 from guildhall.storage import files
+from guildhall.storage.constraints import ConstraintError
 from guildhall.storage.table import Table, publish
 from guildhall.streaming.staging import STREAMED_STAGING
 from guildhall.warehouse import facts
 from guildhall.warehouse.star import Star, order_details
 from guildhall.warehouse.store import Warehouse
 from tests.comparison import values
-from tests.samples import customer, one_of_each, order, wide_order, write_tables
+from tests.samples import craftsman, customer, one_of_each, order, product, wide_order, write_tables
 
 
 @pytest.fixture
@@ -358,3 +360,49 @@ def test_large_dimensions_hold_back_the_same_orders(
     request.getfixturevalue("large")
     monkeypatch.setattr(bitmaps, "MOST_WORDS", most_words)
     assert expected and held_back() == expected
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_packed_table_joins_like_the_table_itself(spark, many_tasks, how):
+    known = [-(2**63), -65, -1, *range(64), 66, 127, 2**40, 2**63 - 1, None]
+    texts = [None, "", "a", "A", "a ", "🧶", "a"]
+    members = [(own, texts[n % 7], n if n % 5 else None) for n, own in enumerate(known)]
+    table = spark.createDataFrame(members[::-1], "id long, text string, number int")
+    rows = spark.createDataFrame(list(enumerate([*known, 0, -2, 64, 67, 999])), "n int, id long")
+    joined = bitmaps.join_packed(rows, bitmaps.pack(table, "id"), "id", how)
+    assert Counter(joined.collect()) == Counter(rows.join(table, "id", how).collect())
+
+
+def test_a_table_is_not_packed_if_it_is_too_large_or_repeats_an_id(spark, monkeypatch):
+    monkeypatch.setattr(bitmaps, "MOST_PACKED_BYTES", 10_000)
+    table = spark.createDataFrame([(n, filler(n), "x") for n in range(3)], ["id", "long", "short"])
+    assert bitmaps.pack(table.drop("long"), "id") is not None
+    assert bitmaps.pack(table, "id") is None
+    assert bitmaps.pack(table.union(table).drop("long"), "id") is None
+
+
+def random_orders(count):
+    """Orders of one month, spread at random over 50 members of each dimension."""
+    pick = Random(0).randrange
+    ids = "customer_id", "craftsman_id", "product_id"
+    return [order(n, **{name: pick(50) for name in ids}) for n in range(count)]
+
+
+def test_order_details_are_shuffled_without_their_names(
+    spark, tmp_path, large, shuffled, monkeypatch
+):
+    data_dir = write_tables(
+        tmp_path,
+        d_customer=[customer(n, customer_name=filler(n)) for n in range(50)],
+        d_craftsman=[craftsman(n) for n in range(50)],
+        d_product=[product(n) for n in range(50)],
+        f_order=random_orders(2000),
+    )
+    rows, moved = shuffled(lambda: values(order_details(spark, data_dir)))
+    assert [row[:3] for row in rows] == [
+        (sent["order_id"], sent["customer_id"], filler(sent["customer_id"]))
+        for sent in random_orders(2000)
+    ]
+    monkeypatch.setattr(bitmaps, "MOST_PACKED_BYTES", 10_000, raising=False)
+    unpacked, moved_unpacked = shuffled(lambda: values(order_details(spark, data_dir)))
+    assert unpacked == rows and max(moved, moved_unpacked) < 1_000_000
