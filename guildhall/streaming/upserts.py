@@ -15,7 +15,6 @@ from guildhall.functions.dates import utc_now
 from guildhall.functions.nulls import any_null
 from guildhall.schemas import Dimension
 from guildhall.session import keep_state_on_disk
-from guildhall.storage.scratch import materialize
 from guildhall.storage.table import Batch
 from guildhall.streaming.batches import each_batch
 from guildhall.warehouse import facts
@@ -59,8 +58,7 @@ def merge_order_stream(
 
     def merge(states: DataFrame, _: Batch) -> None:
         warehouse = Warehouse(spark, warehouse_dir)
-        # A stateful query's own session turns adaptive execution off, and skew handling with it.
-        resolved = facts.resolve_fingerprints(materialize(states, spark), warehouse.star())
+        resolved = facts.resolve_fingerprints(states, warehouse.star())
         facts.merge_resolved(warehouse, resolved, clock())
 
     def hold_back(rows: DataFrame, _: Batch) -> None:

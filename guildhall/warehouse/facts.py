@@ -91,11 +91,22 @@ def fingerprinted_states(staged: DataFrame) -> DataFrame:
 
 
 def resolve_fingerprints(states: DataFrame, star: Star) -> DataFrame:
-    """``resolve_keys`` for ``fingerprinted_states``."""
+    """``resolve_keys`` for a batch of ``fingerprinted_states``, which is computed once.
+
+    As there, the joins go by 128 bits. A batch names few of a large dimension's members, so the
+    others are sifted out before the shuffle.
+    """
+    halves = {dimension.name: F.substring(dimension.name, 1, 16) for dimension in DIMENSIONS}
+    # A stateful query's own session turns adaptive execution off, and skew handling with it.
+    orders = batch = materialize(states.withColumns(halves), star.products.sparkSession)
     for dimension in _JOIN_ORDER:
+        name = dimension.name
         ids = star.members(dimension).select(_fingerprint(dimension), dimension.id)
-        states = states.join(ids, dimension.name).drop(dimension.name)
-    return states
+        ids = ids.withColumn(name, halves[name])
+        if not is_broadcast(ids):
+            ids = materialize(sift_by_any(ids, batch.select(name), F.col(name)))
+        orders = orders.join(ids, name).drop(name)
+    return orders
 
 
 def _fingerprint(dimension: Dimension) -> Column:

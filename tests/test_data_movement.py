@@ -26,6 +26,7 @@ from guildhall.sources.parquet import read_table
 from guildhall.sources.staging import SYSTEMS
 from guildhall.storage import files
 from guildhall.storage.constraints import ConstraintError
+from guildhall.storage.scratch import materialize
 from guildhall.storage.table import Table, publish
 from guildhall.streaming.staging import STREAMED_STAGING
 from guildhall.warehouse import facts
@@ -406,3 +407,14 @@ def test_order_details_are_shuffled_without_their_names(
     monkeypatch.setattr(bitmaps, "MOST_PACKED_BYTES", 10_000, raising=False)
     unpacked, moved_unpacked = shuffled(lambda: values(order_details(spark, data_dir)))
     assert unpacked == rows and max(moved, moved_unpacked) < 1_000_000
+
+
+def test_a_streamed_batch_shuffles_only_the_members_that_it_names(spark, tmp_path, large, shuffled):
+    members = [*map(customer, range(10_000)), customer(7, customer_id=-7)]
+    orders = [wide_order(n) | customer(n) for n in (7, 8, 10_000)]
+    tables = one_of_each() | {"d_customer": members, "src1_orders_wide": orders}
+    data_dir = write_tables(tmp_path, **tables)
+    states = facts.fingerprinted_states(read_table(spark, data_dir, SRC1_ORDERS))
+    star = Star.read(spark, data_dir)
+    ids, moved = shuffled(lambda: values(facts.resolve_fingerprints(states, star), "customer_id"))
+    assert ids == [(-7,), (7,), (8,)] and moved < 20_000
