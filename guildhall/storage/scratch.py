@@ -16,6 +16,7 @@ CODEC = "zstd"
 # Spark fills a task by compressed bytes plus a charge per file. Short files therefore keep a table
 # that compresses very well from giving a task more rows than it can sort in memory.
 FILE_ROWS = 1 << 17
+FILE_VALUES = 1 << 20
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
@@ -58,7 +59,8 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     folder = fresh_folder(spark)
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
-    rows.write.option("maxRecordsPerFile", FILE_ROWS).parquet(folder, compression=CODEC)
+    file_rows = min(FILE_ROWS, FILE_VALUES // len(rows.columns))
+    rows.write.option("maxRecordsPerFile", file_rows).parquet(folder, compression=CODEC)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

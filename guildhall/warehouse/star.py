@@ -124,12 +124,9 @@ class Star:
         craftsman leaves that dimension out here and joins it after aggregating, when its hot key
         has shrunk to a few rows.
         """
-        orders = self.orders
-        for dimension in known_in:
-            ids = self.members(dimension).select(dimension.id, load_day(dimension))
-            orders = self.look_up(orders, ids, dimension)
+        lookups = [(d, self.members(d).select(d.id, load_day(d))) for d in known_in]
         columns = PRODUCT.id, "product_type", "product_price", load_day(PRODUCT)
-        return self.look_up(orders, self.products.select(*columns), PRODUCT)
+        return self._look_up_all([*lookups, (PRODUCT, self.products.select(*columns))], "inner")
 
     def flat_orders(
         self, how: str = "inner", columns: Sequence[str] = (), by_date: bool = False

@@ -418,3 +418,20 @@ def test_a_streamed_batch_shuffles_only_the_members_that_it_names(spark, tmp_pat
     star = Star.read(spark, data_dir)
     ids, moved = shuffled(lambda: values(facts.resolve_fingerprints(states, star), "customer_id"))
     assert ids == [(-7,), (7,), (8,)] and moved < 20_000
+
+
+def test_the_orders_of_a_report_are_priced_where_they_lie(spark, tmp_path, request, shuffled):
+    products = [product(n, f"{n}.50" if n % 7 else None, f"kind {n % 3}") for n in range(48)]
+    tables = {"d_product": products, "d_craftsman": list(map(craftsman, range(2, 50)))}
+    star = Star.read(spark, write_tables(tmp_path, **tables, f_order=random_orders(10_000)))
+    expected = Counter(measures.counted_orders(star, CRAFTSMAN).collect())
+    request.getfixturevalue("large")
+    rows, moved = shuffled(lambda: Counter(measures.counted_orders(star, CRAFTSMAN).collect()))
+    assert 0 < rows.total() < 10_000 and rows == expected and moved < 20_000
+
+
+def test_wide_scratch_tables_are_cut_into_shorter_files(spark):
+    narrow = spark.range(100_000, numPartitions=1)
+    wide = materialize(narrow.withColumns({f"copy_{n}": F.col("id") for n in range(23)}))
+    assert (len(materialize(narrow).inputFiles()), len(wide.inputFiles())) == (1, 3)
+    assert wide.count() == 100_000
