@@ -32,7 +32,14 @@ def stale_rows(report: DataFrame, star: Star) -> DataFrame:
     values = sorted(set(REPORT_VALUES) - set(REPORT_KEY))
     stored = report.select(*REPORT_KEY, F.struct(*values).alias("stored"))
     sound = screened_rows(star).where(~is_faulty())
-    fresh = sound.select(*REPORT_KEY, F.struct(*values).alias("fresh"))
+    fresh = sound.select(
+        F.col("customer_id").alias("fresh_customer"),
+        F.col("report_period").alias("fresh_period"),
+        F.struct(*values).alias("fresh"),
+    )
+    # The fresh rows already lie by customer. With the month as a join key too, Spark would shuffle
+    # them all again, so a customer's few months are paired by a condition instead.
+    same_month = F.datediff("report_period", "fresh_period") == 0
     finding = (
         F.when(F.isnull("stored"), "missing")
         .when(F.isnull("fresh"), "surplus")
@@ -42,11 +49,11 @@ def stale_rows(report: DataFrame, star: Star) -> DataFrame:
         {name: ~F.col(f"stored.{name}").eqNullSafe(F.col(f"fresh.{name}")) for name in values}
     )
     return (
-        stored.join(fresh, REPORT_KEY, "full")
+        stored.join(fresh, (F.col("customer_id") == F.col("fresh_customer")) & same_month, "full")
         .where(~F.col("stored").eqNullSafe(F.col("fresh")))
         .select(
-            "customer_id",
-            "report_period",
+            F.coalesce("customer_id", "fresh_customer").alias("customer_id"),
+            F.coalesce("report_period", "fresh_period").alias("report_period"),
             finding.alias("finding"),
             F.when(finding == "different", differing).alias("differing_columns"),
             F.col("stored.customer_ltv").alias("stored_ltv"),

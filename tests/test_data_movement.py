@@ -435,3 +435,20 @@ def test_wide_scratch_tables_are_cut_into_shorter_files(spark):
     wide = materialize(narrow.withColumns({f"copy_{n}": F.col("id") for n in range(23)}))
     assert (len(materialize(narrow).inputFiles()), len(wide.inputFiles())) == (1, 3)
     assert wide.count() == 100_000
+
+
+def test_fresh_rows_are_compared_where_they_were_computed(spark, tmp_path, root, large, shuffled):
+    members = [customer(n, customer_name=filler(n)) for n in range(200)]
+    tables = one_of_each() | {"d_customer": members}
+    earlier = [order(n, f"2024-0{n}-10", customer_id=0) for n in (2, 3)]
+    refresh_report(spark, write_tables(tmp_path / "old", **tables, f_order=earlier), root, RUN_TIME)
+    orders = [order(n, customer_id=n if n < 200 else 0) for n in range(1000)]
+    star = Star.read(spark, write_tables(tmp_path / "new", **tables, f_order=orders))
+    stale = checks.stale_rows(ReportStore(spark, root).report.read(), star)
+    rows, moved = shuffled(lambda: values(stale, "customer_id", "report_period", "finding"))
+    assert rows == [
+        (0, date(2024, 2, 1), "surplus"),
+        (0, date(2024, 3, 1), "different"),
+        *((n, date(2024, 3, 1), "missing") for n in range(1, 200)),
+    ]
+    assert moved < 1_200_000
