@@ -32,9 +32,7 @@ def warehouse_load(
     warehouse = Warehouse.trial(spark, data_dir)
     was_stored = F.col("order_id") <= warehouse.table(FACT).last_id
     load.load_warehouse(spark, data_dir, warehouse.root, run_time)
-    return Star.read(spark, warehouse.root).flat_orders("left").select(
-        "order_id",
-        F.when(was_stored, F.col("order_id")).alias("old_order_id"),
+    shown = [
         "craftsman_email",
         "customer_email",
         "product_name",
@@ -43,7 +41,10 @@ def warehouse_load(
         "order_completion_date",
         "order_status",
         "load_dttm",
-    )
+    ]
+    orders = Star.read(spark, warehouse.root).flat_orders("left", ["order_id", *shown])
+    old_id = F.when(was_stored, F.col("order_id"))
+    return orders.select("order_id", old_id.alias("old_order_id"), *shown)
 
 
 def warehouse_first_load(
@@ -55,7 +56,7 @@ def warehouse_first_load(
     star = Star.read(spark, root)
     require_dimension_rows(star)
     ids = {spec.id_column for spec in WAREHOUSE_TABLES}
-    return star.flat_orders().select(*(c for c in STAGING.columns if c not in ids), "load_dttm")
+    return star.flat_orders(columns=[*(c for c in STAGING.columns if c not in ids), "load_dttm"])
 
 
 def warehouse_load_summary(

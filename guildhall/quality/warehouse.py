@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from guildhall.functions.nulls import any_null, complete
 from guildhall.functions.orders import STATUSES, has_open_status, is_dated, is_done
+from guildhall.operators.bitmaps import not_among
+from guildhall.operators.hot_keys import is_broadcast
 from guildhall.operators.joins import union_all
-from guildhall.schemas import DIMENSIONS, FACT, FACT_KEY, TableSpec
+from guildhall.schemas import DIMENSIONS, FACT, FACT_KEY, Dimension, TableSpec
 from guildhall.sources.parquet import read_table
 from guildhall.storage.constraints import ConstraintError
 from guildhall.warehouse.star import Star
@@ -34,17 +36,19 @@ def _key_findings(rows: DataFrame, table: TableSpec, key: list[str]) -> DataFram
 
 
 def _missing_dimension_rows(star: Star) -> DataFrame:
-    """How many orders miss each dimension. Ids are counted first, so no join meets a hot key."""
-    return union_all(
-        _findings(
-            FACT,
-            star.orders.groupBy(dimension.id)
-            .count()
-            .join(star.members(dimension), dimension.id, "anti")
-            .agg(F.sum("count").alias(f"missing_{dimension.name}")),
-        )
-        for dimension in DIMENSIONS
-    )
+    """How many orders miss each dimension.
+
+    A large dimension comes to the orders as a bitmap. For a small one, ids are counted first.
+    """
+
+    def missing(dimension: Dimension) -> DataFrame:
+        members, name = star.members(dimension), f"missing_{dimension.name}"
+        if not is_broadcast(members):
+            return not_among(star.orders, members, dimension.id).agg(F.count("*").alias(name))
+        counted = star.orders.groupBy(dimension.id).count()
+        return counted.join(members, dimension.id, "anti").agg(F.sum("count").alias(name))
+
+    return union_all(_findings(FACT, missing(dimension)) for dimension in DIMENSIONS)
 
 
 def require_dimension_rows(star: Star) -> None:

@@ -452,3 +452,17 @@ def test_fresh_rows_are_compared_where_they_were_computed(spark, tmp_path, root,
         *((n, date(2024, 3, 1), "missing") for n in range(1, 200)),
     ]
     assert moved < 1_200_000
+
+
+def test_a_first_load_is_read_back_without_shuffling_names(spark, long_names, large, shuffled):
+    loaded = trials.warehouse_first_load(spark, long_names)
+    names, moved = shuffled(lambda: values(loaded, "customer_name"))
+    assert names == sorted((filler(n),) for n in range(200)) and moved < 100_000
+
+
+def test_missing_members_are_counted_without_shuffling_ids(spark, tmp_path, large, shuffled):
+    orders = [order(n, customer_id=n or None) for n in range(10_002)]
+    tables = one_of_each() | {"d_customer": list(map(customer, range(10_000))), "f_order": orders}
+    star = Star.read(spark, write_tables(tmp_path, **tables))
+    refusal, moved = shuffled(lambda: pytest.raises(ConstraintError, require_dimension_rows, star))
+    assert str(refusal.value).endswith("(missing_customer: 3)") and moved < 20_000
