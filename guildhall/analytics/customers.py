@@ -158,8 +158,9 @@ def category_mix_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     age = completed_years("customer_birthday", "order_created_date")
     age_group = (age - age % 10).alias("age_group")
     group_orders = F.sum("orders").over(Window.partitionBy("age_group"))
+    birthdays = star.customers.select(CUSTOMER.id, "customer_birthday")
     return (
-        star.with_orders(star.look_up(star.orders.where(is_dated()), star.customers, CUSTOMER))
+        star.with_orders(star.look_up(star.orders.where(is_dated()), birthdays, CUSTOMER))
         .priced_orders()
         .groupBy(age_group, "product_type")
         .agg(F.count("*").alias("orders"), F.count_distinct("customer_id").alias("customers"))

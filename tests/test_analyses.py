@@ -81,6 +81,18 @@ def test_someone_born_on_a_leap_day_grows_older_on_the_first_of_march(answer):
     assert groups == [(20, 1), (30, 2), (None, 1)]
 
 
+def test_age_groups_are_counted_when_no_table_is_small_enough_to_broadcast(answer, many_tasks):
+    groups = answer(
+        customers.category_mix_by_age,
+        "age_group",
+        "orders",
+        "customers",
+        d_customer=[customer(1, customer_birthday=date(1990, 1, 1))],
+        f_order=[order(n, "2022-03-01") for n in range(2)],
+    )
+    assert groups == [(30, 2, 1)]
+
+
 def test_an_order_is_open_until_the_day_before_its_completion(answer):
     orders = [
         order(1, "2021-12-30", days=3),
